@@ -28,3 +28,8 @@ def difference(minuend: ColumnOrName, subtrahend: ColumnOrName) -> Column:
     """A subtraction in 64 bits, which unchecked INT fields cannot overflow."""
     left, right = (F.col(side) if isinstance(side, str) else side for side in (minuend, subtrahend))
     return left.cast("long") - right
+
+
+def hash_bucket(key: ColumnOrName, n_buckets: int) -> Column:
+    """A number below ``n_buckets`` that spreads keys evenly and is the same in every run."""
+    return F.pmod(F.hash(key), n_buckets)

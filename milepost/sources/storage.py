@@ -58,24 +58,28 @@ def beside(path: str, suffix: str) -> str:
 
 
 @contextmanager
-def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+def temporary_folder(spark: SparkSession, parent: str, *, keep_on_failure: bool = False) -> Iterator[str]:
     """A new, uniquely named folder under ``parent`` that lasts as long as the ``with`` block."""
     folder = f"{parent}/tmp-{uuid4().hex}"
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
+    keep = keep_on_failure
     try:
         yield folder
+        keep = False
     finally:
-        file_system.delete(location, True)
+        if not keep:
+            file_system.delete(location, True)
 
 
 @contextmanager
 def published_at_once(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a draft folder to fill. It becomes ``path`` in a single rename, so readers see all or nothing."""
+    refuse_existing(spark, [path])
     file_system, target = _locate(spark, path)
+    target = file_system.makeQualified(target)
     with temporary_folder(spark, f"{target.getParent().toString()}/_drafts") as folder:
         draft = f"{folder}/{target.getName()}"
         yield draft
-        refuse_existing(spark, [path])
-        if not file_system.rename(_locate(spark, draft)[1], target):
+        if file_system.exists(target) or not file_system.rename(_locate(spark, draft)[1], target):
             raise OSError(f"could not publish {path}")

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from milepost.functions.predicates import is_complete
 from milepost.schema import REPORT_DDL
@@ -46,11 +47,13 @@ def stream_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return reader.parquet(f"{data_dir}/{{position_reports.parquet}}").where(is_complete())
 
 
-def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A stored table with its columns in declared order; empty if nothing has been written yet."""
-    paths = [path] if storage.exists(spark, path) else []
-    columns = spark.read.schema(schema).parquet().columns
-    return spark.read.schema(schema).parquet(*paths).select(*columns)
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    if not storage.exists(spark, path):
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def gather_partitions(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
