@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from milepost.functions.arithmetic import int_div
 from milepost.functions.predicates import has_known_direction
 from milepost.operators.cells import CARRIAGEWAY, SEGMENT, heading, travel_cells
-from milepost.operators.components import connected_components
+from milepost.operators.components import with_components, with_node_ids
 from milepost.operators.runs import find_runs
 from milepost.schema import DAY, FIVE_MINUTES
 from milepost.sources.scratch import materialize
@@ -49,30 +50,30 @@ def cluster_jams(reports: DataFrame, slow_spd: int = SLOW_SPD, slot_s: int = FIV
 
     Each segment's slow periods are the nodes of the graph, so only chains along the road are left to follow.
     """
-    # The least node of a jam is its earliest period, on the lowest segment.
-    node = F.struct(*CARRIAGEWAY, "start_s", "seg")
-    periods = materialize(find_congestion(reports, slow_spd, slot_s).withColumn("node", node))
+    periods = with_node_ids(find_congestion(reports, slow_spd, slot_s))
 
     # Periods on neighbouring segments touch exactly if one starts during the other or directly after it.
+    seg = F.col("seg").cast("long")
     starts = periods.select(
         *CARRIAGEWAY,
-        F.explode(F.array(*(F.col("seg").cast("long") + side for side in (-1, 1)))).alias("seg"),
+        F.explode(F.array(seg - 1, seg + 1)).alias("seg"),
         F.col("start_s").alias("slot"),
         F.col("node").alias("neighbour"),
     )
     slots = periods.withColumn("slot", F.explode(F.sequence("start_s", "end_s", F.lit(slot_s))))
-    touching = slots.join(starts, [*SEGMENT, "slot"]).select("node", "neighbour")
+    touching = slots.join(starts, [*SEGMENT, "slot"]).hint("rebalance", *CARRIAGEWAY)
 
-    jam = F.coalesce("component", "node")
-    return (
-        periods.join(connected_components(touching), "node", "left")
-        .withColumn("n_cells", ((F.col("end_s") - F.col("start_s")) / slot_s).cast("long"))
-        .groupBy(*CARRIAGEWAY, jam["start_s"].alias("start_s"), jam["seg"].alias("first_seg"))
+    jams = (
+        with_components(periods, touching.select("node", "neighbour"))
+        .groupBy(*CARRIAGEWAY, "component")
         .agg(
+            F.min("start_s").alias("start_s"),
+            F.min(F.struct("start_s", "seg"))["seg"].alias("first_seg"),
             F.max("end_s").alias("end_s"),
             F.min("seg").alias("min_seg"),
             F.max("seg").alias("max_seg"),
-            F.sum("n_cells").alias("n_cells"),
+            int_div(F.sum(F.col("end_s") - F.col("start_s")), F.lit(slot_s)).alias("n_cells"),
             F.sum("n_reports").alias("n_reports"),
         )
     )
+    return jams.drop("component")

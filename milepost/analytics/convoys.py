@@ -1,39 +1,97 @@
 """Vehicles that drive close together for miles."""
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.functions.arithmetic import difference, floor_to
+from milepost.functions.arithmetic import floor_to
 from milepost.operators.cells import SEGMENT
-from milepost.operators.components import connected_components
+from milepost.operators.components import with_components
 from milepost.sources.scratch import materialize
 
+GRID_CELL = [*SEGMENT, "cell_s", "cell_ft"]
+
+
+@dataclass(frozen=True)
+class ConvoyRule:
+    """Two moving vehicles meet if their reports are this close, and are linked by meeting on enough segments."""
+
+    min_spd: int = 40
+    max_apart_s: int = 2
+    max_apart_ft: int = 300
+    min_segments: int = 5
+
+    # A cell is several times a report's reach, so that most reports need to look into one cell only.
+    @property
+    def cell_s(self) -> int:
+        return 8 * self.max_apart_s + 1
+
+    @property
+    def cell_ft(self) -> int:
+        return 8 * self.max_apart_ft + 1
+
+
+def find_convoys(reports: DataFrame, rule: ConvoyRule = ConvoyRule(), crowd_size: int = 200) -> DataFrame:
+    """For each vehicle with a link: its group of directly or indirectly linked vehicles, and its own links.
+
+    A group is named after its smallest id. ``crowd_size`` affects only the cost; see :func:`find_links`.
+    """
+    links = materialize(find_links(reports, rule, crowd_size))
+    linked = links.select(F.explode(F.array("vid", "other_vid")).alias("node"))
+    members = with_components(linked.groupBy("node").agg(F.count("*").alias("n_links")), links)
+    sizes = members.groupBy("component").agg(F.count("*").alias("group_size"))
+    return members.join(sizes, "component").select(
+        F.col("node").alias("vid"), F.col("component").alias("group_vid"), "group_size", "n_links"
+    )
 
-def find_convoys(
-    reports: DataFrame, min_spd: int = 40, max_apart_s: int = 2, max_apart_ft: int = 300, min_segments: int = 5
-) -> DataFrame:
-    """Draft."""
-    points = reports.where(F.col("spd") >= min_spd).select("vid", *SEGMENT, "time_s", "pos").distinct()
-    cell_s, cell_ft = 4 * max_apart_s + 1, 8 * max_apart_ft + 1
-    pos = F.col("pos").cast("long")
 
-    def cells(low: Column, high: Column, size: int) -> Column:
-        return F.explode(F.sequence(floor_to(low, size), floor_to(high, size), F.lit(size)))
+def find_links(reports: DataFrame, rule: ConvoyRule, crowd_size: int) -> DataFrame:
+    """The linked pairs of vehicles, with ``vid`` below ``other_vid``.
 
-    leaders = points.withColumn("cell_s", cells(F.col("time_s"), F.col("time_s") + max_apart_s, cell_s)).withColumn(
-        "cell_ft", cells(pos - max_apart_ft, pos + max_apart_ft, cell_ft)
+    A report is compared only with those in the grid cells of time and place within its reach. A cell with
+    more than ``crowd_size`` reports would still pair them all. But a link needs ``min_segments`` meetings, so
+    a vehicle can hold back one report fewer than that and is sure to meet each of its partners elsewhere.
+    It holds back those in the thickest crowds, and compares them only with the vehicles it has met.
+    """
+    sightings = (
+        reports.where(F.col("spd") >= rule.min_spd)
+        .select("vid", *SEGMENT, "time_s", F.col("pos").cast("long"))
+        .withColumns({"cell_s": floor_to("time_s", rule.cell_s), "cell_ft": floor_to("pos", rule.cell_ft)})
     )
-    followers = points.select(
-        *SEGMENT, floor_to("time_s", cell_s).alias("cell_s"), floor_to(pos, cell_ft).alias("cell_ft"),
-        F.col("vid").alias("other_vid"), F.col("time_s").alias("other_s"), F.col("pos").alias("other_pos"))
-    meetings = leaders.join(followers, [*SEGMENT, "cell_s", "cell_ft"]).where(
-        (F.col("vid") != F.col("other_vid"))
-        & difference("other_s", "time_s").between(0, max_apart_s)
-        & (F.abs(difference("other_pos", "pos")) <= max_apart_ft)
+    crowds = materialize(sightings.groupBy(*GRID_CELL).count().where(F.col("count") > crowd_size))
+    points = sightings.distinct()
+
+    if crowds.isEmpty():
+        meetings = _meetings(points, points, rule)
+    else:
+        thickest_first = Window.partitionBy("vid").orderBy(F.desc("count"), *points.columns)
+        held_back = (
+            points.join(crowds, GRID_CELL)
+            .withColumn("rank", F.row_number().over(thickest_first))
+            .where(F.col("rank") < rule.min_segments)
+            .select(*points.columns)
+        )
+        meetings = materialize(_meetings(points.join(held_back, points.columns, "left_anti"), points, rule))
+        acquainted = meetings.select("vid", "other_vid").distinct()
+        meetings = meetings.union(_meetings(held_back.join(acquainted, "vid"), points, rule, "other_vid"))
+
+    pairs = meetings.groupBy("vid", "other_vid").agg(F.count_distinct("seg").alias("n_segments"))
+    return pairs.where(F.col("n_segments") >= rule.min_segments).select("vid", "other_vid")
+
+
+def _meetings(seekers: DataFrame, points: DataFrame, rule: ConvoyRule, *also_equal: str) -> DataFrame:
+    """``vid``, ``other_vid`` and ``seg`` for each point of a greater id within reach of a seeker."""
+
+    def cells_in_reach(name: str, reach: int, size: int) -> Column:
+        return F.explode(F.sequence(floor_to(F.col(name) - reach, size), F.col(name) + reach, F.lit(size)))
+
+    seekers = seekers.withColumn("cell_s", cells_in_reach("time_s", rule.max_apart_s, rule.cell_s))
+    seekers = seekers.withColumn("cell_ft", cells_in_reach("pos", rule.max_apart_ft, rule.cell_ft))
+    others = points.withColumnsRenamed({"vid": "other_vid", "time_s": "other_s", "pos": "other_pos"})
+    is_meeting = (
+        (F.col("vid") < F.col("other_vid"))
+        & (F.abs(F.col("time_s") - F.col("other_s")) <= rule.max_apart_s)
+        & (F.abs(F.col("pos") - F.col("other_pos")) <= rule.max_apart_ft)
     )
-    pairs = meetings.groupBy(F.least("vid", "other_vid").alias("one"), F.greatest("vid", "other_vid").alias("other"))
-    links = materialize(pairs.agg(F.count_distinct("seg").alias("n")).where(F.col("n") >= min_segments).drop("n"))
-    members = connected_components(links).toDF("vid", "group_vid")
-    sizes = members.groupBy("group_vid").agg(F.count("*").alias("group_size"))
-    degrees = links.select(F.explode(F.array("one", "other")).alias("vid")).groupBy("vid").agg(F.count("*").alias("n_links"))
-    return members.join(degrees, "vid").join(sizes, "group_vid").select("vid", "group_vid", "group_size", "n_links")
+    return seekers.join(others, [*GRID_CELL, *also_equal]).where(is_meeting).select("vid", "other_vid", "seg")

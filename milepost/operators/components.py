@@ -1,42 +1,79 @@
 """Connected components of a graph of any size and shape.
 
-The method alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-MapReduce and Beyond" (2014). The number of edges never grows, and long chains take logarithmic time.
+Each task first collapses the components that it can see among its own edges. What is left is settled by
+the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014),
+under which the number of edges never grows and long chains shrink geometrically.
 """
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.sources.scratch import materialize
 
+# A task holds this many Arrow batches at a time: a million edges with Spark's default batch size.
+BATCHES_PER_CHUNK = 100
+
+
+def with_node_ids(rows: DataFrame) -> DataFrame:
+    """Number rows in a ``node`` column. They are stored with it, so that a retry cannot number them anew."""
+    return materialize(rows.withColumn("node", F.monotonically_increasing_id()))
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``node`` and ``component``, the least node connected to it, for every node with an edge to another.
+    """``node`` and ``component``, the least node connected to it, for every node that is not that least one.
 
-    ``edges`` has two columns of one orderable type. Direction and repeats do not matter.
+    ``edges`` has two BIGINT columns. Direction, repeats and loops do not matter. The more often neighbouring
+    edges share a partition, the sooner the search ends.
     """
-    one, other = edges.columns
-    links = edges.where(F.col(one) != F.col(other)).select(
-        F.greatest(one, other).alias("node"), F.least(one, other).alias("parent")
-    )
-    links = materialize(links)
+    links = materialize(_collapse_locally(edges))
     while not _is_forest_of_stars(links):
-        links = materialize(_small_star(_large_star(links)))
-    roots = links.select("parent").distinct()
-    return links.union(roots.select("parent", "parent")).toDF("node", "component")
+        links = materialize(_collapse_locally(_small_star(_large_star(links)).hint("rebalance", "parent")))
+    return links.withColumnRenamed("parent", "component")
+
+
+def with_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Add ``component`` to rows that have a ``node``. A node without edges is a component of its own."""
+    labelled = nodes.join(connected_components(edges), "node", "left")
+    return labelled.withColumn("component", F.coalesce("component", "node"))
+
+
+def _collapse_locally(edges: DataFrame) -> DataFrame:
+    """Replace each chunk of edges by links from its nodes to the least node they reach within the chunk."""
+
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, BATCHES_PER_CHUNK)):
+            columns = [column.to_numpy() for column in pa.Table.from_batches(chunk).columns]
+            nodes, positions = np.unique(np.concatenate(columns), return_inverse=True)
+            ends, root = positions.reshape(2, -1), np.arange(len(nodes))
+            while ends.size:
+                np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+                while (root[root] != root).any():
+                    root = root[root]
+                ends = root[ends]
+                ends = ends[:, ends[0] != ends[1]]
+            is_child = nodes[root] != nodes
+            yield pa.record_batch({"node": nodes[is_child], "parent": nodes[root][is_child]})
+
+    return edges.mapInArrow(collapse, "node bigint, parent bigint")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    """Move every link from its parent to the parent's own least parent."""
-    least = links.groupBy(F.col("node").alias("parent")).agg(F.min(links["parent"]).alias("least"))
+    """Move every link from its parent to that parent's own least parent."""
+    least = links.groupBy("node").agg(F.min("parent")).toDF("parent", "least")
     return links.join(least, "parent", "left").select("node", F.coalesce("least", "parent").alias("parent"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node, and all of its other parents, to its least parent."""
+    links = links.distinct()
     least = links.groupBy("node").agg(F.min("parent").alias("least"))
     moved = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    return links.join(least, "node").select(moved.alias("node"), F.col("least").alias("parent")).distinct()
+    return links.join(least, "node").select(moved.alias("node"), F.col("least").alias("parent"))
 
 
 def _is_forest_of_stars(links: DataFrame) -> bool:

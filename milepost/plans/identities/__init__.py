@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.analytics import vehicles
+from milepost.analytics import shared_ids, vehicles
 from milepost.jobs import derived_tables
 from milepost.sources.scratch import new_workspace
 from milepost.sources.tables import load_reports, load_table
@@ -14,6 +14,11 @@ def cloned_vehicle_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return vehicles.find_cloned_ids(load_reports(spark, data_dir))
 
 
+def shared_id_track_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reports of shared ids, separated into the tracks of the real vehicles with their own speeds."""
+    return shared_ids.split_shared_ids(load_reports(spark, data_dir))
+
+
 def frequent_vehicle_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids that send more than a thousandth of the feed, such as factory defaults."""
     return vehicles.find_frequent_ids(load_table(spark, data_dir, "position_reports"))
