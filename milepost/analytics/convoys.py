@@ -1,6 +1,7 @@
 """Vehicles that drive close together for miles."""
 
 from dataclasses import dataclass
+from itertools import product, starmap
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,10 +9,9 @@ from pyspark.sql import functions as F
 from milepost.functions.arithmetic import floor_to
 from milepost.operators.cells import SEGMENT
 from milepost.operators.components import with_components
+from milepost.operators.joins import join_counted, join_lookup
 from milepost.sources.scratch import materialize
 
-GRID_CELL = [*SEGMENT, "cell_s", "cell_ft"]
-
 
 @dataclass(frozen=True)
 class ConvoyRule:
@@ -22,14 +22,21 @@ class ConvoyRule:
     max_apart_ft: int = 300
     min_segments: int = 5
 
-    # A cell is several times a report's reach, so that most reports need to look into one cell only.
-    @property
-    def cell_s(self) -> int:
-        return 8 * self.max_apart_s + 1
+    def grid_cell(self, offset_s: int = 0, offset_ft: int = 0) -> Column:
+        """A hash of the grid cell in which a report lies, or would lie if it were moved by the offsets.
+
+        A cell is several times a report's reach, so that most reports need to look into their own only.
+        """
+        return F.xxhash64(
+            *SEGMENT,
+            floor_to(F.try_add("time_s", F.lit(offset_s)), 8 * self.max_apart_s + 1),
+            floor_to(F.col("pos") + offset_ft, 8 * self.max_apart_ft + 1),
+        )
 
-    @property
-    def cell_ft(self) -> int:
-        return 8 * self.max_apart_ft + 1
+    def cells_in_reach(self) -> Column:
+        """The cells, at most four, that hold everything which a report can meet."""
+        corners = product((-self.max_apart_s, self.max_apart_s), (-self.max_apart_ft, self.max_apart_ft))
+        return F.array_distinct(F.array(*starmap(self.grid_cell, corners)))
 
 
 def find_convoys(reports: DataFrame, rule: ConvoyRule = ConvoyRule(), crowd_size: int = 200) -> DataFrame:
@@ -39,9 +46,9 @@ def find_convoys(reports: DataFrame, rule: ConvoyRule = ConvoyRule(), crowd_size
     """
     links = materialize(find_links(reports, rule, crowd_size))
     linked = links.select(F.explode(F.array("vid", "other_vid")).alias("node"))
-    members = with_components(linked.groupBy("node").agg(F.count("*").alias("n_links")), links)
+    members = materialize(with_components(linked.groupBy("node").agg(F.count("*").alias("n_links")), links))
     sizes = members.groupBy("component").agg(F.count("*").alias("group_size"))
-    return members.join(sizes, "component").select(
+    return join_lookup(members, sizes, ["component"], salt_by="node").select(
         F.col("node").alias("vid"), F.col("component").alias("group_vid"), "group_size", "n_links"
     )
 
@@ -54,20 +61,18 @@ def find_links(reports: DataFrame, rule: ConvoyRule, crowd_size: int) -> DataFra
     a vehicle can hold back one report fewer than that and is sure to meet each of its partners elsewhere.
     It holds back those in the thickest crowds, and compares them only with the vehicles it has met.
     """
-    sightings = (
-        reports.where(F.col("spd") >= rule.min_spd)
-        .select("vid", *SEGMENT, "time_s", F.col("pos").cast("long"))
-        .withColumns({"cell_s": floor_to("time_s", rule.cell_s), "cell_ft": floor_to("pos", rule.cell_ft)})
-    )
-    crowds = materialize(sightings.groupBy(*GRID_CELL).count().where(F.col("count") > crowd_size))
+    sightings = reports.where(F.col("spd") >= rule.min_spd).select("vid", *SEGMENT, "time_s", F.col("pos").cast("long"))
+    cell_sizes = sightings.groupBy(rule.grid_cell().alias("cell")).count()
+    crowds = materialize(cell_sizes.where(F.col("count") > crowd_size))
+    n_crowds = crowds.count()
     points = sightings.distinct()
 
-    if crowds.isEmpty():
+    if not n_crowds:
         meetings = _meetings(points, points, rule)
     else:
         thickest_first = Window.partitionBy("vid").orderBy(F.desc("count"), *points.columns)
-        held_back = (
-            points.join(crowds, GRID_CELL)
+        held_back = materialize(
+            join_counted(points.withColumn("cell", rule.grid_cell()), crowds, n_crowds, ["cell"], salt_by="vid")
             .withColumn("rank", F.row_number().over(thickest_first))
             .where(F.col("rank") < rule.min_segments)
             .select(*points.columns)
@@ -82,16 +87,13 @@ def find_links(reports: DataFrame, rule: ConvoyRule, crowd_size: int) -> DataFra
 
 def _meetings(seekers: DataFrame, points: DataFrame, rule: ConvoyRule, *also_equal: str) -> DataFrame:
     """``vid``, ``other_vid`` and ``seg`` for each point of a greater id within reach of a seeker."""
-
-    def cells_in_reach(name: str, reach: int, size: int) -> Column:
-        return F.explode(F.sequence(floor_to(F.col(name) - reach, size), F.col(name) + reach, F.lit(size)))
-
-    seekers = seekers.withColumn("cell_s", cells_in_reach("time_s", rule.max_apart_s, rule.cell_s))
-    seekers = seekers.withColumn("cell_ft", cells_in_reach("pos", rule.max_apart_ft, rule.cell_ft))
-    others = points.withColumnsRenamed({"vid": "other_vid", "time_s": "other_s", "pos": "other_pos"})
+    seekers = seekers.withColumn("cell", F.explode(rule.cells_in_reach()))
+    others = points.withColumn("cell", rule.grid_cell()).withColumnsRenamed(
+        {"vid": "other_vid", "time_s": "other_s", "pos": "other_pos"}
+    )
     is_meeting = (
         (F.col("vid") < F.col("other_vid"))
         & (F.abs(F.col("time_s") - F.col("other_s")) <= rule.max_apart_s)
         & (F.abs(F.col("pos") - F.col("other_pos")) <= rule.max_apart_ft)
     )
-    return seekers.join(others, [*GRID_CELL, *also_equal]).where(is_meeting).select("vid", "other_vid", "seg")
+    return seekers.join(others, ["cell", *SEGMENT, *also_equal]).where(is_meeting).select("vid", "other_vid", "seg")

@@ -12,12 +12,14 @@ from milepost.schema import (
     ENTRY_LANE,
     EXIT_LANE,
     FEET_PER_MILE,
+    FIVE_MINUTES,
     HOUR,
     N_SEGMENTS,
     READING_FIELDS,
     TOP_SPEED,
     WESTBOUND,
 )
+from milepost.sources.scratch import materialize
 
 NO_LIMIT = 2**63 - 1
 
@@ -79,19 +81,15 @@ def find_silences(reports: DataFrame, longer_than_s: int = 600) -> DataFrame:
     return gaps.withColumn("silent_s", F.col("to_s") - F.col("from_s")).where(F.col("silent_s") > longer_than_s)
 
 
-def _with_newest_seen(reports: DataFrame, arrivals: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add ``newest_seen_s`` to ``arrivals``: the latest time in any report received strictly earlier."""
-    seconds = reports.groupBy(*by, "received_s").agg(F.max("time_s").alias("newest_s"))
-    seen = with_earlier_totals(seconds, by, "received_s", maxima={"newest_seen_s": "newest_s"})
-    return arrivals.join(seen.drop("newest_s"), [*by, "received_s"])
-
-
 def late_losses(reports: DataFrame, allowances_s: Sequence[int] = (0, 60, 600, 3600, 21600)) -> DataFrame:
     """Per hour and allowed lateness: how many reports an hourly stream would drop.
 
     A report is lost if, before it was received, another one had already moved the watermark past its hour.
     """
-    arrivals = reports.groupBy("received_s", floor_to("time_s", HOUR).alias("hour_start")).count()
+    arrivals = reports.groupBy("received_s", floor_to("time_s", HOUR).alias("hour_start")).agg(
+        F.count("*").alias("count"), F.max("time_s").alias("newest_s")
+    )
+    seen = with_earlier_totals(materialize(arrivals), [], "received_s", maxima={"newest_seen_s": "newest_s"})
     overdue_s = F.col("newest_seen_s") - F.col("hour_start") - HOUR
     outcomes = (
         F.struct(
@@ -101,23 +99,22 @@ def late_losses(reports: DataFrame, allowances_s: Sequence[int] = (0, 60, 600, 3
         )
         for allowance_s in allowances_s
     )
-    hours = _with_newest_seen(reports, arrivals, by=[]).groupBy("hour_start")
-    return hours.agg(F.array(*outcomes).alias("outcomes")).select("hour_start", F.inline("outcomes"))
+    hours = seen.groupBy("hour_start").agg(F.array(*outcomes).alias("outcomes"))
+    return hours.select("hour_start", F.inline("outcomes"))
 
 
 def measure_disorder(reports: DataFrame) -> DataFrame:
     """Per expressway and delivery: how far reports lag behind the newest one received before them."""
     arrivals = reports.groupBy("xway", "received_s", "time_s", "delivery_no").count()
+    seen = with_earlier_totals(
+        arrivals, ["xway"], "received_s", maxima={"newest_seen_s": "time_s"}, block_s=FIVE_MINUTES
+    )
     lag_s = F.greatest(F.col("newest_seen_s") - F.col("time_s"), F.lit(0))
-    return (
-        _with_newest_seen(reports, arrivals, by=["xway"])
-        .groupBy("xway", "delivery_no")
-        .agg(
-            F.sum("count").alias("n_reports"),
-            F.sum(F.when(lag_s > 0, F.col("count")).otherwise(0)).alias("n_out_of_order"),
-            F.max(lag_s).alias("max_lag_s"),
-            F.sum(lag_s * F.col("count")).alias("total_lag_s"),
-        )
+    return seen.groupBy("xway", "delivery_no").agg(
+        F.sum("count").alias("n_reports"),
+        F.sum(F.when(lag_s > 0, F.col("count")).otherwise(0)).alias("n_out_of_order"),
+        F.max(lag_s).alias("max_lag_s"),
+        F.sum(lag_s * F.col("count")).alias("total_lag_s"),
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from milepost.functions.arithmetic import truncated_mean
 from milepost.functions.predicates import has_known_direction, in_exit_lane, in_travel_lane
 from milepost.operators.cells import CARRIAGEWAY, SEGMENT, heading
-from milepost.operators.intervals import IntervalLookup
+from milepost.operators.intervals import join_intervals
 from milepost.operators.running import with_earlier_totals
 from milepost.operators.runs import find_runs
 from milepost.schema import MAX_REPORT_GAP_S
@@ -73,7 +73,8 @@ def detect_accidents(reports: DataFrame) -> DataFrame:
         (is_accident & (n_before < 2)).cast("int").alias("begins"),
         (is_accident & (n_before + F.col("change") < 2)).cast("int").alias("ends"),
     )
-    numbered = with_earlier_totals(marked, SPOT, "time_s", sums={"n_begun": "begins", "n_ended": "ends"})
+    counters = {"n_begun": "begins", "n_ended": "ends"}
+    numbered = with_earlier_totals(materialize(marked), SPOT, "time_s", sums=counters)
     latest_no, next_to_end_no = F.col("n_begun") + F.col("begins"), F.col("n_ended") + 1
 
     accidents = (
@@ -99,19 +100,21 @@ def located_incidents(incident_log: DataFrame) -> DataFrame:
     return incident_log.where(is_located).select("incident_id", *SEGMENT, "start_s", "end_s").distinct()
 
 
-def _approaches(incidents: DataFrame, from_s: Column, until_s: Column) -> IntervalLookup:
-    """The segments that lead up to each incident, with ``segments_away``, from one time until before another."""
+def _on_approach(reports: DataFrame, incidents: DataFrame, from_s: Column, until_s: Column) -> DataFrame:
+    """Pair each incident with the reports on its approach in [from_s, until_s), adding ``segments_away``."""
     segments = incidents.withColumn("segments_away", F.explode(F.lit(list(range(APPROACH_SEGMENTS + 1)))))
     approaches = segments.withColumns(
         {"seg": F.col("seg") - heading() * F.col("segments_away"), "first_s": from_s, "last_s": until_s - 1}
     )
-    return IntervalLookup(approaches, SEGMENT, "first_s", "last_s", bucket_bits=INCIDENT_BUCKET_BITS)
+    return join_intervals(
+        reports, approaches, SEGMENT, at="time_s", first="first_s", last="last_s", bucket_bits=INCIDENT_BUCKET_BITS
+    )
 
 
 def measure_impact(reports: DataFrame, incident_log: DataFrame, before_s: int = 1800) -> DataFrame:
     """Traffic on the approach to each cleared incident: in the ``before_s`` seconds before it, and during it."""
     incidents = located_incidents(incident_log).where(F.col("end_s") > F.col("start_s"))
-    approaching = _approaches(incidents, F.col("start_s") - before_s, F.col("end_s")).join(reports, at="time_s")
+    approaching = _on_approach(reports, incidents, F.col("start_s") - before_s, F.col("end_s"))
     is_during = F.col("time_s") >= F.col("start_s")
     # An empty report for each incident keeps those in the result that nobody approached.
     return (
@@ -133,5 +136,4 @@ def approaching_reports(reports: DataFrame, incident_log: DataFrame) -> DataFram
     A vehicle in the exit lane is leaving the road, and is heading into none.
     """
     end_s = F.coalesce("end_s", F.col("start_s") + DEFAULT_INCIDENT_S)
-    approaches = _approaches(located_incidents(incident_log), F.col("start_s"), end_s)
-    return approaches.join(reports.where(~in_exit_lane()), at="time_s")
+    return _on_approach(reports.where(~in_exit_lane()), located_incidents(incident_log), F.col("start_s"), end_s)

@@ -16,6 +16,7 @@ from milepost.functions.arithmetic import difference, floor_to, truncated_mean
 from milepost.functions.predicates import has_plausible_speed
 from milepost.operators.cells import heading
 from milepost.operators.components import with_components, with_node_ids
+from milepost.operators.joins import join_lookup
 from milepost.schema import (
     ENTRY_LANE,
     EXIT_LANE,
@@ -51,7 +52,7 @@ def find_shared_ids(reports: DataFrame, slot_s: int = 120, min_slots: int = 3) -
 
 def split_shared_ids(reports: DataFrame) -> DataFrame:
     """The distinct reports of all shared ids, each with its track; see :func:`split_tracks`."""
-    return split_tracks(reports.join(materialize(find_shared_ids(reports)), "vid", "left_semi"))
+    return split_tracks(join_lookup(reports, find_shared_ids(reports), ["vid"], "left_semi", salt_by="time_s"))
 
 
 def split_tracks(reports: DataFrame) -> DataFrame:
@@ -74,14 +75,14 @@ def split_tracks(reports: DataFrame) -> DataFrame:
     links = punctual.union(_link(loose_ends, loose_starts, gaps_s, allow_transfers=True))
 
     labelled = with_components(points, links.hint("rebalance", "area").select("earlier", "later"))
-    tracks = labelled.groupBy("vid", "component").agg(
+    tracks = labelled.groupBy("component", "vid").agg(
         F.min(F.struct("time_s", *READING_FIELDS)).alias("first"),
         F.count("*").alias("track_reports"),
         truncated_mean("spd").alias("track_avg_spd"),
     )
     same_start = Window.partitionBy("vid", "first.time_s").orderBy("first")
     named = tracks.withColumns({"track_start_s": F.col("first.time_s"), "track_no": F.row_number().over(same_start)})
-    return labelled.join(named, ["vid", "component"]).select(
+    return labelled.join(named, ["component", "vid"]).select(
         *REPORT_FIELDS, "track_start_s", "track_no", "track_reports", "track_avg_spd"
     )
 
@@ -100,7 +101,7 @@ def _link(ends: DataFrame, starts: DataFrame, gaps_s: Sequence[int], *, allow_tr
     observed = starts.withColumn("place", F.col("pos").cast("double"))
     mixed = forecasts.unionByName(observed, allowMissingColumns=True).withColumn("road", roads)
 
-    along_road = Window.partitionBy("vid", "road", "dir", "time_s").orderBy("place", "gap_s", *READING_FIELDS)
+    along_road = Window.partitionBy("time_s", "vid", "road", "dir").orderBy("place", "gap_s", *READING_FIELDS)
     here = F.struct("gap_s", *READING_FIELDS, "place", "node")
     this, behind = F.col("this"), F.col("behind")
     is_forecast = this.gap_s.isNotNull()

@@ -11,13 +11,14 @@ from milepost.analytics.vehicles import usable_checks
 from milepost.functions.arithmetic import difference, int_div
 from milepost.functions.predicates import is_eastbound
 from milepost.operators.aggregates import is_speeding, passages, speeder_lists
-from milepost.operators.intervals import IntervalLookup
+from milepost.operators.intervals import join_intervals
 from milepost.operators.running import with_earlier_totals
 from milepost.operators.runs import find_runs
 from milepost.operators.tracks import track_points
 from milepost.operators.windows import group_by_window
 from milepost.reports import SpeedZone
 from milepost.schema import FEET_PER_MILE, HOUR, MAX_REPORT_GAP_S
+from milepost.sources.scratch import materialize
 
 ZONE_SETTINGS = ("start_seg", "end_seg", "speed_limit", "window_s")
 UNKNOWN_CLASS = "unknown"
@@ -91,8 +92,8 @@ def check_zones(zones: DataFrame) -> DataFrame:
 def speeders_by_zone(reports: DataFrame, zones: DataFrame) -> DataFrame:
     """The speeding report of every usable zone in a table of zones, from one pass over the reports."""
     usable = check_zones(zones).where(F.isnull("problem")).select("zone_id", *ZONE_SETTINGS)
-    stretches = IntervalLookup(usable, [], "start_seg", "end_seg", bucket_bits=0)
-    in_zones = stretches.join(reports.where(is_eastbound()), at="seg")
+    eastbound = reports.where(is_eastbound())
+    in_zones = join_intervals(eastbound, usable, [], at="seg", first="start_seg", last="end_seg", bucket_bits=0)
     zone_passages = passages(in_zones, F.col("window_s"), by=["zone_id", "speed_limit"])
     return speeder_lists(zone_passages, F.col("speed_limit"), by=["zone_id"])
 
@@ -163,7 +164,7 @@ def speeding_by_class(reports: DataFrame, checks: DataFrame, zone: SpeedZone) ->
             F.min(F.when(F.isnotnull("vehicle_class"), F.struct("time_s", "vehicle_class"))).alias("check"),
         )
     )
-    carried = with_earlier_totals(timeline, ["vid"], "time_s", maxima={"earlier_check": "check"})
+    carried = with_earlier_totals(materialize(timeline), ["vid"], "time_s", maxima={"earlier_check": "check"})
     on_record = F.coalesce("check.vehicle_class", "earlier_check.vehicle_class", F.lit(UNKNOWN_CLASS))
     speeder = F.when(is_speeding(zone.speed_limit), F.col("vid"))
     return (

@@ -69,17 +69,18 @@ def time_corridor(reports: DataFrame, start_seg: int, end_seg: int, slot_s: int
     Each segment is crossed at the speed that it has when the journey gets there, not at departure.
     """
     cells = travel_cells(reports.where(on_stretch(start_seg, end_seg)), slot_s)
-    known_speed = F.struct(F.struct("seg", "slot"), F.greatest("avg_spd", F.lit(CRAWL_SPD)))
-    slots = cells.groupBy("xway", "slot").agg(F.collect_list(known_speed).alias("speeds"))
+    seg_speeds = F.map_from_entries(F.collect_list(F.struct("seg", F.greatest("avg_spd", F.lit(CRAWL_SPD)))))
+    slots = cells.groupBy("xway", "slot").agg(seg_speeds.alias("speeds"))
 
     # A departure sees the corridor's cells for as long as the slowest possible journey lasts, and no more.
     slowest_journey_s = max(end_seg - start_seg + 1, 0) * (HOUR // CRAWL_SPD)
     ahead = Window.partitionBy("xway").orderBy("slot").rangeBetween(0, slowest_journey_s)
-    departures = slots.withColumn("speeds", F.map_from_entries(F.flatten(F.collect_list("speeds").over(ahead))))
+    slot_speeds = F.map_from_entries(F.collect_list(F.struct("slot", "speeds")).over(ahead))
+    departures = slots.withColumn("speeds", slot_speeds)
 
     def cross(journey: Column, seg: Column) -> Column:
         entered = floor_to(F.col("slot") + journey.travel_s, slot_s)
-        observed = F.col("speeds")[F.struct(seg.alias("seg"), entered.alias("slot"))]
+        observed = F.col("speeds")[entered][seg]
         crossing_s = F.ceil(HOUR / F.coalesce(observed, F.lit(UNOBSERVED_SPD)))
         return _journey(journey.travel_s + crossing_s, journey.n_unobserved + observed.isNull().cast("int"))
 

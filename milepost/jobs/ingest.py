@@ -68,7 +68,7 @@ def _archive(spark: SparkSession, path: str) -> UpsertTable:
 def _latest_versions(reports: DataFrame) -> DataFrame:
     """Per vehicle and second the report received last, or the least of those received together."""
     latest_first = F.bitwise_not("received_s")
-    winners = reports.groupBy("vid", "time_s").agg(
+    winners = reports.groupBy("time_s", "vid").agg(
         F.min(F.struct(latest_first, *READING_FIELDS)).alias("reading"), F.max("received_s").alias("received_s")
     )
     return winners.select("*", "reading.*").select(
@@ -77,7 +77,7 @@ def _latest_versions(reports: DataFrame) -> DataFrame:
 
 
 def _merge(stored: DataFrame, reports: DataFrame) -> DataFrame:
-    key, values = ["hour_start", "vid", "time_s"], [*READING_FIELDS, "received_s"]
+    key, values = ["time_s", "vid", "hour_start"], [*READING_FIELDS, "received_s"]
     touched = in_partitions(stored, reports.select(floor_to("time_s", HOUR).alias("hour_start")))
     old, new = F.col("old"), F.col("new")
     both = touched.select(*key, F.struct(*values, "outcome").alias("old")).join(

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.analytics.speeding import check_zones, speeders_by_zone
@@ -25,11 +25,10 @@ def run_zone_reports(
     skipped_path = skipped_path or storage.beside(output_path, "skipped_zones")
     storage.refuse_existing(reports.sparkSession, [output_path, skipped_path])
 
-    tally = Observation()
     skipped = check_zones(zones).where(F.isnotnull("problem"))
-    write_report(skipped.observe(tally, F.count("*").alias("n_zones")), skipped_path)
-    if tally.get["n_zones"]:
-        logger.warning("skipped %d unusable speed zones, listed in %s", tally.get["n_zones"], skipped_path)
+    write_report(skipped, skipped_path)
+    if not skipped.isEmpty():
+        logger.warning("skipped the unusable speed zones listed in %s", skipped_path)
 
     write_report(speeders_by_zone(reports, zones), output_path, partition_by=["zone_id"])
 

@@ -1,12 +1,11 @@
 """Grouping vehicles by how they are driven."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.predicates import has_plausible_speed, in_travel_lane
-from milepost.models.features import feature_vector
+from milepost.models.features import feature_array, for_mllib, linear_score
 from milepost.sources.scratch import materialize
 
 TRAITS = ("mean_spd", "sd_spd", "mean_lane")
@@ -29,13 +28,16 @@ def cluster_styles(reports: DataFrame, n_styles: int = 4, min_reports: int = 10,
         )
         .where(F.col("n_reports") >= min_reports)
     )
-    if vehicles.isEmpty():
+    means, spreads = vehicles.agg(F.array(*map(F.avg, TRAITS)), F.array(*map(F.stddev_pop, TRAITS))).first()
+    if not any(spreads):
         return vehicles.select("vid", *TRAITS, F.lit(0).alias("style_no"))
 
-    described = vehicles.withColumn("traits", feature_vector(*map(F.col, TRAITS)))
-    scaled = StandardScaler(inputCol="traits", outputCol="features", withMean=True).fit(described).transform(described)
-    model = KMeans(k=n_styles, maxIter=100, tol=1e-2, seed=seed).fit(scaled)
+    standardised = ((F.col(trait) - mean) / (spread or 1) for trait, mean, spread in zip(TRAITS, means, spreads))
+    examples = vehicles.withColumn("features", feature_array(*standardised))
+    model = KMeans(k=n_styles, maxIter=100, tol=1e-2, seed=seed).fit(for_mllib(examples))
 
-    centres = [tuple(centre) for centre in model.clusterCenters()]
-    style_nos = F.lit([sorted(centres).index(centre) for centre in centres])
-    return model.transform(scaled).select("vid", *TRAITS, style_nos[F.col("prediction")].alias("style_no"))
+    # Of the squared distance to a centre, only this linear part differs from one centre to another.
+    centres = sorted(model.clusterCenters(), key=tuple)
+    distances = F.array(*(linear_score(-2 * centre, centre @ centre) for centre in centres))
+    style_no = F.array_position(distances, F.array_min(distances)).cast("int") - 1
+    return examples.select("vid", *TRAITS, style_no.alias("style_no"))

@@ -1,4 +1,4 @@
-"""Pieces that the models share. Examples have an ``is_training`` flag and, once prepared, ``features``."""
+"""Pieces that the models share. Examples have an ``is_training`` flag, a ``label`` and ``features``."""
 
 import math
 from collections.abc import Sequence
@@ -8,12 +8,27 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milepost.operators.joins import join_lookup
 from milepost.schema import DAY, TOP_SPEED
 
+# A regression's weights are drawn toward 0 as strongly as this many examples would draw them away from it.
+RIDGE_EXAMPLES = 20
 
-def feature_vector(*features: Column) -> Column:
-    """The features as an MLlib vector, with 0 for any that is missing."""
-    return array_to_vector(F.array(*(F.zeroifnull(feature.cast("double")) for feature in features)))
+
+def feature_array(*features: Column) -> Column:
+    """The features as an array of doubles, with 0 for any that is missing."""
+    return F.array(*(F.zeroifnull(feature.cast("double")) for feature in features))
+
+
+def for_mllib(examples: DataFrame) -> DataFrame:
+    """The examples with their features as the vectors that MLlib trains on."""
+    return examples.withColumn("features", array_to_vector(F.col("features")))
+
+
+def linear_score(weights: Sequence[float], intercept: float) -> Column:
+    """A fitted linear model as an expression over ``features``, so that scoring ships no model to the tasks."""
+    terms = (f"features[{index}] * {float(weight)!r}D" for index, weight in enumerate(weights))
+    return F.expr(" + ".join(terms)) + float(intercept)
 
 
 def plausible(spd: Column | str) -> Column:
@@ -27,23 +42,27 @@ def daily_rhythm(time_s: str, n_harmonics: int = 4) -> list[Column]:
     return [wave(angle * harmonic) for harmonic in range(1, n_harmonics + 1) for wave in (F.sin, F.cos)]
 
 
-def with_usual_value(examples: DataFrame, name: str, keys: Sequence[str], prior_weight: float = 2.0) -> DataFrame:
-    """Add the column ``name``: the mean ``label`` of the other training examples with the same keys.
+def with_usual_values(examples: DataFrame, *, salt_by: str, **keys_by_name: Sequence[str]) -> DataFrame:
+    """Add a column for each keyword: the mean label of the other training examples that share those keys.
 
     An example's own label is left out, or the model would learn to copy it. The mean is drawn toward 0 as if
-    there were ``prior_weight`` more examples with that label.
+    there were one more example with that label.
     """
-    training = examples.where("is_training").groupBy(*keys)
-    totals = training.agg(F.sum("label").alias("label_sum"), F.count("*").alias("n_labels"))
-    own = F.col("is_training").cast("int")
-    others_mean = (F.col("label_sum") - own * F.col("label")) / (F.col("n_labels") - own + prior_weight)
-    return examples.join(totals, list(keys), "left").select(*examples.columns, others_mean.alias(name))
+    training, own = examples.where("is_training"), F.col("is_training").cast("int")
+    others_mean = (F.col("label_sum") - own * F.col("label")) / (F.col("n_labels") - own + 1)
+    for name, keys in keys_by_name.items():
+        totals = training.groupBy(*keys).agg(F.sum("label").alias("label_sum"), F.count("*").alias("n_labels"))
+        joined = join_lookup(examples, totals, keys, "left", salt_by=salt_by)
+        examples = joined.select(*examples.columns, others_mean.alias(name))
+    return examples
 
 
 def predict_linearly(examples: DataFrame) -> DataFrame:
-    """Fit ``label`` on the training examples and add ``prediction`` to the others; 0 if there are none to fit."""
+    """Fit a ridge regression to the training examples, and return the others with a ``prediction``."""
     training, unseen = examples.where("is_training"), examples.where("NOT is_training")
-    if training.isEmpty():
-        return unseen.withColumn("prediction", F.lit(0.0))
-    # The normal equations need one pass. The slight penalty keeps them solvable when features coincide.
-    return LinearRegression(solver="normal", regParam=1e-3).fit(training).transform(unseen)
+    n_examples, mean, spread = training.agg(F.count("*"), F.avg("label"), F.stddev_pop("label")).first()
+    if not spread:
+        return unseen.withColumn("prediction", F.lit(mean or 0.0))
+    # MLlib measures the penalty against the spread of the labels. The normal equations need just one pass.
+    model = LinearRegression(solver="normal", regParam=spread * RIDGE_EXAMPLES / n_examples).fit(for_mllib(training))
+    return unseen.withColumn("prediction", linear_score(model.coefficients.toArray(), model.intercept))

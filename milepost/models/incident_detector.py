@@ -1,12 +1,11 @@
 """Scoring segments for an ongoing incident from their reports alone."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.functions.arithmetic import floor_to
-from milepost.models.features import feature_vector, plausible
+from milepost.models.features import feature_array, for_mllib, linear_score, plausible
 from milepost.operators.cells import CARRIAGEWAY, SEGMENT, heading
 from milepost.schema import FIVE_MINUTES
 from milepost.sources.scratch import materialize
@@ -23,15 +22,13 @@ def score_cells(
     examples = materialize(_with_labels(_describe_cells(reports, slot_s), incident_log, slot_s))
     is_training = F.col("slot_start") < train_before_s
     training = examples.where(is_training).withColumn("label", F.col("has_incident").cast("double"))
-    unseen = examples.where(~is_training)
 
     base_rate = training.agg(F.avg("label")).first()[0] or 0.0
+    score = F.lit(base_rate)
     if 0 < base_rate < 1:
-        model = LogisticRegression(regParam=1e-4, maxIter=25, tol=1e-4).fit(training)
-        scored = model.transform(unseen).withColumn("score", vector_to_array(F.col("probability"))[1])
-    else:
-        scored = unseen.withColumn("score", F.lit(base_rate))
-    return scored.select(*SEGMENT, "slot_start", "has_incident", "score")
+        model = LogisticRegression(regParam=1e-4, maxIter=25, tol=1e-4).fit(for_mllib(training))
+        score = 1 / (1 + F.exp(-linear_score(model.coefficients.toArray(), model.intercept)))
+    return examples.where(~is_training).select(*SEGMENT, "slot_start", "has_incident", score.alias("score"))
 
 
 def _describe_cells(reports: DataFrame, slot_s: int) -> DataFrame:
@@ -43,7 +40,7 @@ def _describe_cells(reports: DataFrame, slot_s: int) -> DataFrame:
     along_road = Window.partitionBy(*CARRIAGEWAY, "slot_start").orderBy(F.col("seg") * heading())
     own = [F.col(name) for name in ("pace", "crowding", "standing")]
     contrasts = [F.first(value).over(along_road.rangeBetween(side, side)) - value for side in (-1, 1) for value in own]
-    return cells.select(*SEGMENT, "slot_start", feature_vector(*own, *contrasts).alias("features"))
+    return cells.select(*SEGMENT, "slot_start", feature_array(*own, *contrasts).alias("features"))
 
 
 def _with_labels(cells: DataFrame, incident_log: DataFrame, slot_s: int) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.arithmetic import floor_to
 from milepost.functions.predicates import in_travel_lane
-from milepost.models.features import daily_rhythm, feature_vector, plausible, predict_linearly
+from milepost.models.features import daily_rhythm, feature_array, plausible, predict_linearly
 from milepost.operators.cells import CARRIAGEWAY, SEGMENT, heading
 from milepost.schema import QUARTER_HOUR
 from milepost.sources.scratch import materialize
@@ -53,7 +53,7 @@ def forecast_speeds(reports: DataFrame, train_before_s: int, slot_s: int = QUART
         "previous_spd",
         (F.col("slot") + 2 * slot_s <= train_before_s).alias("is_training"),
         (F.col("actual_spd") - previous).alias("label"),
-        feature_vector(
+        feature_array(
             previous, trust, F.log1p("n_recent"), *speeds, *(trust * speed for speed in speeds), *daily_rhythm("slot")
         ).alias("features"),
     )

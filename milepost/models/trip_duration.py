@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from milepost.analytics.trips import trip_runs
 from milepost.functions.arithmetic import difference, floor_to
-from milepost.models.features import daily_rhythm, feature_vector, plausible, predict_linearly, with_usual_value
+from milepost.models.features import daily_rhythm, feature_array, plausible, predict_linearly, with_usual_values
 from milepost.schema import DAY, HOUR
 from milepost.sources.scratch import materialize
 
@@ -40,9 +40,10 @@ def predict_durations(reports: DataFrame, train_before_s: int) -> DataFrame:
             F.log(actual_s / nominal_s).alias("label"),
         )
     )
-    trips = with_usual_value(materialize(trips), "vehicle_slowdown", ["vid"], prior_weight=1.0)
-    trips = with_usual_value(trips, "road_slowdown", ["district", "hour_of_day"])
-    features = feature_vector(
+    trips = with_usual_values(
+        materialize(trips), salt_by="start_s", vehicle_slowdown=["vid"], road_slowdown=["district", "hour_of_day"]
+    )
+    features = feature_array(
         F.col("vehicle_slowdown"),
         F.col("road_slowdown"),
         F.log1p("miles"),

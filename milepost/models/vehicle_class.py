@@ -1,14 +1,15 @@
 """Telling a vehicle's class from the way it is driven."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IndexToString, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import StringIndexer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.analytics.congestion import SLOW_SPD
 from milepost.analytics.vehicles import usable_checks
 from milepost.functions.predicates import has_plausible_speed, in_travel_lane
-from milepost.models.features import feature_vector
+from milepost.models.features import feature_array, for_mllib, linear_score
+from milepost.operators.joins import join_counted
 from milepost.schema import TRAVEL_LANES
 from milepost.sources.scratch import materialize
 
@@ -24,26 +25,30 @@ def classify_vehicles(reports: DataFrame, checks: DataFrame, hold_out_every: int
     vehicles = _describe_driving(reports).join(known, "vid", "left")
     vehicles = materialize(vehicles.withColumn("held_out", F.col("vid") % hold_out_every == 0))
     training = vehicles.where(F.isnotnull("known_class") & ~F.col("held_out"))
+    return vehicles.select("vid", "known_class", "held_out", _learn_classes(training).alias("predicted_class"))
 
+
+def _learn_classes(training: DataFrame) -> Column:
+    """An expression that picks a class from ``features``; null if there is nothing to learn from."""
     indexer = StringIndexer(inputCol="known_class", outputCol="label", stringOrderType="alphabetAsc").fit(training)
     classes = indexer.labels
     if len(classes) < 2:
-        predicted = vehicles.withColumn("predicted_class", F.lit(min(classes, default=None)).cast("string"))
-    else:
-        # Every class weighs the same, or the many cars would swallow the few motorcycles.
-        weights = training.groupBy("known_class").agg((1 / F.count("*")).alias("weight"))
-        regression = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=25, tol=1e-4)
-        model = regression.fit(indexer.transform(training.join(weights, "known_class")))
-        to_class = IndexToString(inputCol="prediction", outputCol="predicted_class", labels=classes)
-        predicted = to_class.transform(model.transform(vehicles))
-    return predicted.select("vid", "known_class", "held_out", "predicted_class")
+        return F.lit(min(classes, default=None)).cast("string")
+
+    # Every class weighs the same, or the many cars would swallow the few motorcycles.
+    weights = training.groupBy("known_class").agg((1 / F.count("*")).alias("weight"))
+    weighted = join_counted(training, weights, len(classes), ["known_class"], salt_by="vid")
+    regression = LogisticRegression(family="multinomial", weightCol="weight", regParam=1e-3, maxIter=25, tol=1e-4)
+    model = regression.fit(for_mllib(indexer.transform(weighted)))
+    scores = F.array(*map(linear_score, model.coefficientMatrix.toArray(), model.interceptVector.toArray()))
+    return F.element_at(F.lit(classes), F.array_position(scores, F.array_max(scores)).cast("int"))
 
 
 def _describe_driving(reports: DataFrame) -> DataFrame:
     """A queue makes all vehicles alike, so the speeds that count are those in flowing traffic."""
     free_spd = F.when(in_travel_lane() & has_plausible_speed() & (F.col("spd") >= SLOW_SPD), F.col("spd"))
     lane = F.when(in_travel_lane(), F.col("lane"))
-    features = feature_vector(
+    features = feature_array(
         F.count(free_spd) > 0,
         F.avg(free_spd),
         F.max(free_spd),

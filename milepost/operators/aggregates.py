@@ -16,6 +16,17 @@ from milepost.operators.windows import group_by_window
 from milepost.schema import HOUR
 
 
+def _time_then_expressway(window_s: Column | int) -> Column:
+    """One number that orders a window's reports by (time_s, xway).
+
+    Ordering by a struct would make Spark sort all reports; with a number it aggregates them by hashing.
+    """
+    offset_s = F.pmod("time_s", window_s)
+    if isinstance(window_s, Column) or window_s > 2**31:
+        offset_s = offset_s.cast("decimal(19, 0)")
+    return offset_s * 2**32 + F.col("xway")
+
+
 def hourly_lane_counts(reports: DataFrame) -> DataFrame:
     """Reports per hour and lane on all expressways together, under the first one's time and expressway."""
     counts = group_by_window(reports, HOUR, "lane").agg(
@@ -27,9 +38,11 @@ def hourly_lane_counts(reports: DataFrame) -> DataFrame:
 def passages(reports: DataFrame, window_s: Column | int, by: Sequence[str] = ()) -> DataFrame:
     """Each vehicle's average speed per window, under the time and expressway of its first report."""
     averages = group_by_window(reports, window_s, *by, "vid").agg(
-        F.min(F.struct("time_s", "xway")).alias("first"), truncated_mean("spd").alias("avg_spd")
+        F.min("time_s").alias("time_s"),
+        F.min_by("xway", _time_then_expressway(window_s)).alias("xway"),
+        truncated_mean("spd").alias("avg_spd"),
     )
-    return averages.select(*by, "window_start", "vid", "first.time_s", "first.xway", "avg_spd")
+    return averages.select(*by, "window_start", "vid", "time_s", "xway", "avg_spd")
 
 
 def is_speeding(speed_limit: Column | int) -> Column:
@@ -54,19 +67,13 @@ def speeder_lists(vehicle_passages: DataFrame, speed_limit: Column | int, by: Se
 def hourly_speeds(reports: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each vehicle's average speed per hour, under the time and expressway of its last report."""
     averages = group_by_window(reports, HOUR, *by, "vid").agg(
-        F.max(F.struct("time_s", "xway")).alias("last"),
+        F.max_by("xway", _time_then_expressway(HOUR)).alias("xway"),
+        F.max("time_s").alias("last_time_s"),
         F.count("*").alias("n_reports"),
         truncated_mean("spd").alias("avg_spd"),
     )
-    return averages.select(
-        F.col("window_start").alias("hour_start"),
-        *by,
-        "vid",
-        "last.xway",
-        F.col("last.time_s").alias("last_time_s"),
-        "n_reports",
-        "avg_spd",
-    )
+    hour_start = F.col("window_start").alias("hour_start")
+    return averages.select(hour_start, *by, "vid", "xway", "last_time_s", "n_reports", "avg_spd")
 
 
 def fastest_per_expressway(speeds: DataFrame) -> DataFrame:

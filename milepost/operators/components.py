@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from milepost.operators.joins import join_lookup
 from milepost.sources.scratch import materialize
 
 # A task holds this many Arrow batches at a time: a million edges with Spark's default batch size.
@@ -31,9 +32,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges share a partition, the sooner the search ends.
     """
     links = materialize(_collapse_locally(edges))
-    while not _is_forest_of_stars(links):
-        links = materialize(_collapse_locally(_small_star(_large_star(links)).hint("rebalance", "parent")))
-    return links.withColumnRenamed("parent", "component")
+    unsettled = materialize(_unsettled_nodes(links))
+    if unsettled.isEmpty():
+        return links.toDF("node", "component")
+
+    # Most nodes now hang from a single link. They sit out the search and follow their parent at the end.
+    core = materialize(links.join(unsettled, "node", "left_semi"))
+    while not _unsettled_nodes(core).isEmpty():
+        core = materialize(_collapse_locally(_small_star(_large_star(core)).hint("rebalance", "parent")))
+    leaves = links.join(unsettled, "node", "left_anti")
+    return core.union(_move_up(leaves, core)).toDF("node", "component")
 
 
 def with_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -62,10 +70,15 @@ def _collapse_locally(edges: DataFrame) -> DataFrame:
     return edges.mapInArrow(collapse, "node bigint, parent bigint")
 
 
+def _move_up(links: DataFrame, parents: DataFrame) -> DataFrame:
+    """Move every link from its parent to that node's one parent in ``parents``, if it has one."""
+    moved = join_lookup(links, parents.toDF("parent", "above"), ["parent"], "left", salt_by="node")
+    return moved.select("node", F.coalesce("above", "parent").alias("parent"))
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Move every link from its parent to that parent's own least parent."""
-    least = links.groupBy("node").agg(F.min("parent")).toDF("parent", "least")
-    return links.join(least, "parent", "left").select("node", F.coalesce("least", "parent").alias("parent"))
+    return _move_up(links, links.groupBy("node").agg(F.min("parent")))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
@@ -76,8 +89,8 @@ def _small_star(links: DataFrame) -> DataFrame:
     return links.join(least, "node").select(moved.alias("node"), F.col("least").alias("parent"))
 
 
-def _is_forest_of_stars(links: DataFrame) -> bool:
-    """Whether every node has either one parent and no children, or no parent."""
+def _unsettled_nodes(links: DataFrame) -> DataFrame:
+    """The nodes with a parent and any other link. Without them, every component is a star around its least node."""
     ends = links.selectExpr("stack(2, node, true, parent, false) AS (node, is_child)")
     roles = ends.groupBy("node").agg(F.count("*").alias("n_links"), F.bool_or("is_child").alias("is_child"))
-    return roles.where("is_child AND n_links > 1").isEmpty()
+    return roles.where("is_child AND n_links > 1").select("node")

@@ -5,56 +5,39 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milepost.operators.joins import join_counted
+
 # Each tier's buckets are 2**7 times as wide as the tier's below, and an interval covers at most that many.
 TIER_BITS = 7
-MAX_BROADCAST_ROWS = 1_000_000
 
 
 def _bucket(value: str, bits: Column) -> Column:
     return F.call_function("shiftright", F.col(value).cast("long"), bits)
 
 
-class IntervalLookup:
-    """Closed integer intervals per key, ready to be joined to a batch or a stream of any size.
+def join_intervals(
+    rows: DataFrame, intervals: DataFrame, keys: Sequence[str], *, at: str, first: str, last: str, bucket_bits: int
+) -> DataFrame:
+    """Pair each row of a batch or stream with every interval of its key that contains its ``at`` column.
 
-    An interval is listed under each bucket of ``2**bucket_bits`` values that it overlaps. One that would
-    take too many is listed under wider buckets instead, so no interval is too long. Reversed and null
-    bounds contain nothing. Keep ``intervals`` to fixed-width columns: its size is judged by its rows.
+    Intervals run from their ``first`` to their ``last`` column, both included; reversed and null bounds
+    contain nothing. An interval is listed under each bucket of ``2**bucket_bits`` values that it overlaps.
+    One that would take too many is listed under wider buckets instead, so no interval is too long.
     """
 
-    def __init__(
-        self,
-        intervals: DataFrame,
-        keys: Sequence[str],
-        first: str,
-        last: str,
-        *,
-        bucket_bits: int,
-        max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-    ) -> None:
-        self._keys, self._first, self._last = list(keys), first, last
-
-        def is_wide_enough(bits: Column) -> Column:
-            return F.try_subtract(_bucket(last, bits), _bucket(first, bits)) < 2**TIER_BITS
-
-        tiers = F.sequence(F.lit(bucket_bits), F.lit(63), F.lit(TIER_BITS))
-        bits = F.col("bucket_bits")
-        listed = (
-            intervals.where(F.col(first) <= F.col(last))
-            .withColumn("bucket_bits", F.filter(tiers, is_wide_enough)[0])
-            .withColumn("bucket", F.explode(F.sequence(_bucket(first, bits), _bucket(last, bits))))
-        )
-        # One row per tier, of which there are at most ten.
-        rows_per_tier = dict(listed.groupBy("bucket_bits").count().collect())
-        self._tiers_in_use = sorted(rows_per_tier) or [bucket_bits]
-        fits_in_memory = sum(rows_per_tier.values()) <= max_broadcast_rows
-        # In the shuffled join, adaptive execution splits a bucket that holds too many of the rows.
-        self._listed = listed.hint("broadcast" if fits_in_memory else "merge")
-
-    def join(self, rows: DataFrame, at: str) -> DataFrame:
-        """Pair each row with every interval of its key that contains the row's ``at`` column."""
-        probes = rows.withColumn("bucket_bits", F.explode(F.lit(self._tiers_in_use)))
-        probes = probes.withColumn("bucket", _bucket(at, F.col("bucket_bits")))
-        candidates = probes.join(self._listed, [*self._keys, "bucket_bits", "bucket"])
-        inside = F.col(at).between(F.col(self._first), F.col(self._last))
-        return candidates.where(inside).drop("bucket_bits", "bucket")
+    def is_wide_enough(bits: Column) -> Column:
+        return F.try_subtract(_bucket(last, bits), _bucket(first, bits)) < 2**TIER_BITS
+
+    tiers, tier = F.sequence(F.lit(bucket_bits), F.lit(63), F.lit(TIER_BITS)), F.col("tier")
+    listed = (
+        intervals.where(F.col(first) <= F.col(last))
+        .withColumn("tier", F.filter(tiers, is_wide_enough)[0])
+        .withColumn("bucket", F.explode(F.sequence(_bucket(first, tier), _bucket(last, tier))))
+    )
+    # One row per tier, of which there are at most ten.
+    rows_per_tier = dict(listed.groupBy("tier").count().collect())
+
+    probes = rows.withColumn("tier", F.explode(F.lit(sorted(rows_per_tier) or [bucket_bits])))
+    probes = probes.withColumn("bucket", _bucket(at, tier))
+    candidates = join_counted(probes, listed, sum(rows_per_tier.values()), ["bucket", "tier", *keys], salt_by=at)
+    return candidates.where(F.col(at).between(F.col(first), F.col(last))).drop("tier", "bucket")

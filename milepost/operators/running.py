@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from milepost.functions.arithmetic import int_div
 from milepost.schema import HOUR
-from milepost.sources.scratch import materialize
 
 
 def _earlier_rows(partition: Sequence[str], order: str) -> WindowSpec:
-    return Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return Window.partitionBy(*partition).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
 
 
 def with_earlier_totals(
@@ -21,21 +20,22 @@ def with_earlier_totals(
     *,
     sums: Mapping[str, str] | None = None,
     maxima: Mapping[str, str] | None = None,
-    block_s: int = 6 * HOUR,
+    block_s: int = HOUR,
 ) -> DataFrame:
     """Add to each row the sums and maxima of columns over the strictly earlier rows of its key.
 
-    ``series`` must hold at most one row per key and time. ``sums`` and ``maxima`` map each new column to the
-    column that it totals. Without earlier rows a sum is 0 and a maximum is null.
+    ``sums`` and ``maxima`` map each new column to the column that it totals. Without earlier rows a sum is 0
+    and a maximum is null.
 
-    Rows are totalled inside blocks of ``block_s`` seconds. What came before a block is worked out from one
-    row per block, and joined back.
+    Rows are totalled inside blocks of ``block_s`` seconds, so ``series`` should be aggregated to few rows per
+    key and second. What came before a block is worked out from one row per block, and joined back. That
+    reads ``series`` twice: materialize it first if it is costly.
     """
     sums, maxima = sums or {}, maxima or {}
     totals = {name: (F.sum, source) for name, source in sums.items()}
     totals |= {name: (F.max, source) for name, source in maxima.items()}
     block = [*keys, "block"]
-    rows = materialize(series).withColumn("block", int_div(time, F.lit(block_s)))
+    rows = series.withColumn("block", int_div(time, F.lit(block_s)))
 
     inside_block = rows.withColumns(
         {name: total(source).over(_earlier_rows(block, time)) for name, (total, source) in totals.items()}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from milepost.functions.arithmetic import floor_to
 from milepost.schema import HOUR
 
-Aggregate = Callable[[str], Column]
+Aggregate = Callable[[Column], Column]
 
 
 def find_runs(
@@ -34,43 +34,34 @@ def find_runs(
     Runs are first found inside blocks of ``block_s`` seconds, which bounds every sorted group however busy
     the key is. Only the first and last piece of each block then meet the key's other blocks.
     """
+    fields = (time, *ends)
     measures = {"n_points": (F.sum, F.lit(1)), **(measures or {})}
-    folded = [F.min(time).alias(time), *(aggregate(name).alias(name) for name, (aggregate, _) in measures.items())]
-    for end, pick in (("first", F.min_by), ("last", F.max_by)):
-        # Picking field by field keeps the aggregation in generated code, which picking a struct would not.
-        folded.append(F.struct(*(pick(f"{end}.{name}", time).alias(name) for name in (time, *ends))).alias(end))
 
-    def join_pieces(pieces: DataFrame, scope: Sequence[str], may_join: Column, *extra: Column) -> DataFrame:
+    def chain(rows: DataFrame, scope: Sequence[str], may_join: Column, *, are_pieces: bool) -> DataFrame:
+        """Join up neighbouring rows within ``scope``: single points, or pieces with two ends and measures."""
+        first, last = ("first.", "last.") if are_pieces else ("", "")
         in_order = Window.partitionBy(*scope).orderBy(time)
-        before, after = F.lag("last").over(in_order), F.col("first")
-        joins = may_join & (F.try_subtract(after[time], before[time]) <= max_gap_s)
+        before = F.struct(*(F.lag(last + name).over(in_order).alias(name) for name in fields))
+        joins = may_join & (F.try_subtract(time, before[time]) <= max_gap_s)
         if continues:
-            joins &= continues(before, after)
-        flagged = pieces.withColumn("starts_run", F.when(joins, 0).otherwise(1))
+            joins &= continues(before, F.struct(*(first + name for name in fields)))
         so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        flagged = rows.withColumn("starts_run", F.when(joins, 0).otherwise(1))
         numbered = flagged.withColumn("run_no", F.sum("starts_run").over(so_far))
-        return numbered.groupBy(*scope, "run_no").agg(*folded, *extra)
+        # Picking the ends field by field keeps the aggregate in generated code, which picking structs would not.
+        return numbered.groupBy(*scope, "run_no").agg(
+            F.min(time).alias(time),
+            F.struct(*(F.min_by(first + name, time).alias(name) for name in fields)).alias("first"),
+            F.struct(*(F.max_by(last + name, time).alias(name) for name in fields)).alias("last"),
+            *(fold(F.col(name) if are_pieces else value).alias(name) for name, (fold, value) in measures.items()),
+        )
 
     block = [*keys, "block"]
-    in_block = Window.partitionBy(*block).orderBy(time)
-    point = F.struct(time, *ends)
-    single_points = (
-        points.withColumn("block", floor_to(time, block_s))
-        .repartition(*block)
-        .select(
-            *block,
-            time,
-            point.alias("first"),
-            point.alias("last"),
-            *(value.alias(name) for name, (_, value) in measures.items()),
-            F.lag(time).over(in_block).isNull().alias("opens_block"),
-            F.lead(time).over(in_block).isNull().alias("closes_block"),
-        )
-    )
-    edges = [F.max(edge).alias(edge) for edge in ("opens_block", "closes_block")]
-    pieces = join_pieces(single_points, block, F.lit(True), *edges)
+    pieces = chain(points.withColumn("block", floor_to(time, block_s)), block, F.lit(True), are_pieces=False)
 
+    opens_block = F.col("run_no") == 1
+    closes_block = F.col("run_no") == F.max("run_no").over(Window.partitionBy(*block))
     # A piece inside a block is a whole run already, and passes through in a group of its own.
-    inner_start = F.when(~F.col("opens_block") & ~F.col("closes_block"), F.col(time))
-    runs = join_pieces(pieces.withColumn("inner_start", inner_start), [*keys, "inner_start"], F.col("opens_block"))
+    pieces = pieces.withColumn("inner_start", F.when(~opens_block & ~closes_block, F.col(time)))
+    runs = chain(pieces, [*keys, "inner_start"], opens_block, are_pieces=True)
     return runs.select(*keys, "first", "last", *measures)

@@ -13,7 +13,8 @@ def track_points(reports: DataFrame) -> DataFrame:
     This also tames an id that a large share of the fleet sends, since no id is left with more than 3,600
     points in an hour. Everything that sorts a track does so one hour at a time.
     """
-    least = reports.groupBy("vid", "time_s").agg(F.min(F.struct(*READING_FIELDS)).alias("reading"))
+    # Time leads the key because this aggregate sorts its input, and the feed is nearly in time order already.
+    least = reports.groupBy("time_s", "vid").agg(F.min(F.struct(*READING_FIELDS)).alias("reading"))
     return least.select("vid", "time_s", "reading.*")
 
 
