@@ -31,7 +31,7 @@ def ingest_lines(
     parsed = parse_lines(lines)
     quarantine_path = quarantine_path or storage.beside(table_path, "quarantine")
     quarantine_invalid_lines(parsed, quarantine_path, strict=strict, partition_by=["delivery_no"])
-    reports = valid_reports(parsed).withColumn("hour_start", floor_to("time_s", HOUR))
+    reports = _with_hour(valid_reports(parsed))
     partition_by = ["hour_start", "delivery_no"]
     replace_partitions(gather_partitions(reports, partition_by), table_path, partition_by)
     return read_table(lines.sparkSession, table_path, reports.schema)
@@ -39,7 +39,7 @@ def ingest_lines(
 
 def create_archive(reports: DataFrame, archive_path: str) -> None:
     """Start a new archive from complete reports, each with the ``outcome`` 'kept'."""
-    initial = _latest_versions(reports).withColumn("outcome", F.lit("kept"))
+    initial = _with_hour(_latest_versions(reports)).withColumn("outcome", F.lit("kept"))
     _archive(reports.sparkSession, archive_path).create("initial", initial)
 
 
@@ -71,14 +71,16 @@ def _latest_versions(reports: DataFrame) -> DataFrame:
     winners = reports.groupBy("time_s", "vid").agg(
         F.min(F.struct(latest_first, *READING_FIELDS)).alias("reading"), F.max("received_s").alias("received_s")
     )
-    return winners.select("*", "reading.*").select(
-        *REPORT_FIELDS, "received_s", floor_to("time_s", HOUR).alias("hour_start")
-    )
+    return winners.select("time_s", "vid", *(f"reading.{name}" for name in READING_FIELDS), "received_s")
+
+
+def _with_hour(reports: DataFrame) -> DataFrame:
+    return reports.withColumn("hour_start", floor_to("time_s", HOUR))
 
 
 def _merge(stored: DataFrame, reports: DataFrame) -> DataFrame:
-    key, values = ["time_s", "vid", "hour_start"], [*READING_FIELDS, "received_s"]
-    touched = in_partitions(stored, reports.select(floor_to("time_s", HOUR).alias("hour_start")))
+    key, values = ["time_s", "vid"], [*READING_FIELDS, "received_s"]
+    touched = in_partitions(stored, _with_hour(reports).select("hour_start"))
     old, new = F.col("old"), F.col("new")
     both = touched.select(*key, F.struct(*values, "outcome").alias("old")).join(
         _latest_versions(reports).select(*key, F.struct(*values).alias("new")), key, "full"
@@ -88,4 +90,4 @@ def _merge(stored: DataFrame, reports: DataFrame) -> DataFrame:
         .when(new.received_s > old.received_s, new.withField("outcome", F.lit("updated")))
         .otherwise(old)
     )
-    return both.select(*key, winner.alias("winner")).select(*key, "winner.*")
+    return _with_hour(both.select(*key, winner.alias("winner")).select(*key, "winner.*"))

@@ -19,10 +19,12 @@ def in_partitions(rows: DataFrame, wanted: DataFrame, max_listed: int = MAX_LIST
     A short list of partitions becomes a filter, so that no other files are opened. A long one is joined.
     """
     (column,) = wanted.columns
-    listed = wanted.distinct().limit(max_listed + 1).collect()
+    partitions = wanted.distinct().toDF("wanted")
+    listed = [row.wanted for row in partitions.limit(max_listed + 1).collect()]
     if len(listed) > max_listed:
-        return rows.join(wanted.distinct(), column, "left_semi").select(*rows.columns)
-    return rows.where(F.col(column).isin([row[column] for row in listed]))
+        return rows.join(partitions, F.equal_null(column, "wanted"), "left_semi")
+    is_listed = F.col(column).isin(listed)
+    return rows.where(is_listed | F.isnull(column) if None in listed else is_listed)
 
 
 @dataclass(frozen=True)

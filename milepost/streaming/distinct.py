@@ -34,16 +34,18 @@ def stream_distinct_reports(
     table. Invalid lines go to the quarantine, or with ``strict`` fail the stream.
     """
     quarantine_path = quarantine_path or storage.beside(table_path, "quarantine")
+    hour_start = floor_to("time_s", HOUR).alias("hour_start")
 
     def append_unseen(batch: DataFrame, batch_id: int) -> None:
         with cached(batch.withColumn("batch_id", F.lit(batch_id))) as parsed:
             quarantine_invalid_lines(parsed, quarantine_path, strict=strict, partition_by=["batch_id"])
-            reports = valid_reports(parsed).withColumn("hour_start", floor_to("time_s", HOUR))
+            reports = valid_reports(parsed).select(*REPORT_FIELDS)
             # A batch that is run again must not mistake its own earlier output for originals.
             earlier = read_table(batch.sparkSession, table_path, TABLE_SCHEMA).where(F.col("batch_id") < batch_id)
-            seen = in_partitions(earlier, reports.select("hour_start"))
-            unseen = reports.distinct().join(seen, [*REPORT_FIELDS, "hour_start"], "left_anti")
-            replace_partitions(gather_partitions(unseen, PARTITION_BY), table_path, PARTITION_BY)
+            seen = in_partitions(earlier, reports.select(hour_start))
+            unseen = reports.distinct().join(seen, list(REPORT_FIELDS), "left_anti")
+            new_rows = unseen.select("*", hour_start, F.lit(batch_id).alias("batch_id"))
+            replace_partitions(gather_partitions(new_rows, PARTITION_BY), table_path, PARTITION_BY)
 
     lines = stream_lines(spark, input_path, micro_batch_bytes(spark))
     process_available(without_valid_text(parse_lines(lines)), table_path, checkpoint_path, append_unseen)
