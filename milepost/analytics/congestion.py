@@ -9,7 +9,6 @@ from milepost.operators.cells import CARRIAGEWAY, SEGMENT, heading, travel_cells
 from milepost.operators.components import with_components, with_node_ids
 from milepost.operators.runs import find_runs
 from milepost.schema import DAY, FIVE_MINUTES
-from milepost.sources.scratch import materialize
 
 # A cell is slow when its mean speed is below this.
 SLOW_SPD = 40

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from milepost.functions.arithmetic import floor_to
 from milepost.operators.cells import SEGMENT
 from milepost.operators.components import with_components
-from milepost.operators.joins import join_counted, join_lookup
+from milepost.operators.joins import join_lookup
 from milepost.sources.scratch import materialize
 
 
@@ -57,34 +57,42 @@ def find_links(reports: DataFrame, rule: ConvoyRule, crowd_size: int) -> DataFra
     """The linked pairs of vehicles, with ``vid`` below ``other_vid``.
 
     A report is compared only with those in the grid cells of time and place within its reach. A cell with
-    more than ``crowd_size`` reports would still pair them all. But a link needs ``min_segments`` meetings, so
-    a vehicle can hold back one report fewer than that and is sure to meet each of its partners elsewhere.
-    It holds back those in the thickest crowds, and compares them only with the vehicles it has met.
+    more than ``crowd_size`` reports is a crowd, and is handled without pairing up everyone in it.
     """
     sightings = reports.where(F.col("spd") >= rule.min_spd).select("vid", *SEGMENT, "time_s", F.col("pos").cast("long"))
-    cell_sizes = sightings.groupBy(rule.grid_cell().alias("cell")).count()
-    crowds = materialize(cell_sizes.where(F.col("count") > crowd_size))
-    n_crowds = crowds.count()
+    cell_sizes = sightings.groupBy(rule.grid_cell().alias("cell")).agg(F.count("*").alias("n_in_cell"))
+    crowds = materialize(cell_sizes.where(F.col("n_in_cell") > crowd_size))
     points = sightings.distinct()
 
-    if not n_crowds:
-        meetings = _meetings(points, points, rule)
-    else:
-        thickest_first = Window.partitionBy("vid").orderBy(F.desc("count"), *points.columns)
-        held_back = materialize(
-            join_counted(points.withColumn("cell", rule.grid_cell()), crowds, n_crowds, ["cell"], salt_by="vid")
-            .withColumn("rank", F.row_number().over(thickest_first))
-            .where(F.col("rank") < rule.min_segments)
-            .select(*points.columns)
-        )
-        meetings = materialize(_meetings(points.join(held_back, points.columns, "left_anti"), points, rule))
-        acquainted = meetings.select("vid", "other_vid").distinct()
-        meetings = meetings.union(_meetings(held_back.join(acquainted, "vid"), points, rule, "other_vid"))
-
+    meetings = _meetings(points, points, rule) if crowds.isEmpty() else _meetings_despite_crowds(points, crowds, rule)
     pairs = meetings.groupBy("vid", "other_vid").agg(F.count_distinct("seg").alias("n_segments"))
     return pairs.where(F.col("n_segments") >= rule.min_segments).select("vid", "other_vid")
 
 
+def _meetings_despite_crowds(points: DataFrame, crowds: DataFrame, rule: ConvoyRule) -> DataFrame:
+    """All meetings of the pairs that can be linked, and few others.
+
+    A link needs ``min_segments`` segments, so a vehicle can leave out one fewer than that and is still sure to
+    meet each of its partners elsewhere. It first holds back its reports on its most crowded segments. Each of
+    those is then compared with the vehicles that it has met, or with its cell if that has fewer.
+    """
+    points = materialize(points)
+    in_crowds = join_lookup(points.withColumn("cell", rule.grid_cell()), crowds, ["cell"], salt_by="vid")
+    worst_first = Window.partitionBy("vid").orderBy(F.desc("cost"), "seg")
+    costs = in_crowds.groupBy("vid", "seg").agg(F.sum("n_in_cell").alias("cost"))
+    worst = costs.withColumn("rank", F.row_number().over(worst_first)).where(F.col("rank") < rule.min_segments)
+    held_back = join_lookup(in_crowds, worst.select("vid", "seg"), ["vid", "seg"], salt_by="time_s")
+
+    elsewhere = materialize(_meetings(points.join(held_back, points.columns, "left_anti"), points, rule))
+    acquainted = elsewhere.select("vid", "other_vid").distinct()
+    n_met = acquainted.groupBy("vid").agg(F.count("*").alias("n_met"))
+    held_back = join_lookup(held_back, n_met, ["vid"], salt_by="time_s")
+    has_met_fewer = F.col("n_met") <= F.col("n_in_cell")
+    by_name = join_lookup(held_back.where(has_met_fewer), acquainted, ["vid"], salt_by="time_s")
+    by_cell = held_back.where(~has_met_fewer)
+    return elsewhere.union(_meetings(by_name, points, rule, "other_vid")).union(_meetings(by_cell, points, rule))
+
+
 def _meetings(seekers: DataFrame, points: DataFrame, rule: ConvoyRule, *also_equal: str) -> DataFrame:
     """``vid``, ``other_vid`` and ``seg`` for each point of a greater id within reach of a seeker."""
     seekers = seekers.withColumn("cell", F.explode(rule.cells_in_reach()))

@@ -1,12 +1,14 @@
 """How far the feed can be trusted: wrong values, repeats, silences and late arrivals."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.functions.arithmetic import floor_to
+from milepost.operators.joins import join_lookup
 from milepost.operators.running import with_earlier_totals
+from milepost.reports import Report
 from milepost.schema import (
     EASTBOUND,
     ENTRY_LANE,
@@ -103,6 +105,28 @@ def late_losses(reports: DataFrame, allowances_s: Sequence[int] = (0, 60, 600, 3
     return hours.select("hour_start", F.inline("outcomes"))
 
 
+def find_dropped(reports: DataFrame, streamed: Mapping[str, Report], allowed_lateness_s: int = 0) -> DataFrame:
+    """The reports that the stream of each named report drops, and so all that sets it apart from the batch job.
+
+    Each comes with that ``report_name``. A report is dropped if an earlier delivery has closed its window, or
+    if its time is negative.
+    """
+    time_s = F.col("time_s")
+
+    def window_in(name: str, report: Report) -> Column:
+        window_end = F.try_add(floor_to(time_s, report.window_s), F.lit(report.window_s))
+        return F.when(report.selection, F.struct(F.lit(name).alias("report_name"), window_end.alias("window_end")))
+
+    windows = F.array_compact(F.array(*(window_in(name, report) for name, report in streamed.items())))
+    selected = materialize(reports.select("*", F.inline(windows)))
+    earlier = Window.partitionBy("report_name").orderBy("delivery_no").rowsBetween(Window.unboundedPreceding, -1)
+    deliveries = selected.where(time_s >= 0).groupBy("report_name", "delivery_no")
+    watermarks = deliveries.agg((F.max(F.max(time_s)).over(earlier) - allowed_lateness_s).alias("watermark_s"))
+    judged = join_lookup(selected, watermarks, ["report_name", "delivery_no"], "left", salt_by="time_s")
+    is_dropped = (time_s < 0) | (F.col("window_end") <= F.col("watermark_s"))
+    return judged.where(is_dropped).select("report_name", *reports.columns)
+
+
 def measure_disorder(reports: DataFrame) -> DataFrame:
     """Per expressway and delivery: how far reports lag behind the newest one received before them."""
     arrivals = reports.groupBy("xway", "received_s", "time_s", "delivery_no").count()

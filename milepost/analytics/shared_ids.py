@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.analytics.vehicles import FASTEST_MILE_S
-from milepost.functions.arithmetic import difference, floor_to, truncated_mean
+from milepost.functions.arithmetic import floor_to, truncated_mean
 from milepost.functions.predicates import has_plausible_speed
 from milepost.operators.cells import heading
 from milepost.operators.components import with_components, with_node_ids

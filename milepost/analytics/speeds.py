@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.functions.arithmetic import floor_to, int_div, truncated_mean
+from milepost.functions.arithmetic import floor_to, truncated_mean
 from milepost.functions.predicates import in_travel_lane, on_stretch
 from milepost.operators.aggregates import hourly_speeds
 from milepost.operators.cells import SEGMENT, travel_cells
@@ -68,12 +68,14 @@ def time_corridor(reports: DataFrame, start_seg: int, end_seg: int, slot_s: int
 
     Each segment is crossed at the speed that it has when the journey gets there, not at departure.
     """
+    if end_seg < start_seg:
+        raise ValueError(f"an eastbound corridor cannot run from segment {start_seg} to {end_seg}")
     cells = travel_cells(reports.where(on_stretch(start_seg, end_seg)), slot_s)
     seg_speeds = F.map_from_entries(F.collect_list(F.struct("seg", F.greatest("avg_spd", F.lit(CRAWL_SPD)))))
     slots = cells.groupBy("xway", "slot").agg(seg_speeds.alias("speeds"))
 
     # A departure sees the corridor's cells for as long as the slowest possible journey lasts, and no more.
-    slowest_journey_s = max(end_seg - start_seg + 1, 0) * (HOUR // CRAWL_SPD)
+    slowest_journey_s = (end_seg - start_seg + 1) * (HOUR // CRAWL_SPD)
     ahead = Window.partitionBy("xway").orderBy("slot").rangeBetween(0, slowest_journey_s)
     slot_speeds = F.map_from_entries(F.collect_list(F.struct("slot", "speeds")).over(ahead))
     departures = slots.withColumn("speeds", slot_speeds)

@@ -1,8 +1,5 @@
 """Conditions that select position reports. They are plain comparisons, so they reach the file scan."""
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,7 +8,7 @@ from milepost.schema import EASTBOUND, ENTRY_LANE, EXIT_LANE, REPORT_FIELDS, TOP
 
 def is_complete() -> Column:
     """None of the eight fields is missing."""
-    return reduce(operator.and_, map(F.isnotnull, REPORT_FIELDS))
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in REPORT_FIELDS))
 
 
 def in_entry_lane() -> Column:

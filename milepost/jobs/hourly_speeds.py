@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.arithmetic import floor_to, int_div
 from milepost.functions.predicates import on_segment
-from milepost.operators.aggregates import fastest_per_expressway
+from milepost.operators.aggregates import fastest_per_expressway, time_then_expressway
 from milepost.schema import HOUR
 from milepost.sources.scratch import cached
 from milepost.sources.upsert import UpsertTable, in_partitions
@@ -15,6 +15,7 @@ TABLE_SCHEMA = (
     "hour_start bigint, vid bigint, xway int, n_reports bigint, avg_spd bigint, last_delivery_no int, "
     "is_fastest boolean, spd_sum bigint, last_time_s bigint"
 )
+STEP_PREFIX = "delivery-"
 
 
 def apply_deliveries(reports: DataFrame, table_path: str, segment: int) -> DataFrame:
@@ -25,7 +26,8 @@ def apply_deliveries(reports: DataFrame, table_path: str, segment: int) -> DataF
     running it again.
     """
     table = UpsertTable(reports.sparkSession, table_path, TABLE_SCHEMA, "hour_start")
-    single_reports = reports.where(on_segment(segment)).select(
+    applied = [int(step.removeprefix(STEP_PREFIX)) for step in table.applied_steps()]
+    single_reports = reports.where(on_segment(segment) & ~F.col("delivery_no").isin(applied)).select(
         "delivery_no",
         floor_to("time_s", HOUR).alias("hour_start"),
         "vid",
@@ -38,7 +40,7 @@ def apply_deliveries(reports: DataFrame, table_path: str, segment: int) -> DataF
     with cached(_add_up(single_reports, "delivery_no")) as subtotals:
         for (delivery_no,) in sorted(subtotals.select("delivery_no").distinct().collect()):
             changes = subtotals.where(F.col("delivery_no") == delivery_no).drop("delivery_no")
-            _apply(table, f"delivery-{delivery_no}", changes)
+            _apply(table, f"{STEP_PREFIX}{delivery_no}", changes)
     return table.read().drop("spd_sum", "last_time_s")
 
 
@@ -54,10 +56,9 @@ def _apply(table: UpsertTable, step: str, changes: DataFrame) -> None:
 
 
 def _add_up(subtotals: DataFrame, *by: str) -> DataFrame:
-    last_report = F.max(F.struct("last_time_s", "xway"))
     return subtotals.groupBy(*by, "hour_start", "vid").agg(
-        last_report["xway"].alias("xway"),
-        last_report["last_time_s"].alias("last_time_s"),
+        F.max_by("xway", time_then_expressway(HOUR, "last_time_s")).alias("xway"),
+        F.max("last_time_s").alias("last_time_s"),
         F.sum("n_reports").alias("n_reports"),
         F.sum("spd_sum").alias("spd_sum"),
         F.max("last_delivery_no").alias("last_delivery_no"),

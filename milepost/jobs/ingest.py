@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.arithmetic import floor_to
 from milepost.operators.parsing import parse_lines, valid_reports, without_valid_text
-from milepost.schema import HOUR, READING_FIELDS, REPORT_DDL, REPORT_FIELDS
+from milepost.schema import HOUR, READING_FIELDS, REPORT_DDL
 from milepost.sources import storage
 from milepost.sources.quarantine import quarantine_invalid_lines
 from milepost.sources.scratch import cached

@@ -44,19 +44,20 @@ def forecast_speeds(reports: DataFrame, train_before_s: int, slot_s: int = QUART
     surrounded = cells.withColumn("around", F.array(*(speed_around(*bounds) for bounds in NEIGHBOURHOODS)))
     followed = surrounded.withColumn("actual_spd", F.first("previous_spd").over(next_slot))
 
-    previous, own, trust = F.col("previous_spd"), F.col("spd_sum") / F.col("n"), F.log("n")
+    own, trust = F.col("spd_sum") / F.col("n"), F.log("n")
     speeds = [own, F.coalesce("recent_spd", own), *(F.col("around")[i] for i in range(len(NEIGHBOURHOODS)))]
     examples = followed.where(F.isnotnull("actual_spd")).select(
         *SEGMENT,
         (F.col("slot") + slot_s).alias("slot_start"),
         "actual_spd",
         "previous_spd",
+        own.alias("own_spd"),
         (F.col("slot") + 2 * slot_s <= train_before_s).alias("is_training"),
-        (F.col("actual_spd") - previous).alias("label"),
+        (plausible("actual_spd") - own).alias("label"),
         feature_array(
-            previous, trust, F.log1p("n_recent"), *speeds, *(trust * speed for speed in speeds), *daily_rhythm("slot")
+            trust, F.log1p("n_recent"), *speeds, *(trust * speed for speed in speeds), *daily_rhythm("slot")
         ).alias("features"),
     )
     forecasts = predict_linearly(materialize(examples)).where(F.col("slot_start") >= train_before_s)
-    predicted_spd = (previous + F.col("prediction")).alias("predicted_spd")
+    predicted_spd = plausible(F.col("own_spd") + F.col("prediction")).alias("predicted_spd")
     return forecasts.select(*SEGMENT, "slot_start", "actual_spd", "previous_spd", predicted_spd)

@@ -16,12 +16,12 @@ from milepost.operators.windows import group_by_window
 from milepost.schema import HOUR
 
 
-def _time_then_expressway(window_s: Column | int) -> Column:
-    """One number that orders a window's reports by (time_s, xway).
+def time_then_expressway(window_s: Column | int, time: str = "time_s") -> Column:
+    """One number that orders a window's reports by time and then by expressway.
 
     Ordering by a struct would make Spark sort all reports; with a number it aggregates them by hashing.
     """
-    offset_s = F.pmod("time_s", window_s)
+    offset_s = F.pmod(time, window_s)
     if isinstance(window_s, Column) or window_s > 2**31:
         offset_s = offset_s.cast("decimal(19, 0)")
     return offset_s * 2**32 + F.col("xway")
@@ -39,7 +39,7 @@ def passages(reports: DataFrame, window_s: Column | int, by: Sequence[str] = ())
     """Each vehicle's average speed per window, under the time and expressway of its first report."""
     averages = group_by_window(reports, window_s, *by, "vid").agg(
         F.min("time_s").alias("time_s"),
-        F.min_by("xway", _time_then_expressway(window_s)).alias("xway"),
+        F.min_by("xway", time_then_expressway(window_s)).alias("xway"),
         truncated_mean("spd").alias("avg_spd"),
     )
     return averages.select(*by, "window_start", "vid", "time_s", "xway", "avg_spd")
@@ -67,7 +67,7 @@ def speeder_lists(vehicle_passages: DataFrame, speed_limit: Column | int, by: Se
 def hourly_speeds(reports: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each vehicle's average speed per hour, under the time and expressway of its last report."""
     averages = group_by_window(reports, HOUR, *by, "vid").agg(
-        F.max_by("xway", _time_then_expressway(HOUR)).alias("xway"),
+        F.max_by("xway", time_then_expressway(HOUR)).alias("xway"),
         F.max("time_s").alias("last_time_s"),
         F.count("*").alias("n_reports"),
         truncated_mean("spd").alias("avg_spd"),

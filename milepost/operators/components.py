@@ -82,7 +82,10 @@ def _large_star(links: DataFrame) -> DataFrame:
 
 
 def _small_star(links: DataFrame) -> DataFrame:
-    """Link every node, and all of its other parents, to its least parent."""
+    """Link every node, and all of its other parents, to its least parent.
+
+    The join is not skewed: collapsing leaves even a hub with at most one parent from each chunk.
+    """
     links = links.distinct()
     least = links.groupBy("node").agg(F.min("parent").alias("least"))
     moved = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))

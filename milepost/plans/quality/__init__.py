@@ -1,8 +1,11 @@
-"""Checks on the typed feed."""
+"""Checks on the feed."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.analytics import feed_quality
+from milepost.operators.parsing import parse_lines, valid_reports
+from milepost.plans import STANDARD_SEGMENT, STANDARD_ZONE
+from milepost.reports import exit_lane_report, segment_report, speeding_report
 from milepost.sources.tables import load_reports, load_table
 
 
@@ -26,6 +29,16 @@ def late_report_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_quality.late_losses(load_reports(spark, data_dir))
 
 
+def stream_dropped_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid raw lines that each of the three report streams drops when it allows no lateness."""
+    streamed = {
+        "exit_lane_counts": exit_lane_report(),
+        "speeding_report": speeding_report(STANDARD_ZONE),
+        "segment_speeds": segment_report(STANDARD_SEGMENT),
+    }
+    return feed_quality.find_dropped(valid_reports(parse_lines(load_table(spark, data_dir, "report_lines"))), streamed)
+
+
 def event_time_disorder(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each expressway's reports arrive out of time order, per delivery."""
     return feed_quality.measure_disorder(load_reports(spark, data_dir))

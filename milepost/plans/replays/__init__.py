@@ -19,6 +19,7 @@ from milepost.sources.scratch import new_workspace
 from milepost.streaming import reports as streams
 
 FEED_BYTES_PER_STATE_PARTITION = 256 * 2**20
+MAX_STATE_PARTITIONS_PER_CORE = 2
 
 
 def exit_lane_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +89,8 @@ def segment_speeds_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _state_partitions(spark: SparkSession, feed: str) -> int:
     """A replay knows the size of its whole feed in advance, so it can fit the state's partitions to it."""
-    return storage.total_bytes(spark, feed) // FEED_BYTES_PER_STATE_PARTITION + 1
+    for_feed = storage.total_bytes(spark, feed) // FEED_BYTES_PER_STATE_PARTITION + 1
+    return min(for_feed, MAX_STATE_PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism)
 
 
 def _read_segment_outputs(spark: SparkSession, *paths: str) -> DataFrame:

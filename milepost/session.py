@@ -31,6 +31,6 @@ def derive_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSes
     sibling = spark.newSession()
     inherited = sibling.conf.getAll
     for key, value in {**spark.conf.getAll, **settings}.items():
-        if inherited.get(key) != value:
+        if inherited.get(key) != value and (spark.conf.isModifiable(key) or not key.startswith("spark.")):
             sibling.conf.set(key, value)
     return sibling

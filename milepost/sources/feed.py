@@ -11,16 +11,13 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.schema import REPORT_DDL, REPORT_FIELDS
+from milepost.schema import REPORT_FIELDS, REPORT_SCHEMA
 from milepost.sources import storage
 from milepost.sources.scratch import shared_folder
-from milepost.sources.tables import load_table
+from milepost.sources.tables import NO_AGE_LIMIT, load_table
 
 DELIVERY_FOLDER = re.compile(r"delivery_no=(-?\d+)")
 
-# By default a file stream ignores files a week older than the newest, which would lose a backfill.
-NO_AGE_LIMIT = "36500d"
-
 # Line ends and the byte order mark: a text file cannot carry them as part of a line.
 NOT_PART_OF_A_LINE = ("\n", "\r", "\N{ZERO WIDTH NO-BREAK SPACE}")
 
@@ -56,12 +53,14 @@ def read_deliveries(spark: SparkSession, feed_path: str, deliveries: list[int])
 def stream_lines(spark: SparkSession, path: str, batch_bytes: int | None = None) -> DataFrame:
     """``raw_line`` for every line below a folder, as a stream.
 
-    A micro-batch takes all new files, or as many as fit into ``batch_bytes``.
+    A micro-batch takes all new files, or as many as fit into ``batch_bytes``. Names that start with an
+    underscore or a dot are uploads in progress, and are left alone.
     """
     reader = spark.readStream.schema("raw_line string").option("maxFileAge", NO_AGE_LIMIT)
     if batch_bytes:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    return reader.text(f"{path}/*", recursiveFileLookup=True)
+    # A pattern, unlike a plain folder, lets one checkpoint go on from one delivery's folder to the next.
+    return reader.text(f"{path}/[!_.]*", recursiveFileLookup=True)
 
 
 def export_lines(lines: DataFrame, feed_path: str) -> None:
@@ -91,11 +90,12 @@ def export_reports(reports: DataFrame, feed_path: str) -> None:
     reports.select(*REPORT_FIELDS, "delivery_no").write.partitionBy("delivery_no").csv(feed_path)
 
 
-def scan_reports(spark: SparkSession, feed_path: str) -> DataFrame:
-    """Read a trusted feed straight into the eight typed fields, plus ``delivery_no``.
+def scan_reports(spark: SparkSession, path: str) -> DataFrame:
+    """Read trusted files straight into the eight typed fields, plus the ``delivery_no`` of their folder, if any.
 
     An empty field is null. A line with too few or too many fields fails the job, and so does a value that
     does not fit its type in any column that the job uses. Send a raw feed through the quarantine instead.
     """
-    reader = spark.read.schema(f"{REPORT_DDL}, delivery_no int")
-    return reader.options(mode="FAILFAST", quote="", columnPruning=False).csv(feed_path)
+    reports = spark.read.schema(REPORT_SCHEMA).options(mode="FAILFAST", quote="", columnPruning=False).csv(path)
+    delivery_no = F.col("delivery_no") if "delivery_no" in reports.columns else F.lit(None)
+    return reports.select(*REPORT_FIELDS, delivery_no.cast("int").alias("delivery_no"))

@@ -22,6 +22,8 @@ TABLE_SCHEMAS = {
 
 # A stream works off a backlog in micro-batches of this much input for each core of the cluster.
 BATCH_BYTES_PER_CORE = 256 * 2**20
+# By default a file stream ignores files a week older than the newest, which would lose a backfill.
+NO_AGE_LIMIT = "36500d"
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,7 +44,7 @@ def micro_batch_bytes(spark: SparkSession) -> int:
 def stream_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete position reports as a stream, which picks up files as they are added to the table."""
     reader = spark.readStream.schema(TABLE_SCHEMAS["position_reports"])
-    reader = reader.option("maxBytesPerTrigger", micro_batch_bytes(spark))
+    reader = reader.options(maxBytesPerTrigger=micro_batch_bytes(spark), maxFileAge=NO_AGE_LIMIT)
     # The braces make the path a pattern, which a stream accepts for a single file as well as a folder.
     return reader.parquet(f"{data_dir}/{{position_reports.parquet}}").where(is_complete())
 

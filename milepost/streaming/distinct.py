@@ -48,5 +48,5 @@ def stream_distinct_reports(
             replace_partitions(gather_partitions(new_rows, PARTITION_BY), table_path, PARTITION_BY)
 
     lines = stream_lines(spark, input_path, micro_batch_bytes(spark))
-    process_available(without_valid_text(parse_lines(lines)), table_path, checkpoint_path, append_unseen)
+    process_available(without_valid_text(parse_lines(lines)), [table_path], checkpoint_path, append_unseen)
     return read_table(spark, table_path, TABLE_SCHEMA).select(*REPORT_FIELDS)

@@ -33,7 +33,7 @@ def stream_journeys(reports: DataFrame, table_path: str, *, checkpoint_path: str
             table.revise(f"batch-{batch_id}", lambda stored: _revised_hours(stored, batch))
 
     on_ramps = reports.where(in_entry_lane() | in_exit_lane()).withColumn("hour_start", floor_to("time_s", HOUR))
-    process_available(on_ramps.select(*EVENT_COLUMNS), table_path, checkpoint_path, revise)
+    process_available(on_ramps.select(*EVENT_COLUMNS), [table_path], checkpoint_path, revise)
     return (
         table.read()
         .where(in_entry_lane())

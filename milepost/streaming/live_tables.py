@@ -67,7 +67,7 @@ def stream_last_positions(reports: DataFrame, table_path: str, *, checkpoint_pat
 
     def newest(positions: DataFrame) -> DataFrame:
         report = F.min(F.struct(F.bitwise_not("time_s"), *READING_FIELDS))
-        return positions.groupBy("bucket", "vid").agg(
+        return positions.groupBy("vid", "bucket").agg(
             F.max("time_s").alias("time_s"),
             *(report[name].alias(name) for name in READING_FIELDS),
             F.sum("n_reports").alias("n_reports"),
@@ -86,7 +86,7 @@ def stream_incident_warnings(
     """Keep one warning per logged incident and approaching vehicle: the earliest, at the least distance."""
 
     def earliest(warnings: DataFrame) -> DataFrame:
-        return warnings.groupBy("incident_day", "incident_id", "vid").agg(
+        return warnings.groupBy("vid", "incident_id", "incident_day").agg(
             F.min("warned_s").alias("warned_s"),
             F.min(F.struct("warned_s", "segments_away"))["segments_away"].alias("segments_away"),
         )
@@ -112,5 +112,5 @@ def _follow(
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table.upsert(f"batch-{batch_id}", prepare(batch), combine)
 
-    process_available(stream, table.path, checkpoint_path, upsert)
+    process_available(stream, [table.path], checkpoint_path, upsert)
     return table.read().drop(table.partition_by)

@@ -1,6 +1,6 @@
 """Running a stream whose state is the table that it maintains."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -8,16 +8,19 @@ from milepost.sources import storage
 
 
 def process_available(
-    stream: DataFrame, table_path: str, checkpoint_path: str | None, process: Callable[[DataFrame, int], None]
+    stream: DataFrame,
+    table_paths: Sequence[str],
+    checkpoint_path: str | None,
+    process: Callable[[DataFrame, int], None],
 ) -> None:
     """Hand all input that is new to the checkpoint to ``process(rows, batch_id)``, and then return.
 
     After a stop, the last batch comes again with the same id and rows. The checkpoint defaults to a folder
-    beside the table, and the two belong together: a new checkpoint would count its batches from 0 again,
-    so it is refused for an existing table.
+    beside the first table. It belongs with the tables: a new one would count its batches from 0 again, so
+    existing tables are refused without it.
     """
-    checkpoint_path = checkpoint_path or storage.beside(table_path, "checkpoint")
+    checkpoint_path = checkpoint_path or storage.beside(table_paths[0], "checkpoint")
     if not storage.exists(stream.sparkSession, checkpoint_path):
-        storage.refuse_existing(stream.sparkSession, [table_path])
+        storage.refuse_existing(stream.sparkSession, table_paths)
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_path)
     writer.trigger(availableNow=True).start().awaitTermination()

@@ -31,9 +31,27 @@ logger = logging.getLogger(__name__)
 
 # With a single stateful operator Spark judges lateness by all earlier micro-batches. When it has to allow
 # for a chain of operators it lags one batch behind, and would accept reports for a window that is closing.
-STREAM_SETTINGS = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+PROMPT_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 TRAILING_BATCH_SETTING = "spark.sql.streaming.noDataMicroBatches.enabled"
 
+# One row per vehicle and open window outgrows the executors' heaps long before it outgrows their disks.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def _stream_session(spark: SparkSession, state_partitions: int | None) -> SparkSession:
+    """A session for one stream. State that needs several partitions goes to disk, unless ``spark`` says otherwise."""
+    settings = dict(PROMPT_WATERMARK)
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    if state_partitions != 1:
+        settings |= {key: spark.conf.get(key, value) for key, value in STATE_ON_DISK.items()}
+    return derive_session(spark, settings)
+
 
 @dataclass(frozen=True)
 class ReportStream:
@@ -118,8 +136,7 @@ def stream_report(
     if not storage.exists(spark, checkpoint_path):
         storage.refuse_existing(spark, output_paths)
 
-    partitioning = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
-    session = derive_session(spark, STREAM_SETTINGS | partitioning)
+    session = _stream_session(spark, state_partitions)
     stream = ReportStream(session, report, output_paths, checkpoint_path, allowed_lateness_s)
 
     waiting = sorted(set(feed.list_deliveries(spark, input_path)) - stream.taken_deliveries())

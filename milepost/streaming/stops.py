@@ -36,19 +36,26 @@ def stream_stop_alerts(reports: DataFrame, table_path: str, *, checkpoint_path:
     alerts = UpsertTable(spark, table_path, ALERTS_SCHEMA, "bucket")
 
     def revise(batch: DataFrame, batch_id: int) -> None:
+        step = f"batch-{batch_id}"
         with cached(batch):
-            history.upsert(f"batch-{batch_id}", batch, lambda rows: rows.distinct())
-            alerts.revise(f"batch-{batch_id}", lambda stored: _revised_buckets(stored, history.read(), batch))
+            history.upsert(step, batch, lambda rows: rows.distinct())
+            if batch_id == 0:
+                alerts.revise(step, lambda _: _with_bucket(find_stops(batch)))
+            else:
+                alerts.revise(step, lambda stored: _revised_buckets(stored, history.read(), batch))
 
     standing = standstills(reports).withColumn("hour_start", floor_to("time_s", HOUR))
-    process_available(standing, table_path, checkpoint_path, revise)
+    process_available(standing, [alerts.path, history.path], checkpoint_path, revise)
     return alerts.read().drop("bucket")
 
 
+def _with_bucket(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("bucket", hash_bucket("vid", ALERT_BUCKETS))
+
+
 def _revised_buckets(stored: DataFrame, history: DataFrame, arrived: DataFrame) -> DataFrame:
-    bucket = hash_bucket("vid", ALERT_BUCKETS).alias("bucket")
     mentioned = arrived.select(*STANDING_VEHICLE).distinct()
-    alerts = in_partitions(stored, arrived.select(bucket))
+    alerts = in_partitions(stored, _with_bucket(arrived).select("bucket"))
 
     time_s = F.col("time_s")
     around_reports = arrived.select(time_s - UNALERTED_REACH_S, time_s + UNALERTED_REACH_S)
@@ -56,5 +63,5 @@ def _revised_buckets(stored: DataFrame, history: DataFrame, arrived: DataFrame)
     hours = F.sequence(floor_to("start_s", HOUR), "end_s", F.lit(HOUR))
     nearby = in_partitions(history, spans.select(F.explode(hours).alias("hour_start")))
 
-    renewed = find_stops(nearby.join(mentioned, STANDING_VEHICLE, "left_semi")).select("*", bucket)
+    renewed = _with_bucket(find_stops(nearby.join(mentioned, STANDING_VEHICLE, "left_semi")))
     return renewed.unionByName(alerts.join(mentioned, STANDING_VEHICLE, "left_anti"))

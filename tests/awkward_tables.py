@@ -121,7 +121,7 @@ def make_tables(seed: int) -> dict[str, list[tuple]]:
         (49, None, 60, 60),
         (49, 51, None, 60),
     ]
-    classes = ["car", "Car ", " TRUCK", "van", "", " ", None, "unknown", "\tvan", "\N{LATIN CAPITAL LETTER E WITH ACUTE}x"]
+    classes = ["car", "Car ", " TRUCK", "van", "", " ", None, "unknown", "\tvan", "\N{LATIN CAPITAL LETTER AE}"]
     checks = [
         (rng.choice([vid] * 9 + [None]), time_s + rng.choice([0, 0, 1, -1, -30_000]), rng.choice(classes))
         for time_s, vid, *_ in rng.sample(clean, 80)
@@ -131,7 +131,7 @@ def make_tables(seed: int) -> dict[str, list[tuple]]:
     for incident_id in range(40):
         start_s = rng.choice(BOUNDARIES_S) + rng.choice([-300, -30, 0, 30, 1800])
         end_s = rng.choice([None, start_s, start_s - 60, start_s + 30, start_s + 900, start_s + 10**7, LONG_MAX])
-        place = rng.choice([0, 0, 0, 1, 7, None]), rng.choice([0, 0, 1, 1, 2, None]), rng.choice([48, 50, 53, INT_MAX, None])
+        place = map(rng.choice, ([0, 0, 0, 1, 7, None], [0, 0, 1, 1, 2, None], [48, 50, 53, INT_MAX, None]))
         incidents += [(incident_id, *place, start_s, end_s, "crash", None)] * rng.choice([1, 1, 2])
 
     return {

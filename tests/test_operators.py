@@ -44,7 +44,8 @@ def test_runs_do_not_depend_on_where_blocks_cut_them(spark, series, block_s):
         block_s=block_s,
     )
 
-    assert rows_of(found) == [(run[0][0], run[0][1:], run[-1][1:], len(run), sum(row[2] for row in run)) for run in runs]
+    expected = [(run[0][0], run[0][1:], run[-1][1:], len(run), sum(row[2] for row in run)) for run in runs]
+    assert rows_of(found) == expected
 
 
 @pytest.mark.parametrize("keys", [["key"], []])

@@ -35,3 +35,22 @@ def test_plan_matches_its_definition(spark, awkward_dir, capsys, name):
     physical_plan = capsys.readouterr().out
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert operator not in physical_plan
+
+
+@pytest.mark.parametrize(
+    ("name", "pushed_filter", "n_shuffles"),
+    [
+        ("exit_lane_counts", "EqualTo(lane,4)", 1),
+        ("speeding_report", "GreaterThanOrEqual(seg,49)", 2),
+        ("vehicle_averages", "EqualTo(seg,50)", 1),
+        ("fastest_vehicles", "EqualTo(seg,50)", 2),
+    ],
+)
+def test_reports_filter_in_the_scan_and_combine_before_each_shuffle(
+    spark, traffic_dir, capsys, name, pushed_filter, n_shuffles
+):
+    PLANS[name](spark, traffic_dir).explain("formatted")
+
+    physical_plan = capsys.readouterr().out
+    assert pushed_filter in physical_plan
+    assert physical_plan.count("+- Exchange") == physical_plan.count(": [partial_") == n_shuffles

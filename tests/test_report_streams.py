@@ -46,10 +46,14 @@ def test_a_backlog_is_taken_in_numeric_order_with_the_allowed_lateness(spark, fe
     deliver(feed, 11, [exit_line(3)])
     deliver(feed, 10, [exit_line(2), exit_line(3660)])
     deliver(feed, 9, [exit_line(1), exit_line(3659)])
+    write_lines(feed / "delivery_no=9" / "_uploading" / "part.txt", [exit_line(0)])
+    (feed / "delivery_no=8").mkdir()
+    settings = spark.conf.getAll
 
     streams.stream_exit_lane_counts(spark, str(feed), str(tmp_path / "counts"), allowed_lateness_s=60)
 
     assert csv_lines(tmp_path / "counts") == ["1,0,4,2", "3659,0,4,2"]
+    assert spark.conf.getAll == settings
 
 
 def test_an_ordered_feed_gives_the_batch_result(spark, feed, tmp_path):
@@ -89,7 +93,5 @@ def test_a_new_checkpoint_refuses_an_existing_output(spark, feed, tmp_path):
 
 def test_files_outside_a_delivery_are_not_silently_ignored(spark, feed, tmp_path):
     write_lines(feed / "stray.txt", [exit_line(0)])
-    settings = spark.conf.getAll
     with pytest.raises(ValueError, match="stray.txt"):
         streams.stream_exit_lane_counts(spark, str(feed), str(tmp_path / "counts"))
-    assert spark.conf.getAll == settings

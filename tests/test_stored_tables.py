@@ -27,7 +27,7 @@ def data_files(folder) -> set[str]:
 
 
 def lines_frame(spark, lines: list[tuple[str, int]], delivery_no: int = 1):
-    rows = [(100 * delivery_no + index, line, received_s, delivery_no) for index, (line, received_s) in enumerate(lines)]
+    rows = [(100 * delivery_no + index, *line, delivery_no) for index, line in enumerate(lines)]
     return frame(spark, rows, TABLE_SCHEMAS["report_lines"])
 
 
@@ -129,5 +129,6 @@ def test_each_zone_gets_a_folder_and_unusable_zones_are_reported(spark, tmp_path
 
     assert csv_lines(tmp_path / "out" / "zone_id=1") == ["60,0,61,1,[ 10 ]"]
     assert csv_lines(tmp_path / "out" / "zone_id=2") == ["60,0,61,2,[ 2 - 10 ]"]
-    assert csv_lines(tmp_path / "out_skipped_zones") == ["3,0,99,40,0,window_not_positive", "4,0,,40,60,missing_setting"]
+    skipped = csv_lines(tmp_path / "out_skipped_zones")
+    assert skipped == ["3,0,99,40,0,window_not_positive", "4,0,,40,60,missing_setting"]
     assert "out_skipped_zones" in caplog.text
