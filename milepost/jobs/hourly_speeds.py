@@ -7,7 +7,10 @@ from milepost.functions.arithmetic import floor_to, int_div
 from milepost.functions.predicates import on_segment
 from milepost.operators.aggregates import fastest_per_expressway, time_then_expressway
 from milepost.schema import HOUR
-from milepost.sources.scratch import cached
+from milepost.sources import storage
+from milepost.sources.feed import delivery_path, list_deliveries
+from milepost.sources.scratch import shared_folder
+from milepost.sources.tables import read_table, write_table
 from milepost.sources.upsert import UpsertTable, in_partitions
 
 # The last two columns are what a late report needs to revise a row without the earlier reports.
@@ -25,7 +28,8 @@ def apply_deliveries(reports: DataFrame, table_path: str, segment: int) -> DataF
     touches are rewritten. Deliveries that the table has seen are skipped, so a stopped run is resumed by
     running it again.
     """
-    table = UpsertTable(reports.sparkSession, table_path, TABLE_SCHEMA, "hour_start")
+    spark = reports.sparkSession
+    table = UpsertTable(spark, table_path, TABLE_SCHEMA, "hour_start")
     applied = [int(step.removeprefix(STEP_PREFIX)) for step in table.applied_steps()]
     single_reports = reports.where(on_segment(segment) & ~F.col("delivery_no").isin(applied)).select(
         "delivery_no",
@@ -37,9 +41,12 @@ def apply_deliveries(reports: DataFrame, table_path: str, segment: int) -> DataF
         F.col("spd").alias("spd_sum"),
         F.col("time_s").alias("last_time_s"),
     )
-    with cached(_add_up(single_reports, "delivery_no")) as subtotals:
-        for (delivery_no,) in sorted(subtotals.select("delivery_no").distinct().collect()):
-            changes = subtotals.where(F.col("delivery_no") == delivery_no).drop("delivery_no")
+    # One pass sums up all new deliveries, stored apart so that each upsert reads only its own.
+    with storage.temporary_folder(spark, shared_folder(spark)) as folder:
+        subtotals, path = _add_up(single_reports, "delivery_no"), f"{folder}/subtotals"
+        write_table(subtotals, path, ["delivery_no"])
+        for delivery_no in list_deliveries(spark, path):
+            changes = read_table(spark, delivery_path(path, delivery_no), subtotals.drop("delivery_no").schema)
             _apply(table, f"{STEP_PREFIX}{delivery_no}", changes)
     return table.read().drop("spd_sum", "last_time_s")
 

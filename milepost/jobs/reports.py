@@ -7,7 +7,6 @@ other. Existing outputs are refused before anything is written.
 
 import operator
 from collections.abc import Mapping, Sequence
-from contextlib import nullcontext
 from functools import reduce
 
 from pyspark.sql import SparkSession
@@ -19,7 +18,7 @@ from milepost.sources import storage
 from milepost.sources.csv_reports import write_report
 from milepost.sources.feed import read_lines
 from milepost.sources.quarantine import quarantine_invalid_lines
-from milepost.sources.scratch import cached
+from milepost.sources.scratch import cached, materialize
 
 
 def run_reports(
@@ -41,9 +40,10 @@ def run_reports(
         quarantine_invalid_lines(parsed, quarantine_path, strict=strict)
         for report, paths in outputs.items():
             summaries = report.summarise(valid_reports(parsed).where(report.selection))
-            with cached(summaries) if len(paths) > 1 else nullcontext():
-                for output, path in zip(report.outputs, paths, strict=True):
-                    write_report(output(summaries), path)
+            if len(paths) > 1:
+                summaries = materialize(summaries)
+            for output, path in zip(report.outputs, paths, strict=True):
+                write_report(output(summaries), path)
 
 
 def run_exit_lane_counts(spark: SparkSession, input_path: str, output_path: str, **options) -> None:
