@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.arithmetic import floor_to
 from milepost.operators.joins import join_lookup
+from milepost.operators.percentiles import exact_percentiles
 from milepost.operators.running import with_earlier_totals
 from milepost.reports import Report
 from milepost.schema import (
@@ -142,15 +143,14 @@ def measure_disorder(reports: DataFrame) -> DataFrame:
     )
 
 
-def delay_percentiles(
-    reports: DataFrame, permilles: Sequence[int] = (500, 900, 970, 990, 999), rank_error: float = 0.0001
-) -> DataFrame:
-    """Estimated percentiles of the time from sending to receiving, per expressway.
+def delay_percentiles(reports: DataFrame, permilles: Sequence[int] = (500, 900, 970, 990, 999)) -> DataFrame:
+    """Percentiles of the time from sending to receiving, per expressway.
 
-    Each task keeps a summary of bounded size, and only summaries are shuffled.
+    Delays are whole seconds and mostly tiny, so their histogram is smaller than a quantile sketch would be,
+    and has no error. It is also added up by many tasks, where one would have to merge an expressway's sketches.
     """
-    fractions = [permille / 1000 for permille in permilles]
-    estimates = F.percentile_approx(F.col("received_s") - F.col("time_s"), fractions, int(1 / rank_error))
-    expressways = reports.groupBy("xway").agg(F.count("*").alias("n_reports"), estimates.alias("delays"))
-    each = F.explode(F.map_from_arrays(F.lit(list(permilles)), "delays")).alias("permille", "delay_s")
-    return expressways.select("*", each).select("xway", "permille", "n_reports", "delay_s")
+    delays = reports.withColumn("delay_s", F.col("received_s") - F.col("time_s"))
+    columns = {f"p{permille}": permille for permille in permilles}
+    each = F.explode(F.map_from_arrays(F.lit(list(columns.values())), F.array(*columns))).alias("permille", "delay_s")
+    expressways = exact_percentiles(delays, ["xway"], "delay_s", columns).select("*", each)
+    return expressways.select("xway", "permille", F.col("n_values").alias("n_reports"), "delay_s")

@@ -39,7 +39,7 @@ def speed_percentiles(reports: DataFrame, percents: Sequence[int] = (50, 85, 95)
     """
     vehicle_hours = group_by_window(reports.where(in_travel_lane()), HOUR, *SEGMENT, "vid")
     observations = vehicle_hours.agg(truncated_mean("spd").alias("avg_spd"))
-    columns = {f"p{percent}_spd": percent for percent in percents}
+    columns = {f"p{percent}_spd": 10 * percent for percent in percents}
     segments = exact_percentiles(observations, SEGMENT, "avg_spd", columns)
     return segments.select(*SEGMENT, F.col("n_values").alias("n_observations"), *columns)
 

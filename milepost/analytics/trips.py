@@ -52,7 +52,7 @@ def tabulate_routes(trips: DataFrame) -> DataFrame:
     """The number of complete trips between each pair of ramps, with their mean and 95th-percentile duration."""
     route = ["start_xway", "start_seg", "end_xway", "end_seg"]
     durations = trips.where("is_complete").withColumn("duration_s", F.col("end_s") - F.col("start_s"))
-    return exact_percentiles(durations, route, "duration_s", {"p95_duration_s": 95}).select(
+    return exact_percentiles(durations, route, "duration_s", {"p95_duration_s": 950}).select(
         *route,
         F.col("n_values").alias("n_trips"),
         int_div("total", "n_values").alias("avg_duration_s"),

@@ -6,6 +6,7 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from milepost.jobs import reports as jobs
@@ -91,7 +92,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         if "speed_limit" in arguments:
             arguments["zone"] = SpeedZone(**{field.name: arguments.pop(field.name) for field in fields(SpeedZone)})
         job(build_session(), **arguments)
-    except (OSError, ValueError) as error:
+    except (AnalysisException, OSError, ValueError) as error:
         print(f"milepost: {error}", file=sys.stderr)
         return 1
     return 0

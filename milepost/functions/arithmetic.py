@@ -30,6 +30,11 @@ def difference(minuend: ColumnOrName, subtrahend: ColumnOrName) -> Column:
     return left.cast("long") - right
 
 
+def greatest_first(value: ColumnOrName) -> Column:
+    """A key that sorts integers in descending order inside a struct. Unlike negation, it cannot overflow."""
+    return F.bitwise_not(value)
+
+
 def hash_bucket(key: ColumnOrName, n_buckets: int) -> Column:
     """A number below ``n_buckets`` that spreads keys evenly and is the same in every run."""
     return F.pmod(F.hash(key), n_buckets)

@@ -8,15 +8,13 @@ from milepost.functions.predicates import on_segment
 from milepost.operators.aggregates import fastest_per_expressway, time_then_expressway
 from milepost.schema import HOUR
 from milepost.sources import storage
-from milepost.sources.feed import delivery_path, list_deliveries
-from milepost.sources.scratch import shared_folder
-from milepost.sources.tables import read_table, write_table
+from milepost.sources.feed import list_deliveries
+from milepost.sources.tables import gather_partitions, read_table, replace_partitions
 from milepost.sources.upsert import UpsertTable, in_partitions
 
-# The last two columns are what a late report needs to revise a row without the earlier reports.
 TABLE_SCHEMA = (
     "hour_start bigint, vid bigint, xway int, n_reports bigint, avg_spd bigint, last_delivery_no int, "
-    "is_fastest boolean, spd_sum bigint, last_time_s bigint"
+    "is_fastest boolean"
 )
 STEP_PREFIX = "delivery-"
 
@@ -24,49 +22,42 @@ STEP_PREFIX = "delivery-"
 def apply_deliveries(reports: DataFrame, table_path: str, segment: int) -> DataFrame:
     """Upsert the deliveries in ``reports`` one after another, and return the table.
 
-    Unlike the stream, this drops nothing: a late report revises its own hour. Only the hours that a delivery
-    touches are rewritten. Deliveries that the table has seen are skipped, so a stopped run is resumed by
-    running it again.
+    Unlike the stream, this drops nothing: a late report revises its own hour. Each delivery's subtotals are
+    kept beside the table, and only the hours that a delivery touches are added up again and rewritten.
+    Deliveries that the table has seen are skipped, so a stopped run is resumed by running it again.
     """
-    spark = reports.sparkSession
+    spark, delivery = reports.sparkSession, F.col("delivery_no")
     table = UpsertTable(spark, table_path, TABLE_SCHEMA, "hour_start")
-    applied = [int(step.removeprefix(STEP_PREFIX)) for step in table.applied_steps()]
-    single_reports = reports.where(on_segment(segment) & ~F.col("delivery_no").isin(applied)).select(
-        "delivery_no",
-        floor_to("time_s", HOUR).alias("hour_start"),
-        "vid",
-        "xway",
-        F.lit(1).alias("n_reports"),
-        F.col("delivery_no").alias("last_delivery_no"),
-        F.col("spd").alias("spd_sum"),
-        F.col("time_s").alias("last_time_s"),
+    applied = {int(step.removeprefix(STEP_PREFIX)) for step in table.applied_steps()}
+
+    subtotals_path = storage.beside(table_path, "subtotals")
+    new_subtotals = _subtotals(reports.where(on_segment(segment) & ~delivery.isin(applied)))
+    replace_partitions(gather_partitions(new_subtotals, ["delivery_no", "hour_start"]), subtotals_path, ["delivery_no"])
+    subtotals = read_table(spark, subtotals_path, new_subtotals.schema)
+
+    for delivery_no in sorted(set(list_deliveries(spark, subtotals_path)) - applied):
+        applied.add(delivery_no)
+        touched_hours = subtotals.where(delivery == delivery_no).select("hour_start")
+        speeds = _add_up(in_partitions(subtotals.where(delivery.isin(applied)), touched_hours))
+        table.replace(f"{STEP_PREFIX}{delivery_no}", gather_partitions(speeds, ["hour_start"]))
+    return table.read()
+
+
+def _subtotals(reports: DataFrame) -> DataFrame:
+    return reports.groupBy("delivery_no", floor_to("time_s", HOUR).alias("hour_start"), "vid").agg(
+        F.max_by("xway", time_then_expressway(HOUR)).alias("xway"),
+        F.max("time_s").alias("time_s"),
+        F.count("*").alias("n"),
+        F.sum("spd").alias("spd_sum"),
     )
-    # One pass sums up all new deliveries, stored apart so that each upsert reads only its own.
-    with storage.temporary_folder(spark, shared_folder(spark)) as folder:
-        subtotals, path = _add_up(single_reports, "delivery_no"), f"{folder}/subtotals"
-        write_table(subtotals, path, ["delivery_no"])
-        for delivery_no in list_deliveries(spark, path):
-            changes = read_table(spark, delivery_path(path, delivery_no), subtotals.drop("delivery_no").schema)
-            _apply(table, f"{STEP_PREFIX}{delivery_no}", changes)
-    return table.read().drop("spd_sum", "last_time_s")
 
 
-def _apply(table: UpsertTable, step: str, changes: DataFrame) -> None:
-    def revised_hours(stored: DataFrame) -> DataFrame:
-        touched = in_partitions(stored, changes.select("hour_start"))
-        totals = _add_up(touched.select(*changes.columns).union(changes))
-        speeds = totals.withColumn("avg_spd", int_div("spd_sum", "n_reports"))
-        winners = fastest_per_expressway(speeds).select("hour_start", "vid", F.lit(True).alias("is_fastest"))
-        return speeds.join(winners, ["hour_start", "vid"], "left").fillna({"is_fastest": False})
-
-    table.revise(step, revised_hours)
-
-
-def _add_up(subtotals: DataFrame, *by: str) -> DataFrame:
-    return subtotals.groupBy(*by, "hour_start", "vid").agg(
-        F.max_by("xway", time_then_expressway(HOUR, "last_time_s")).alias("xway"),
-        F.max("last_time_s").alias("last_time_s"),
-        F.sum("n_reports").alias("n_reports"),
-        F.sum("spd_sum").alias("spd_sum"),
-        F.max("last_delivery_no").alias("last_delivery_no"),
+def _add_up(subtotals: DataFrame) -> DataFrame:
+    speeds = subtotals.groupBy("hour_start", "vid").agg(
+        F.max_by("xway", time_then_expressway(HOUR)).alias("xway"),
+        F.sum("n").alias("n_reports"),
+        int_div(F.sum("spd_sum"), F.sum("n")).alias("avg_spd"),
+        F.max("delivery_no").alias("last_delivery_no"),
     )
+    winners = fastest_per_expressway(speeds).select("hour_start", "vid", F.lit(True).alias("is_fastest"))
+    return speeds.join(winners, ["hour_start", "vid"], "left").fillna({"is_fastest": False})

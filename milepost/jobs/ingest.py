@@ -8,7 +8,7 @@ must be given whole deliveries.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.functions.arithmetic import floor_to
+from milepost.functions.arithmetic import floor_to, greatest_first
 from milepost.operators.parsing import parse_lines, valid_reports, without_valid_text
 from milepost.schema import HOUR, READING_FIELDS, REPORT_DDL
 from milepost.sources import storage
@@ -67,7 +67,7 @@ def _archive(spark: SparkSession, path: str) -> UpsertTable:
 
 def _latest_versions(reports: DataFrame) -> DataFrame:
     """Per vehicle and second the report received last, or the least of those received together."""
-    latest_first = F.bitwise_not("received_s")
+    latest_first = greatest_first("received_s")
     winners = reports.groupBy("time_s", "vid").agg(
         F.min(F.struct(latest_first, *READING_FIELDS)).alias("reading"), F.max("received_s").alias("received_s")
     )

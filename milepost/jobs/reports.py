@@ -81,7 +81,7 @@ def run_all_reports(
     quarantine_path: str | None = None,
     strict: bool = False,
 ) -> None:
-    """Write all four outputs, each to the folder of its name under ``output_path``."""
+    """Write all four outputs, each to a folder of its own, from one pass over the feed."""
     counts, speeders, averages, fastest = (f"{output_path}/{name}" for name in ALL_OUTPUT_NAMES)
     outputs = {
         exit_lane_report(): [counts],

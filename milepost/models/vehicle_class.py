@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from milepost.analytics.congestion import SLOW_SPD
 from milepost.analytics.vehicles import usable_checks
+from milepost.functions.arithmetic import greatest_first
 from milepost.functions.predicates import has_plausible_speed, in_travel_lane
 from milepost.models.features import feature_array, for_mllib, linear_score
 from milepost.operators.joins import join_counted
@@ -20,7 +21,7 @@ def classify_vehicles(reports: DataFrame, checks: DataFrame, hold_out_every: int
     ``known_class`` is the class noted at the vehicle's latest check. Ids divisible by ``hold_out_every`` are
     ``held_out`` of training, so that the predictions for them show how good the model is.
     """
-    latest_first = F.struct(F.bitwise_not("checked_s"), "vehicle_class")
+    latest_first = F.struct(greatest_first("checked_s"), "vehicle_class")
     known = usable_checks(checks).groupBy("vid").agg(F.min(latest_first)["vehicle_class"].alias("known_class"))
     vehicles = _describe_driving(reports).join(known, "vid", "left")
     vehicles = materialize(vehicles.withColumn("held_out", F.col("vid") % hold_out_every == 0))

@@ -16,12 +16,12 @@ from milepost.operators.windows import group_by_window
 from milepost.schema import HOUR
 
 
-def time_then_expressway(window_s: Column | int, time: str = "time_s") -> Column:
+def time_then_expressway(window_s: Column | int) -> Column:
     """One number that orders a window's reports by time and then by expressway.
 
     Ordering by a struct would make Spark sort all reports; with a number it aggregates them by hashing.
     """
-    offset_s = F.pmod(time, window_s)
+    offset_s = F.pmod("time_s", window_s)
     if isinstance(window_s, Column) or window_s > 2**31:
         offset_s = offset_s.cast("decimal(19, 0)")
     return offset_s * 2**32 + F.col("xway")

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
-    """Per key: ``n_values``, their ``total``, and a column for each entry of ``percents``.
+def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, permilles: Mapping[str, int]) -> DataFrame:
+    """Per key: ``n_values``, their ``total``, and a column for each entry of ``permilles``.
 
-    A percentile is the smallest value that at least that percentage of the values do not exceed. A key
-    costs one row per distinct value, however many rows it has.
+    A percentile is the smallest value that at least that many thousandths of the values do not exceed.
+    A key costs one row per distinct value, however many rows it has.
     """
     histogram = rows.groupBy(*keys, value).agg(F.count("*").alias("n"))
     ascending = Window.partitionBy(*keys).orderBy(value)
@@ -20,7 +20,7 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents
         F.sum("n").alias("n_values"),
         F.sum(F.col(value) * F.col("n")).alias("total"),
         *(
-            F.min(F.when(F.col("n_so_far") * 100 >= F.col("n_all") * percent, F.col(value))).alias(name)
-            for name, percent in percents.items()
+            F.min(F.when(F.col("n_so_far") * 1000 >= F.col("n_all") * permille, F.col(value))).alias(name)
+            for name, permille in permilles.items()
         ),
     )

@@ -45,5 +45,5 @@ def event_time_disorder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of the delay between sending and receiving a report, per expressway."""
+    """Percentiles of the delay between sending and receiving a report, per expressway."""
     return feed_quality.delay_percentiles(load_reports(spark, data_dir))

@@ -26,7 +26,10 @@ def quarantine_invalid_lines(
         if line is not None:
             place = f" in field {line.field_no}" if line.field_no else ""
             raise InvalidLineError(f"invalid report line, {line.reason}{place}: {line.raw_line!r}")
-    elif partition_by:
-        replace_partitions(rejected, path, partition_by)
+        return
+    # Invalid lines are rare. Left where they are, they would make a tiny file for every input split.
+    gathered = rejected.hint("rebalance", *partition_by)
+    if partition_by:
+        replace_partitions(gathered, path, partition_by)
     else:
-        write_table(rejected, path)
+        write_table(gathered, path)

@@ -84,6 +84,10 @@ class UpsertTable:
             touched = changes.select(self.partition_by)
             self.revise(step, lambda stored: combine(in_partitions(stored, touched).unionByName(changes)))
 
-    def _install(self, step: str, staged: str) -> None:
-        replace_partitions(read_table(self.spark, f"{staged}/rows", self.schema), self.path, [self.partition_by])
+    def replace(self, step: str, rows: DataFrame) -> None:
+        """Overwrite the partitions in ``rows`` directly, which is safe if the rows can be had again after a stop."""
+        replace_partitions(rows, self.path, [self.partition_by])
         storage.write_marker(self.spark, f"{self.path}/_applied/{step}")
+
+    def _install(self, step: str, staged: str) -> None:
+        self.replace(step, read_table(self.spark, f"{staged}/rows", self.schema))

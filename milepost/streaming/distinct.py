@@ -12,7 +12,7 @@ from milepost.sources.quarantine import quarantine_invalid_lines
 from milepost.sources.scratch import cached
 from milepost.sources.tables import gather_partitions, micro_batch_bytes, read_table, replace_partitions
 from milepost.sources.upsert import in_partitions
-from milepost.streaming.micro_batches import process_available
+from milepost.streaming.micro_batches import checkpoint_for, process_available
 
 TABLE_SCHEMA = f"{REPORT_DDL}, hour_start bigint, batch_id bigint"
 PARTITION_BY = ("hour_start", "batch_id")
@@ -33,6 +33,7 @@ def stream_distinct_reports(
     A copy has the same time as its original, so each batch is checked against just its own hours of the
     table. Invalid lines go to the quarantine, or with ``strict`` fail the stream.
     """
+    checkpoint_path = checkpoint_for(spark, [table_path], checkpoint_path)
     quarantine_path = quarantine_path or storage.beside(table_path, "quarantine")
     hour_start = floor_to("time_s", HOUR).alias("hour_start")
 
@@ -48,5 +49,5 @@ def stream_distinct_reports(
             replace_partitions(gather_partitions(new_rows, PARTITION_BY), table_path, PARTITION_BY)
 
     lines = stream_lines(spark, input_path, micro_batch_bytes(spark))
-    process_available(without_valid_text(parse_lines(lines)), [table_path], checkpoint_path, append_unseen)
+    process_available(without_valid_text(parse_lines(lines)), checkpoint_path, append_unseen)
     return read_table(spark, table_path, TABLE_SCHEMA).select(*REPORT_FIELDS)

@@ -8,7 +8,7 @@ from milepost.functions.predicates import in_entry_lane, in_exit_lane
 from milepost.schema import HOUR
 from milepost.sources.scratch import cached
 from milepost.sources.upsert import UpsertTable, in_partitions
-from milepost.streaming.micro_batches import process_available
+from milepost.streaming.micro_batches import checkpoint_for, process_available
 
 # One row per vehicle, second and ramp lane. Exits are stored too, because a late entry may still need them.
 TABLE_SCHEMA = (
@@ -26,6 +26,7 @@ def stream_journeys(reports: DataFrame, table_path: str, *, checkpoint_path: str
     Returns one row per entry, with null exit columns if it has no exit so far. A report can only change the
     matches of the two hours before it, so a micro-batch rewrites those hours and reads two more beyond them.
     """
+    checkpoint_path = checkpoint_for(reports.sparkSession, [table_path], checkpoint_path)
     table = UpsertTable(reports.sparkSession, table_path, TABLE_SCHEMA, "hour_start")
 
     def revise(batch: DataFrame, batch_id: int) -> None:
@@ -33,7 +34,7 @@ def stream_journeys(reports: DataFrame, table_path: str, *, checkpoint_path: str
             table.revise(f"batch-{batch_id}", lambda stored: _revised_hours(stored, batch))
 
     on_ramps = reports.where(in_entry_lane() | in_exit_lane()).withColumn("hour_start", floor_to("time_s", HOUR))
-    process_available(on_ramps.select(*EVENT_COLUMNS), [table_path], checkpoint_path, revise)
+    process_available(on_ramps.select(*EVENT_COLUMNS), checkpoint_path, revise)
     return (
         table.read()
         .where(in_entry_lane())

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.analytics.incidents import approaching_reports
-from milepost.functions.arithmetic import floor_to, hash_bucket, int_div
+from milepost.functions.arithmetic import floor_to, greatest_first, hash_bucket, int_div
 from milepost.functions.predicates import in_travel_lane
 from milepost.operators.cells import SEGMENT, travel_cells
 from milepost.schema import DAY, FIVE_MINUTES, HOUR, QUARTER_HOUR, READING_FIELDS
 from milepost.sources.upsert import UpsertTable
-from milepost.streaming.micro_batches import process_available
+from milepost.streaming.micro_batches import checkpoint_for, process_available
 
 SPEED_MAP_SCHEMA = (
     "window_start bigint, xway int, dir int, seg int, n_reports bigint, avg_spd bigint, "
@@ -66,7 +66,7 @@ def stream_last_positions(reports: DataFrame, table_path: str, *, checkpoint_pat
     """Keep every vehicle's newest report, which a late one never overwrites, and its number of reports."""
 
     def newest(positions: DataFrame) -> DataFrame:
-        report = F.min(F.struct(F.bitwise_not("time_s"), *READING_FIELDS))
+        report = F.min(F.struct(greatest_first("time_s"), *READING_FIELDS))
         return positions.groupBy("vid", "bucket").agg(
             F.max("time_s").alias("time_s"),
             *(report[name].alias(name) for name in READING_FIELDS),
@@ -112,5 +112,5 @@ def _follow(
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table.upsert(f"batch-{batch_id}", prepare(batch), combine)
 
-    process_available(stream, [table.path], checkpoint_path, upsert)
+    process_available(stream, checkpoint_for(table.spark, [table.path], checkpoint_path), upsert)
     return table.read().drop(table.partition_by)

@@ -1,26 +1,32 @@
-"""Running a stream whose state is the table that it maintains."""
+"""Running a stream until it has caught up with its input."""
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from milepost.sources import storage
 
 
-def process_available(
-    stream: DataFrame,
-    table_paths: Sequence[str],
-    checkpoint_path: str | None,
-    process: Callable[[DataFrame, int], None],
-) -> None:
-    """Hand all input that is new to the checkpoint to ``process(rows, batch_id)``, and then return.
+def checkpoint_for(spark: SparkSession, output_paths: Sequence[str], checkpoint_path: str | None) -> str:
+    """The checkpoint of a stream's outputs: the given one, or else a folder beside the first output.
 
-    After a stop, the last batch comes again with the same id and rows. The checkpoint defaults to a folder
-    beside the first table. It belongs with the tables: a new one would count its batches from 0 again, so
-    existing tables are refused without it.
+    A new checkpoint counts its batches from 0 again and would take them for those of an earlier stream, so
+    it is refused if an output exists.
     """
-    checkpoint_path = checkpoint_path or storage.beside(table_paths[0], "checkpoint")
-    if not storage.exists(stream.sparkSession, checkpoint_path):
-        storage.refuse_existing(stream.sparkSession, table_paths)
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_path)
-    writer.trigger(availableNow=True).start().awaitTermination()
+    checkpoint_path = checkpoint_path or storage.beside(output_paths[0], "checkpoint")
+    if not storage.exists(spark, checkpoint_path):
+        storage.refuse_existing(spark, output_paths)
+    return checkpoint_path
+
+
+def process_available(stream: DataFrame, checkpoint_path: str, process: Callable[[DataFrame, int], None]) -> None:
+    """Hand all rows that are new to the checkpoint to ``process(rows, batch_id)``, and then return.
+
+    After a stop, the last batch comes again with the same id and rows.
+    """
+    writer = stream.writeStream.outputMode("append").foreachBatch(process)
+    query = writer.option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()

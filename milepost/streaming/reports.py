@@ -26,6 +26,7 @@ from milepost.sources import feed, storage
 from milepost.sources.csv_reports import append_report_batch
 from milepost.sources.quarantine import quarantine_invalid_lines
 from milepost.sources.scratch import cached
+from milepost.streaming.micro_batches import checkpoint_for, process_available
 
 logger = logging.getLogger(__name__)
 
@@ -101,9 +102,7 @@ class ReportStream:
 
     def _advance(self, reports: DataFrame, *, flush: bool) -> None:
         self.spark.conf.set(TRAILING_BATCH_SETTING, flush)
-        writer = self.report.summarise(reports).writeStream.outputMode("append").foreachBatch(self._append)
-        writer = writer.option("checkpointLocation", f"{self.checkpoint_path}/windows")
-        writer.trigger(availableNow=True).start().awaitTermination()
+        process_available(self.report.summarise(reports), f"{self.checkpoint_path}/windows", self._append)
 
     def _append(self, summaries: DataFrame, batch_id: int) -> None:
         """A window leaves the state whole, in one batch, so rolling it up further needs no more state."""
@@ -131,11 +130,8 @@ def stream_report(
     line fails the call before any new delivery is taken. ``end_of_input`` closes the open windows, for good.
     ``state_partitions`` counts on the first call only, and defaults to the session's shuffle partitions.
     """
-    checkpoint_path = checkpoint_path or storage.beside(output_paths[0], "checkpoint")
+    checkpoint_path = checkpoint_for(spark, output_paths, checkpoint_path)
     quarantine_path = quarantine_path or storage.beside(output_paths[0], "quarantine")
-    if not storage.exists(spark, checkpoint_path):
-        storage.refuse_existing(spark, output_paths)
-
     session = _stream_session(spark, state_partitions)
     stream = ReportStream(session, report, output_paths, checkpoint_path, allowed_lateness_s)
 
@@ -159,9 +155,7 @@ def stream_exit_lane_counts(spark: SparkSession, input_path: str, output_path: s
     stream_report(spark, input_path, exit_lane_report(), [output_path], **options)
 
 
-def stream_speeding_report(
-    spark: SparkSession, input_path: str, output_path: str, zone: SpeedZone, **options
-) -> None:
+def stream_speeding_report(spark: SparkSession, input_path: str, output_path: str, zone: SpeedZone, **options) -> None:
     """Append each window's speeders per expressway. ``options`` are those of :func:`stream_report`."""
     stream_report(spark, input_path, speeding_report(zone), [output_path], **options)
 

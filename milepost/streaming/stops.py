@@ -9,7 +9,7 @@ from milepost.schema import HOUR, MAX_REPORT_GAP_S
 from milepost.sources import storage
 from milepost.sources.scratch import cached
 from milepost.sources.upsert import UpsertTable, in_partitions
-from milepost.streaming.micro_batches import process_available
+from milepost.streaming.micro_batches import checkpoint_for, process_available
 
 STANDSTILLS_SCHEMA = "vid bigint, xway int, dir int, lane int, pos int, time_s bigint, hour_start bigint"
 ALERTS_SCHEMA = (
@@ -45,7 +45,7 @@ def stream_stop_alerts(reports: DataFrame, table_path: str, *, checkpoint_path:
                 alerts.revise(step, lambda stored: _revised_buckets(stored, history.read(), batch))
 
     standing = standstills(reports).withColumn("hour_start", floor_to("time_s", HOUR))
-    process_available(standing, [alerts.path, history.path], checkpoint_path, revise)
+    process_available(standing, checkpoint_for(spark, [alerts.path, history.path], checkpoint_path), revise)
     return alerts.read().drop("bucket")
 
 

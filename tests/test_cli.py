@@ -28,6 +28,15 @@ def test_a_job_runs_once_and_then_refuses_its_output(milepost, feed, tmp_path, c
     assert csv_lines(tmp_path / "out") == example.SPEEDERS
 
 
+def test_bad_input_is_explained_in_one_line(milepost, feed, tmp_path, capsys):
+    write_lines(feed / "delivery_no=2" / "reports.csv", ["junk"])
+    assert milepost(f"exit-counts --input {feed} --output {tmp_path}/out --strict") == 1
+    assert milepost(f"exit-counts --input {tmp_path}/nowhere --output {tmp_path}/out") == 1
+    invalid_line, missing_input = capsys.readouterr().err.splitlines()
+    assert invalid_line == "milepost: invalid report line, too_few_fields: 'junk'"
+    assert "does not exist" in missing_input
+
+
 def test_a_stream_can_keep_its_last_window_open(milepost, feed, tmp_path):
     assert milepost(f"stream-exit-counts --input {feed} --output {tmp_path}/out --keep-open") == 0
     assert csv_lines(tmp_path / "out") == example.EXIT_COUNTS[:1]

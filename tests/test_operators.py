@@ -69,7 +69,7 @@ def test_percentiles_are_values_of_the_data(spark, series):
         ranks = (math.ceil(len(values) * percent / 100) for percent in (1, 50, 100))
         expected.append((key, len(values), sum(values), *(values[rank - 1] for rank in ranks)))
 
-    found = exact_percentiles(frame(spark, series, SERIES), ["key"], "time_s", {"low": 1, "mid": 50, "top": 100})
+    found = exact_percentiles(frame(spark, series, SERIES), ["key"], "time_s", {"low": 10, "mid": 500, "top": 1000})
 
     assert rows_of(found) == expected
 

@@ -9,7 +9,6 @@ PLANS = all_plans()
 
 # These estimate, sample or learn, and are tested by their accuracy in their own modules.
 PLANS_WITHOUT_SQL = {
-    "approx_arrival_delays",
     "approx_distinct_vehicles",
     "driving_style_clusters",
     "incident_detector",

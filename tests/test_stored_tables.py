@@ -95,7 +95,7 @@ def test_a_merge_can_be_stopped_and_repeated(spark, tmp_path, monkeypatch):
         ingest.create_archive(reports_frame(spark, [report()]), archive)
 
 
-def test_a_late_delivery_revises_its_hour_and_applied_deliveries_are_skipped(spark, tmp_path):
+def test_a_late_delivery_revises_its_hour_once_despite_stops_and_reruns(spark, tmp_path, monkeypatch):
     first = [report(vid=1, spd=80), report(vid=2, spd=70)]
     second = [report(vid=1, spd=41, time_s=30, delivery_no=2)]
     table = str(tmp_path / "speeds")
@@ -104,6 +104,9 @@ def test_a_late_delivery_revises_its_hour_and_applied_deliveries_are_skipped(spa
         (0, 1, 0, 1, 80, 1, True),
         (0, 2, 0, 1, 70, 1, False),
     ]
+    fail_once(monkeypatch, upsert, "replace_partitions", after_call=1)
+    with pytest.raises(RuntimeError, match="stopped by the test"):
+        apply_deliveries(reports_frame(spark, second), table, 50)
     for _ in range(2):
         assert rows_of(apply_deliveries(reports_frame(spark, first + second), table, 50)) == [
             (0, 1, 0, 2, 60, 2, False),
