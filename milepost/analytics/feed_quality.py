@@ -1,14 +1,16 @@
-"""How far the feed can be trusted: wrong values, repeats, silences and late arrivals."""
+"""How far the feed can be trusted: wrong values, repeats, silences, losses and late arrivals."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.functions.arithmetic import floor_to
+from milepost.functions.arithmetic import difference, floor_to, int_div
+from milepost.functions.predicates import in_entry_lane, is_too_far
 from milepost.operators.joins import join_lookup
 from milepost.operators.percentiles import exact_percentiles
 from milepost.operators.running import with_earlier_totals
+from milepost.operators.tracks import track_points, track_steps
 from milepost.reports import Report
 from milepost.schema import (
     EASTBOUND,
@@ -19,6 +21,7 @@ from milepost.schema import (
     HOUR,
     N_SEGMENTS,
     READING_FIELDS,
+    REPORT_INTERVAL_S,
     TOP_SPEED,
     WESTBOUND,
 )
@@ -84,6 +87,29 @@ def find_silences(reports: DataFrame, longer_than_s: int = 600) -> DataFrame:
     return gaps.withColumn("silent_s", F.col("to_s") - F.col("from_s")).where(F.col("silent_s") > longer_than_s)
 
 
+def estimate_losses(reports: DataFrame, max_gap_s: int = FIVE_MINUTES) -> DataFrame:
+    """Per expressway and hour: the reports that never arrived, judged by the beats missing from vehicles' rhythm.
+
+    Only steps that one vehicle can have driven along one carriageway count, so a break between trips, or an
+    id that several vehicles share, is not taken for a loss. A step belongs to the hour of its later report.
+    """
+    gap_s = F.col("time_s") - F.col("prev_time_s")
+    n_beats = int_div(gap_s + REPORT_INTERVAL_S // 2, F.lit(REPORT_INTERVAL_S))
+    steps = track_steps(track_points(reports), max_gap_s).where(
+        (F.col("xway") == F.col("prev_xway"))
+        & (F.col("dir") == F.col("prev_dir"))
+        & (F.col("prev_lane") != EXIT_LANE)
+        & ~in_entry_lane()
+        & ~is_too_far(difference("seg", "prev_seg"), gap_s)
+        & (n_beats > 0)
+    )
+    return steps.groupBy("xway", floor_to("time_s", HOUR).alias("hour_start")).agg(
+        F.sum(n_beats).alias("n_expected"),
+        F.sum(n_beats - 1).alias("n_lost"),
+        (F.sum(n_beats - 1) / F.sum(n_beats)).alias("loss_rate"),
+    )
+
+
 def late_losses(reports: DataFrame, allowances_s: Sequence[int] = (0, 60, 600, 3600, 21600)) -> DataFrame:
     """Per hour and allowed lateness: how many reports an hourly stream would drop.
 

@@ -9,7 +9,7 @@ from milepost.operators.cells import CARRIAGEWAY, SEGMENT, heading
 from milepost.operators.intervals import join_intervals
 from milepost.operators.running import with_earlier_totals
 from milepost.operators.runs import find_runs
-from milepost.schema import MAX_REPORT_GAP_S
+from milepost.schema import FEET_PER_MILE, MAX_REPORT_GAP_S
 from milepost.sources.scratch import materialize
 
 SPOT = (*CARRIAGEWAY, "lane", "pos")
@@ -100,15 +100,44 @@ def located_incidents(incident_log: DataFrame) -> DataFrame:
     return incident_log.where(is_located).select("incident_id", *SEGMENT, "start_s", "end_s").distinct()
 
 
+def _during(rows: DataFrame, periods: DataFrame, at: str) -> DataFrame:
+    """Pair rows with the periods of their segment, from ``first_s`` to ``last_s``, that hold their ``at`` time."""
+    return join_intervals(
+        rows, periods, SEGMENT, at=at, first="first_s", last="last_s", bucket_bits=INCIDENT_BUCKET_BITS
+    )
+
+
+def check_log(accidents: DataFrame, incident_log: DataFrame, max_delay_s: int = 900) -> DataFrame:
+    """Each detected accident with the first log entry that accounts for it, and how long after it that came.
+
+    Both are null for an accident that was never logged. An entry accounts for the accidents that begin while
+    it is open or up to ``max_delay_s`` before. It may be a segment off, and its end may be missing or wrong.
+    """
+    accidents = materialize(accidents)
+    seg, start_s = F.col("seg").cast("long"), F.col("start_s")
+    entries = located_incidents(incident_log).select(
+        *CARRIAGEWAY,
+        F.explode(F.sequence(seg - 1, seg + 1)).alias("seg"),
+        (start_s - max_delay_s).alias("first_s"),
+        F.when(F.col("end_s") > start_s, F.col("end_s")).otherwise(start_s + DEFAULT_INCIDENT_S).alias("last_s"),
+        F.struct("start_s", "incident_id").alias("entry"),
+    )
+    matches = _during(accidents.withColumn("seg", F.floor(F.col("pos") / FEET_PER_MILE)), entries, at="start_s")
+    first_entry = F.min("entry")
+    return (
+        matches.unionByName(accidents, allowMissingColumns=True)
+        .groupBy(*accidents.columns)
+        .agg(first_entry.incident_id.alias("incident_id"), (first_entry.start_s - start_s).alias("logged_after_s"))
+    )
+
+
 def _on_approach(reports: DataFrame, incidents: DataFrame, from_s: Column, until_s: Column) -> DataFrame:
     """Pair each incident with the reports on its approach in [from_s, until_s), adding ``segments_away``."""
     segments = incidents.withColumn("segments_away", F.explode(F.lit(list(range(APPROACH_SEGMENTS + 1)))))
     approaches = segments.withColumns(
         {"seg": F.col("seg") - heading() * F.col("segments_away"), "first_s": from_s, "last_s": until_s - 1}
     )
-    return join_intervals(
-        reports, approaches, SEGMENT, at="time_s", first="first_s", last="last_s", bucket_bits=INCIDENT_BUCKET_BITS
-    )
+    return _during(reports, approaches, at="time_s")
 
 
 def measure_impact(reports: DataFrame, incident_log: DataFrame, before_s: int = 1800) -> DataFrame:

@@ -11,9 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.analytics.vehicles import FASTEST_MILE_S
 from milepost.functions.arithmetic import floor_to, truncated_mean
-from milepost.functions.predicates import has_plausible_speed
+from milepost.functions.predicates import has_plausible_speed, is_too_far
 from milepost.operators.cells import heading
 from milepost.operators.components import with_components, with_node_ids
 from milepost.operators.joins import join_lookup
@@ -43,10 +42,13 @@ TYPICAL_SPD = 55
 
 
 def find_shared_ids(reports: DataFrame, slot_s: int = 120, min_slots: int = 3) -> DataFrame:
-    """The ids that, in ``min_slots`` short slots of time, were in places too far apart for one vehicle."""
+    """The ids that, in ``min_slots`` short slots of time, were in places too far apart for one vehicle.
+
+    Unlike following each track, this needs no sort, and it sees vehicles that always report in the same second.
+    """
     slots = reports.where(F.col("seg").between(0, N_SEGMENTS - 1)).groupBy("vid", floor_to("time_s", slot_s))
-    needed_s = (F.max("seg") - F.min("seg") - 1) * FASTEST_MILE_S
-    verdicts = slots.agg((needed_s > F.max("time_s") - F.min("time_s")).alias("is_impossible"))
+    is_impossible = is_too_far(F.max("seg") - F.min("seg"), F.max("time_s") - F.min("time_s"))
+    verdicts = slots.agg(is_impossible.alias("is_impossible"))
     return verdicts.where("is_impossible").groupBy("vid").count().where(F.col("count") >= min_slots).select("vid")
 
 

@@ -4,12 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.functions.arithmetic import difference, floor_to
+from milepost.functions.predicates import is_too_far
 from milepost.operators.tracks import track_points
 from milepost.schema import HOUR
 
-# A mile in 30 seconds is 120 mph, which no vehicle reaches.
-FASTEST_MILE_S = 30
-
 
 def usable_checks(checks: DataFrame) -> DataFrame:
     """The inspectors' checks that name a vehicle and a class, the class in lower case and trimmed."""
@@ -24,9 +22,7 @@ def find_cloned_ids(reports: DataFrame, min_jumps: int = 3) -> DataFrame:
     """
 
     def jump_time(from_s: Column, from_seg: Column, to_s: str, to_seg: str) -> Column:
-        # One segment of the difference is free, since a boundary can be crossed in no time.
-        needed_s = (F.abs(difference(to_seg, from_seg)) - 1) * FASTEST_MILE_S
-        return F.when(needed_s > F.try_subtract(to_s, from_s), F.col(to_s))
+        return F.when(is_too_far(difference(to_seg, from_seg), F.try_subtract(to_s, from_s)), F.col(to_s))
 
     in_hour = Window.partitionBy("vid", "hour_start").orderBy("time_s")
     hours = (

@@ -1,9 +1,18 @@
-"""Conditions that select position reports. They are plain comparisons, so they reach the file scan."""
+"""Conditions on position reports. They are plain comparisons, so they reach the file scan."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from milepost.schema import EASTBOUND, ENTRY_LANE, EXIT_LANE, REPORT_FIELDS, TOP_SPEED, TRAVEL_LANES, WESTBOUND
+from milepost.schema import (
+    EASTBOUND,
+    ENTRY_LANE,
+    EXIT_LANE,
+    FASTEST_MILE_S,
+    REPORT_FIELDS,
+    TOP_SPEED,
+    TRAVEL_LANES,
+    WESTBOUND,
+)
 
 
 def is_complete() -> Column:
@@ -42,3 +51,8 @@ def on_segment(segment: int) -> Column:
 def on_stretch(start_seg: int, end_seg: int) -> Column:
     """Eastbound between two segments, both included. Reversed bounds select nothing."""
     return is_eastbound() & F.col("seg").between(start_seg, end_seg)
+
+
+def is_too_far(segments: Column, seconds: Column) -> Column:
+    """No one vehicle can move this many segments in this time. One is free: a boundary takes no time to cross."""
+    return (F.abs(segments) - 1) * FASTEST_MILE_S > seconds

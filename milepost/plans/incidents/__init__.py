@@ -14,3 +14,8 @@ def incident_speed_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def accident_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accidents found from the reports alone: two or more vehicles stopped at one spot at the same time."""
     return incidents.detect_accidents(load_reports(spark, data_dir))
+
+
+def accident_log_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which detected accidents the control room logged, and how late, and which it missed."""
+    return incidents.check_log(accident_detection(spark, data_dir), load_table(spark, data_dir, "incident_log"))

@@ -1,24 +1 @@
-WITH shared AS (
-    SELECT DISTINCT xway, dir, lane, pos, greatest(a.start_s, b.start_s) AS from_s, least(a.end_s, b.end_s) AS to_s
-    FROM stops AS a JOIN stops AS b USING (xway, dir, lane, pos)
-    WHERE a.vid < b.vid AND a.start_s <= b.end_s AND b.start_s <= a.end_s
-),
-reach AS (
-    SELECT *, max(to_s) OVER (
-        PARTITION BY xway, dir, lane, pos ORDER BY from_s, to_s ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
-    ) AS covered_s
-    FROM shared
-),
-accidents AS (
-    SELECT xway, dir, lane, pos, min(from_s) AS from_s, max(to_s) AS to_s
-    FROM (
-        SELECT *, count(*) FILTER (from_s > covered_s)
-                  OVER (PARTITION BY xway, dir, lane, pos ORDER BY from_s, to_s) AS accident_no
-        FROM reach
-    )
-    GROUP BY xway, dir, lane, pos, accident_no
-)
-SELECT xway, dir, lane, pos, from_s AS start_s, to_s AS end_s, count(DISTINCT vid) AS n_vehicles
-FROM accidents JOIN stops USING (xway, dir, lane, pos)
-WHERE stops.start_s <= to_s AND stops.end_s >= from_s
-GROUP BY xway, dir, lane, pos, from_s, to_s
+SELECT * FROM accidents

@@ -24,6 +24,11 @@ def feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_quality.find_silences(load_reports(spark, data_dir))
 
 
+def lost_report_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of reports that never arrived, per expressway and hour, which shows weak receivers."""
+    return feed_quality.estimate_losses(load_reports(spark, data_dir))
+
+
 def late_report_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports that an hourly stream would drop, for allowed lateness from none to six hours."""
     return feed_quality.late_losses(load_reports(spark, data_dir))

@@ -30,6 +30,8 @@ WESTBOUND = 1
 N_SEGMENTS = 100
 FEET_PER_MILE = 5280
 TOP_SPEED = 100
+# A mile in 30 seconds is 120 mph, which no vehicle reaches.
+FASTEST_MILE_S = 30
 
 REPORT_INTERVAL_S = 30
 # A vehicle still counts as followed after two lost reports in a row.

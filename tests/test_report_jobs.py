@@ -32,6 +32,12 @@ def test_one_run_writes_all_four_reports_and_quarantines_each_bad_line_once(spar
     assert rows_of(spark.read.parquet(str(tmp_path / "out" / "quarantine"))) == [(CORRUPT_LINE, "not_integer", 3)]
 
 
+def test_an_empty_feed_gives_empty_reports(spark, tmp_path):
+    run_all_reports(spark, write_lines(tmp_path / "empty.csv", []), f"{tmp_path}/out", example.ZONE, example.SEGMENT)
+    assert len(list((tmp_path / "out").glob("*/_SUCCESS"))) == 5
+    assert csv_lines(tmp_path / "out") == []
+
+
 def test_strict_mode_fails_before_writing_anything(spark, feed, tmp_path):
     with pytest.raises(InvalidLineError, match="not_integer in field 3"):
         run_exit_lane_counts(spark, feed, str(tmp_path / "out" / "counts"), strict=True)
