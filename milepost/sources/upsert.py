@@ -46,16 +46,13 @@ class UpsertTable:
 
     def applied_steps(self) -> set[str]:
         """The steps that have taken effect, after finishing one that was stopped halfway."""
-        applied = set(storage.list_names(self.spark, f"{self.path}/_applied"))
-        for folder in storage.list_names(self.spark, f"{self.path}/_staged"):
-            for step in set(storage.list_names(self.spark, f"{self.path}/_staged/{folder}/ready")) - applied:
-                self._install(step, f"{self.path}/_staged/{folder}")
-                applied.add(step)
-        return applied
+        self._finish_staged()
+        return set(storage.list_names(self.spark, f"{self.path}/_applied"))
 
     def revise(self, step: str, revised_partitions: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the partitions that ``revised_partitions(stored rows)`` returns, unless the step is done."""
-        if step in self.applied_steps():
+        self._finish_staged()
+        if self._is_applied(step):
             return
         rows = revised_partitions(self.read())
         if not storage.exists(self.spark, self.path):
@@ -89,5 +86,15 @@ class UpsertTable:
         replace_partitions(rows, self.path, [self.partition_by])
         storage.write_marker(self.spark, f"{self.path}/_applied/{step}")
 
+    def _is_applied(self, step: str) -> bool:
+        return storage.exists(self.spark, f"{self.path}/_applied/{step}")
+
+    def _finish_staged(self) -> None:
+        for name in storage.list_names(self.spark, f"{self.path}/_staged"):
+            staged = f"{self.path}/_staged/{name}"
+            for step in storage.list_names(self.spark, f"{staged}/ready"):
+                if not self._is_applied(step):
+                    self._install(step, staged)
+
     def _install(self, step: str, staged: str) -> None:
         self.replace(step, read_table(self.spark, f"{staged}/rows", self.schema))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from milepost.operators.parsing import parse_lines, valid_reports
 from milepost.operators.windows import LAST_EVENT_TIME_S, with_watermark
 from milepost.reports import Report, SpeedZone, exit_lane_report, segment_report, speeding_report
-from milepost.session import derive_session
+from milepost.session import SHUFFLE_PARTITIONS, derive_session
 from milepost.sources import feed, storage
 from milepost.sources.csv_reports import append_report_batch
 from milepost.sources.quarantine import quarantine_invalid_lines
@@ -48,7 +48,7 @@ def _stream_session(spark: SparkSession, state_partitions: int | None) -> SparkS
     """A session for one stream. State that needs several partitions goes to disk, unless ``spark`` says otherwise."""
     settings = dict(PROMPT_WATERMARK)
     if state_partitions:
-        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        settings[SHUFFLE_PARTITIONS] = str(state_partitions)
     if state_partitions != 1:
         settings |= {key: spark.conf.get(key, value) for key, value in STATE_ON_DISK.items()}
     return derive_session(spark, settings)
