@@ -5,11 +5,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.functions.arithmetic import floor_to
-from milepost.models.features import feature_array, for_mllib, linear_score, plausible
-from milepost.operators.cells import CARRIAGEWAY, SEGMENT, heading
+from milepost.models.features import RIDGE_EXAMPLES, feature_array, for_mllib, linear_score, plausible
+from milepost.operators.cells import CARRIAGEWAY, SEGMENT
 from milepost.schema import FIVE_MINUTES
 from milepost.sources.scratch import materialize
 
+# A queue takes minutes to dissolve, and the control room to notice, so this much of the past counts too.
+MEMORY_S = 600
+
 
 def score_cells(
     reports: DataFrame, incident_log: DataFrame, train_before_s: int, slot_s: int = FIVE_MINUTES
@@ -17,30 +20,36 @@ def score_cells(
     """The probability of an incident for each segment and slot with reports, from ``train_before_s`` on.
 
     The log only supplies ``has_incident``, on which the earlier slots are trained. What sets an incident
-    apart from a rush-hour queue is that vehicles stand still, and that the road just past it is free.
+    apart from a rush-hour queue is that vehicles stand still: here, on the next segment, or a moment ago.
     """
     examples = materialize(_with_labels(_describe_cells(reports, slot_s), incident_log, slot_s))
     is_training = F.col("slot_start") < train_before_s
     training = examples.where(is_training).withColumn("label", F.col("has_incident").cast("double"))
 
-    base_rate = training.agg(F.avg("label")).first()[0] or 0.0
+    n_examples, base_rate = training.agg(F.count("*"), F.zeroifnull(F.avg("label"))).first()
     score = F.lit(base_rate)
     if 0 < base_rate < 1:
-        model = LogisticRegression(regParam=1e-4, maxIter=25, tol=1e-4).fit(for_mllib(training))
+        regression = LogisticRegression(regParam=RIDGE_EXAMPLES / n_examples, maxIter=25, tol=1e-4)
+        model = regression.fit(for_mllib(training))
         score = 1 / (1 + F.exp(-linear_score(model.coefficients.toArray(), model.intercept)))
     return examples.where(~is_training).select(*SEGMENT, "slot_start", "has_incident", score.alias("score"))
 
 
 def _describe_cells(reports: DataFrame, slot_s: int) -> DataFrame:
-    cells = reports.groupBy(*SEGMENT, floor_to("time_s", slot_s).alias("slot_start")).agg(
-        F.log1p(F.avg(plausible("spd"))).alias("pace"),
-        F.log(F.count("*")).alias("crowding"),
-        F.sqrt(F.avg((F.col("spd") == 0).cast("int"))).alias("standing"),
-    )
-    along_road = Window.partitionBy(*CARRIAGEWAY, "slot_start").orderBy(F.col("seg") * heading())
-    own = [F.col(name) for name in ("pace", "crowding", "standing")]
-    contrasts = [F.first(value).over(along_road.rangeBetween(side, side)) - value for side in (-1, 1) for value in own]
-    return cells.select(*SEGMENT, "slot_start", feature_array(*own, *contrasts).alias("features"))
+    """Three signs of trouble: in each cell, at their worst beside it, and at their worst there lately."""
+    signs = {
+        "slowness": -F.log1p(F.avg(plausible("spd"))),
+        "crowding": F.log(F.count("*")),
+        "standing": F.sqrt(F.avg((F.col("spd") == 0).cast("int"))),
+    }
+    cells = reports.groupBy(*SEGMENT, floor_to("time_s", slot_s).alias("slot_start"))
+    beside = Window.partitionBy(*CARRIAGEWAY, "slot_start").orderBy(F.col("seg").cast("long")).rangeBetween(-1, 1)
+    lately = Window.partitionBy(*SEGMENT).orderBy("slot_start").rangeBetween(-MEMORY_S, 0)
+    nearby = {f"nearby_{name}": F.max(name).over(beside) for name in signs}
+    recent = {f"recent_{name}": F.max(f"nearby_{name}").over(lately) for name in signs}
+    described = cells.agg(*(sign.alias(name) for name, sign in signs.items())).withColumns(nearby).withColumns(recent)
+    features = feature_array(*map(F.col, signs | nearby | recent))
+    return described.select(*SEGMENT, "slot_start", features.alias("features"))
 
 
 def _with_labels(cells: DataFrame, incident_log: DataFrame, slot_s: int) -> DataFrame:

@@ -94,7 +94,7 @@ def test_incident_scores_rank_incidents_first_and_use_neither_the_future_nor_the
     pd.testing.assert_frame_equal(cells.drop(columns="score").reset_index(), query_tables(traffic_dir, sql).to_pandas())
     assert cells.score.between(0, 1).all()
     margins = np.subtract.outer(cells.score[cells.has_incident].values, cells.score[~cells.has_incident].values)
-    assert (margins > 0).mean() > 0.9
+    assert (margins > 0).mean() > 0.97
 
     first_days_log = load_table(spark, traffic_dir, "incident_log").where(F.col("start_s") < DAY)
     altered = by_key(score_cells(with_other_future(spark, traffic_dir), first_days_log, DAY), CELL)
