@@ -76,7 +76,7 @@ def split_tracks(reports: DataFrame) -> DataFrame:
     loose_starts = points.join(punctual.select(F.col("later").alias("node")), "node", "left_anti")
     links = punctual.union(_link(loose_ends, loose_starts, gaps_s, allow_transfers=True))
 
-    labelled = with_components(points, links.hint("rebalance", "area").select("earlier", "later"))
+    labelled = with_components(points, links.hint("rebalance", "rhythm").select("earlier", "later"))
     tracks = labelled.groupBy("component", "vid").agg(
         F.min(F.struct("time_s", *READING_FIELDS)).alias("first"),
         F.count("*").alias("track_reports"),
@@ -90,9 +90,10 @@ def split_tracks(reports: DataFrame) -> DataFrame:
 
 
 def _link(ends: DataFrame, starts: DataFrame, gaps_s: Sequence[int], *, allow_transfers: bool) -> DataFrame:
-    """Pair ``earlier`` nodes among ``ends`` with ``later`` ones among ``starts``, each at most once."""
-    # Road null stands for any expressway.
-    roads = F.explode(F.array("xway", F.lit(None)) if allow_transfers else F.array("xway"))
+    """Pair ``earlier`` nodes among ``ends`` with ``later`` ones among ``starts``, each at most once.
+
+    The links of one vehicle within an hour have the same ``rhythm``, by which they can be brought together.
+    """
     spd = F.when(has_plausible_speed(), F.col("spd")).otherwise(TYPICAL_SPD)
     forecasts = ends.withColumn("gap_s", F.explode(F.lit(list(gaps_s)))).withColumns(
         {
@@ -100,27 +101,32 @@ def _link(ends: DataFrame, starts: DataFrame, gaps_s: Sequence[int], *, allow_tr
             "place": F.col("pos") + heading() * spd * F.col("gap_s") * FEET_PER_SECOND_AT_1_MPH,
         }
     )
-    observed = starts.withColumn("place", F.col("pos").cast("double"))
-    mixed = forecasts.unionByName(observed, allowMissingColumns=True).withColumn("road", roads)
+    pairs = _neighbours(forecasts, starts.withColumn("place", F.col("pos").cast("double")), allow_transfers)
+    pairs = pairs.withColumn("misfit", _misfit(F.col("forecast"), F.col("report"))).dropna(subset="misfit")
+    for side, other in (("forecast", "report"), ("report", "forecast")):
+        best_first = Window.partitionBy(f"{side}.node").orderBy("misfit", other)
+        pairs = pairs.withColumn("rank", F.row_number().over(best_first)).where("rank = 1")
+    rhythm = F.xxhash64("report.dir", floor_to("time_s", HOUR), F.pmod("time_s", REPORT_INTERVAL_S))
+    return pairs.select("forecast.node", "report.node", rhythm).toDF("earlier", "later", "rhythm")
+
+
+def _neighbours(forecasts: DataFrame, reports: DataFrame, allow_transfers: bool) -> DataFrame:
+    """Each ``forecast`` and ``report`` of one id and second that have nothing between them along the road."""
+    # The null road stands for all expressways laid over one another.
+    roads = F.array("xway", F.lit(None)) if allow_transfers else F.array("xway")
+    mixed = forecasts.unionByName(reports, allowMissingColumns=True).withColumn("road", F.explode(roads))
 
     along_road = Window.partitionBy("time_s", "vid", "road", "dir").orderBy("place", "gap_s", *READING_FIELDS)
-    here = F.struct("gap_s", *READING_FIELDS, "place", "node")
-    this, behind = F.col("this"), F.col("behind")
-    is_forecast = this.gap_s.isNotNull()
-    neighbours = (
-        mixed.select("time_s", here.alias("this"), F.lag(here).over(along_road).alias("behind"))
-        .where(behind.isNotNull() & (is_forecast != behind.gap_s.isNotNull()))
-        .select(
-            F.xxhash64(this.dir, floor_to("time_s", HOUR), F.pmod("time_s", REPORT_INTERVAL_S)).alias("area"),
-            F.when(is_forecast, this).otherwise(behind).alias("forecast"),
-            F.when(is_forecast, behind).otherwise(this).alias("report"),
-        )
+    row = F.struct("gap_s", *READING_FIELDS, "place", "node")
+    adjacent = mixed.select("time_s", row.alias("east"), F.lag(row).over(along_road).alias("west"))
+
+    east, west = F.col("east"), F.col("west")
+    forecast_is_east = east.gap_s.isNotNull()
+    return adjacent.where(west.isNotNull() & (forecast_is_east == west.gap_s.isNull())).select(
+        "time_s",
+        F.when(forecast_is_east, east).otherwise(west).alias("forecast"),
+        F.when(forecast_is_east, west).otherwise(east).alias("report"),
     )
-    candidates = neighbours.withColumn("misfit", _misfit(F.col("forecast"), F.col("report"))).dropna(subset="misfit")
-    for side, other in (("forecast", "report"), ("report", "forecast")):
-        best_first = Window.partitionBy(f"{side}.node").orderBy("misfit", other)
-        candidates = candidates.withColumn("rank", F.row_number().over(best_first)).where("rank = 1")
-    return candidates.select(F.col("forecast.node").alias("earlier"), F.col("report.node").alias("later"), "area")
 
 
 def _misfit(forecast: Column, report: Column) -> Column:

@@ -70,3 +70,14 @@ def test_typed_scan_fails_on_a_line_that_does_not_fit(spark, tmp_path, line):
     write_lines(tmp_path / "delivery_no=1" / "reports.csv", ["1,2,3,0,4,0,5,6", line])
     with pytest.raises(Py4JJavaError, match="MALFORMED"):
         feed.scan_reports(spark, str(tmp_path)).collect()
+
+
+def test_typed_scan_counts_the_fields_even_if_none_is_used(spark, tmp_path):
+    file = write_lines(tmp_path / "reports.csv", ["1,2,3,0,4,0,5"])
+    with pytest.raises(Py4JJavaError, match="MALFORMED"):
+        feed.scan_reports(spark, file).count()
+
+
+def test_typed_scan_reads_a_file_outside_any_delivery(spark, tmp_path):
+    file = write_lines(tmp_path / "reports.csv", ["1,2,+3,0,4,0,5,"])
+    assert rows_of(feed.scan_reports(spark, file)) == [(1, 2, 3, 0, 4, 0, 5, None, None)]
