@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.arithmetic import floor_to, greatest_first
-from milepost.operators.parsing import parse_lines, valid_reports, without_valid_text
+from milepost.operators.parsing import parse_doubtful_lines, parse_lines, valid_reports, without_valid_text
 from milepost.schema import HOUR, READING_FIELDS, REPORT_DDL
 from milepost.sources import storage
 from milepost.sources.quarantine import quarantine_invalid_lines
@@ -28,10 +28,9 @@ def ingest_lines(
     Each hour is split further by delivery. Ingesting a delivery again therefore changes nothing, and the
     late reports of a new delivery are added to their hours without replacing them.
     """
-    parsed = parse_lines(lines)
     quarantine_path = quarantine_path or storage.beside(table_path, "quarantine")
-    quarantine_invalid_lines(parsed, quarantine_path, strict=strict, partition_by=["delivery_no"])
-    reports = _with_hour(valid_reports(parsed))
+    quarantine_invalid_lines(parse_doubtful_lines(lines), quarantine_path, strict=strict, partition_by=["delivery_no"])
+    reports = _with_hour(valid_reports(parse_lines(lines)))
     partition_by = ["hour_start", "delivery_no"]
     replace_partitions(gather_partitions(reports, partition_by), table_path, partition_by)
     return read_table(lines.sparkSession, table_path, reports.schema)

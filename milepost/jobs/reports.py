@@ -10,9 +10,8 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
-from milepost.operators.parsing import parse_lines, valid_reports, without_valid_text
+from milepost.operators.parsing import parse_doubtful_lines, valid_reports, without_valid_text
 from milepost.reports import Report, SpeedZone, exit_lane_report, segment_report, speeding_report
 from milepost.sources import storage
 from milepost.sources.csv_reports import write_report
@@ -29,13 +28,13 @@ def run_reports(
     quarantine_path: str | None = None,
     strict: bool = False,
 ) -> None:
-    """Write each report to its output paths, reading and parsing the feed once for all of them."""
+    """Write each report to its output paths, reading the feed once for all of them."""
     output_paths = [path for paths in outputs.values() for path in paths]
     quarantine_path = quarantine_path or storage.beside(output_paths[0], "quarantine")
     storage.refuse_existing(spark, output_paths if strict else [*output_paths, quarantine_path])
 
-    is_needed = reduce(operator.or_, (report.selection for report in outputs), ~F.col("is_valid"))
-    needed_lines = parse_lines(read_lines(spark, input_path)).where(is_needed)
+    is_selected = reduce(operator.or_, (report.selection for report in outputs))
+    needed_lines = parse_doubtful_lines(read_lines(spark, input_path), also=is_selected)
     with cached(without_valid_text(needed_lines)) as parsed:
         quarantine_invalid_lines(parsed, quarantine_path, strict=strict)
         for report, paths in outputs.items():

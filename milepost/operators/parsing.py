@@ -14,17 +14,19 @@ N_FIELDS = len(REPORT_FIELDS)
 INTEGER = "[+-]?[0-9]++"
 INTEGER_FIELD = rf"\A{INTEGER}\z"
 INTEGER_LINE = rf"\A{','.join([INTEGER] * N_FIELDS)}(?:,|\z)"
+# Up to 18 digits always fit a BIGINT, and up to 9 an INT.
+PLAINLY_VALID_LINE = r"\A[0-9]{1,18}+,[0-9]{1,18}+(?:,[0-9]{1,9}+){6}\z"
 
 
 def _split_fields() -> Column:
     return F.split("raw_line", ",", N_FIELDS + 1)
 
 
-def _typed_fields() -> dict[str, Column]:
-    """The elements of the ``fields`` array by report field, each null unless it converts to its type."""
+def _typed_fields(field_text: str = "get(fields, {number} - 1)") -> dict[str, Column]:
+    """Each report field, null unless it converts to its type. ``field_text`` is SQL for a numbered field's text."""
     return {
-        field.name: F.expr(f"try_cast(get(fields, {index}) AS {field.dataType.simpleString()})")
-        for index, field in enumerate(REPORT_SCHEMA)
+        field.name: F.expr(f"try_cast({field_text.format(number=number)} AS {field.dataType.simpleString()})")
+        for number, field in enumerate(REPORT_SCHEMA, start=1)
     }
 
 
@@ -36,6 +38,23 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return split.withColumns(_typed_fields()).drop("fields").withColumn("is_valid", is_complete())
 
 
+def selected_reports(lines: DataFrame, selection: Column) -> DataFrame:
+    """The valid reports among ``lines`` that meet ``selection``, without parsing the other lines in full."""
+    return valid_reports(parse_lines(_sift(lines, selection)))
+
+
+def parse_doubtful_lines(lines: DataFrame, also: Column | None = None) -> DataFrame:
+    """:func:`parse_lines` for finding the invalid lines. Plainly valid ones are left out unless they meet ``also``."""
+    is_doubtful = ~F.col("raw_line").rlike(PLAINLY_VALID_LINE)
+    return parse_lines(lines.where(is_doubtful) if also is None else _sift(lines, is_doubtful | also))
+
+
+def _sift(lines: DataFrame, condition: Column) -> DataFrame:
+    """The lines that meet a condition on report fields. Only the fields that it uses are cut out of the text."""
+    field_text = "substring_index(substring_index(raw_line, ',', {number}), ',', -1)"
+    return lines.withColumns(_typed_fields(field_text)).where(condition).drop(*REPORT_FIELDS)
+
+
 def valid_reports(parsed: DataFrame) -> DataFrame:
     """The typed reports among parsed lines, with any other columns that the lines came with."""
     return parsed.where("is_valid").drop("raw_line", "is_valid")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.jobs import ingest
-from milepost.operators.parsing import parse_lines
+from milepost.operators.parsing import parse_doubtful_lines
 from milepost.schema import REPORT_FIELDS
 from milepost.sources import feed
 from milepost.sources.quarantine import quarantine_invalid_lines
@@ -22,7 +22,7 @@ def ingest_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invalid lines, each with its reason and first bad field, as stored in a quarantine table."""
     table = f"{new_workspace(spark, 'rejected_report_lines')}/quarantine"
-    quarantine_invalid_lines(parse_lines(load_table(spark, data_dir, "report_lines")), table)
+    quarantine_invalid_lines(parse_doubtful_lines(load_table(spark, data_dir, "report_lines")), table)
     return read_table(spark, table, "line_id bigint, raw_line string, reason string, field_no int")
 
 

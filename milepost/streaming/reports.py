@@ -18,7 +18,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.operators.parsing import parse_lines, valid_reports
+from milepost.operators.parsing import parse_doubtful_lines, parse_lines, selected_reports
 from milepost.operators.windows import LAST_EVENT_TIME_S, with_watermark
 from milepost.reports import Report, SpeedZone, exit_lane_report, segment_report, speeding_report
 from milepost.session import SHUFFLE_PARTITIONS, derive_session
@@ -84,7 +84,7 @@ class ReportStream:
         The windows that it closes are written by the next micro-batch; ``flush`` runs an empty one for that.
         """
         lines = feed.stream_lines(self.spark, feed.delivery_path(feed_path, delivery_no))
-        selected = valid_reports(parse_lines(lines)).where(self.report.selection & (F.col("time_s") >= 0))
+        selected = selected_reports(lines, self.report.selection).where("time_s >= 0")
         self._advance(with_watermark(selected, self.allowed_lateness_s), flush=flush)
         storage.write_marker(self.spark, f"{self._deliveries_folder}/{delivery_no}")
         logger.info("took delivery %d of %s", delivery_no, feed_path)
@@ -139,7 +139,7 @@ def stream_report(
     if waiting:
         if stream.is_closed():
             raise ValueError(f"deliveries {waiting} came after the end of the input of {checkpoint_path}")
-        parsed = parse_lines(feed.read_deliveries(spark, input_path, waiting))
+        parsed = parse_doubtful_lines(feed.read_deliveries(spark, input_path, waiting))
         quarantine_invalid_lines(parsed, quarantine_path, strict=strict, partition_by=["delivery_no"])
     for delivery_no in waiting:
         nothing_follows = delivery_no == waiting[-1] and not end_of_input

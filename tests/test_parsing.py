@@ -1,8 +1,15 @@
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
-
-from milepost.operators.parsing import parse_lines, rejected_lines, valid_reports
+from pyspark.sql import functions as F
+
+from milepost.operators.parsing import (
+    parse_doubtful_lines,
+    parse_lines,
+    rejected_lines,
+    selected_reports,
+    valid_reports,
+)
 from milepost.sources import feed
 from tests.support import frame, report, reports_frame, rows_of, write_lines
 
@@ -49,6 +56,18 @@ def test_invalid_lines_keep_their_text_and_name_their_first_bad_field(parsed):
     assert {row[1]: row[2:] for row in rows_of(rejected_lines(parsed))} == INVALID
 
 
+def test_no_invalid_line_passes_for_plainly_valid(parsed):
+    doubtful = parse_doubtful_lines(parsed.select("key", "raw_line"))
+    assert rows_of(rejected_lines(doubtful)) == rows_of(rejected_lines(parsed))
+    assert doubtful.count() < parsed.count()
+
+
+@pytest.mark.parametrize("selection", ["lane = 4", "time_s = 1 AND pos = 6", "vid < 0 OR spd > 3"])
+def test_selecting_before_parsing_gives_the_same_reports(parsed, selection):
+    selected = selected_reports(parsed.select("key", "raw_line"), F.expr(selection))
+    assert rows_of(selected) == rows_of(valid_reports(parsed).where(selection)) != []
+
+
 def test_files_with_windows_line_ends_are_valid(spark, tmp_path):
     path = write_lines(tmp_path / "feed.txt", ["1,2,3,0,4,0,5,6\r"] * 2)
     assert rows_of(valid_reports(parse_lines(feed.read_lines(spark, path)))) == [(1, 2, 3, 0, 4, 0, 5, 6)] * 2
