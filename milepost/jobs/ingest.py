@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.arithmetic import floor_to, greatest_first
-from milepost.operators.parsing import parse_doubtful_lines, parse_lines, valid_reports, without_valid_text
+from milepost.operators.parsing import parse_doubtful_lines, parse_lines, peek_fields, valid_reports
 from milepost.schema import HOUR, READING_FIELDS, REPORT_DDL
 from milepost.sources import storage
 from milepost.sources.quarantine import quarantine_invalid_lines
-from milepost.sources.scratch import cached
 from milepost.sources.tables import gather_partitions, read_table, replace_partitions
 from milepost.sources.upsert import UpsertTable, in_partitions
 
@@ -53,10 +52,8 @@ def merge_into_archive(
     """
     archive = _archive(lines.sparkSession, archive_path)
     quarantine_path = quarantine_path or storage.beside(archive_path, "quarantine")
-    with cached(without_valid_text(parse_lines(lines))) as parsed:
-        quarantine_invalid_lines(parsed, quarantine_path, strict=strict, partition_by=["delivery_no"])
-        step = f"merge-{len(archive.applied_steps())}"
-        archive.revise(step, lambda stored: _merge(stored, valid_reports(parsed)))
+    quarantine_invalid_lines(parse_doubtful_lines(lines), quarantine_path, strict=strict, partition_by=["delivery_no"])
+    archive.revise(f"merge-{len(archive.applied_steps())}", lambda stored: _merge(stored, lines))
     return archive.read().drop("hour_start")
 
 
@@ -77,12 +74,13 @@ def _with_hour(reports: DataFrame) -> DataFrame:
     return reports.withColumn("hour_start", floor_to("time_s", HOUR))
 
 
-def _merge(stored: DataFrame, reports: DataFrame) -> DataFrame:
+def _merge(stored: DataFrame, lines: DataFrame) -> DataFrame:
     key, values = ["time_s", "vid"], [*READING_FIELDS, "received_s"]
-    touched = in_partitions(stored, _with_hour(reports).select("hour_start"))
+    touched = in_partitions(stored, _with_hour(peek_fields(lines)).select("hour_start"))
+    arrived = _latest_versions(valid_reports(parse_lines(lines)))
     old, new = F.col("old"), F.col("new")
     both = touched.select(*key, F.struct(*values, "outcome").alias("old")).join(
-        _latest_versions(reports).select(*key, F.struct(*values).alias("new")), key, "full"
+        arrived.select(*key, F.struct(*values).alias("new")), key, "full"
     )
     winner = (
         F.when(old.isNull(), new.withField("outcome", F.lit("inserted")))

@@ -5,14 +5,12 @@ first output; with ``strict`` the first one fails the job instead. Repeated and
 other. Existing outputs are refused before anything is written.
 """
 
-import operator
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import SparkSession
 
 from milepost.operators.parsing import parse_doubtful_lines, valid_reports, without_valid_text
-from milepost.reports import Report, SpeedZone, exit_lane_report, segment_report, speeding_report
+from milepost.reports import Report, SpeedZone, exit_lane_report, segment_report, selected_by_any, speeding_report
 from milepost.sources import storage
 from milepost.sources.csv_reports import write_report
 from milepost.sources.feed import read_lines
@@ -33,8 +31,7 @@ def run_reports(
     quarantine_path = quarantine_path or storage.beside(output_paths[0], "quarantine")
     storage.refuse_existing(spark, output_paths if strict else [*output_paths, quarantine_path])
 
-    is_selected = reduce(operator.or_, (report.selection for report in outputs))
-    needed_lines = parse_doubtful_lines(read_lines(spark, input_path), also=is_selected)
+    needed_lines = parse_doubtful_lines(read_lines(spark, input_path), also=selected_by_any(outputs))
     with cached(without_valid_text(needed_lines)) as parsed:
         quarantine_invalid_lines(parsed, quarantine_path, strict=strict)
         for report, paths in outputs.items():

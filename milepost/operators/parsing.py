@@ -38,21 +38,22 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return split.withColumns(_typed_fields()).drop("fields").withColumn("is_valid", is_complete())
 
 
-def selected_reports(lines: DataFrame, selection: Column) -> DataFrame:
-    """The valid reports among ``lines`` that meet ``selection``, without parsing the other lines in full."""
-    return valid_reports(parse_lines(_sift(lines, selection)))
+def peek_fields(lines: DataFrame) -> DataFrame:
+    """Add the typed fields without validating the line: right for a valid line, and anything for another.
 
+    A query pays only for the fields that it uses, which makes this far cheaper than parsing.
+    """
+    return lines.withColumns(_typed_fields("substring_index(substring_index(raw_line, ',', {number}), ',', -1)"))
 
-def parse_doubtful_lines(lines: DataFrame, also: Column | None = None) -> DataFrame:
-    """:func:`parse_lines` for finding the invalid lines. Plainly valid ones are left out unless they meet ``also``."""
-    is_doubtful = ~F.col("raw_line").rlike(PLAINLY_VALID_LINE)
-    return parse_lines(lines.where(is_doubtful) if also is None else _sift(lines, is_doubtful | also))
+
+def selected_reports(lines: DataFrame, selection: Column) -> DataFrame:
+    """The valid reports among ``lines`` that meet ``selection``, without parsing the other lines."""
+    return valid_reports(parse_lines(peek_fields(lines).where(selection)))
 
 
-def _sift(lines: DataFrame, condition: Column) -> DataFrame:
-    """The lines that meet a condition on report fields. Only the fields that it uses are cut out of the text."""
-    field_text = "substring_index(substring_index(raw_line, ',', {number}), ',', -1)"
-    return lines.withColumns(_typed_fields(field_text)).where(condition).drop(*REPORT_FIELDS)
+def parse_doubtful_lines(lines: DataFrame, also: Column | bool = False) -> DataFrame:
+    """:func:`parse_lines` for finding the invalid lines. Plainly valid ones are left out unless they meet ``also``."""
+    return parse_lines(peek_fields(lines).where(~F.col("raw_line").rlike(PLAINLY_VALID_LINE) | also))
 
 
 def valid_reports(parsed: DataFrame) -> DataFrame:

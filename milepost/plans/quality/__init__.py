@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.analytics import feed_quality
-from milepost.operators.parsing import parse_lines, valid_reports
+from milepost.operators.parsing import selected_reports
 from milepost.plans import STANDARD_SEGMENT, STANDARD_ZONE
-from milepost.reports import exit_lane_report, segment_report, speeding_report
+from milepost.reports import exit_lane_report, segment_report, selected_by_any, speeding_report
 from milepost.sources.tables import load_reports, load_table
 
 
@@ -41,7 +41,8 @@ def stream_dropped_reports(spark: SparkSession, data_dir: str) -> DataFrame:
         "speeding_report": speeding_report(STANDARD_ZONE),
         "segment_speeds": segment_report(STANDARD_SEGMENT),
     }
-    return feed_quality.find_dropped(valid_reports(parse_lines(load_table(spark, data_dir, "report_lines"))), streamed)
+    lines = load_table(spark, data_dir, "report_lines")
+    return feed_quality.find_dropped(selected_reports(lines, selected_by_any(streamed.values())), streamed)
 
 
 def event_time_disorder(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """The three standing reports, each defined once for tables, batch jobs and streams."""
 
-from collections.abc import Callable
+import operator
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 
@@ -56,6 +58,10 @@ class Report:
         return [output(summaries) for output in self.outputs]
 
 
+def selected_by_any(reports: Iterable[Report]) -> Column:
+    return reduce(operator.or_, (report.selection for report in reports))
+
+
 def exit_lane_report() -> Report:
     """The number of exit-lane reports in each hour."""
     return Report(in_exit_lane(), HOUR, aggregates.hourly_lane_counts, outputs=(lambda counts: counts,))

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.arithmetic import floor_to
-from milepost.operators.parsing import parse_lines, valid_reports, without_valid_text
+from milepost.operators.parsing import parse_doubtful_lines, parse_lines, peek_fields, valid_reports
 from milepost.schema import HOUR, REPORT_DDL, REPORT_FIELDS
 from milepost.sources import storage
 from milepost.sources.feed import stream_lines
 from milepost.sources.quarantine import quarantine_invalid_lines
-from milepost.sources.scratch import cached
 from milepost.sources.tables import gather_partitions, micro_batch_bytes, read_table, replace_partitions
 from milepost.sources.upsert import in_partitions
 from milepost.streaming.micro_batches import checkpoint_for, process_available
@@ -37,17 +36,19 @@ def stream_distinct_reports(
     quarantine_path = quarantine_path or storage.beside(table_path, "quarantine")
     hour_start = floor_to("time_s", HOUR).alias("hour_start")
 
-    def append_unseen(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.withColumn("batch_id", F.lit(batch_id))) as parsed:
-            quarantine_invalid_lines(parsed, quarantine_path, strict=strict, partition_by=["batch_id"])
-            reports = valid_reports(parsed).select(*REPORT_FIELDS)
+    def append_unseen(lines: DataFrame, batch_id: int) -> None:
+        this_batch = F.lit(batch_id).alias("batch_id")
+        doubtful = parse_doubtful_lines(lines).select("*", this_batch)
+        quarantine_invalid_lines(doubtful, quarantine_path, strict=strict, partition_by=["batch_id"])
+
+        unseen = valid_reports(parse_lines(lines)).distinct()
+        if batch_id > 0:
             # A batch that is run again must not mistake its own earlier output for originals.
-            earlier = read_table(batch.sparkSession, table_path, TABLE_SCHEMA).where(F.col("batch_id") < batch_id)
-            seen = in_partitions(earlier, reports.select(hour_start))
-            unseen = reports.distinct().join(seen, list(REPORT_FIELDS), "left_anti")
-            new_rows = unseen.select("*", hour_start, F.lit(batch_id).alias("batch_id"))
-            replace_partitions(gather_partitions(new_rows, PARTITION_BY), table_path, PARTITION_BY)
-
-    lines = stream_lines(spark, input_path, micro_batch_bytes(spark))
-    process_available(without_valid_text(parse_lines(lines)), checkpoint_path, append_unseen)
+            earlier = read_table(spark, table_path, TABLE_SCHEMA).where(F.col("batch_id") < batch_id)
+            seen = in_partitions(earlier, peek_fields(lines).select(hour_start))
+            unseen = unseen.join(seen, list(REPORT_FIELDS), "left_anti")
+        new_rows = unseen.select("*", hour_start, this_batch)
+        replace_partitions(gather_partitions(new_rows, PARTITION_BY), table_path, PARTITION_BY)
+
+    process_available(stream_lines(spark, input_path, micro_batch_bytes(spark)), checkpoint_path, append_unseen)
     return read_table(spark, table_path, TABLE_SCHEMA).select(*REPORT_FIELDS)
