@@ -24,13 +24,19 @@ def join_lookup(
 def join_counted(
     rows: DataFrame, lookup: DataFrame, n_lookup_rows: int, on: Sequence[str], how: str = "inner", *, salt_by: str
 ) -> DataFrame:
-    """An inner, left, semi or anti join that broadcasts ``lookup`` only if it is known to be small.
-
-    Otherwise both sides are shuffled, with each key's rows spread by their ``salt_by`` column. Since no
-    neighbouring operator can share a salted partitioning, adaptive execution is free to split it further.
-    """
+    """An inner, left, semi or anti join that broadcasts ``lookup`` if it is known to be small, or else salts it."""
     if n_lookup_rows <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), list(on), how)
+    return join_salted(rows, lookup, on, how, salt_by=salt_by)
+
+
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, salt_by: str
+) -> DataFrame:
+    """Shuffle both sides, with each key's rows spread by their ``salt_by`` column.
+
+    Since no neighbouring operator can share a salted partitioning, adaptive execution is free to split it further.
+    """
     salted = rows.withColumn("salt", hash_bucket(salt_by, N_SALTS))
     copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(N_SALTS - 1))))
     return salted.join(copies.hint("merge"), [*on, "salt"], how).drop("salt")

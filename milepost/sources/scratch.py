@@ -1,27 +1,24 @@
-"""Working space that outlives any one executor: the shared folder named by ``spark.checkpoint.dir``."""
+"""Working space that outlives any one executor: a folder that the whole cluster shares."""
 
-import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milepost.session import is_single_machine
+from milepost.sources import storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
+
+Store = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's shared folder. Only a single-machine session may do without the setting."""
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not is_single_machine(spark):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="milepost-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
+    """The folder named by ``spark.checkpoint.dir``, or else one in the session's warehouse."""
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or f"{spark.conf.get(WAREHOUSE_SETTING)}/milepost_scratch"
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
@@ -36,6 +33,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """Yield a function that stores rows as Parquet until the ``with`` block ends, and reads them back.
+
+    This suits large intermediate tables: each use reads only its own columns, and the space is freed at a known
+    time. Whatever is needed after the block must be passed through :func:`materialize`.
+    """
+    with storage.temporary_folder(spark, shared_folder(spark)) as folder:
+
+        def store(rows: DataFrame) -> DataFrame:
+            path = f"{folder}/{uuid4().hex}"
+            rows.write.parquet(path)
+            return spark.read.schema(rows.schema).parquet(path)
+
+        yield store
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the actions inside a ``with`` block. Lost blocks are recomputed from lineage."""

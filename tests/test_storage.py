@@ -4,7 +4,7 @@ from unittest.mock import Mock
 import pytest
 
 from milepost.sources import storage
-from milepost.sources.scratch import shared_folder
+from milepost.sources.scratch import materialize, scratch_tables, shared_folder
 
 
 def session_like(master: str, settings: dict[str, str]):
@@ -18,15 +18,18 @@ def test_the_shared_folder_is_the_one_that_the_cluster_names():
     session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared/")
 
 
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
-def test_a_cluster_never_falls_back_to_a_local_folder(master):
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(session_like(master, {}))
+@pytest.mark.parametrize("master", ["yarn", "local[2]"])
+def test_without_the_setting_the_shared_folder_is_in_the_warehouse(master):
+    session = session_like(master, {"spark.sql.warehouse.dir": "hdfs:///warehouse"})
+    assert shared_folder(session) == "hdfs:///warehouse/milepost_scratch"
 
 
-def test_a_single_machine_can_do_without_the_setting(monkeypatch, tmp_path):
-    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
-    assert shared_folder(session_like("local[2]", {})).startswith(str(tmp_path))
+def test_scratch_tables_last_as_long_as_their_block(spark):
+    with scratch_tables(spark) as store:
+        stored = store(spark.range(5))
+        kept, files = materialize(stored.where("id > 2")), stored.inputFiles()
+    assert files and not any(storage.exists(spark, file) for file in files)
+    assert sorted(row.id for row in kept.collect()) == [3, 4]
 
 
 def test_a_temporary_folder_leaves_its_neighbours_alone(spark, tmp_path):
