@@ -22,6 +22,11 @@ FILTER_MASK = (np.arange(REACH)[:, None] < np.repeat(WIDTHS, FILTERS_PER_WIDTH))
 WORDS_PER_PRODUCT = 2**16
 TEXTS_PER_STEP = 16
 TABLE_RATE, DENSE_RATE = 0.005, 0.1
+# A row is common if it is used this often per training text, and at least this often in all.
+COMMON_SHARE, COMMON_USES = 0.01, 20
+START_SPREAD = 0.1
+# A row's counts are padded with this many uses, and its leaning is discounted by this many standard errors.
+PRIOR_USES, CAUTION = 2, 2
 
 
 class TextCnn:
@@ -29,8 +34,7 @@ class TextCnn:
 
     def __init__(self):
         self.table = np.zeros((2**ROW_BITS, N_DIMENSIONS), np.float32)
-        filters = np.random.default_rng(0).normal(0, 0.1, (REACH, N_FILTERS, N_DIMENSIONS))
-        self.filters = (filters * FILTER_MASK).astype(np.float32)
+        self.filters = np.zeros((REACH, N_FILTERS, N_DIMENSIONS), np.float32)
         self.offsets = np.zeros(N_FILTERS, np.float32)
         self.weights = np.zeros(N_FILTERS, np.float32)
         self.bias = np.full(1, -0.1, np.float32)
@@ -47,8 +51,8 @@ class TextCnn:
         examples = list(_rows_by_text(texts))
         if not examples:
             return
-        self._start_from_counts(examples, labels)
         random = np.random.default_rng(0)
+        self._start_from_counts(examples, labels, random)
         dense = [self.filters, self.offsets, self.weights, self.bias]
         squares = [np.ones_like(parameter) for parameter in dense]
         n_epochs = max(n_epochs, min_steps * TEXTS_PER_STEP // len(examples))
@@ -59,20 +63,26 @@ class TextCnn:
                 square += gradient**2
                 parameter -= DENSE_RATE * gradient / np.sqrt(square)
 
-    def _start_from_counts(self, examples: list[np.ndarray], labels: np.ndarray) -> None:
+    def _start_from_counts(self, examples: list[np.ndarray], labels: np.ndarray, random: np.random.Generator) -> None:
         """Let the first dimension, and a filter that reads it, tell how surely a row leans toward label 1.
 
         Max pooling passes a gradient to one word per filter, so from a random start it would take many examples to
         hit upon the few words that matter (Li et al., "Initializing Convolutional Filters with Semantic Features for
-        Text Classification", 2017).
+        Text Classification", 2017). All else starts at random, except that the rows of rare words start at zero.
         """
         counts = np.zeros((2, len(self.table)))
         for rows, label in zip(examples, labels, strict=True):
-            counts[label, rows] += 1
+            _, distinct_words = np.unique(rows[:, 0], return_index=True)
+            np.add.at(counts[label], rows[distinct_words], 1)
+        is_common = counts.sum(axis=0) >= max(COMMON_SHARE * len(examples), COMMON_USES)
+        self.table[is_common] = random.normal(0, START_SPREAD, (is_common.sum(), N_DIMENSIONS))
+        self.filters[:] = random.normal(0, START_SPREAD, self.filters.shape) * FILTER_MASK
+        self.weights[:] = random.normal(0, START_SPREAD, N_FILTERS)
+
         totals = counts.sum(axis=1, keepdims=True) + 1
-        counts += 2 * totals / totals.sum()
+        counts += PRIOR_USES * totals / totals.sum()
         log_shares = np.log(counts / totals)
-        leaning = log_shares[1] - log_shares[0] - 2 * np.sqrt((1 / counts).sum(axis=0))
+        leaning = log_shares[1] - log_shares[0] - CAUTION * np.sqrt((1 / counts).sum(axis=0))
         self.table[:, 0] = leaning.clip(min=0) / (2 + len(STEM_CHARS))
         self.filters[0, 0] = np.eye(N_DIMENSIONS)[0]
         self.weights[0], self.bias[0] = 4, -4
