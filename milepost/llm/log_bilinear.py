@@ -13,8 +13,9 @@ import numpy as np
 from milepost.llm.batches import bounds_of
 
 TOKENS_PER_STEP = 2048
-N_NOISE = 16
-LEARNING_RATE = 0.1
+# Each group of this many tokens is told from the same draws of noise, so that they share one matrix product.
+TOKENS_PER_GROUP, N_NOISE = 32, 8
+LEARNING_RATE = 0.15
 TOKENS_PER_PRODUCT = 2048
 
 
@@ -74,10 +75,11 @@ class LogBilinear:
 
     def train(self, contexts: np.ndarray, units: np.ndarray, squares: np.ndarray, random: np.random.Generator) -> None:
         """One pass of Adagrad over the tokens. ``squares`` holds the summed squared gradients and is updated too."""
-        order = random.permutation(len(units))
+        order = np.resize(random.permutation(len(units)), len(units) + -len(units) % TOKENS_PER_GROUP)
         for first in range(0, len(order), TOKENS_PER_STEP):
             tokens = order[first : first + TOKENS_PER_STEP]
-            noise = [random.choice(len(shares), N_NOISE, p=shares) for shares in (self.shares, self._class_shares)]
+            n_draws = (len(tokens) // TOKENS_PER_GROUP, N_NOISE)
+            noise = [random.choice(len(shares), n_draws, p=shares) for shares in (self.shares, self._class_shares)]
             gradient = self.gradient(contexts.take(tokens, axis=0), units[tokens], *noise)
             squares += gradient * gradient
             self.parameters -= LEARNING_RATE * gradient / np.sqrt(squares + 1)
@@ -85,28 +87,30 @@ class LogBilinear:
     def gradient(
         self, contexts: np.ndarray, units: np.ndarray, noise_units: np.ndarray, noise_classes: np.ndarray
     ) -> np.ndarray:
-        """The gradient of the loss in telling each token's unit and class from noise that the batch shares.
+        """The gradient of the loss in telling each token's unit and class from noise.
 
-        Noise follows the corpus shares, which therefore cancel out of the odds.
+        The tokens form equal groups, one for each row of noise. Noise follows the corpus shares, which therefore
+        cancel out of the odds.
         """
         vectors, biases, mixing = self._parts(self.parameters)
         gradient = np.zeros_like(self.parameters)
         d_vectors, d_biases, d_mixing = self._parts(gradient)
         inputs = vectors.take(contexts, axis=0).reshape(len(units), -1)
         predicted = inputs @ mixing
-        d_predicted = np.zeros_like(predicted)
+        d_predicted, grouped = np.zeros_like(predicted), predicted.reshape(len(noise_units), -1, predicted.shape[1])
 
         first_class = self.shape.n_units
         classes = (first_class + units // self.shape.class_size, first_class + noise_classes)
         for true, noise in ((units, noise_units), classes):
-            true_vectors, handicap = vectors.take(true, axis=0), float(np.log(len(noise)))
+            true_vectors, handicap = vectors.take(true, axis=0), float(np.log(noise.shape[1]))
             d_true = _sigmoid(np.einsum("td,td->t", predicted, true_vectors) + biases[true] - handicap) - 1
-            d_noise = _sigmoid(vectors[noise] @ predicted.T + (biases[noise] - handicap)[:, None])
-            d_predicted += d_true[:, None] * true_vectors + d_noise.T @ vectors[noise]
+            d_noise = _sigmoid(vectors[noise] @ grouped.swapaxes(1, 2) + (biases[noise] - handicap)[..., None])
+            d_predicted += d_true[:, None] * true_vectors
+            d_predicted += (d_noise.swapaxes(1, 2) @ vectors[noise]).reshape(predicted.shape)
             _add_rows(d_vectors, true, d_true[:, None] * predicted)
-            _add_rows(d_vectors, noise, d_noise @ predicted)
+            _add_rows(d_vectors, noise.ravel(), d_noise @ grouped)
             np.add.at(d_biases, true, d_true)
-            np.add.at(d_biases, noise, d_noise.sum(axis=1))
+            np.add.at(d_biases, noise.ravel(), d_noise.sum(axis=2).ravel())
         d_mixing += inputs.T @ d_predicted
         _add_rows(d_vectors, contexts.ravel(), d_predicted @ mixing.T)
         return gradient
