@@ -1,24 +1,21 @@
-"""The corpus tables of a data folder."""
+"""The corpus tables of a data folder.
+
+- ``documents``: ``doc_id``, ``text``, ``lang`` and any other columns.
+- ``labels``: ``doc_id``, and ``quality`` and ``toxic`` as 0 or 1, for some of the documents.
+- ``benchmark``: the ``item_id`` and ``text`` of what must stay out of training.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.operators.joins import join_lookup
 
-CORPUS_SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "benchmark": "item_id bigint, text string",
-}
-
 
 def load_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The file or folder ``<data_dir>/<name>.parquet``, which has at least the columns that are declared for it."""
-    if name not in CORPUS_SCHEMAS:
-        raise KeyError(f"{name} is not a corpus table")
+    """One of the tables, stored as the file or folder ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def with_label(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """``doc_id``, ``text``, ``lang`` and the ``label`` of the documents that have it."""
+    """``doc_id``, ``text``, ``lang`` and the ``label`` of the documents that have it, once for each of its values."""
     known = labels.select("doc_id", label).dropna().distinct()
     return join_lookup(docs.select("doc_id", "text", "lang"), known, ["doc_id"], salt_by="text")
