@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.functions.arithmetic import int_div
+from milepost.functions.arithmetic import slot_start
 from milepost.functions.predicates import has_known_direction
 from milepost.operators.cells import CARRIAGEWAY, SEGMENT, heading, travel_cells
 from milepost.operators.components import with_components, with_node_ids
 from milepost.operators.runs import find_runs
-from milepost.schema import DAY, FIVE_MINUTES
+from milepost.schema import FIVE_MINUTES
 
 # A cell is slow when its mean speed is below this.
 SLOW_SPD = 40
@@ -16,16 +16,21 @@ SLOW_SPD = 40
 
 def find_congestion(reports: DataFrame, slow_spd: int = SLOW_SPD, slot_s: int = FIVE_MINUTES) -> DataFrame:
     """Each unbroken period in which a segment was slow. A slot without reports ends it too."""
+    start_s, end_s = slot_start("start_slot", slot_s).alias("start_s"), slot_start("end_slot", slot_s).alias("end_s")
+    return _slow_periods(reports, slow_spd, slot_s).select(*SEGMENT, start_s, end_s, "n_reports", "worst_spd")
+
+
+def _slow_periods(reports: DataFrame, slow_spd: int, slot_s: int) -> DataFrame:
+    """The periods from ``start_slot`` up to ``end_slot``, which is not part of them."""
     runs = find_runs(
         travel_cells(reports, slot_s).where(F.col("mean_spd") < slow_spd),
         SEGMENT,
         time="slot",
-        max_gap_s=slot_s,
+        max_gap_s=1,
         measures={"n_reports": (F.sum, F.col("n_reports")), "worst_spd": (F.min, F.col("avg_spd"))},
-        block_s=DAY,
     )
-    start_s, end_s = F.col("first.slot"), F.col("last.slot") + slot_s
-    return runs.select(*SEGMENT, start_s.alias("start_s"), end_s.alias("end_s"), "n_reports", "worst_spd")
+    start_slot, end_slot = F.col("first.slot").alias("start_slot"), (F.col("last.slot") + 1).alias("end_slot")
+    return runs.select(*SEGMENT, start_slot, end_slot, "n_reports", "worst_spd")
 
 
 def rank_bottlenecks(reports: DataFrame, slow_spd: int = SLOW_SPD, slot_s: int = FIVE_MINUTES) -> DataFrame:
@@ -49,29 +54,29 @@ def cluster_jams(reports: DataFrame, slow_spd: int = SLOW_SPD, slot_s: int = FIV
 
     Each segment's slow periods are the nodes of the graph, so only chains along the road are left to follow.
     """
-    periods = with_node_ids(find_congestion(reports, slow_spd, slot_s))
+    periods = with_node_ids(_slow_periods(reports, slow_spd, slot_s))
 
     # Periods on neighbouring segments touch exactly if one starts during the other or directly after it.
     seg = F.col("seg").cast("long")
     starts = periods.select(
         *CARRIAGEWAY,
         F.explode(F.array(seg - 1, seg + 1)).alias("seg"),
-        F.col("start_s").alias("slot"),
+        F.col("start_slot").alias("slot"),
         F.col("node").alias("neighbour"),
     )
-    slots = periods.withColumn("slot", F.explode(F.sequence("start_s", "end_s", F.lit(slot_s))))
+    slots = periods.withColumn("slot", F.explode(F.sequence("start_slot", "end_slot")))
     touching = slots.join(starts, [*SEGMENT, "slot"]).hint("rebalance", *CARRIAGEWAY)
 
     jams = (
         with_components(periods, touching.select("node", "neighbour"))
         .groupBy(*CARRIAGEWAY, "component")
         .agg(
-            F.min("start_s").alias("start_s"),
-            F.min(F.struct("start_s", "seg"))["seg"].alias("first_seg"),
-            F.max("end_s").alias("end_s"),
+            slot_start(F.min("start_slot"), slot_s).alias("start_s"),
+            F.min(F.struct("start_slot", "seg"))["seg"].alias("first_seg"),
+            slot_start(F.max("end_slot"), slot_s).alias("end_s"),
             F.min("seg").alias("min_seg"),
             F.max("seg").alias("max_seg"),
-            int_div(F.sum(F.col("end_s") - F.col("start_s")), F.lit(slot_s)).alias("n_cells"),
+            F.sum(F.col("end_slot") - F.col("start_slot")).alias("n_cells"),
             F.sum("n_reports").alias("n_reports"),
         )
     )

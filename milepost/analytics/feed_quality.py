@@ -5,12 +5,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.functions.arithmetic import difference, floor_to, int_div
+from milepost.functions.arithmetic import difference, floor_to, int_div, slot_number, slot_start, wide
 from milepost.functions.predicates import in_entry_lane, is_too_far
 from milepost.operators.joins import join_lookup
 from milepost.operators.percentiles import exact_percentiles
 from milepost.operators.running import with_earlier_totals
 from milepost.operators.tracks import track_points, track_steps
+from milepost.operators.windows import is_late
 from milepost.reports import Report
 from milepost.schema import (
     EASTBOUND,
@@ -84,7 +85,8 @@ def find_silences(reports: DataFrame, longer_than_s: int = 600) -> DataFrame:
     )
     previous_report = F.lag("last_s").over(Window.partitionBy("xway").orderBy("to_s"))
     gaps = slots.select("xway", previous_report.alias("from_s"), "to_s")
-    return gaps.withColumn("silent_s", F.col("to_s") - F.col("from_s")).where(F.col("silent_s") > longer_than_s)
+    silences = gaps.where(wide("to_s") - wide("from_s") > longer_than_s)
+    return silences.withColumn("silent_s", F.try_subtract("to_s", "from_s"))
 
 
 def estimate_losses(reports: DataFrame, max_gap_s: int = FIVE_MINUTES) -> DataFrame:
@@ -93,7 +95,7 @@ def estimate_losses(reports: DataFrame, max_gap_s: int = FIVE_MINUTES) -> DataFr
     Only steps that one vehicle can have driven along one carriageway count, so a break between trips, or an
     id that several vehicles share, is not taken for a loss. A step belongs to the hour of its later report.
     """
-    gap_s = F.col("time_s") - F.col("prev_time_s")
+    gap_s = F.col("gap_s")
     n_beats = int_div(gap_s + REPORT_INTERVAL_S // 2, F.lit(REPORT_INTERVAL_S))
     steps = track_steps(track_points(reports), max_gap_s).where(
         (F.col("xway") == F.col("prev_xway"))
@@ -115,11 +117,11 @@ def late_losses(reports: DataFrame, allowances_s: Sequence[int] = (0, 60, 600, 3
 
     A report is lost if, before it was received, another one had already moved the watermark past its hour.
     """
-    arrivals = reports.groupBy("received_s", floor_to("time_s", HOUR).alias("hour_start")).agg(
+    arrivals = reports.groupBy("received_s", slot_number("time_s", HOUR).alias("hour")).agg(
         F.count("*").alias("count"), F.max("time_s").alias("newest_s")
     )
     seen = with_earlier_totals(materialize(arrivals), [], "received_s", maxima={"newest_seen_s": "newest_s"})
-    overdue_s = F.col("newest_seen_s") - F.col("hour_start") - HOUR
+    overdue_s = wide("newest_seen_s") - (wide("hour") + 1) * HOUR
     outcomes = (
         F.struct(
             F.lit(allowance_s).alias("allowance_s"),
@@ -128,8 +130,8 @@ def late_losses(reports: DataFrame, allowances_s: Sequence[int] = (0, 60, 600, 3
         )
         for allowance_s in allowances_s
     )
-    hours = seen.groupBy("hour_start").agg(F.array(*outcomes).alias("outcomes"))
-    return hours.select("hour_start", F.inline("outcomes"))
+    hours = seen.groupBy("hour").agg(F.array(*outcomes).alias("outcomes"))
+    return hours.select(slot_start("hour", HOUR).alias("hour_start"), F.inline("outcomes"))
 
 
 def find_dropped(reports: DataFrame, streamed: Mapping[str, Report], allowed_lateness_s: int = 0) -> DataFrame:
@@ -141,8 +143,8 @@ def find_dropped(reports: DataFrame, streamed: Mapping[str, Report], allowed_lat
     time_s = F.col("time_s")
 
     def window_in(name: str, report: Report) -> Column:
-        window_end = F.try_add(floor_to(time_s, report.window_s), F.lit(report.window_s))
-        return F.when(report.selection, F.struct(F.lit(name).alias("report_name"), window_end.alias("window_end")))
+        window = F.struct(F.lit(name).alias("report_name"), F.lit(report.window_s).alias("window_s"))
+        return F.when(report.selection, window)
 
     windows = F.array_compact(F.array(*(window_in(name, report) for name, report in streamed.items())))
     selected = materialize(reports.select("*", F.inline(windows)))
@@ -150,22 +152,26 @@ def find_dropped(reports: DataFrame, streamed: Mapping[str, Report], allowed_lat
     deliveries = selected.where(time_s >= 0).groupBy("report_name", "delivery_no")
     watermarks = deliveries.agg((F.max(F.max(time_s)).over(earlier) - allowed_lateness_s).alias("watermark_s"))
     judged = join_lookup(selected, watermarks, ["report_name", "delivery_no"], "left", salt_by="time_s")
-    is_dropped = (time_s < 0) | (F.col("window_end") <= F.col("watermark_s"))
+    is_dropped = (time_s < 0) | is_late(F.col("window_s"), F.col("watermark_s"))
     return judged.where(is_dropped).select("report_name", *reports.columns)
 
 
 def measure_disorder(reports: DataFrame) -> DataFrame:
-    """Per expressway and delivery: how far reports lag behind the newest one received before them."""
+    """Per expressway and delivery: how far reports lag behind the newest one received before them.
+
+    A figure that does not fit a BIGINT is null.
+    """
     arrivals = reports.groupBy("xway", "received_s", "time_s", "delivery_no").count()
     seen = with_earlier_totals(
-        arrivals, ["xway"], "received_s", maxima={"newest_seen_s": "time_s"}, block_s=FIVE_MINUTES
+        arrivals, ["xway"], "received_s", maxima={"newest_seen_s": "time_s"}, block_s=FIVE_MINUTES, source=reports
     )
-    lag_s = F.greatest(F.col("newest_seen_s") - F.col("time_s"), F.lit(0))
+    is_behind = F.col("time_s") < F.col("newest_seen_s")
+    lag_s = F.when(is_behind, wide("newest_seen_s") - wide("time_s"))
     return seen.groupBy("xway", "delivery_no").agg(
         F.sum("count").alias("n_reports"),
-        F.sum(F.when(lag_s > 0, F.col("count")).otherwise(0)).alias("n_out_of_order"),
-        F.max(lag_s).alias("max_lag_s"),
-        F.sum(lag_s * F.col("count")).alias("total_lag_s"),
+        F.sum(F.when(is_behind, F.col("count")).otherwise(0)).alias("n_out_of_order"),
+        F.zeroifnull(F.max(lag_s)).try_cast("bigint").alias("max_lag_s"),
+        F.zeroifnull(F.sum(lag_s * F.col("count"))).try_cast("bigint").alias("total_lag_s"),
     )
 
 
@@ -175,8 +181,9 @@ def delay_percentiles(reports: DataFrame, permilles: Sequence[int] = (500, 900,
     Delays are whole seconds and mostly tiny, so their histogram is smaller than a quantile sketch would be,
     and has no error. It is also added up by many tasks, where one would have to merge an expressway's sketches.
     """
-    delays = reports.withColumn("delay_s", F.col("received_s") - F.col("time_s"))
+    delays = reports.withColumn("delay_s", wide("received_s") - wide("time_s"))
     columns = {f"p{permille}": permille for permille in permilles}
     each = F.explode(F.map_from_arrays(F.lit(list(columns.values())), F.array(*columns))).alias("permille", "delay_s")
     expressways = exact_percentiles(delays, ["xway"], "delay_s", columns).select("*", each)
-    return expressways.select("xway", "permille", F.col("n_values").alias("n_reports"), "delay_s")
+    delay_s = F.col("delay_s").try_cast("bigint")
+    return expressways.select("xway", "permille", F.col("n_values").alias("n_reports"), delay_s)

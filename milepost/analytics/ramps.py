@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.functions.arithmetic import floor_to
+from milepost.functions.arithmetic import floor_to, slot_number, slot_start
 from milepost.functions.predicates import in_entry_lane, in_exit_lane
 from milepost.operators.cells import CARRIAGEWAY, SEGMENT
 from milepost.schema import FIVE_MINUTES, HOUR, QUARTER_HOUR
@@ -24,10 +24,10 @@ def find_peak_hours(reports: DataFrame, step_s: int = FIVE_MINUTES) -> DataFrame
     """
     if step_s < 1 or HOUR % step_s:
         raise ValueError(f"the step must divide an hour, which {step_s} does not")
-    own_hour = floor_to("time_s", HOUR)
-    exits = reports.where(in_exit_lane()).withColumn("hour_start", F.explode(F.array(own_hour - HOUR, own_hour)))
-    offset_s = F.col("time_s") - F.col("hour_start")
-    vehicles = exits.groupBy(*SEGMENT, "hour_start", "vid").agg(
+    own_hour = slot_number("time_s", HOUR)
+    exits = reports.where(in_exit_lane()).withColumn("hour", F.explode(F.array(own_hour - 1, own_hour)))
+    offset_s = (own_hour - F.col("hour")) * HOUR + F.pmod("time_s", HOUR)
+    vehicles = exits.groupBy(*SEGMENT, "hour", "vid").agg(
         F.max(F.when(offset_s < HOUR, offset_s)).alias("last_in_hour"),
         F.min(F.when(offset_s >= HOUR, offset_s - HOUR)).alias("first_in_next"),
     )
@@ -35,11 +35,11 @@ def find_peak_hours(reports: DataFrame, step_s: int = FIVE_MINUTES) -> DataFrame
         F.count_if((F.col("last_in_hour") >= start_s) | (F.col("first_in_next") < start_s))
         for start_s in range(0, HOUR, step_s)
     )
-    hours = vehicles.groupBy(*SEGMENT, "hour_start").agg(F.array(*loads).alias("loads"))
+    hours = vehicles.groupBy(*SEGMENT, "hour").agg(F.array(*loads).alias("loads"))
     top_load = F.array_max("loads")
-    top_start = F.col("hour_start") + (F.array_position("loads", top_load) - 1) * step_s
+    top_step = F.col("hour") * (HOUR // step_s) + F.array_position("loads", top_load) - 1
     peaks = hours.groupBy(*SEGMENT).agg(
-        F.min_by(top_start, F.struct(-top_load, top_start)).alias("peak_start"),
+        slot_start(F.min_by(top_step, F.struct(-top_load, top_step)), step_s).alias("peak_start"),
         F.max(top_load).alias("peak_vehicles"),
     )
     return peaks.withColumn("xway_rank", F.rank().over(Window.partitionBy("xway").orderBy(F.desc("peak_vehicles"))))

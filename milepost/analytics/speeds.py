@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.functions.arithmetic import floor_to, truncated_mean
+from milepost.functions.arithmetic import int_div, slot_start, truncated_mean
 from milepost.functions.predicates import in_travel_lane, on_stretch
 from milepost.operators.aggregates import hourly_speeds
 from milepost.operators.cells import SEGMENT, travel_cells
@@ -76,19 +76,19 @@ def time_corridor(reports: DataFrame, start_seg: int, end_seg: int, slot_s: int
 
     # A departure sees the corridor's cells for as long as the slowest possible journey lasts, and no more.
     slowest_journey_s = (end_seg - start_seg + 1) * (HOUR // CRAWL_SPD)
-    ahead = Window.partitionBy("xway").orderBy("slot").rangeBetween(0, slowest_journey_s)
+    ahead = Window.partitionBy("xway").orderBy("slot").rangeBetween(0, slowest_journey_s // slot_s)
     slot_speeds = F.map_from_entries(F.collect_list(F.struct("slot", "speeds")).over(ahead))
     departures = slots.withColumn("speeds", slot_speeds)
 
     def cross(journey: Column, seg: Column) -> Column:
-        entered = floor_to(F.col("slot") + journey.travel_s, slot_s)
+        entered = F.col("slot") + int_div(journey.travel_s, F.lit(slot_s))
         observed = F.col("speeds")[entered][seg]
         crossing_s = F.ceil(HOUR / F.coalesce(observed, F.lit(UNOBSERVED_SPD)))
         return _journey(journey.travel_s + crossing_s, journey.n_unobserved + observed.isNull().cast("int"))
 
     corridor = F.sequence(F.lit(start_seg), F.lit(end_seg))
     journeys = departures.withColumn("journey", F.aggregate(corridor, _journey(F.lit(0), F.lit(0)), cross))
-    return journeys.select("xway", F.col("slot").alias("depart_s"), "journey.*")
+    return journeys.select("xway", slot_start("slot", slot_s).alias("depart_s"), "journey.*")
 
 
 def _journey(travel_s: Column, n_unobserved: Column) -> Column:

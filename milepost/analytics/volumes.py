@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.functions.arithmetic import floor_to, int_div, truncated_mean
+from milepost.functions.arithmetic import floor_to, int_div, truncated_mean, wide
 from milepost.functions.predicates import in_exit_lane, in_travel_lane
 from milepost.operators.cells import CARRIAGEWAY
 from milepost.schema import DAY, HOUR, TRAVEL_LANES
@@ -62,9 +62,9 @@ def compare_days(reports: DataFrame) -> DataFrame:
         .groupBy(*CARRIAGEWAY, "hour_start")
         .agg(F.count_distinct("vid").alias("n_vehicles"), truncated_mean("spd").alias("avg_spd"))
     )
-    same_hour = Window.partitionBy(*CARRIAGEWAY, F.pmod("hour_start", DAY)).orderBy("hour_start")
+    same_hour = Window.partitionBy(*CARRIAGEWAY, F.pmod("hour_start", DAY)).orderBy(wide("hour_start"))
     prior = F.first(F.struct("n_vehicles", "avg_spd")).over(same_hour.rangeBetween(-DAY, -DAY))
-    return hours.withColumn("prior", prior).select(
+    return hours.withColumn("prior", F.when(F.isnotnull("hour_start"), prior)).select(
         *hours.columns,
         F.col("prior.n_vehicles").alias("prior_vehicles"),
         F.col("prior.avg_spd").alias("prior_spd"),

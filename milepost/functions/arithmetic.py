@@ -19,6 +19,26 @@ def floor_to(value: ColumnOrName, step: Column | int) -> Column:
     return F.try_subtract(value, F.pmod(value, step))
 
 
+def slot_number(time_s: ColumnOrName, slot_s: int) -> Column:
+    """The time divided by ``slot_s`` and rounded down.
+
+    A broken clock can send any BIGINT. Stepping from slot to slot by their numbers cannot overflow; by their times
+    it can.
+    """
+    time_s = _column(time_s)
+    return int_div(time_s, F.lit(slot_s)) - (time_s % slot_s < 0).cast("int")
+
+
+def slot_start(number: ColumnOrName, slot_s: int) -> Column:
+    """The time at which a numbered slot starts, or null if that lies beyond BIGINT."""
+    return F.try_multiply(number, F.lit(slot_s))
+
+
+def wide(value: ColumnOrName) -> Column:
+    """A BIGINT as a decimal, in which sums and differences cannot overflow."""
+    return _column(value).cast("decimal(20, 0)")
+
+
 def truncated_mean(value: ColumnOrName) -> Column:
     """Aggregate: the mean of the non-null values, truncated toward zero, or null if there are none."""
     return int_div(F.sum(value), F.count(value))
@@ -26,8 +46,7 @@ def truncated_mean(value: ColumnOrName) -> Column:
 
 def difference(minuend: ColumnOrName, subtrahend: ColumnOrName) -> Column:
     """A subtraction in 64 bits, which unchecked INT fields cannot overflow."""
-    left, right = (F.col(side) if isinstance(side, str) else side for side in (minuend, subtrahend))
-    return left.cast("long") - right
+    return _column(minuend).cast("long") - _column(subtrahend)
 
 
 def greatest_first(value: ColumnOrName) -> Column:
@@ -38,3 +57,7 @@ def greatest_first(value: ColumnOrName) -> Column:
 def hash_bucket(key: ColumnOrName, n_buckets: int) -> Column:
     """A number below ``n_buckets`` that spreads keys evenly and is the same in every run."""
     return F.pmod(F.hash(key), n_buckets)
+
+
+def _column(value: ColumnOrName) -> Column:
+    return F.col(value) if isinstance(value, str) else value

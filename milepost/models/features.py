@@ -36,7 +36,7 @@ def plausible(spd: Column | str) -> Column:
     return F.least(F.greatest(spd, F.lit(0)), F.lit(TOP_SPEED))
 
 
-def daily_rhythm(time_s: str, n_harmonics: int = 4) -> list[Column]:
+def daily_rhythm(time_s: Column | str, n_harmonics: int = 4) -> list[Column]:
     """Sines and cosines of the time of day, from which a linear model can shape the rush hours."""
     angle = F.pmod(time_s, DAY) * (2 * math.pi / DAY)
     return [wave(angle * harmonic) for harmonic in range(1, n_harmonics + 1) for wave in (F.sin, F.cos)]

@@ -4,7 +4,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.functions.arithmetic import floor_to
+from milepost.functions.arithmetic import floor_to, wide
 from milepost.models.features import RIDGE_EXAMPLES, feature_array, for_mllib, linear_score, plausible
 from milepost.operators.cells import CARRIAGEWAY, SEGMENT
 from milepost.schema import FIVE_MINUTES
@@ -44,7 +44,7 @@ def _describe_cells(reports: DataFrame, slot_s: int) -> DataFrame:
     }
     cells = reports.groupBy(*SEGMENT, floor_to("time_s", slot_s).alias("slot_start"))
     beside = Window.partitionBy(*CARRIAGEWAY, "slot_start").orderBy(F.col("seg").cast("long")).rangeBetween(-1, 1)
-    lately = Window.partitionBy(*SEGMENT).orderBy("slot_start").rangeBetween(-MEMORY_S, 0)
+    lately = Window.partitionBy(*SEGMENT).orderBy(wide("slot_start")).rangeBetween(-MEMORY_S, 0)
     nearby = {f"nearby_{name}": F.max(name).over(beside) for name in signs}
     recent = {f"recent_{name}": F.max(f"nearby_{name}").over(lately) for name in signs}
     described = cells.agg(*(sign.alias(name) for name, sign in signs.items())).withColumns(nearby).withColumns(recent)

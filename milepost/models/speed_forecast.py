@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.functions.arithmetic import floor_to
+from milepost.functions.arithmetic import slot_number, slot_start
 from milepost.functions.predicates import in_travel_lane
 from milepost.models.features import daily_rhythm, feature_array, plausible, predict_linearly
 from milepost.operators.cells import CARRIAGEWAY, SEGMENT, heading
-from milepost.schema import QUARTER_HOUR
+from milepost.schema import DAY, QUARTER_HOUR
 from milepost.sources.scratch import materialize
 
 # Stretches around a segment whose traffic helps to forecast it, in segments along the direction of travel.
@@ -25,7 +25,7 @@ def forecast_speeds(reports: DataFrame, train_before_s: int, slot_s: int = QUART
     is_recent = F.pmod("time_s", slot_s) >= slot_s * 2 / 3
     cells = (
         reports.where(in_travel_lane())
-        .groupBy(*SEGMENT, floor_to("time_s", slot_s).alias("slot"))
+        .groupBy(*SEGMENT, slot_number("time_s", slot_s).alias("slot"))
         .agg(
             F.avg("spd").alias("previous_spd"),
             F.count("*").alias("n"),
@@ -40,22 +40,23 @@ def forecast_speeds(reports: DataFrame, train_before_s: int, slot_s: int = QUART
         stretch = along_road.rangeBetween(first, last)
         return F.sum("spd_sum").over(stretch) / F.sum("n").over(stretch)
 
-    next_slot = Window.partitionBy(*SEGMENT).orderBy("slot").rangeBetween(slot_s, slot_s)
+    next_slot = Window.partitionBy(*SEGMENT).orderBy("slot").rangeBetween(1, 1)
     surrounded = cells.withColumn("around", F.array(*(speed_around(*bounds) for bounds in NEIGHBOURHOODS)))
     followed = surrounded.withColumn("actual_spd", F.first("previous_spd").over(next_slot))
 
     own, trust = F.col("spd_sum") / F.col("n"), F.log("n")
     speeds = [own, F.coalesce("recent_spd", own), *(F.col("around")[i] for i in range(len(NEIGHBOURHOODS)))]
+    time_of_day_s = F.pmod("slot", DAY) * slot_s
     examples = followed.where(F.isnotnull("actual_spd")).select(
         *SEGMENT,
-        (F.col("slot") + slot_s).alias("slot_start"),
+        slot_start(F.col("slot") + 1, slot_s).alias("slot_start"),
         "actual_spd",
         "previous_spd",
         own.alias("own_spd"),
-        (F.col("slot") + 2 * slot_s <= train_before_s).alias("is_training"),
+        (F.col("slot") + 2 <= train_before_s // slot_s).alias("is_training"),
         (plausible("actual_spd") - own).alias("label"),
         feature_array(
-            trust, F.log1p("n_recent"), *speeds, *(trust * speed for speed in speeds), *daily_rhythm("slot")
+            trust, F.log1p("n_recent"), *speeds, *(trust * speed for speed in speeds), *daily_rhythm(time_of_day_s)
         ).alias("features"),
     )
     forecasts = predict_linearly(materialize(examples)).where(F.col("slot_start") >= train_before_s)

@@ -7,7 +7,7 @@ them stays small however busy a segment is.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.arithmetic import floor_to, int_div
+from milepost.functions.arithmetic import int_div, slot_number
 from milepost.functions.predicates import in_travel_lane
 from milepost.schema import WESTBOUND
 
@@ -18,9 +18,9 @@ SEGMENT = (*CARRIAGEWAY, "seg")
 def travel_cells(reports: DataFrame, slot_s: int) -> DataFrame:
     """Travel-lane traffic per segment and ``slot``: ``n_reports``, ``spd_sum``, and the mean speed.
 
-    ``mean_spd`` is the exact mean and ``avg_spd`` the truncated one.
+    Slots are numbered from the epoch. ``mean_spd`` is the exact mean and ``avg_spd`` the truncated one.
     """
-    cells = reports.where(in_travel_lane()).groupBy(*SEGMENT, floor_to("time_s", slot_s).alias("slot"))
+    cells = reports.where(in_travel_lane()).groupBy(*SEGMENT, slot_number("time_s", slot_s).alias("slot"))
     return cells.agg(F.count("*").alias("n_reports"), F.sum("spd").alias("spd_sum")).withColumns(
         {"mean_spd": F.col("spd_sum") / F.col("n_reports"), "avg_spd": int_div("spd_sum", "n_reports")}
     )

@@ -2,14 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from milepost.functions.arithmetic import int_div
 from milepost.schema import HOUR
 
 
-def _earlier_rows(partition: Sequence[str], order: str) -> WindowSpec:
+def _earlier_rows(partition: Sequence[str], order: Column | str) -> WindowSpec:
     return Window.partitionBy(*partition).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
 
 
@@ -21,6 +21,7 @@ def with_earlier_totals(
     sums: Mapping[str, str] | None = None,
     maxima: Mapping[str, str] | None = None,
     block_s: int = HOUR,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Add to each row the sums and maxima of columns over the strictly earlier rows of its key.
 
@@ -29,21 +30,22 @@ def with_earlier_totals(
 
     Rows are totalled inside blocks of ``block_s`` seconds, so ``series`` should be aggregated to few rows per
     key and second. What came before a block is worked out from one row per block, and joined back. That
-    reads ``series`` twice: materialize it first if it is costly.
+    reads ``series`` twice. If it is costly, materialize it first, or pass the ``source`` that it was aggregated
+    from, if that gives the same totals per block.
     """
     sums, maxima = sums or {}, maxima or {}
-    totals = {name: (F.sum, source) for name, source in sums.items()}
-    totals |= {name: (F.max, source) for name, source in maxima.items()}
-    block = [*keys, "block"]
-    rows = series.withColumn("block", int_div(time, F.lit(block_s)))
+    totals = {name: (F.sum, column) for name, column in sums.items()}
+    totals |= {name: (F.max, column) for name, column in maxima.items()}
+    block, block_no = [*keys, "block"], int_div(time, F.lit(block_s))
 
-    inside_block = rows.withColumns(
-        {name: total(source).over(_earlier_rows(block, time)) for name, (total, source) in totals.items()}
+    earlier_in_block = _earlier_rows(block, F.col(time) % block_s)
+    inside_block = series.withColumn("block", block_no).withColumns(
+        {name: total(column).over(earlier_in_block) for name, (total, column) in totals.items()}
     )
-    before_block = rows.groupBy(*block).agg(
+    before_block = (series if source is None else source).withColumn("block", block_no).groupBy(*block).agg(
         *(
-            total(total(source)).over(_earlier_rows(keys, "block")).alias(f"carried_{name}")
-            for name, (total, source) in totals.items()
+            total(total(column)).over(_earlier_rows(keys, "block")).alias(f"carried_{name}")
+            for name, (total, column) in totals.items()
         )
     )
     return inside_block.join(before_block, block).select(

@@ -1,10 +1,11 @@
 """Vehicle tracks: each id's reports in time order, and the steps from one report to the next."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.functions.arithmetic import floor_to
-from milepost.schema import HOUR, READING_FIELDS
+from milepost.functions.arithmetic import difference, slot_number
+from milepost.operators.cells import heading
+from milepost.schema import HOUR, READING_FIELDS, TOP_FEET_PER_SECOND
 
 
 def track_points(reports: DataFrame) -> DataFrame:
@@ -19,16 +20,34 @@ def track_points(reports: DataFrame) -> DataFrame:
 
 
 def track_steps(points: DataFrame, max_gap_s: int) -> DataFrame:
-    """The track points that follow another within ``max_gap_s``, with that one's fields as ``prev_<field>``.
+    """The track points that follow another within ``max_gap_s``; see :func:`with_previous`."""
+    return with_previous(points, max_gap_s).dropna(subset="gap_s")
+
+
+def with_previous(points: DataFrame, max_gap_s: int) -> DataFrame:
+    """Add ``gap_s`` and each ``prev_<field>`` of the point before, all null unless that is within ``max_gap_s``.
 
     The end of each block of time is copied into the next block, which can then be sorted on its own.
     """
     block_s = max(HOUR, max_gap_s)
-    own_block = floor_to("time_s", block_s)
+    own_block = slot_number("time_s", block_s)
     is_at_end = F.pmod("time_s", block_s) >= block_s - max_gap_s
-    blocks = F.when(is_at_end, F.array(own_block, own_block + block_s)).otherwise(F.array(own_block))
+    blocks = F.when(is_at_end, F.array(own_block, own_block + 1)).otherwise(F.array(own_block))
     in_order = Window.partitionBy("vid", "block").orderBy("time_s")
     previous = {f"prev_{name}": F.lag(name).over(in_order) for name in ("time_s", *READING_FIELDS)}
     steps = points.withColumn("block", F.explode(blocks)).withColumns(previous)
-    is_own = F.col("time_s") >= F.col("block")
-    return steps.where(is_own & (F.col("time_s") - F.col("prev_time_s") <= max_gap_s)).drop("block")
+    gap_s = F.try_subtract("time_s", "prev_time_s")
+    if_close = {"gap_s": gap_s} | {name: F.col(name) for name in previous}
+    own_steps = steps.where(F.col("block") == own_block).drop("block")
+    return own_steps.withColumns({name: F.when(gap_s <= max_gap_s, value) for name, value in if_close.items()})
+
+
+def advance_ft() -> Column:
+    """How far a step leads in the direction of travel."""
+    return heading() * difference("pos", "prev_pos")
+
+
+def is_drivable() -> Column:
+    """One vehicle can have made a step: along one carriageway, not backward and not too fast."""
+    keeps_carriageway = (F.col("xway") == F.col("prev_xway")) & (F.col("dir") == F.col("prev_dir"))
+    return keeps_carriageway & advance_ft().between(0, TOP_FEET_PER_SECOND * F.col("gap_s"))

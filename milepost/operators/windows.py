@@ -5,18 +5,25 @@ from pyspark.sql import functions as F
 
 from milepost.functions.arithmetic import floor_to
 
-# A broken clock can send any BIGINT, but timestamps end sooner. Later times all close windows as this one.
+# A broken clock can send any BIGINT, but timestamps end sooner.
 LAST_EVENT_TIME_S = 4 * 10**12
 
 
-def with_watermark(reports: DataFrame, allowed_lateness_s: int = 0, time_s: Column | None = None) -> DataFrame:
-    """Give a stream of reports an ``event_time`` and a watermark on it.
+def is_late(window_s: Column | int, watermark_s: Column) -> Column:
+    """A report's window ends at or before the watermark. This holds for any time, and is false without a watermark."""
+    window_end = F.try_add(floor_to("time_s", window_s), F.lit(window_s))
+    return F.coalesce(window_end <= watermark_s, F.lit(False))
 
-    A window closes once a report at least ``allowed_lateness_s`` past its end has been seen, and reports
-    that come for it afterwards are dropped. ``time_s`` stands in for the reports' own time.
+
+def with_watermark(reports: DataFrame, window_s: int, allowed_lateness_s: int = 0) -> DataFrame:
+    """Give a stream of reports an ``event_time``, and a watermark that tells Spark when to close their windows.
+
+    A window closes once a report at least ``allowed_lateness_s`` past its end has been seen. A row without a time
+    marks the end of the input and closes every window but its own. Windows beyond the range of timestamps wait for
+    that row, so late reports must be taken out beforehand with :func:`is_late`.
     """
-    if time_s is None:
-        time_s = F.least("time_s", F.lit(LAST_EVENT_TIME_S))
+    end_of_time = LAST_EVENT_TIME_S + window_s + allowed_lateness_s
+    time_s = F.when(F.isnull("time_s"), end_of_time).otherwise(F.least("time_s", F.lit(LAST_EVENT_TIME_S)))
     timed = reports.withColumn("event_time", F.timestamp_seconds(time_s))
     return timed.withWatermark("event_time", f"{allowed_lateness_s} seconds")
 

@@ -10,7 +10,8 @@ reached AS (
     UNION
     SELECT origin, neighbour FROM reached JOIN touching USING (cell)
 )
-SELECT xway, dir, min(slot) AS start_s, first(seg ORDER BY slot, seg) AS first_seg, max(slot) + 300 AS end_s,
+SELECT xway, dir, TRY_CAST(min(slot) AS BIGINT) AS start_s, first(seg ORDER BY slot, seg) AS first_seg,
+       TRY_CAST(max(slot) + 300 AS BIGINT) AS end_s,
        min(seg) AS min_seg, max(seg) AS max_seg, count(*) AS n_cells, sum(n_reports)::BIGINT AS n_reports
 FROM slow JOIN (SELECT cell, min(origin) AS jam FROM reached GROUP BY cell) USING (cell)
 GROUP BY xway, dir, jam

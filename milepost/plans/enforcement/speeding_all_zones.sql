@@ -5,6 +5,6 @@ WITH speeders AS (
     WHERE dir = 0 AND window_s >= 1
     GROUP BY zone_id, speed_limit, window_start, vid HAVING sum(spd) // count(*) > speed_limit
 )
-SELECT zone_id, window_start::BIGINT AS window_start, xway, min(first_s) AS time_s, count(*) AS n_vehicles,
+SELECT zone_id, TRY_CAST(window_start AS BIGINT) AS window_start, xway, min(first_s) AS time_s, count(*) AS n_vehicles,
        '[ ' || string_agg(vid::VARCHAR, ' - ' ORDER BY vid) || ' ]' AS vids
 FROM speeders GROUP BY zone_id, window_start, xway

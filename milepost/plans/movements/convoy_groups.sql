@@ -1,7 +1,7 @@
 WITH RECURSIVE moving AS (SELECT DISTINCT vid, xway, dir, seg, time_s, pos FROM reports WHERE spd >= 40),
 links AS MATERIALIZED (
     SELECT a.vid, b.vid AS other
-    FROM (SELECT * REPLACE (time_s + unnest([-2, -1, 0, 1, 2]) AS time_s) FROM moving) AS a
+    FROM (SELECT * REPLACE (time_s::HUGEINT + unnest([-2, -1, 0, 1, 2]) AS time_s) FROM moving) AS a
     JOIN moving AS b USING (xway, dir, seg, time_s)
     WHERE a.vid <> b.vid AND abs(a.pos::BIGINT - b.pos) <= 300
     GROUP BY a.vid, b.vid HAVING count(DISTINCT seg) >= 5

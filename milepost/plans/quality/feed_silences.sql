@@ -1,3 +1,3 @@
-SELECT *, to_s - from_s AS silent_s
+SELECT *, TRY_CAST(to_s::HUGEINT - from_s AS BIGINT) AS silent_s
 FROM (SELECT xway, lag(time_s) OVER (PARTITION BY xway ORDER BY time_s) AS from_s, time_s AS to_s FROM reports)
-WHERE to_s - from_s > 600
+WHERE to_s::HUGEINT - from_s > 600

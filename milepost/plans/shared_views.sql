@@ -5,10 +5,12 @@ complete AS (
 ),
 reports AS (
     SELECT *,
-           time_s - (time_s % 300 + 300) % 300 AS five_minutes,
-           time_s - (time_s % 900 + 900) % 900 AS quarter_hour,
-           time_s - (time_s % 1800 + 1800) % 1800 AS half_hour,
-           time_s - (time_s % 3600 + 3600) % 3600 AS hour_start
+           time_s::HUGEINT - (time_s % 300 + 300) % 300 AS wide_five_minutes,
+           time_s::HUGEINT - (time_s % 900 + 900) % 900 AS wide_quarter_hour,
+           time_s::HUGEINT - (time_s % 3600 + 3600) % 3600 AS wide_hour,
+           TRY_CAST(wide_quarter_hour AS BIGINT) AS quarter_hour,
+           TRY_CAST(time_s::HUGEINT - (time_s % 1800 + 1800) % 1800 AS BIGINT) AS half_hour,
+           TRY_CAST(wide_hour AS BIGINT) AS hour_start
     FROM complete
 ),
 line_values AS (
@@ -37,7 +39,7 @@ hourly_speeds AS (
     FROM reports GROUP BY hour_start, seg, vid
 ),
 cells AS (
-    SELECT xway, dir, seg, five_minutes AS slot, count(*) AS n_reports, sum(spd) / count(*) AS mean_spd,
+    SELECT xway, dir, seg, wide_five_minutes AS slot, count(*) AS n_reports, sum(spd) / count(*) AS mean_spd,
            (sum(spd) // count(*))::BIGINT AS avg_spd
     FROM reports WHERE lane BETWEEN 1 AND 3 GROUP BY ALL
 ),
@@ -46,9 +48,9 @@ tracks AS (
     QUALIFY row_number() OVER (PARTITION BY vid, time_s ORDER BY spd, xway, lane, dir, seg, pos) = 1
 ),
 steps AS (
-    SELECT *, time_s - lag(time_s) OVER track AS gap_s, lag(spd) OVER track AS prev_spd,
+    SELECT *, time_s::HUGEINT - lag(time_s) OVER track AS gap_s, lag(spd) OVER track AS prev_spd,
            lag(xway) OVER track AS prev_xway, lag(lane) OVER track AS prev_lane,
-           lag(dir) OVER track AS prev_dir, lag(seg) OVER track AS prev_seg
+           lag(dir) OVER track AS prev_dir, lag(seg) OVER track AS prev_seg, lag(pos) OVER track AS prev_pos
     FROM tracks WINDOW track AS (PARTITION BY vid ORDER BY time_s)
 ),
 trips AS (
@@ -64,7 +66,7 @@ trips AS (
     GROUP BY vid, trip_no
 ),
 standstills AS (
-    SELECT *, time_s - lag(time_s) OVER (PARTITION BY vid, xway, dir, lane, pos ORDER BY time_s) AS gap_s
+    SELECT *, time_s::HUGEINT - lag(time_s) OVER (PARTITION BY vid, xway, dir, lane, pos ORDER BY time_s) AS gap_s
     FROM (SELECT DISTINCT vid, xway, dir, lane, pos, time_s FROM reports WHERE spd = 0 AND lane BETWEEN 1 AND 3)
 ),
 stops AS (

@@ -1,5 +1,5 @@
 WITH RECURSIVE speeds AS (
-    SELECT xway, seg, quarter_hour AS slot, greatest(sum(spd) // count(*), 5)::BIGINT AS spd
+    SELECT xway, seg, wide_quarter_hour AS slot, greatest(sum(spd) // count(*), 5)::BIGINT AS spd
     FROM reports WHERE dir = 0 AND lane BETWEEN 1 AND 3 AND seg BETWEEN 40 AND 59 GROUP BY ALL
 ),
 journeys AS (
@@ -11,4 +11,5 @@ journeys AS (
         ON speeds.xway = journeys.xway AND seg = next_seg AND slot = now_s - (now_s % 900 + 900) % 900
     WHERE next_seg <= 59
 )
-SELECT xway, depart_s, now_s - depart_s AS travel_s, n_unobserved FROM journeys WHERE next_seg = 60
+SELECT xway, TRY_CAST(depart_s AS BIGINT) AS depart_s, (now_s - depart_s)::BIGINT AS travel_s, n_unobserved
+FROM journeys WHERE next_seg = 60

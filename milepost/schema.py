@@ -32,11 +32,14 @@ FEET_PER_MILE = 5280
 TOP_SPEED = 100
 # A mile in 30 seconds is 120 mph, which no vehicle reaches.
 FASTEST_MILE_S = 30
+# A little over the top speed.
+TOP_FEET_PER_SECOND = 150
 
 REPORT_INTERVAL_S = 30
 # A vehicle still counts as followed after two lost reports in a row.
 MAX_REPORT_GAP_S = 3 * REPORT_INTERVAL_S
 
+MINUTE = 60
 FIVE_MINUTES = 300
 QUARTER_HOUR = 900
 HOUR = 3600

@@ -78,6 +78,17 @@ def _convoy(rng: random.Random) -> list[tuple]:
     ]
 
 
+def _broken_clocks() -> list[tuple]:
+    """Ordinary ids that enter, stand, speed and leave in the first and in the last minutes that BIGINT has."""
+    trip = [(0, 0, 70), (1, 1, 70), *((time_s, 2, 0) for time_s in range(10, 400, 60)), (430, 4, 90), (460, 1, 20)]
+    return [
+        (start_s + time_s, vid, spd, 0, lane, 0, 50, 264_000, received_s, N_DELIVERIES)
+        for start_s, received_s in ((LONG_MIN, 95_000), (LONG_MAX - 460, 200_000))
+        for vid in (1, 2)
+        for time_s, lane, spd in trip
+    ] + [(0, 3, 50, 1, 1, 0, 50, 264_000, received_s, 1) for received_s in (LONG_MIN, LONG_MAX)]
+
+
 def _arrive(rng: random.Random, reports: list[tuple]) -> list[tuple]:
     """Add the time of arrival and the delivery; some reports come late, and some come twice."""
     rows = []
@@ -101,7 +112,7 @@ def make_tables(seed: int) -> dict[str, list[tuple]]:
     tracks = [maker(rng) for maker, number in ((_drive, 220), (_stand, 70), (_convoy, 25)) for _ in range(number)]
     clean = [fields for track in tracks for fields in track]
     spoilt = [_spoil(rng, fields) for fields in rng.sample(clean, 250)]
-    reports = _arrive(rng, [*clean, *spoilt, (None,) * 8])
+    reports = _arrive(rng, [*clean, *spoilt, (None,) * 8]) + _broken_clocks()
 
     other_traffic = [fields for _ in range(90) for fields in _drive(rng)]
     corrections = [(*fields[:2], rng.choice(SPEEDS), *fields[3:]) for fields in rng.sample(clean, 150)]
