@@ -10,13 +10,12 @@ from milepost.schema import HOUR
 from milepost.sources import storage
 from milepost.sources.feed import list_deliveries
 from milepost.sources.tables import gather_partitions, read_table, replace_partitions
-from milepost.sources.upsert import UpsertTable, in_partitions
+from milepost.sources.upsert import in_partitions
 
 TABLE_SCHEMA = (
     "hour_start bigint, vid bigint, xway int, n_reports bigint, avg_spd bigint, last_delivery_no int, "
     "is_fastest boolean"
 )
-STEP_PREFIX = "delivery-"
 
 
 def apply_deliveries(reports: DataFrame, table_path: str, segment: int) -> DataFrame:
@@ -27,8 +26,7 @@ def apply_deliveries(reports: DataFrame, table_path: str, segment: int) -> DataF
     Deliveries that the table has seen are skipped, so a stopped run is resumed by running it again.
     """
     spark, delivery = reports.sparkSession, F.col("delivery_no")
-    table = UpsertTable(spark, table_path, TABLE_SCHEMA, "hour_start")
-    applied = {int(step.removeprefix(STEP_PREFIX)) for step in table.applied_steps()}
+    applied = set(map(int, storage.list_names(spark, f"{table_path}/_applied")))
 
     subtotals_path = storage.beside(table_path, "subtotals")
     new_subtotals = _subtotals(reports.where(on_segment(segment) & ~delivery.isin(applied)))
@@ -39,8 +37,9 @@ def apply_deliveries(reports: DataFrame, table_path: str, segment: int) -> DataF
         applied.add(delivery_no)
         touched_hours = subtotals.where(delivery == delivery_no).select("hour_start")
         speeds = _add_up(in_partitions(subtotals.where(delivery.isin(applied)), touched_hours))
-        table.replace(f"{STEP_PREFIX}{delivery_no}", gather_partitions(speeds, ["hour_start"]))
-    return table.read()
+        replace_partitions(gather_partitions(speeds, ["hour_start"]), table_path, ["hour_start"])
+        storage.write_marker(spark, f"{table_path}/_applied/{delivery_no}")
+    return read_table(spark, table_path, TABLE_SCHEMA)
 
 
 def _subtotals(reports: DataFrame) -> DataFrame:
@@ -59,5 +58,7 @@ def _add_up(subtotals: DataFrame) -> DataFrame:
         int_div(F.sum("spd_sum"), F.sum("n")).alias("avg_spd"),
         F.max("delivery_no").alias("last_delivery_no"),
     )
-    winners = fastest_per_expressway(speeds).select("hour_start", "vid", F.lit(True).alias("is_fastest"))
-    return speeds.join(winners, ["hour_start", "vid"], "left").fillna({"is_fastest": False})
+    # As a struct, the key matches even in the one hour whose start lies below the range of BIGINT and is null.
+    key = F.struct("hour_start", "vid").alias("key")
+    winners = fastest_per_expressway(speeds).select(key, F.lit(True).alias("is_fastest"))
+    return speeds.select("*", key).join(winners, "key", "left").drop("key").fillna({"is_fastest": False})

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.arithmetic import floor_to, greatest_first
-from milepost.operators.parsing import parse_doubtful_lines, parse_lines, peek_fields, valid_reports
+from milepost.operators.parsing import parse_doubtful_lines, parse_lines, valid_reports
 from milepost.schema import HOUR, READING_FIELDS, REPORT_DDL
 from milepost.sources import storage
 from milepost.sources.quarantine import quarantine_invalid_lines
-from milepost.sources.tables import gather_partitions, read_table, replace_partitions
+from milepost.sources.scratch import cached
+from milepost.sources.tables import gather_partitions, read_table, replace_partitions, replacing
 from milepost.sources.upsert import UpsertTable, in_partitions
 
 ARCHIVE_SCHEMA = f"{REPORT_DDL}, received_s bigint, outcome string, hour_start bigint"
@@ -24,21 +25,21 @@ def ingest_lines(
 ) -> DataFrame:
     """Store the valid lines as typed reports split by ``hour_start``, and return the table.
 
-    Each hour is split further by delivery. Ingesting a delivery again therefore changes nothing, and the
-    late reports of a new delivery are added to their hours without replacing them.
+    Each hour is split further by delivery. A delivery that is ingested again therefore replaces all of its
+    earlier version, and the late reports of a new delivery are added to their hours without replacing them.
     """
-    quarantine_path = quarantine_path or storage.beside(table_path, "quarantine")
-    quarantine_invalid_lines(parse_doubtful_lines(lines), quarantine_path, strict=strict, partition_by=["delivery_no"])
+    _quarantine(lines, quarantine_path or storage.beside(table_path, "quarantine"), strict)
     reports = _with_hour(valid_reports(parse_lines(lines)))
     partition_by = ["hour_start", "delivery_no"]
-    replace_partitions(gather_partitions(reports, partition_by), table_path, partition_by)
+    with replacing(lines.sparkSession, table_path, (f"*/{folder}" for folder in _stored_deliveries(lines, table_path))):
+        replace_partitions(gather_partitions(reports, partition_by), table_path, partition_by)
     return read_table(lines.sparkSession, table_path, reports.schema)
 
 
 def create_archive(reports: DataFrame, archive_path: str) -> None:
     """Start a new archive from complete reports, each with the ``outcome`` 'kept'."""
     initial = _with_hour(_latest_versions(reports)).withColumn("outcome", F.lit("kept"))
-    _archive(reports.sparkSession, archive_path).create("initial", initial)
+    _archive(reports.sparkSession, archive_path).create(initial)
 
 
 def merge_into_archive(
@@ -51,12 +52,24 @@ def merge_into_archive(
     rerunning a stopped merge, gives the same archive.
     """
     archive = _archive(lines.sparkSession, archive_path)
-    quarantine_path = quarantine_path or storage.beside(archive_path, "quarantine")
-    quarantine_invalid_lines(parse_doubtful_lines(lines), quarantine_path, strict=strict, partition_by=["delivery_no"])
-    archive.revise(f"merge-{len(archive.applied_steps())}", lambda stored: _merge(stored, lines))
+    _quarantine(lines, quarantine_path or storage.beside(archive_path, "quarantine"), strict)
+    with cached(valid_reports(parse_lines(lines.select("raw_line", "received_s")))) as arrived:
+        archive.revise(lambda stored: _merge(stored, arrived))
     return archive.read().drop("hour_start")
 
 
+def _quarantine(lines: DataFrame, path: str, strict: bool) -> None:
+    with replacing(lines.sparkSession, path, _stored_deliveries(lines, path)):
+        quarantine_invalid_lines(parse_doubtful_lines(lines), path, strict=strict, partition_by=["delivery_no"])
+
+
+def _stored_deliveries(lines: DataFrame, path: str) -> list[str]:
+    """The names of the folders in which a table may hold earlier versions of the lines' deliveries."""
+    if not storage.exists(lines.sparkSession, path):
+        return []
+    return [f"delivery_no={number}" for (number,) in lines.select("delivery_no").distinct().collect()]
+
+
 def _archive(spark: SparkSession, path: str) -> UpsertTable:
     return UpsertTable(spark, path, ARCHIVE_SCHEMA, "hour_start")
 
@@ -74,10 +87,10 @@ def _with_hour(reports: DataFrame) -> DataFrame:
     return reports.withColumn("hour_start", floor_to("time_s", HOUR))
 
 
-def _merge(stored: DataFrame, lines: DataFrame) -> DataFrame:
+def _merge(stored: DataFrame, reports: DataFrame) -> DataFrame:
     key, values = ["time_s", "vid"], [*READING_FIELDS, "received_s"]
-    touched = in_partitions(stored, _with_hour(peek_fields(lines)).select("hour_start"))
-    arrived = _latest_versions(valid_reports(parse_lines(lines)))
+    touched = in_partitions(stored, _with_hour(reports).select("hour_start"))
+    arrived = _latest_versions(reports)
     old, new = F.col("old"), F.col("new")
     both = touched.select(*key, F.struct(*values, "outcome").alias("old")).join(
         arrived.select(*key, F.struct(*values).alias("new")), key, "full"

@@ -14,8 +14,10 @@ N_FIELDS = len(REPORT_FIELDS)
 INTEGER = "[+-]?[0-9]++"
 INTEGER_FIELD = rf"\A{INTEGER}\z"
 INTEGER_LINE = rf"\A{','.join([INTEGER] * N_FIELDS)}(?:,|\z)"
+EIGHT_OPTIONAL_INTEGERS = rf"\A{','.join([f'(?:{INTEGER})?'] * N_FIELDS)}\z"
 # Up to 18 digits always fit a BIGINT, and up to 9 an INT.
 PLAINLY_VALID_LINE = r"\A[0-9]{1,18}+,[0-9]{1,18}+(?:,[0-9]{1,9}+){6}\z"
+PEEKED_FIELD = "substring_index(substring_index(raw_line, ',', {number}), ',', -1)"
 
 
 def _split_fields() -> Column:
@@ -43,7 +45,7 @@ def peek_fields(lines: DataFrame) -> DataFrame:
 
     A query pays only for the fields that it uses, which makes this far cheaper than parsing.
     """
-    return lines.withColumns(_typed_fields("substring_index(substring_index(raw_line, ',', {number}), ',', -1)"))
+    return lines.withColumns(_typed_fields(PEEKED_FIELD))
 
 
 def selected_reports(lines: DataFrame, selection: Column) -> DataFrame:
@@ -51,6 +53,14 @@ def selected_reports(lines: DataFrame, selection: Column) -> DataFrame:
     return valid_reports(parse_lines(peek_fields(lines).where(selection)))
 
 
+def fits_schema() -> Column:
+    """``raw_line`` has exactly eight fields, each of them empty or a valid value."""
+    line = F.col("raw_line")
+    n_converted = F.size(F.array_compact(F.array(*_typed_fields(PEEKED_FIELD).values())))
+    all_convert = n_converted == F.regexp_count(line, F.lit(INTEGER))
+    return line.rlike(PLAINLY_VALID_LINE) | (line.rlike(EIGHT_OPTIONAL_INTEGERS) & all_convert)
+
+
 def parse_doubtful_lines(lines: DataFrame, also: Column | bool = False) -> DataFrame:
     """:func:`parse_lines` for finding the invalid lines. Plainly valid ones are left out unless they meet ``also``."""
     return parse_lines(peek_fields(lines).where(~F.col("raw_line").rlike(PLAINLY_VALID_LINE) | also))

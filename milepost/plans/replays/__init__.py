@@ -12,15 +12,11 @@ from pyspark.sql import functions as F
 from milepost.jobs import reports as jobs
 from milepost.plans import STANDARD_SEGMENT, STANDARD_ZONE
 from milepost.reports import EXIT_COUNTS_SCHEMA, SPEEDERS_SCHEMA, VEHICLE_SPEEDS_SCHEMA
-from milepost.sources import storage
 from milepost.sources.csv_reports import read_report
-from milepost.sources.feed import replayed_feed
+from milepost.sources.feed import read_lines, replayed_feed
 from milepost.sources.scratch import new_workspace
 from milepost.streaming import reports as streams
 
-FEED_BYTES_PER_STATE_PARTITION = 256 * 2**20
-MAX_STATE_PARTITIONS_PER_CORE = 2
-
 
 def exit_lane_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly exit-lane counts that the batch job writes."""
@@ -52,11 +48,7 @@ def all_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     output = new_workspace(spark, "all_reports_job")
     with replayed_feed(spark, data_dir) as feed:
         jobs.run_all_reports(spark, feed, output, STANDARD_ZONE, STANDARD_SEGMENT)
-    outputs = (
-        spark.read.text(f"{output}/{name}").select(F.lit(name), "value").toDF("output_name", "csv_line")
-        for name in jobs.ALL_OUTPUT_NAMES
-    )
-    return reduce(DataFrame.union, outputs)
+    return _read_all_outputs(spark, output)
 
 
 def exit_lane_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,8 +63,7 @@ def speeding_report_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard zone's speeders that the stream appends, allowing no lateness."""
     output = f"{new_workspace(spark, 'speeding_report_stream')}/speeders"
     with replayed_feed(spark, data_dir) as feed:
-        partitions = _state_partitions(spark, feed)
-        streams.stream_speeding_report(spark, feed, output, STANDARD_ZONE, state_partitions=partitions)
+        streams.stream_speeding_report(spark, feed, output, STANDARD_ZONE)
     return read_report(spark, output, SPEEDERS_SCHEMA)
 
 
@@ -81,16 +72,27 @@ def segment_speeds_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = new_workspace(spark, "segment_speeds_stream")
     averages, fastest = f"{workspace}/averages", f"{workspace}/fastest"
     with replayed_feed(spark, data_dir) as feed:
-        streams.stream_segment_speeds(
-            spark, feed, averages, fastest, STANDARD_SEGMENT, state_partitions=_state_partitions(spark, feed)
-        )
+        streams.stream_segment_speeds(spark, feed, averages, fastest, STANDARD_SEGMENT)
     return _read_segment_outputs(spark, averages, fastest)
 
 
-def _state_partitions(spark: SparkSession, feed: str) -> int:
-    """A replay knows the size of its whole feed in advance, so it can fit the state's partitions to it."""
-    for_feed = storage.total_bytes(spark, feed) // FEED_BYTES_PER_STATE_PARTITION + 1
-    return min(for_feed, MAX_STATE_PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism)
+def plain_feed_reports_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of the four outputs that the streams write from a flat folder, in which nothing is late."""
+    output = new_workspace(spark, "plain_feed_reports_stream")
+    counts, speeders, averages, fastest = (f"{output}/{name}" for name in jobs.ALL_OUTPUT_NAMES)
+    with replayed_feed(spark, data_dir, by_delivery=False) as feed:
+        streams.stream_exit_lane_counts(spark, feed, counts)
+        streams.stream_speeding_report(spark, feed, speeders, STANDARD_ZONE)
+        streams.stream_segment_speeds(spark, feed, averages, fastest, STANDARD_SEGMENT)
+    return _read_all_outputs(spark, output)
+
+
+def _read_all_outputs(spark: SparkSession, folder: str) -> DataFrame:
+    outputs = (
+        read_lines(spark, f"{folder}/{name}").select(F.lit(name), "raw_line").toDF("output_name", "csv_line")
+        for name in jobs.ALL_OUTPUT_NAMES
+    )
+    return reduce(DataFrame.union, outputs)
 
 
 def _read_segment_outputs(spark: SparkSession, *paths: str) -> DataFrame:

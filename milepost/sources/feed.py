@@ -1,42 +1,40 @@
 """The text feed: headerless files with one report per line.
 
 The collector hands the feed over in numbered deliveries. Each is a folder ``delivery_no=<n>`` with any
-number of files, moved into the feed's folder once it is complete.
+number of files, moved into the feed's folder once it is complete. A plain file, or a folder without
+such folders, is a feed of one delivery.
 """
 
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.schema import REPORT_FIELDS, REPORT_SCHEMA
+from milepost.operators.parsing import fits_schema
+from milepost.schema import REPORT_DDL, REPORT_FIELDS
 from milepost.sources import storage
 from milepost.sources.scratch import shared_folder
 from milepost.sources.tables import NO_AGE_LIMIT, load_table
 
 DELIVERY_FOLDER = re.compile(r"delivery_no=(-?\d+)")
+# The number of the one delivery of a plain feed.
+ONLY_DELIVERY = 0
 
 # Line ends and the byte order mark: a text file cannot carry them as part of a line.
 NOT_PART_OF_A_LINE = ("\n", "\r", "\N{ZERO WIDTH NO-BREAK SPACE}")
 
 
-def delivery_path(feed_path: str, delivery_no: int) -> str:
-    return f"{feed_path}/delivery_no={delivery_no}"
-
-
 def list_deliveries(spark: SparkSession, feed_path: str) -> list[int]:
-    """The numbers of the deliveries that have arrived, in ascending order."""
+    """The numbers of the delivery folders, in ascending order; none for a plain feed. A mix of both is refused."""
     if not storage.exists(spark, feed_path):
         raise FileNotFoundError(f"no feed at {feed_path}")
-    numbers = []
-    for name in storage.list_names(spark, feed_path):
-        folder = DELIVERY_FOLDER.fullmatch(name)
-        if not folder:
-            raise ValueError(f"{feed_path} may hold only folders named delivery_no=<n>, but has {name}")
-        numbers.append(int(folder[1]))
-    return sorted(numbers)
+    folders = {name: DELIVERY_FOLDER.fullmatch(name) for name in storage.list_names(spark, feed_path)}
+    strays = [name for name, folder in folders.items() if not folder]
+    if 0 < len(strays) < len(folders):
+        raise ValueError(f"{feed_path} mixes folders named delivery_no=<n> with other entries, such as {strays[0]}")
+    return sorted(int(folder[1]) for folder in folders.values() if folder)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -44,14 +42,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema("raw_line string").text(path, recursiveFileLookup=True)
 
 
-def read_deliveries(spark: SparkSession, feed_path: str, deliveries: list[int]) -> DataFrame:
-    """``raw_line`` and ``delivery_no`` for every line of the given deliveries."""
-    reader = spark.read.schema("raw_line string, delivery_no int").option("basePath", feed_path)
-    return reader.text([delivery_path(feed_path, delivery_no) for delivery_no in deliveries])
-
-
 def stream_lines(spark: SparkSession, path: str, batch_bytes: int | None = None) -> DataFrame:
-    """``raw_line`` for every line below a folder, as a stream.
+    """``raw_line`` for every line of a file, or of all files anywhere below a folder, as a stream.
 
     A micro-batch takes all new files, or as many as fit into ``batch_bytes``. Names that start with an
     underscore or a dot are uploads in progress, and are left alone.
@@ -59,26 +51,30 @@ def stream_lines(spark: SparkSession, path: str, batch_bytes: int | None = None)
     reader = spark.readStream.schema("raw_line string").option("maxFileAge", NO_AGE_LIMIT)
     if batch_bytes:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    # A pattern, unlike a plain folder, lets one checkpoint go on from one delivery's folder to the next.
-    return reader.text(f"{path}/[!_.]*", recursiveFileLookup=True)
+    return reader.text(storage.as_pattern(spark, path), recursiveFileLookup=True)
+
+
+def delivery_of_file() -> Column:
+    """For lines straight from files: the number of the innermost delivery folder that holds their file."""
+    return F.regexp_extract("_metadata.file_path", f".*/{DELIVERY_FOLDER.pattern}/", 1).cast("int")
 
 
-def export_lines(lines: DataFrame, feed_path: str) -> None:
-    """Write stored raw lines back out as a feed, one folder per delivery. An existing path is refused.
+def export_lines(lines: DataFrame, feed_path: str, *, by_delivery: bool = True) -> None:
+    """Write stored raw lines back out as a feed, in delivery folders or side by side. An existing path is refused.
 
     A character that would split the line or vanish is masked, so that an invalid line stays invalid.
     """
-    text = F.col("raw_line")
+    text, folders = F.col("raw_line"), ["delivery_no"] if by_delivery else []
     for character in NOT_PART_OF_A_LINE:
         text = F.replace(text, F.lit(character), F.lit("\N{REPLACEMENT CHARACTER}"))
-    lines.select(text.alias("raw_line"), "delivery_no").write.partitionBy("delivery_no").text(feed_path)
+    lines.select(text.alias("raw_line"), *folders).write.partitionBy(*folders).text(feed_path)
 
 
 @contextmanager
-def replayed_feed(spark: SparkSession, data_dir: str) -> Iterator[str]:
+def replayed_feed(spark: SparkSession, data_dir: str, *, by_delivery: bool = True) -> Iterator[str]:
     """The path of a feed made from the ``report_lines`` table, which lasts as long as the ``with`` block."""
     with storage.temporary_folder(spark, shared_folder(spark)) as folder:
-        export_lines(load_table(spark, data_dir, "report_lines"), f"{folder}/feed")
+        export_lines(load_table(spark, data_dir, "report_lines"), f"{folder}/feed", by_delivery=by_delivery)
         yield f"{folder}/feed"
 
 
@@ -93,9 +89,14 @@ def export_reports(reports: DataFrame, feed_path: str) -> None:
 def scan_reports(spark: SparkSession, path: str) -> DataFrame:
     """Read trusted files straight into the eight typed fields, plus the ``delivery_no`` of their folder, if any.
 
-    An empty field is null. A line with too few or too many fields fails the job, and so does a value that
-    does not fit its type in any column that the job uses. Send a raw feed through the quarantine instead.
+    An empty field is null. Any other line that does not fit the schema fails the job, whichever columns the job
+    uses: a blank line, too few or too many fields, or a value that is not of its type. Send a raw feed through
+    the quarantine instead.
     """
-    reports = spark.read.schema(REPORT_SCHEMA).options(mode="FAILFAST", quote="", columnPruning=False).csv(path)
-    delivery_no = F.col("delivery_no") if "delivery_no" in reports.columns else F.lit(None)
-    return reports.select(*REPORT_FIELDS, delivery_no.cast("int").alias("delivery_no"))
+    lines = spark.read.schema("raw_line string").text(path)
+    misfit = F.raise_error(F.format_string("MALFORMED report line: '%s'", "raw_line"))
+    delivery_no = F.col("delivery_no") if "delivery_no" in lines.columns else F.lit(None)
+    reports = lines.where(F.when(fits_schema(), True).otherwise(misfit)).select(
+        F.from_csv("raw_line", REPORT_DDL).alias("report"), delivery_no.cast("int").alias("delivery_no")
+    )
+    return reports.select("report.*", "delivery_no")

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -27,6 +27,32 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def find_paths(spark: SparkSession, pattern: str) -> set[str]:
+    """The paths that match a pattern with wildcards."""
+    file_system, location = _locate(spark, pattern)
+    return {status.getPath().toString() for status in file_system.globStatus(location) or []}
+
+
+def as_pattern(spark: SparkSession, path: str) -> str:
+    """A pattern that matches just ``path``. A file stream takes a pattern for a single file, but not its path."""
+    file_system, location = _locate(spark, path)
+    location = file_system.makeQualified(location)
+    return f"{location.getParent().toString()}/{{{location.getName()}}}"
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder a new path in one step. An existing one is refused."""
+    file_system, target = _locate(spark, new_path)
+    file_system.mkdirs(file_system.makeQualified(target).getParent())
+    if file_system.exists(target) or not file_system.rename(_locate(spark, path)[1], target):
+        raise OSError(f"could not move {path} to {new_path}")
+
+
 def total_bytes(spark: SparkSession, folder: str) -> int:
     file_system, location = _locate(spark, folder)
     return file_system.getContentSummary(location).getLength()
@@ -58,18 +84,26 @@ def beside(path: str, suffix: str) -> str:
 
 
 @contextmanager
-def temporary_folder(spark: SparkSession, parent: str, *, keep_on_failure: bool = False) -> Iterator[str]:
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """A new, uniquely named folder under ``parent`` that lasts as long as the ``with`` block."""
     folder = f"{parent}/tmp-{uuid4().hex}"
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
-    keep = keep_on_failure
     try:
         yield folder
-        keep = False
     finally:
-        if not keep:
-            file_system.delete(location, True)
+        file_system.delete(location, True)
+
+
+@contextmanager
+def staged_rows(rows: DataFrame, folder: str) -> Iterator[None]:
+    """Write ``rows`` as a folder's content. The files so written go once the ``with`` block has succeeded."""
+    rows.write.mode("overwrite").parquet(folder)
+    file_system, location = _locate(rows.sparkSession, folder)
+    written = [status.getPath() for status in file_system.listStatus(location)]
+    yield
+    for file in written:
+        file_system.delete(file, False)
 
 
 @contextmanager
@@ -81,5 +115,4 @@ def published_at_once(spark: SparkSession, path: str) -> Iterator[str]:
     with temporary_folder(spark, f"{target.getParent().toString()}/_drafts") as folder:
         draft = f"{folder}/{target.getName()}"
         yield draft
-        if file_system.exists(target) or not file_system.rename(_locate(spark, draft)[1], target):
-            raise OSError(f"could not publish {path}")
+        move(spark, draft, path)

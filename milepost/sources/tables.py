@@ -1,6 +1,7 @@
 """Parquet tables: the inputs found in a data folder, and the tables that jobs write."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -20,8 +21,8 @@ TABLE_SCHEMAS = {
     ),
 }
 
-# A stream works off a backlog in micro-batches of this much input for each core of the cluster.
-BATCH_BYTES_PER_CORE = 256 * 2**20
+# Unless told otherwise, a stream works off a backlog in micro-batches of this much input.
+DEFAULT_BATCH_BYTES = 64 * 2**30
 # By default a file stream ignores files a week older than the newest, which would lose a backfill.
 NO_AGE_LIMIT = "36500d"
 
@@ -36,17 +37,18 @@ def load_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "position_reports").where(is_complete())
 
 
-def micro_batch_bytes(spark: SparkSession) -> int:
-    """How much input one micro-batch should take on this cluster."""
-    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+def stream_reports(spark: SparkSession, data_dir: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
+    """The complete position reports as a stream, which picks up files as they are added to the table.
 
-
-def stream_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The complete position reports as a stream, which picks up files as they are added to the table."""
+    A micro-batch takes as many new files as fit into ``batch_bytes``, and at least one.
+    """
     reader = spark.readStream.schema(TABLE_SCHEMAS["position_reports"])
-    reader = reader.options(maxBytesPerTrigger=micro_batch_bytes(spark), maxFileAge=NO_AGE_LIMIT)
-    # The braces make the path a pattern, which a stream accepts for a single file as well as a folder.
-    return reader.parquet(f"{data_dir}/{{position_reports.parquet}}").where(is_complete())
+    reader = reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge=NO_AGE_LIMIT)
+    return reader.parquet(storage.as_pattern(spark, f"{data_dir}/position_reports.parquet")).where(is_complete())
+
+
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    return spark.createDataFrame([], schema).limit(0)
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -54,7 +56,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str) -> Data
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     if not storage.exists(spark, path):
-        return spark.createDataFrame([], schema).limit(0)
+        return empty_table(spark, schema)
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
@@ -76,3 +78,17 @@ def replace_partitions(
         raise ValueError("replacing partitions needs at least one partition column")
     writer = rows.write.format(file_format).partitionBy(*partition_by)
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(path)
+
+
+@contextmanager
+def replacing(spark: SparkSession, path: str, partitions: Iterable[str]) -> Iterator[None]:
+    """Let a ``with`` block replace these partitions of a Parquet table, even those for which it has no rows.
+
+    :func:`replace_partitions` passes over such a partition, so it is written empty afterwards. ``partitions`` are
+    folders below ``path`` and may have wildcards.
+    """
+    old_files = [file for folder in partitions for file in storage.find_paths(spark, f"{path}/{folder}/part-*")]
+    yield
+    for folder, old_file in {file.rpartition("/")[0]: file for file in old_files}.items():
+        if storage.exists(spark, old_file):
+            empty_table(spark, spark.read.parquet(old_file).schema).write.mode("overwrite").parquet(folder)

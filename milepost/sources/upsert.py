@@ -1,4 +1,8 @@
-"""Upserts into a plain partitioned Parquet table that survive a stop at any moment."""
+"""Upserts into Parquet tables that survive a stop at any moment. A table takes one writer at a time.
+
+:class:`UpsertTable` rewrites whole partitions and stays a plain table for any reader. It suits changes that fall
+into few partitions. :class:`ChangeTable` writes only the changes, wherever they fall, and combines them on reading.
+"""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -7,33 +11,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.sources import storage
-from milepost.sources.scratch import cached
-from milepost.sources.tables import gather_partitions, read_table, replace_partitions, write_table
+from milepost.sources.tables import empty_table, gather_partitions, read_table, replace_partitions, write_table
 
-MAX_LISTED_PARTITIONS = 1000
+# Deltas are folded into the base once there are this many and they outweigh it, and in any case at the second number.
+MIN_DELTAS, MAX_DELTAS = 10, 1000
 
 
-def in_partitions(rows: DataFrame, wanted: DataFrame, max_listed: int = MAX_LISTED_PARTITIONS) -> DataFrame:
+def in_partitions(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows of a partitioned table whose partition occurs in ``wanted``, which has just that column.
 
-    A short list of partitions becomes a filter, so that no other files are opened. A long one is joined.
+    The partitions become a filter, so that no other files are opened. They are fetched for that: one number each,
+    where Spark's own list of the table's files takes a path for each.
     """
     (column,) = wanted.columns
-    partitions = wanted.distinct().toDF("wanted")
-    listed = [row.wanted for row in partitions.limit(max_listed + 1).collect()]
-    if len(listed) > max_listed:
-        return rows.join(partitions, F.equal_null(column, "wanted"), "left_semi")
-    is_listed = F.col(column).isin(listed)
+    listed = [row[0] for row in wanted.distinct().collect()]
+    # One expression reaches the JVM far sooner than thousands of literals.
+    values = ", ".join(str(value) for value in listed if value is not None)
+    is_listed = F.expr(f"{column} IN ({values or 'NULL'})")
     return rows.where(is_listed | F.isnull(column) if None in listed else is_listed)
 
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """A table that is revised in named steps, each of which takes effect exactly once.
+    """A table, partitioned by an integer column, whose partitions are revised from their own old content.
 
-    A step first writes the new content of the partitions it changes under ``_staged``, and only then
-    overwrites them. If it is stopped halfway, the next step finishes it from the staged copy. Finished steps
-    are listed under ``_applied``. Readers need to know nothing of this; there must be one writer at a time.
+    A revision first writes the new partitions under ``_staged``, and only then overwrites the old ones. If it is
+    stopped halfway, the next revision finishes it from the staged copy and then stages its own rows in that place.
+    A stopped revision may thus take effect and still be run again, so running one twice must change nothing.
     """
 
     spark: SparkSession
@@ -44,57 +48,66 @@ class UpsertTable:
     def read(self) -> DataFrame:
         return read_table(self.spark, self.path, self.schema)
 
-    def applied_steps(self) -> set[str]:
-        """The steps that have taken effect, after finishing one that was stopped halfway."""
-        self._finish_staged()
-        return set(storage.list_names(self.spark, f"{self.path}/_applied"))
-
-    def revise(self, step: str, revised_partitions: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the partitions that ``revised_partitions(stored rows)`` returns, unless the step is done."""
-        self._finish_staged()
-        if self._is_applied(step):
-            return
-        rows = revised_partitions(self.read())
-        if not storage.exists(self.spark, self.path):
-            self.create(step, rows)
-            return
-        with storage.temporary_folder(self.spark, f"{self.path}/_staged", keep_on_failure=True) as staged:
-            gather_partitions(rows, [self.partition_by]).write.parquet(f"{staged}/rows")
-            storage.write_marker(self.spark, f"{staged}/ready/{step}")
-            self._install(step, staged)
-
-    def create(self, step: str, rows: DataFrame) -> None:
+    def create(self, rows: DataFrame) -> None:
         """Write the table's first content. An existing path is refused."""
         with storage.published_at_once(self.spark, self.path) as draft:
             write_table(rows, draft, [self.partition_by])
-            storage.write_marker(self.spark, f"{draft}/_applied/{step}")
 
-    def upsert(self, step: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Fold ``rows``, which have the table's columns, into the partitions that they belong to.
+    def revise(self, revised_partitions: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the partitions that ``revised_partitions(stored rows)`` returns."""
+        n_staged = len(storage.list_names(self.spark, f"{self.path}/_revisions/staged"))
+        if n_staged > len(storage.list_names(self.spark, f"{self.path}/_revisions/installed")):
+            self._install(n_staged)
+        rows = gather_partitions(revised_partitions(self.read()), [self.partition_by])
+        with storage.staged_rows(rows, f"{self.path}/_staged"):
+            storage.write_marker(self.spark, f"{self.path}/_revisions/staged/{n_staged + 1}")
+            self._install(n_staged + 1)
+
+    def _install(self, revision: int) -> None:
+        replace_partitions(read_table(self.spark, f"{self.path}/_staged", self.schema), self.path, [self.partition_by])
+        storage.write_marker(self.spark, f"{self.path}/_revisions/installed/{revision}")
+
+
+@dataclass(frozen=True)
+class ChangeTable:
+    """A table kept as a base and the deltas of later micro-batches, each of which takes effect exactly once.
+
+    ``combine`` reduces rows to one per key, and must be able to reduce its own results further. Since a new base is
+    written only after as many bytes of deltas, a batch costs in proportion to its own size. Bases alternate between
+    two folders, so the one in use is never written over; a marker under ``_batches`` tells which parts count.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    combine: Callable[[DataFrame], DataFrame]
 
-        ``combine`` reduces rows to one per key, and must be able to reduce its own results further.
-        """
-        if not storage.exists(self.spark, self.path):
-            self.create(step, combine(rows))
+    def read(self) -> DataFrame:
+        return self.combine(self.versions())
+
+    def versions(self) -> DataFrame:
+        """The stored rows before they are combined."""
+        _, side, n_parts = self._last_batch()
+        parts = [f"{self.path}/side-{side}/part-{part}" for part in range(n_parts)]
+        return self.spark.read.schema(self.schema).parquet(*parts) if parts else empty_table(self.spark, self.schema)
+
+    def upsert(self, batch_id: int, rows: DataFrame) -> None:
+        """Add ``rows``, which have the table's columns, unless this batch or a later one has been added."""
+        last_batch_id, side, n_parts = self._last_batch()
+        if batch_id <= last_batch_id:
             return
-        with cached(combine(rows)) as changes:
-            touched = changes.select(self.partition_by)
-            self.revise(step, lambda stored: combine(in_partitions(stored, touched).unionByName(changes)))
-
-    def replace(self, step: str, rows: DataFrame) -> None:
-        """Overwrite the partitions in ``rows`` directly, which is safe if the rows can be had again after a stop."""
-        replace_partitions(rows, self.path, [self.partition_by])
-        storage.write_marker(self.spark, f"{self.path}/_applied/{step}")
-
-    def _is_applied(self, step: str) -> bool:
-        return storage.exists(self.spark, f"{self.path}/_applied/{step}")
-
-    def _finish_staged(self) -> None:
-        for name in storage.list_names(self.spark, f"{self.path}/_staged"):
-            staged = f"{self.path}/_staged/{name}"
-            for step in storage.list_names(self.spark, f"{staged}/ready"):
-                if not self._is_applied(step):
-                    self._install(step, staged)
-
-    def _install(self, step: str, staged: str) -> None:
-        self.replace(step, read_table(self.spark, f"{staged}/rows", self.schema))
+        if self._needs_new_base(side, n_parts):
+            rows, side, n_parts = self.versions().unionByName(rows), 1 - side, 0
+        self.combine(rows).write.mode("overwrite").parquet(f"{self.path}/side-{side}/part-{n_parts}")
+        storage.write_marker(self.spark, f"{self.path}/_batches/{batch_id}-{side}-{n_parts + 1}")
+
+    def _last_batch(self) -> tuple[int, ...]:
+        """The last batch's id, the side that it wrote to, and how many parts there count."""
+        markers = storage.list_names(self.spark, f"{self.path}/_batches")
+        return max((tuple(map(int, marker.split("-"))) for marker in markers), default=(-1, 0, 0))
+
+    def _needs_new_base(self, side: int, n_parts: int) -> bool:
+        if not MIN_DELTAS < n_parts <= MAX_DELTAS:
+            return n_parts > MAX_DELTAS
+        base, *deltas = (storage.total_bytes(self.spark, f"{self.path}/side-{side}/part-{n}") for n in range(n_parts))
+        return sum(deltas) >= base

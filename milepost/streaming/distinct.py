@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.arithmetic import floor_to
-from milepost.operators.parsing import parse_doubtful_lines, parse_lines, peek_fields, valid_reports
+from milepost.operators.parsing import parse_doubtful_lines, parse_lines, valid_reports
 from milepost.schema import HOUR, REPORT_DDL, REPORT_FIELDS
 from milepost.sources import storage
 from milepost.sources.feed import stream_lines
 from milepost.sources.quarantine import quarantine_invalid_lines
-from milepost.sources.tables import gather_partitions, micro_batch_bytes, read_table, replace_partitions
+from milepost.sources.scratch import cached
+from milepost.sources.tables import DEFAULT_BATCH_BYTES, gather_partitions, read_table, replace_partitions
 from milepost.sources.upsert import in_partitions
 from milepost.streaming.micro_batches import checkpoint_for, process_available
 
@@ -25,12 +26,14 @@ def stream_distinct_reports(
     checkpoint_path: str | None = None,
     quarantine_path: str | None = None,
     strict: bool = False,
+    batch_bytes: int = DEFAULT_BATCH_BYTES,
 ) -> DataFrame:
     """Append the unseen reports in the text files below ``input_path`` to a typed table, and return it.
 
     With no limit on lateness, deduplicating in the state store would hold the whole feed there for ever.
     A copy has the same time as its original, so each batch is checked against just its own hours of the
-    table. Invalid lines go to the quarantine, or with ``strict`` fail the stream.
+    table. Invalid lines go to the quarantine, or with ``strict`` fail the stream. A micro-batch takes as many
+    new files as fit into ``batch_bytes``, and at least one.
     """
     checkpoint_path = checkpoint_for(spark, [table_path], checkpoint_path)
     quarantine_path = quarantine_path or storage.beside(table_path, "quarantine")
@@ -41,14 +44,12 @@ def stream_distinct_reports(
         doubtful = parse_doubtful_lines(lines).select("*", this_batch)
         quarantine_invalid_lines(doubtful, quarantine_path, strict=strict, partition_by=["batch_id"])
 
-        unseen = valid_reports(parse_lines(lines)).distinct()
-        if batch_id > 0:
-            # A batch that is run again must not mistake its own earlier output for originals.
-            earlier = read_table(spark, table_path, TABLE_SCHEMA).where(F.col("batch_id") < batch_id)
-            seen = in_partitions(earlier, peek_fields(lines).select(hour_start))
-            unseen = unseen.join(seen, list(REPORT_FIELDS), "left_anti")
-        new_rows = unseen.select("*", hour_start, this_batch)
-        replace_partitions(gather_partitions(new_rows, PARTITION_BY), table_path, PARTITION_BY)
+        # A batch that is run again must not mistake its own earlier output for originals.
+        earlier = read_table(spark, table_path, TABLE_SCHEMA).where(F.col("batch_id") < batch_id)
+        with cached(valid_reports(parse_lines(lines))) as arrived:
+            seen = in_partitions(earlier, arrived.select(hour_start))
+            unseen = arrived.distinct().join(seen, list(REPORT_FIELDS), "left_anti").select("*", hour_start, this_batch)
+            replace_partitions(gather_partitions(unseen, PARTITION_BY), table_path, PARTITION_BY)
 
-    process_available(stream_lines(spark, input_path, micro_batch_bytes(spark)), checkpoint_path, append_unseen)
+    process_available(stream_lines(spark, input_path, batch_bytes), checkpoint_path, append_unseen)
     return read_table(spark, table_path, TABLE_SCHEMA).select(*REPORT_FIELDS)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.functions.arithmetic import floor_to
+from milepost.functions.arithmetic import floor_to, slot_number, slot_start
 from milepost.functions.predicates import in_entry_lane, in_exit_lane
 from milepost.schema import HOUR
 from milepost.sources.scratch import cached
@@ -17,7 +17,8 @@ TABLE_SCHEMA = (
 )
 EVENT_COLUMNS = ("hour_start", "vid", "time_s", "lane", "xway", "seg")
 
-MAX_JOURNEY_S = 2 * HOUR
+MAX_JOURNEY_HOURS = 2
+MAX_JOURNEY_S = MAX_JOURNEY_HOURS * HOUR
 
 
 def stream_journeys(reports: DataFrame, table_path: str, *, checkpoint_path: str | None = None) -> DataFrame:
@@ -31,7 +32,7 @@ def stream_journeys(reports: DataFrame, table_path: str, *, checkpoint_path: str
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            table.revise(f"batch-{batch_id}", lambda stored: _revised_hours(stored, batch))
+            table.revise(lambda stored: _revised_hours(stored, batch))
 
     on_ramps = reports.where(in_entry_lane() | in_exit_lane()).withColumn("hour_start", floor_to("time_s", HOUR))
     process_available(on_ramps.select(*EVENT_COLUMNS), checkpoint_path, revise)
@@ -52,11 +53,12 @@ def stream_journeys(reports: DataFrame, table_path: str, *, checkpoint_path: str
 
 
 def _revised_hours(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    def hours_around(after_s: int) -> DataFrame:
-        hours = F.sequence(F.col("hour_start") - MAX_JOURNEY_S, F.col("hour_start") + after_s, F.lit(HOUR))
-        return arrived.select("hour_start").distinct().select(F.explode(hours).alias("hour_start"))
+    def hours_around(n_after: int) -> DataFrame:
+        hours = arrived.select(slot_number("time_s", HOUR).alias("hour")).distinct()
+        around = F.explode(F.sequence(F.col("hour") - MAX_JOURNEY_HOURS, F.col("hour") + n_after))
+        return hours.select(around.alias("hour")).select(slot_start("hour", HOUR).alias("hour_start"))
 
-    known = arrived.union(in_partitions(stored, hours_around(MAX_JOURNEY_S)).select(*EVENT_COLUMNS))
+    known = arrived.union(in_partitions(stored, hours_around(MAX_JOURNEY_HOURS)).select(*EVENT_COLUMNS))
     events = known.groupBy("hour_start", "vid", "time_s", "lane").agg(F.min(F.struct("xway", "seg")).alias("ramp"))
     return in_partitions(_with_next_exit(events.select("*", "ramp.*").drop("ramp")), hours_around(0))
 
@@ -67,8 +69,8 @@ def _with_next_exit(events: DataFrame) -> DataFrame:
     Each vehicle's events are sorted in blocks as long as a journey can be. An exit is also copied into the
     block before its own, where the entries that may need it are.
     """
-    own_block = floor_to("time_s", MAX_JOURNEY_S)
-    blocks = F.when(in_exit_lane(), F.array(own_block, own_block - MAX_JOURNEY_S)).otherwise(F.array(own_block))
+    own_block = slot_number("time_s", MAX_JOURNEY_S)
+    blocks = F.when(in_exit_lane(), F.array(own_block, own_block - 1)).otherwise(F.array(own_block))
     # Latest first. Within a second the entry comes before the exit, which is then too soon to match it.
     later = Window.partitionBy("vid", "block").orderBy(F.desc("time_s"), "lane")
     as_exit = F.when(in_exit_lane(), F.struct("time_s", "xway", "seg"))

@@ -1,7 +1,7 @@
 """Tables that follow a stream of reports by upserts: the speed map, last positions and incident warnings.
 
 No report is too late for these, so a watermark could never let state go. The stored table is the state
-instead, and each micro-batch rewrites only the partitions that it touches. A call works off the input that
+instead, and each micro-batch writes only the rows that it changes. A call works off the input that
 has arrived and returns the table; the result does not depend on how the input was cut into batches.
 """
 
@@ -11,25 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.analytics.incidents import approaching_reports
-from milepost.functions.arithmetic import floor_to, greatest_first, hash_bucket, int_div
+from milepost.functions.arithmetic import greatest_first, int_div, slot_start
 from milepost.functions.predicates import in_travel_lane
 from milepost.operators.cells import SEGMENT, travel_cells
-from milepost.schema import DAY, FIVE_MINUTES, HOUR, QUARTER_HOUR, READING_FIELDS
-from milepost.sources.upsert import UpsertTable
+from milepost.schema import FIVE_MINUTES, QUARTER_HOUR, READING_FIELDS
+from milepost.sources.upsert import ChangeTable
 from milepost.streaming.micro_batches import checkpoint_for, process_available
 
-SPEED_MAP_SCHEMA = (
-    "window_start bigint, xway int, dir int, seg int, n_reports bigint, avg_spd bigint, "
-    "spd_sum bigint, hour_start bigint"
-)
-POSITIONS_SCHEMA = (
-    "vid bigint, time_s bigint, spd int, xway int, lane int, dir int, seg int, pos int, n_reports bigint, "
-    "bucket int"
-)
-WARNINGS_SCHEMA = "incident_id bigint, vid bigint, warned_s bigint, segments_away int, incident_day bigint"
-
-# Part of the stored layout. It does not limit parallelism, since a large bucket is written by many tasks.
-POSITION_BUCKETS = 16
+SPEED_MAP_SCHEMA = "first_slot bigint, xway int, dir int, seg int, n_reports bigint, spd_sum bigint"
+POSITIONS_SCHEMA = "vid bigint, time_s bigint, spd int, xway int, lane int, dir int, seg int, pos int, n_reports bigint"
+WARNINGS_SCHEMA = "incident_id bigint, vid bigint, warned_s bigint, segments_away int"
 
 
 def stream_speed_map(
@@ -43,23 +34,24 @@ def stream_speed_map(
     """Keep each segment's average travel-lane speed over windows of ``window_s`` that start every ``slide_s``."""
     if not 0 < slide_s <= window_s or window_s % slide_s:
         raise ValueError(f"the window must be a whole number of slides, not {window_s} and {slide_s} seconds")
+    sums = ("n_reports", "spd_sum")
 
     def to_windows(batch: DataFrame) -> DataFrame:
         # Reports are summed per slide first, and only those sums are copied into the overlapping windows.
-        starts = F.sequence(F.col("slot") - (window_s - slide_s), "slot", F.lit(slide_s))
-        windows = travel_cells(batch, slide_s).withColumn("window_start", F.explode(starts))
-        return windows.withColumn("hour_start", floor_to("window_start", HOUR))
+        first_slots = F.sequence(F.col("slot") - (window_s // slide_s - 1), "slot")
+        return travel_cells(batch, slide_s).select(F.explode(first_slots).alias("first_slot"), *SEGMENT, *sums)
 
     def add_up(windows: DataFrame) -> DataFrame:
-        return windows.groupBy("hour_start", "window_start", *SEGMENT).agg(
-            F.sum("n_reports").alias("n_reports"),
-            F.sum("spd_sum").alias("spd_sum"),
-            int_div(F.sum("spd_sum"), F.sum("n_reports")).alias("avg_spd"),
-        )
+        return windows.groupBy("first_slot", *SEGMENT).agg(*(F.sum(name).alias(name) for name in sums))
 
     selected = reports.where(in_travel_lane()).select("time_s", "spd", "lane", *SEGMENT)
-    table = UpsertTable(reports.sparkSession, table_path, SPEED_MAP_SCHEMA, "hour_start")
-    return _follow(selected, table, checkpoint_path, add_up, prepare=to_windows).drop("spd_sum")
+    table = ChangeTable(reports.sparkSession, table_path, SPEED_MAP_SCHEMA, add_up)
+    return _follow(selected, table, checkpoint_path, prepare=to_windows).select(
+        slot_start("first_slot", slide_s).alias("window_start"),
+        *SEGMENT,
+        "n_reports",
+        int_div("spd_sum", "n_reports").alias("avg_spd"),
+    )
 
 
 def stream_last_positions(reports: DataFrame, table_path: str, *, checkpoint_path: str | None = None) -> DataFrame:
@@ -67,17 +59,14 @@ def stream_last_positions(reports: DataFrame, table_path: str, *, checkpoint_pat
 
     def newest(positions: DataFrame) -> DataFrame:
         report = F.min(F.struct(greatest_first("time_s"), *READING_FIELDS))
-        return positions.groupBy("vid", "bucket").agg(
+        return positions.groupBy("vid").agg(
             F.max("time_s").alias("time_s"),
             *(report[name].alias(name) for name in READING_FIELDS),
             F.sum("n_reports").alias("n_reports"),
         )
 
-    positions = reports.select("vid", "time_s", *READING_FIELDS).withColumns(
-        {"n_reports": F.lit(1), "bucket": hash_bucket("vid", POSITION_BUCKETS)}
-    )
-    table = UpsertTable(reports.sparkSession, table_path, POSITIONS_SCHEMA, "bucket")
-    return _follow(positions, table, checkpoint_path, newest)
+    positions = reports.select("vid", "time_s", *READING_FIELDS, F.lit(1).alias("n_reports"))
+    return _follow(positions, ChangeTable(reports.sparkSession, table_path, POSITIONS_SCHEMA, newest), checkpoint_path)
 
 
 def stream_incident_warnings(
@@ -86,31 +75,24 @@ def stream_incident_warnings(
     """Keep one warning per logged incident and approaching vehicle: the earliest, at the least distance."""
 
     def earliest(warnings: DataFrame) -> DataFrame:
-        return warnings.groupBy("vid", "incident_id", "incident_day").agg(
+        return warnings.groupBy("incident_id", "vid").agg(
             F.min("warned_s").alias("warned_s"),
             F.min(F.struct("warned_s", "segments_away"))["segments_away"].alias("segments_away"),
         )
 
-    warnings = approaching_reports(reports, incident_log).select(
-        floor_to("start_s", DAY).alias("incident_day"),
-        "incident_id",
-        "vid",
-        F.col("time_s").alias("warned_s"),
-        "segments_away",
-    )
-    table = UpsertTable(reports.sparkSession, table_path, WARNINGS_SCHEMA, "incident_day")
-    return _follow(warnings, table, checkpoint_path, earliest)
+    approaching = approaching_reports(reports, incident_log)
+    warnings = approaching.select("incident_id", "vid", F.col("time_s").alias("warned_s"), "segments_away")
+    return _follow(warnings, ChangeTable(reports.sparkSession, table_path, WARNINGS_SCHEMA, earliest), checkpoint_path)
 
 
 def _follow(
     stream: DataFrame,
-    table: UpsertTable,
+    table: ChangeTable,
     checkpoint_path: str | None,
-    combine: Callable[[DataFrame], DataFrame],
     prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> DataFrame:
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(f"batch-{batch_id}", prepare(batch), combine)
+        table.upsert(batch_id, prepare(batch))
 
     process_available(stream, checkpoint_for(table.spark, [table.path], checkpoint_path), upsert)
-    return table.read().drop(table.partition_by)
+    return table.read()

@@ -1,11 +1,16 @@
 """Running a stream until it has caught up with its input."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from milepost.sources import storage
 
+BatchProcessor = Callable[[DataFrame, int], None]
+
 
 def checkpoint_for(spark: SparkSession, output_paths: Sequence[str], checkpoint_path: str | None) -> str:
     """The checkpoint of a stream's outputs: the given one, or else a folder beside the first output.
@@ -19,14 +24,42 @@ def checkpoint_for(spark: SparkSession, output_paths: Sequence[str], checkpoint_
     return checkpoint_path
 
 
-def process_available(stream: DataFrame, checkpoint_path: str, process: Callable[[DataFrame, int], None]) -> None:
-    """Hand all rows that are new to the checkpoint to ``process(rows, batch_id)``, and then return.
+@contextmanager
+def running(stream: DataFrame, checkpoint_path: str, process: BatchProcessor, **trigger) -> Iterator[StreamingQuery]:
+    """A query that hands new rows to ``process(rows, batch_id)`` for as long as the ``with`` block lasts.
 
-    After a stop, the last batch comes again with the same id and rows.
+    After a stop, the last batch comes again with the same id and rows. If ``process`` refuses its input with a
+    ValueError, that error is raised as it is rather than inside one of Spark's.
     """
-    writer = stream.writeStream.outputMode("append").foreachBatch(process)
-    query = writer.option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start()
+    refusals = []
+
+    def process_noting_refusal(rows: DataFrame, batch_id: int) -> None:
+        try:
+            process(rows, batch_id)
+        except ValueError as refusal:
+            refusals.append(refusal)
+            raise
+
+    writer = stream.writeStream.outputMode("append").foreachBatch(process_noting_refusal)
+    query = writer.option("checkpointLocation", checkpoint_path).trigger(**trigger).start()
     try:
-        query.awaitTermination()
+        yield query
+    except StreamingQueryException:
+        if refusals:
+            raise refusals[0] from None
+        raise
     finally:
         query.stop()
+
+
+def catch_up(query: StreamingQuery) -> None:
+    """Wait until a running query has processed every file that is in place now."""
+    # The first wait can be ended by a look at the folder that began before this call. The second cannot.
+    query.processAllAvailable()
+    query.processAllAvailable()
+
+
+def process_available(stream: DataFrame, checkpoint_path: str, process: BatchProcessor) -> None:
+    """Hand all rows that are new to the checkpoint to ``process``, as :func:`running` does, and then return."""
+    with running(stream, checkpoint_path, process, availableNow=True) as query:
+        query.awaitTermination()

@@ -4,36 +4,41 @@ Each window is appended once, when the watermark closes it. With no lateness all
 if an earlier delivery held a selected report of a later window. Reports with a negative time lie before
 the first watermark and are left out.
 
-One delivery is one micro-batch, whatever its number of files and however many deliveries are waiting, so
-results depend neither on the order within a delivery nor on when the job was running. A call works off
-the deliveries that have arrived and returns. Pass ``end_of_input=False`` while more are to come.
+A stream is two queries, each on one fixed path. The intake reads new text once, quarantines the invalid
+lines and stages each delivery's selected reports. These are then admitted to the windowed query one delivery
+per micro-batch, so results depend neither on the order within a delivery nor on when the job was running.
+
+A call works off the input that has arrived and returns. Pass ``end_of_input=False`` while more is to come.
+A plain file or a flat folder is one delivery, which is complete only at the end of the input.
 """
 
 import logging
 from collections.abc import Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
-from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.operators.parsing import parse_doubtful_lines, parse_lines, selected_reports
-from milepost.operators.windows import LAST_EVENT_TIME_S, with_watermark
+from milepost.operators.parsing import parse_doubtful_lines, valid_reports, without_valid_text
+from milepost.operators.windows import is_late, with_watermark
 from milepost.reports import Report, SpeedZone, exit_lane_report, segment_report, speeding_report
+from milepost.schema import REPORT_SCHEMA
 from milepost.session import SHUFFLE_PARTITIONS, derive_session
 from milepost.sources import feed, storage
 from milepost.sources.csv_reports import append_report_batch
 from milepost.sources.quarantine import quarantine_invalid_lines
 from milepost.sources.scratch import cached
-from milepost.streaming.micro_batches import checkpoint_for, process_available
+from milepost.sources.tables import NO_AGE_LIMIT, gather_partitions, replace_partitions
+from milepost.streaming.micro_batches import catch_up, checkpoint_for, process_available, running
 
 logger = logging.getLogger(__name__)
 
 # With a single stateful operator Spark judges lateness by all earlier micro-batches. When it has to allow
 # for a chain of operators it lags one batch behind, and would accept reports for a window that is closing.
 PROMPT_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
-TRAILING_BATCH_SETTING = "spark.sql.streaming.noDataMicroBatches.enabled"
+# Closed windows are written along with the next delivery, instead of in a micro-batch of their own.
+NO_TRAILING_BATCH = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 # One row per vehicle and open window outgrows the executors' heaps long before it outgrows their disks.
 STATE_ON_DISK = {
@@ -43,20 +48,28 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+STAGED_BY = ("delivery_no", "batch_id")
+# Only a row can move a watermark, so the end of the input is marked by a report without a time. A second one starts
+# the micro-batch that writes the windows which the first has closed.
+END_MARKS = ("end_of_input", "after_the_end")
+
 
-def _stream_session(spark: SparkSession, state_partitions: int | None) -> SparkSession:
-    """A session for one stream. State that needs several partitions goes to disk, unless ``spark`` says otherwise."""
-    settings = dict(PROMPT_WATERMARK)
+def _stream_session(spark: SparkSession, state_partitions: int | None, end_of_input: bool) -> SparkSession:
+    """A session for one stream. Its state goes to disk, unless ``spark`` names another state store."""
+    settings = PROMPT_WATERMARK | {key: spark.conf.get(key, value) for key, value in STATE_ON_DISK.items()}
     if state_partitions:
         settings[SHUFFLE_PARTITIONS] = str(state_partitions)
-    if state_partitions != 1:
-        settings |= {key: spark.conf.get(key, value) for key, value in STATE_ON_DISK.items()}
-    return derive_session(spark, settings)
+    return derive_session(spark, settings | NO_TRAILING_BATCH if end_of_input else settings)
 
 
 @dataclass(frozen=True)
 class ReportStream:
-    """One report's streaming query, with the record of how far it has come."""
+    """One report's queries. Besides their own checkpoints, the checkpoint folder holds:
+
+    - ``staged``: the selected reports of the deliveries that are waiting;
+    - ``admitted``: those of the deliveries that the windowed query has been given, and in the end the end marks;
+    - ``seen`` and ``newest``: markers with the deliveries' numbers, and with their greatest selected times.
+    """
 
     spark: SparkSession
     report: Report
@@ -64,45 +77,78 @@ class ReportStream:
     checkpoint_path: str
     allowed_lateness_s: int
 
-    @property
-    def _deliveries_folder(self) -> str:
-        return f"{self.checkpoint_path}/deliveries"
-
-    @property
-    def _end_folder(self) -> str:
-        return f"{self.checkpoint_path}/end_of_input"
-
-    def taken_deliveries(self) -> set[int]:
-        return {int(name) for name in storage.list_names(self.spark, self._deliveries_folder)}
-
-    def is_closed(self) -> bool:
-        return storage.exists(self.spark, self._end_folder)
-
-    def take_delivery(self, feed_path: str, delivery_no: int, *, flush: bool) -> None:
-        """Add a delivery to the open windows.
-
-        The windows that it closes are written by the next micro-batch; ``flush`` runs an empty one for that.
-        """
-        lines = feed.stream_lines(self.spark, feed.delivery_path(feed_path, delivery_no))
-        selected = selected_reports(lines, self.report.selection).where("time_s >= 0")
-        self._advance(with_watermark(selected, self.allowed_lateness_s), flush=flush)
-        storage.write_marker(self.spark, f"{self._deliveries_folder}/{delivery_no}")
-        logger.info("took delivery %d of %s", delivery_no, feed_path)
-
-    def close(self) -> None:
-        """Write all windows that are still open.
-
-        Only a row can move a watermark, so the stream reads a marker file as one empty report from beyond
-        the end of time. The marker's own window never closes and is never written.
-        """
-        storage.write_marker(self.spark, f"{self._end_folder}/{uuid4().hex}")
-        marker = parse_lines(feed.stream_lines(self.spark, self._end_folder))
-        end_of_time = F.lit(LAST_EVENT_TIME_S + self.report.window_s + self.allowed_lateness_s)
-        self._advance(with_watermark(marker, self.allowed_lateness_s, end_of_time), flush=True)
-
-    def _advance(self, reports: DataFrame, *, flush: bool) -> None:
-        self.spark.conf.set(TRAILING_BATCH_SETTING, flush)
-        process_available(self.report.summarise(reports), f"{self.checkpoint_path}/windows", self._append)
+    def take_in(self, feed_path: str, quarantine_path: str, *, is_plain: bool, strict: bool) -> None:
+        """Validate the feed's new files, and stage the reports that are selected and not late."""
+
+        def stage(parsed: DataFrame, batch_id: int) -> None:
+            with cached(parsed.withColumn("batch_id", F.lit(batch_id))) as parsed:
+                quarantine_invalid_lines(parsed, quarantine_path, strict=strict, partition_by=STAGED_BY)
+                selected = valid_reports(parsed).where(self.report.selection).where("time_s >= 0")
+                on_time = selected.where(~is_late(self.report.window_s, self._watermarks(selected)))
+                replace_partitions(gather_partitions(on_time, STAGED_BY), self._folder("staged"), STAGED_BY)
+
+        delivery_no = F.lit(feed.ONLY_DELIVERY) if is_plain else feed.delivery_of_file()
+        lines = feed.stream_lines(self.spark, feed_path).withColumn("delivery_no", delivery_no)
+        needed = without_valid_text(parse_doubtful_lines(lines, also=self.report.selection))
+        process_available(needed, self._folder("intake"), stage)
+
+    def check_order(self, deliveries: Sequence[int]) -> None:
+        """Note the deliveries as seen, unless one has arrived after a higher one or after the end of the input."""
+        admitted, staged = self._deliveries("admitted"), self._deliveries("staged")
+        seen = set(map(int, storage.list_names(self.spark, self._folder("seen"))))
+        new = sorted(set(deliveries) - seen)
+        if (new or staged) and self._is_closed():
+            raise ValueError(f"deliveries {new + staged} came after the end of the input of {self.checkpoint_path}")
+        if new and seen and new[0] < max(seen):
+            raise ValueError(f"delivery {new[0]} came after delivery {max(seen)}; give it a higher number")
+        if staged and admitted and staged[0] <= admitted[-1]:
+            raise ValueError(f"delivery {staged[0]} got more files after it had been streamed")
+        for number in new:
+            storage.write_marker(self.spark, self._folder(f"seen/{number}"))
+
+    def advance(self, *, end_of_input: bool) -> None:
+        """Add the staged deliveries to the open windows one by one, and write the windows that close."""
+        storage.make_folder(self.spark, self._folder("admitted"))
+        reader = self.spark.readStream.schema(REPORT_SCHEMA).option("maxFileAge", NO_AGE_LIMIT)
+        reports = reader.parquet(self._folder("admitted"), recursiveFileLookup=True)
+        summaries = self.report.summarise(with_watermark(reports, self.report.window_s, self.allowed_lateness_s))
+        with running(summaries, self._folder("windows"), self._append, processingTime="0 seconds") as query:
+            # A delivery that was admitted just before a stop must not share a batch with the next.
+            catch_up(query)
+            for number in self._deliveries("staged"):
+                name = f"delivery_no={number}"
+                storage.move(self.spark, self._folder(f"staged/{name}"), self._folder(f"admitted/{name}"))
+                catch_up(query)
+                logger.info("took delivery %d into %s", number, self.checkpoint_path)
+            for name in END_MARKS if end_of_input else ():
+                self._admit_end_mark(self._folder(f"admitted/{name}"))
+                catch_up(query)
+
+    def _admit_end_mark(self, path: str) -> None:
+        if not storage.exists(self.spark, path):
+            with storage.published_at_once(self.spark, path) as draft:
+                self.spark.sql("SELECT CAST(NULL AS BIGINT) AS time_s").write.parquet(draft)
+
+    def _folder(self, name: str) -> str:
+        return f"{self.checkpoint_path}/{name}"
+
+    def _deliveries(self, folder: str) -> list[int]:
+        names = map(feed.DELIVERY_FOLDER.fullmatch, storage.list_names(self.spark, self._folder(folder)))
+        return sorted(int(name[1]) for name in names if name)
+
+    def _is_closed(self) -> bool:
+        return storage.exists(self.spark, self._folder(f"admitted/{END_MARKS[0]}"))
+
+    def _watermarks(self, selected: DataFrame) -> Column:
+        """Record the new deliveries' greatest times, and give each report the watermark of the deliveries below."""
+        recorded = {tuple(map(int, name.split("_"))) for name in storage.list_names(self.spark, self._folder("newest"))}
+        arrived = set(map(tuple, selected.groupBy("delivery_no").agg(F.max("time_s")).collect()))
+        for number, newest_s in arrived - recorded:
+            storage.write_marker(self.spark, self._folder(f"newest/{number}_{newest_s}"))
+        numbers = [number for number, _ in arrived]
+        newest = [max((time_s for lower, time_s in recorded | arrived if lower < n), default=0) for n in numbers]
+        by_delivery = F.map_from_arrays(F.lit(numbers).cast("array<int>"), F.lit(newest).cast("array<bigint>"))
+        return by_delivery[F.col("delivery_no")] - self.allowed_lateness_s
 
     def _append(self, summaries: DataFrame, batch_id: int) -> None:
         """A window leaves the state whole, in one batch, so rolling it up further needs no more state."""
@@ -124,7 +170,7 @@ def stream_report(
     end_of_input: bool = True,
     state_partitions: int | None = None,
 ) -> None:
-    """Feed the deliveries under ``input_path`` that are new to the checkpoint into a report's stream.
+    """Feed whatever at ``input_path`` is new to the checkpoint into a report's stream.
 
     The checkpoint and the quarantine default to folders beside the first output. With ``strict`` an invalid
     line fails the call before any new delivery is taken. ``end_of_input`` closes the open windows, for good.
@@ -132,20 +178,17 @@ def stream_report(
     """
     checkpoint_path = checkpoint_for(spark, output_paths, checkpoint_path)
     quarantine_path = quarantine_path or storage.beside(output_paths[0], "quarantine")
-    session = _stream_session(spark, state_partitions)
+    session = _stream_session(spark, state_partitions, end_of_input)
     stream = ReportStream(session, report, output_paths, checkpoint_path, allowed_lateness_s)
 
-    waiting = sorted(set(feed.list_deliveries(spark, input_path)) - stream.taken_deliveries())
-    if waiting:
-        if stream.is_closed():
-            raise ValueError(f"deliveries {waiting} came after the end of the input of {checkpoint_path}")
-        parsed = parse_doubtful_lines(feed.read_deliveries(spark, input_path, waiting))
-        quarantine_invalid_lines(parsed, quarantine_path, strict=strict, partition_by=["delivery_no"])
-    for delivery_no in waiting:
-        nothing_follows = delivery_no == waiting[-1] and not end_of_input
-        stream.take_delivery(input_path, delivery_no, flush=nothing_follows)
-    if end_of_input:
-        stream.close()
+    deliveries = feed.list_deliveries(spark, input_path)
+    stream.check_order(deliveries)
+    if storage.list_names(spark, input_path):
+        stream.take_in(input_path, quarantine_path, is_plain=not deliveries, strict=strict)
+        # The intake may have found files that arrived just now.
+        stream.check_order(feed.list_deliveries(spark, input_path))
+    if deliveries or end_of_input:
+        stream.advance(end_of_input=end_of_input)
 
 
 def stream_exit_lane_counts(spark: SparkSession, input_path: str, output_path: str, **options) -> None:

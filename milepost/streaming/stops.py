@@ -4,22 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.analytics.incidents import MIN_STOP_REPORTS, SPOT, find_stops, standstills
-from milepost.functions.arithmetic import floor_to, hash_bucket
+from milepost.functions.arithmetic import floor_to, slot_number, slot_start
 from milepost.schema import HOUR, MAX_REPORT_GAP_S
 from milepost.sources import storage
 from milepost.sources.scratch import cached
-from milepost.sources.upsert import UpsertTable, in_partitions
+from milepost.sources.tables import gather_partitions, read_table, replace_partitions
+from milepost.sources.upsert import ChangeTable, in_partitions
 from milepost.streaming.micro_batches import checkpoint_for, process_available
 
-STANDSTILLS_SCHEMA = "vid bigint, xway int, dir int, lane int, pos int, time_s bigint, hour_start bigint"
-ALERTS_SCHEMA = (
-    "vid bigint, xway int, dir int, lane int, pos int, "
-    "start_s bigint, end_s bigint, alert_s bigint, n_times bigint, bucket int"
-)
 STANDING_VEHICLE = ["vid", *SPOT]
-
-# Part of the stored layout. Alerts are not split by time, because a late report can move their start.
-ALERT_BUCKETS = 16
+STANDING_VEHICLE_DDL = "vid bigint, xway int, dir int, lane int, pos int"
+STANDSTILLS_SCHEMA = f"{STANDING_VEHICLE_DDL}, time_s bigint, hour_start bigint, batch_id bigint"
+STANDSTILL_PARTITIONS = ("hour_start", "batch_id")
+# A version without ``n_times`` withdraws the alert of its start: a late report has moved that start.
+ALERTS_SCHEMA = f"{STANDING_VEHICLE_DDL}, start_s bigint, batch_id bigint, end_s bigint, alert_s bigint, n_times bigint"
 
 # Standstills too few to have raised an alert lie within this time of any report that joins them.
 UNALERTED_REACH_S = (MIN_STOP_REPORTS - 1) * MAX_REPORT_GAP_S
@@ -28,40 +26,40 @@ UNALERTED_REACH_S = (MIN_STOP_REPORTS - 1) * MAX_REPORT_GAP_S
 def stream_stop_alerts(reports: DataFrame, table_path: str, *, checkpoint_path: str | None = None) -> DataFrame:
     """Keep a table with one alert per stop, and return it. A late report can extend a stop or unite two.
 
-    The standstill reports are kept in a second table beside the alerts. A micro-batch works out again only
-    the stops of the vehicles and spots that it mentions, from only the hours that can bear on them.
+    The standstill reports are appended to a second table beside the alerts. A micro-batch works out and writes
+    only the stops of the vehicles and spots that it mentions, from only the hours that can bear on them.
     """
-    spark = reports.sparkSession
-    history = UpsertTable(spark, storage.beside(table_path, "standstills"), STANDSTILLS_SCHEMA, "hour_start")
-    alerts = UpsertTable(spark, table_path, ALERTS_SCHEMA, "bucket")
+    spark, history_path = reports.sparkSession, storage.beside(table_path, "standstills")
+    alerts = ChangeTable(spark, table_path, ALERTS_SCHEMA, _latest_versions)
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        step = f"batch-{batch_id}"
+        this_batch = F.lit(batch_id).cast("bigint")
         with cached(batch):
-            history.upsert(step, batch, lambda rows: rows.distinct())
-            if batch_id == 0:
-                alerts.revise(step, lambda _: _with_bucket(find_stops(batch)))
-            else:
-                alerts.revise(step, lambda stored: _revised_buckets(stored, history.read(), batch))
+            new_rows = gather_partitions(batch.withColumn("batch_id", this_batch), STANDSTILL_PARTITIONS)
+            replace_partitions(new_rows, history_path, STANDSTILL_PARTITIONS)
+            changes = _changes(alerts.versions(), read_table(spark, history_path, STANDSTILLS_SCHEMA), batch)
+            alerts.upsert(batch_id, changes.withColumn("batch_id", this_batch))
 
     standing = standstills(reports).withColumn("hour_start", floor_to("time_s", HOUR))
-    process_available(standing, checkpoint_for(spark, [alerts.path, history.path], checkpoint_path), revise)
-    return alerts.read().drop("bucket")
+    process_available(standing, checkpoint_for(spark, [table_path, history_path], checkpoint_path), revise)
+    return alerts.read().dropna(subset="n_times").drop("batch_id")
 
 
-def _with_bucket(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("bucket", hash_bucket("vid", ALERT_BUCKETS))
+def _latest_versions(alerts: DataFrame) -> DataFrame:
+    """The last batch's version of each alert. Within a batch, a renewal beats a withdrawal."""
+    latest = F.max(F.struct("batch_id", "end_s", "alert_s", "n_times")).alias("latest")
+    return alerts.groupBy(*STANDING_VEHICLE, "start_s").agg(latest).select(*STANDING_VEHICLE, "start_s", "latest.*")
 
 
-def _revised_buckets(stored: DataFrame, history: DataFrame, arrived: DataFrame) -> DataFrame:
+def _changes(versions: DataFrame, history: DataFrame, arrived: DataFrame) -> DataFrame:
+    """For the vehicles and spots with new reports: their old alerts withdrawn, and their alerts as they are now."""
     mentioned = arrived.select(*STANDING_VEHICLE).distinct()
-    alerts = in_partitions(stored, _with_bucket(arrived).select("bucket"))
+    raised = _latest_versions(versions.join(mentioned, STANDING_VEHICLE, "left_semi")).dropna(subset="n_times")
 
-    time_s = F.col("time_s")
-    around_reports = arrived.select(time_s - UNALERTED_REACH_S, time_s + UNALERTED_REACH_S)
-    spans = alerts.join(mentioned, STANDING_VEHICLE, "left_semi").select("start_s", "end_s").union(around_reports)
-    hours = F.sequence(floor_to("start_s", HOUR), "end_s", F.lit(HOUR))
-    nearby = in_partitions(history, spans.select(F.explode(hours).alias("hour_start")))
+    reach = (F.coalesce(F.try_add("time_s", F.lit(way * UNALERTED_REACH_S)), "time_s") for way in (-1, 1))
+    spans = raised.select("start_s", "end_s").union(arrived.select(*reach))
+    hours = spans.select(F.explode(F.sequence(slot_number("start_s", HOUR), slot_number("end_s", HOUR))).alias("hour"))
+    nearby = in_partitions(history, hours.select(slot_start("hour", HOUR).alias("hour_start")))
 
-    renewed = _with_bucket(find_stops(nearby.join(mentioned, STANDING_VEHICLE, "left_semi")))
-    return renewed.unionByName(alerts.join(mentioned, STANDING_VEHICLE, "left_anti"))
+    renewed = find_stops(nearby.join(mentioned, STANDING_VEHICLE, "left_semi"))
+    return renewed.unionByName(raised.select(*STANDING_VEHICLE, "start_s"), allowMissingColumns=True)

@@ -7,7 +7,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from milepost.plans import ingestion, live
-from milepost.sources import upsert
+from milepost.sources import storage
+from milepost.sources.quarantine import InvalidLineError
 from milepost.sources.tables import TABLE_SCHEMAS, load_table, stream_reports
 from milepost.streaming import distinct
 from milepost.streaming.journeys import stream_journeys
@@ -37,15 +38,16 @@ def test_table_is_the_same_for_any_arrival_order_and_after_a_stop(
 ):
     def run():
         static = [load_table(spark, awkward_dir, name) for name in static_tables]
-        return stream(stream_reports(spark, str(tmp_path)), *static, str(tmp_path / "table"))
+        return stream(stream_reports(spark, str(tmp_path), batch_bytes=1), *static, str(tmp_path / "table"))
 
     scrambled = pq.read_table(f"{awkward_dir}/position_reports.parquet")
     half = len(scrambled) // 2
     add_reports(tmp_path, scrambled[:half])
     run()
 
-    add_reports(tmp_path, scrambled[half:])
-    fail_once(monkeypatch, upsert, "replace_partitions", after_call=1)
+    add_reports(tmp_path, scrambled[half:-100])
+    add_reports(tmp_path, scrambled[-100:])
+    fail_once(monkeypatch, storage, "write_marker", after_call=1)
     with pytest.raises(StreamingQueryException, match="stopped by the test"):
         run()
 
@@ -82,6 +84,24 @@ def test_a_late_report_unites_a_stop_of_many_hours_with_a_short_standstill(send)
     assert spans([10_710, 10_710]) == [(0, 10_980, 270, len(long_stop) + 4)]
 
 
+def test_a_late_report_that_moves_a_start_leaves_one_alert(send):
+    send(stream_stop_alerts, [report(time_s=time_s, spd=0) for time_s in (90, 120, 150, 180)])
+    assert [row[-4:] for row in send(stream_stop_alerts, [report(time_s=0, spd=0)])] == [(0, 180, 150, 5)]
+
+
+@pytest.mark.parametrize("stream", [stream_last_positions, stream_stop_alerts])
+def test_a_small_batch_into_a_large_table_writes_only_its_own_rows(send, tmp_path, stream):
+    def stored_files() -> set:
+        return set((tmp_path / "table").rglob("*.parquet"))
+
+    send(stream, [report(vid=vid, time_s=time_s, spd=0) for vid in range(2000) for time_s in (0, 30, 60, 90)])
+    before = stored_files()
+    assert len(send(stream, [report(vid=vid, time_s=120, spd=0) for vid in range(35)])) == 2000
+
+    assert before <= stored_files()
+    assert sum(pq.read_metadata(file).num_rows for file in stored_files() - before) == 35
+
+
 def test_distinct_reports_survive_a_stop_and_copies_in_later_batches(spark, awkward_dir, tmp_path, monkeypatch):
     def run(**options):
         return distinct.stream_distinct_reports(spark, str(tmp_path / "feed"), str(tmp_path / "table"), **options)
@@ -92,7 +112,7 @@ def test_distinct_reports_survive_a_stop_and_copies_in_later_batches(spark, awkw
     run()
 
     write_lines(tmp_path / "feed" / "second.txt", ["junk", *lines])
-    with pytest.raises(StreamingQueryException, match="invalid report line"):
+    with pytest.raises(InvalidLineError, match="invalid report line"):
         run(strict=True)
     fail_once(monkeypatch, distinct, "replace_partitions", after_call=1)
     with pytest.raises(StreamingQueryException, match="stopped by the test"):

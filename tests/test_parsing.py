@@ -1,6 +1,5 @@
 import pytest
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from milepost.operators.parsing import (
@@ -83,18 +82,16 @@ def test_export_writes_nulls_as_empty_fields_and_refuses_an_existing_path(spark,
 
 
 @pytest.mark.parametrize(
-    "line", ["1,2,3,0,4,0,5", "1,2,3,0,4,0,5,6,7", "1,2,3.5,0,4,0,5,6", '1,2,"3",0,4,0,5,6', f"1,2,3,0,4,0,5,{2**31}"]
+    "line",
+    ["", "  ", "1,2,3,0,4,0,5", "1,2,3,0,4,0,5,6,7", "1,2,x,0,4,0,5,6", "1,2,3.5,0,4,0,5,6", '1,2,"3",0,4,0,5,6']
+    + [f"1,2,3,0,4,0,5,{2**31}"],
 )
-def test_typed_scan_fails_on_a_line_that_does_not_fit(spark, tmp_path, line):
+def test_typed_scan_fails_on_a_line_that_does_not_fit_whichever_columns_are_used(spark, tmp_path, line):
     write_lines(tmp_path / "delivery_no=1" / "reports.csv", ["1,2,3,0,4,0,5,6", line])
-    with pytest.raises(Py4JJavaError, match="MALFORMED"):
-        feed.scan_reports(spark, str(tmp_path)).collect()
-
-
-def test_typed_scan_counts_the_fields_even_if_none_is_used(spark, tmp_path):
-    file = write_lines(tmp_path / "reports.csv", ["1,2,3,0,4,0,5"])
-    with pytest.raises(Py4JJavaError, match="MALFORMED"):
-        feed.scan_reports(spark, file).count()
+    reports = feed.scan_reports(spark, str(tmp_path))
+    for action in (reports.collect, reports.select("vid").collect, reports.count):
+        with pytest.raises(SparkRuntimeException, match="MALFORMED"):
+            action()
 
 
 def test_typed_scan_reads_a_file_outside_any_delivery(spark, tmp_path):

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from milepost.sources import storage
 from milepost.sources.quarantine import InvalidLineError
 from milepost.streaming import reports as streams
 from tests import worked_example as example
@@ -35,7 +36,7 @@ def test_hours_are_appended_as_they_close_and_late_reports_are_dropped(spark, fe
     deliver(feed, 2, [exit_line(20), exit_line(3700)])
     assert run() == ["0,0,4,2", "3600,0,4,2"]
     assert run() == ["0,0,4,2", "3600,0,4,2"]
-    assert rows_of(spark.read.parquet(f"{tmp_path}/counts_quarantine")) == [("junk", "too_few_fields", None, 1)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/counts_quarantine")) == [("junk", "too_few_fields", None, 1, 0)]
 
     deliver(feed, 3, [exit_line(7200)])
     with pytest.raises(ValueError, match="after the end of the input"):
@@ -63,8 +64,8 @@ def test_an_ordered_feed_gives_the_batch_result(spark, feed, tmp_path):
     assert csv_lines(tmp_path / "speeders") == example.SPEEDERS
 
 
-# Each batch writes twice: call 3 is in the second delivery's batch, and call 7 in the one that closes the input.
-@pytest.mark.parametrize("failing_call", [3, 7])
+# Each batch writes twice: call 3 is in the batch that writes the first hours, and call 5 in the one with the last.
+@pytest.mark.parametrize("failing_call", [3, 5])
 def test_a_stop_between_the_two_outputs_loses_and_repeats_nothing(spark, feed, tmp_path, monkeypatch, failing_call):
     deliver(feed, 1, example.FEED)
     deliver(feed, 2, ["40,99,100,0,1,0,11,58000"])
@@ -79,6 +80,57 @@ def test_a_stop_between_the_two_outputs_loses_and_repeats_nothing(spark, feed, t
     assert csv_lines(tmp_path / "fastest") == example.FASTEST
 
 
+@pytest.mark.parametrize(("module", "function"), [(streams, "replace_partitions"), (storage, "move")])
+def test_a_stop_while_staging_or_admitting_changes_no_result(spark, feed, tmp_path, monkeypatch, module, function):
+    deliver(feed, 1, [exit_line(0), exit_line(3600)])
+    deliver(feed, 2, [exit_line(1), exit_line(3601)])
+    fail_once(monkeypatch, module, function, after_call=1)
+
+    with pytest.raises((StreamingQueryException, RuntimeError), match="stopped by the test"):
+        streams.stream_exit_lane_counts(spark, str(feed), str(tmp_path / "counts"))
+    deliver(feed, 3, [exit_line(2), exit_line(3602)])
+    streams.stream_exit_lane_counts(spark, str(feed), str(tmp_path / "counts"))
+
+    assert csv_lines(tmp_path / "counts") == ["0,0,4,1", "3600,0,4,3"]
+
+
+def test_lateness_holds_for_times_beyond_the_range_of_timestamps(spark, feed, tmp_path):
+    in_microseconds = 1_700_000_000_000_000
+    deliver(feed, 1, [exit_line(in_microseconds)])
+    deliver(feed, 2, [exit_line(1_600_000_000_000_000), exit_line(in_microseconds + 1), exit_line(2**63 - 1)])
+    streams.stream_exit_lane_counts(spark, str(feed), str(tmp_path / "counts"))
+    assert csv_lines(tmp_path / "counts") == [f"{in_microseconds},0,4,2", f"{2**63 - 1},0,4,1"]
+
+
+def test_a_delivery_that_lands_after_a_higher_one_is_refused_until_it_is_renumbered(spark, feed, tmp_path):
+    def run(**options) -> None:
+        streams.stream_exit_lane_counts(spark, str(feed), str(tmp_path / "counts"), **options)
+
+    deliver(feed, 2, [exit_line(3600)])
+    run(end_of_input=False)
+    deliver(feed, 1, [exit_line(3601)])
+    with pytest.raises(ValueError, match="delivery 1 came after delivery 2"):
+        run()
+
+    (feed / "delivery_no=1").rename(feed / "delivery_no=3")
+    run()
+    assert csv_lines(tmp_path / "counts") == ["3600,0,4,2"]
+
+
+def test_a_plain_file_is_one_delivery(spark, tmp_path):
+    file = write_lines(tmp_path / "reports.txt", reversed(example.FEED))
+    streams.stream_speeding_report(spark, file, str(tmp_path / "speeders"), example.ZONE)
+    assert csv_lines(tmp_path / "speeders") == example.SPEEDERS
+
+
+def test_nothing_in_a_flat_folder_is_late_even_in_a_later_run(spark, feed, tmp_path):
+    write_lines(feed / "a.txt", [exit_line(7200), exit_line(1)])
+    streams.stream_exit_lane_counts(spark, str(feed), str(tmp_path / "counts"), end_of_input=False)
+    write_lines(feed / "b.txt", [exit_line(0), "junk"])
+    streams.stream_exit_lane_counts(spark, str(feed), str(tmp_path / "counts"))
+    assert csv_lines(tmp_path / "counts") == ["0,0,4,2", "7200,0,4,1"]
+
+
 def test_strict_mode_fails_on_an_invalid_line(spark, feed, tmp_path):
     deliver(feed, 1, [exit_line(0), "junk"])
     with pytest.raises(InvalidLineError, match="too_few_fields"):
@@ -92,6 +144,7 @@ def test_a_new_checkpoint_refuses_an_existing_output(spark, feed, tmp_path):
 
 
 def test_files_outside_a_delivery_are_not_silently_ignored(spark, feed, tmp_path):
+    deliver(feed, 1, [exit_line(0)])
     write_lines(feed / "stray.txt", [exit_line(0)])
     with pytest.raises(ValueError, match="stray.txt"):
         streams.stream_exit_lane_counts(spark, str(feed), str(tmp_path / "counts"))
