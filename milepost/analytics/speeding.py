@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.analytics.vehicles import usable_checks
-from milepost.functions.arithmetic import difference, int_div
+from milepost.functions.arithmetic import difference, int_div, slot_number
 from milepost.functions.predicates import is_eastbound
 from milepost.operators.aggregates import is_speeding, passages, speeder_lists
 from milepost.operators.intervals import join_intervals
+from milepost.operators.joins import join_lookup
 from milepost.operators.running import with_earlier_totals
 from milepost.operators.runs import find_runs
 from milepost.operators.tracks import track_points
@@ -53,7 +54,7 @@ def find_repeat_speeders(reports: DataFrame, zone: SpeedZone, min_offences: int
         .groupBy("vid")
         .agg(
             F.count("*").alias("n_passages"),
-            F.count(offence).alias("n_speeding"),
+            F.count_if(is_speeding(zone.speed_limit)).alias("n_speeding"),
             F.min(offence).alias("first_window_start"),
             F.max(offence).alias("last_window_start"),
             F.max("avg_spd").alias("top_avg_spd"),
@@ -93,7 +94,9 @@ def speeders_by_zone(reports: DataFrame, zones: DataFrame) -> DataFrame:
     """The speeding report of every usable zone in a table of zones, from one pass over the reports."""
     usable = check_zones(zones).where(F.isnull("problem")).select("zone_id", *ZONE_SETTINGS)
     eastbound = reports.where(is_eastbound())
-    in_zones = join_intervals(eastbound, usable, [], at="seg", first="start_seg", last="end_seg", bucket_bits=0)
+    in_zones = join_intervals(
+        eastbound, usable, [], at="seg", first="start_seg", last="end_seg", bucket_bits=0, salt_by="time_s"
+    )
     zone_passages = passages(in_zones, F.col("window_s"), by=["zone_id", "speed_limit"])
     return speeder_lists(zone_passages, F.col("speed_limit"), by=["zone_id"])
 
@@ -102,8 +105,13 @@ def check_sections(reports: DataFrame, zone: SpeedZone) -> DataFrame:
     """Each crossing of the zone's stretch, with the speed from distance and time beside the reported one.
 
     A crossing ends when the vehicle reports from anywhere else, another expressway included, or falls silent.
+    A report that cuts a crossing in two lies close to a report from the stretch, in the same short block of time,
+    so all other blocks are left out before any track is sorted.
     """
-    points = track_points(reports).withColumn("crossed_xway", F.when(zone.selection(), F.col("xway")))
+    in_blocks = reports.withColumn("block", slot_number("time_s", MAX_REPORT_GAP_S))
+    crossing_blocks = in_blocks.where(zone.selection()).select("vid", "block").distinct()
+    nearby = join_lookup(in_blocks, crossing_blocks, ["vid", "block"], "left_semi", salt_by="time_s")
+    points = track_points(nearby).withColumn("crossed_xway", F.when(zone.selection(), F.col("xway")))
     runs = find_runs(
         points,
         ["vid"],

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.operators.joins import join_counted
+from milepost.operators.joins import join_lookup
 
 # Each tier's buckets are 2**7 times as wide as the tier's below, and an interval covers at most that many.
 TIER_BITS = 7
@@ -16,14 +16,25 @@ def _bucket(value: str, bits: Column) -> Column:
 
 
 def join_intervals(
-    rows: DataFrame, intervals: DataFrame, keys: Sequence[str], *, at: str, first: str, last: str, bucket_bits: int
+    rows: DataFrame,
+    intervals: DataFrame,
+    keys: Sequence[str],
+    *,
+    at: str,
+    first: str,
+    last: str,
+    bucket_bits: int,
+    salt_by: str | None = None,
 ) -> DataFrame:
     """Pair each row of a batch or stream with every interval of its key that contains its ``at`` column.
 
     Intervals run from their ``first`` to their ``last`` column, both included; reversed and null bounds
     contain nothing. An interval is listed under each bucket of ``2**bucket_bits`` values that it overlaps.
-    One that would take too many is listed under wider buckets instead, so no interval is too long.
+    One that would take too many is listed under wider buckets instead, so no interval is too long. A row looks
+    only into the widths that its own key has, so a long interval costs nothing on other keys. If the rows must
+    be shuffled, those of one key are spread by their ``salt_by`` column, or else by ``at``.
     """
+    salt_by = salt_by or at
 
     def is_wide_enough(bits: Column) -> Column:
         return F.try_subtract(_bucket(last, bits), _bucket(first, bits)) < 2**TIER_BITS
@@ -34,10 +45,12 @@ def join_intervals(
         .withColumn("tier", F.filter(tiers, is_wide_enough)[0])
         .withColumn("bucket", F.explode(F.sequence(_bucket(first, tier), _bucket(last, tier))))
     )
-    # One row per tier, of which there are at most ten.
-    rows_per_tier = dict(listed.groupBy("tier").count().collect())
-
-    probes = rows.withColumn("tier", F.explode(F.lit(sorted(rows_per_tier) or [bucket_bits])))
-    probes = probes.withColumn("bucket", _bucket(at, tier))
-    candidates = join_counted(probes, listed, sum(rows_per_tier.values()), ["bucket", "tier", *keys], salt_by=at)
+    # A key has at most ten tiers.
+    tiers_in_use = listed.groupBy(*keys).agg(F.collect_set("tier").alias("tiers"))
+    if keys:
+        probes = join_lookup(rows, tiers_in_use, keys, salt_by=salt_by)
+    else:
+        probes = rows.withColumn("tiers", F.lit(tiers_in_use.first().tiers).cast("array<int>"))
+    probes = probes.withColumn("tier", F.explode("tiers")).withColumn("bucket", _bucket(at, tier)).drop("tiers")
+    candidates = join_lookup(probes, listed, ["bucket", "tier", *keys], salt_by=salt_by)
     return candidates.where(F.col(at).between(F.col(first), F.col(last))).drop("tier", "bucket")

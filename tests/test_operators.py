@@ -7,6 +7,7 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from milepost.operators import intervals as interval_joins
 from milepost.operators.components import connected_components
 from milepost.operators.intervals import join_intervals
 from milepost.operators.joins import join_lookup
@@ -75,7 +76,7 @@ def test_percentiles_are_values_of_the_data(spark, series):
 
 
 @pytest.mark.usefixtures("either_join")
-def test_intervals_of_any_length_match_each_row_once(spark, series):
+def test_intervals_of_any_length_match_each_row_once(spark, series, either_join):
     bounds = [(0, 0), (-5, 5), (-5, 5), (5, -5), (None, 5), (-80, 80), (-(2**40), -1), (-(2**63), 2**63 - 1)]
     intervals = [(number % 3, number, first, last) for number, (first, last) in enumerate(bounds)]
     expected = [
@@ -93,6 +94,22 @@ def test_intervals_of_any_length_match_each_row_once(spark, series):
     assert rows_of(joined.select("number", "time_s")) == expected
 
 
+def test_a_very_long_interval_adds_probes_only_on_its_own_key(spark, series, monkeypatch, either_join):
+    joined_rows = []
+
+    def noting_rows(rows, *arguments, **options):
+        joined_rows.append(rows)
+        return join_lookup(rows, *arguments, **options)
+
+    monkeypatch.setattr(interval_joins, "join_lookup", noting_rows)
+    lookup = frame(spark, [(0, 0, 5), (1, 0, 5), (1, 0, 10**9)], "key int, first_s bigint, last_s bigint")
+    rows = frame(spark, series, SERIES)
+    join_intervals(rows, lookup, ["key"], at="time_s", first="first_s", last="last_s", bucket_bits=0)
+
+    keys = [key for key, *_ in series]
+    assert rows_of(joined_rows[-1].groupBy("key").count()) == [(0, keys.count(0)), (1, 2 * keys.count(1))]
+
+
 def test_a_lookup_is_broadcast_only_if_small(spark, series, capsys, either_join):
     names = {0: "zero", 2: "two", 9: "nine"}
     lookup = frame(spark, names.items(), "key int, name string")
