@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from milepost.analytics.vehicles import find_cloned_ids
 from milepost.functions.arithmetic import floor_to, truncated_mean
 from milepost.functions.predicates import has_plausible_speed, is_too_far
 from milepost.operators.cells import heading
@@ -41,15 +42,22 @@ TRANSFER_PENALTY_MPH = 60
 TYPICAL_SPD = 55
 
 
-def find_shared_ids(reports: DataFrame, slot_s: int = 120, min_slots: int = 3) -> DataFrame:
-    """The ids that, in ``min_slots`` short slots of time, were in places too far apart for one vehicle.
+def find_shared_ids(reports: DataFrame, min_proofs: int = 3) -> DataFrame:
+    """The ids that did at least ``min_proofs`` times what no one vehicle can. One wrong value can fake two proofs.
 
-    Unlike following each track, this needs no sort, and it sees vehicles that always report in the same second.
+    A proof is a jump along the id's track, or a beat of the reporting rhythm in which the id was on two
+    carriageways or in places too far apart. The beats show vehicles that drive side by side on different
+    expressways, and those that always report in the same second.
     """
-    slots = reports.where(F.col("seg").between(0, N_SEGMENTS - 1)).groupBy("vid", floor_to("time_s", slot_s))
-    is_impossible = is_too_far(F.max("seg") - F.min("seg"), F.max("time_s") - F.min("time_s"))
-    verdicts = slots.agg(is_impossible.alias("is_impossible"))
-    return verdicts.where("is_impossible").groupBy("vid").count().where(F.col("count") >= min_slots).select("vid")
+    seg = F.when(F.col("seg").between(0, N_SEGMENTS - 1), F.col("seg"))
+    is_impossible = (
+        (F.min("xway") < F.max("xway"))
+        | (F.min("dir") < F.max("dir"))
+        | is_too_far(F.max(seg) - F.min(seg), F.max("time_s") - F.min("time_s"))
+    )
+    beats = reports.groupBy("vid", floor_to("time_s", REPORT_INTERVAL_S)).agg(is_impossible.alias("is_impossible"))
+    in_two_places = beats.where("is_impossible").groupBy("vid").count().where(F.col("count") >= min_proofs)
+    return in_two_places.select("vid").union(find_cloned_ids(reports, min_proofs).select("vid")).distinct()
 
 
 def split_shared_ids(reports: DataFrame) -> DataFrame:

@@ -2,8 +2,10 @@ from pyspark.sql import functions as F
 
 from milepost.analytics.shared_ids import find_shared_ids, split_shared_ids, split_tracks
 from milepost.analytics.trips import MAX_TRIP_GAP_S
+from milepost.plans import identities
 from milepost.schema import READING_FIELDS
 from milepost.sources.tables import load_reports
+from tests.awkward_tables import write_tables
 from tests.support import report, reports_frame, rows_of
 
 TRACK = ["track_start_s", "track_no"]
@@ -36,6 +38,27 @@ def test_vehicles_behind_one_id_get_their_own_speeds(spark):
     ]
 
 
+def test_brief_and_side_by_side_sharing_is_split_but_a_glitch_or_a_transfer_is_not(spark, tmp_path):
+    ten_minutes = list(range(0, 600, 30))
+    side_by_side = drive(1, ten_minutes, 55, 100_000) + drive(1, [t + 9 for t in ten_minutes], 70, 100_000, xway=1)
+    brief = drive(2, [100, 130], 60, 0) + drive(2, [125, 155], 60, 400_000, direction=1)
+    glitch = [*drive(3, [0, 30, 90, 120], 60, 0), report(vid=3, time_s=60, xway=7, seg=90)]
+    transfer = drive(4, [0, 30, 60], 60, 0) + drive(4, [89, 120, 150], 60, 0, xway=1)
+    data_dir = write_tables(tmp_path, {"position_reports": side_by_side + brief + glitch + transfer})
+
+    tracks = identities.shared_id_track_split(spark, data_dir).select("vid", "track_start_s", "track_reports", "spd")
+
+    assert rows_of(tracks.distinct()) == [(1, 0, 20, 55), (1, 9, 20, 70), (2, 100, 2, 60), (2, 125, 2, 60)]
+
+
+def test_every_cloned_id_is_split(spark, traffic_dir):
+    cloned, split = (
+        set(plan(spark, traffic_dir).select("vid").distinct().collect())
+        for plan in (identities.cloned_vehicle_ids, identities.shared_id_track_split)
+    )
+    assert cloned and cloned <= split and len(split) <= 2 * len(cloned)
+
+
 def test_trips_are_recovered_when_the_whole_fleet_shares_one_id(spark, traffic_dir):
     reports = load_reports(spark, traffic_dir)
     honest = reports.join(find_shared_ids(reports), "vid", "left_anti")
