@@ -10,8 +10,12 @@ from milepost.functions.arithmetic import floor_to
 from milepost.operators.cells import SEGMENT
 from milepost.operators.components import with_components
 from milepost.operators.joins import join_lookup
+from milepost.session import SHUFFLE_PARTITIONS
 from milepost.sources.scratch import materialize
 
+# The reports of a crowded cell are spread over tasks in tiles of about this many.
+TILE_REPORTS = 100
+
 
 @dataclass(frozen=True)
 class ConvoyRule:
@@ -64,7 +68,10 @@ def find_links(reports: DataFrame, rule: ConvoyRule, crowd_size: int) -> DataFra
     crowds = materialize(cell_sizes.where(F.col("n_in_cell") > crowd_size))
     points = sightings.distinct()
 
-    meetings = _meetings(points, points, rule) if crowds.isEmpty() else _meetings_despite_crowds(points, crowds, rule)
+    if crowds.isEmpty():
+        meetings = _meetings(*_in_cells(points, points, rule), rule)
+    else:
+        meetings = _meetings_despite_crowds(points, crowds, rule)
     pairs = meetings.groupBy("vid", "other_vid").agg(F.count_distinct("seg").alias("n_segments"))
     return pairs.where(F.col("n_segments") >= rule.min_segments).select("vid", "other_vid")
 
@@ -83,25 +90,45 @@ def _meetings_despite_crowds(points: DataFrame, crowds: DataFrame, rule: ConvoyR
     worst = costs.withColumn("rank", F.row_number().over(worst_first)).where(F.col("rank") < rule.min_segments)
     held_back = join_lookup(in_crowds, worst.select("vid", "seg"), ["vid", "seg"], salt_by="time_s")
 
-    elsewhere = materialize(_meetings(points.join(held_back, points.columns, "left_anti"), points, rule))
+    elsewhere = materialize(_tiled_meetings(points.join(held_back, points.columns, "left_anti"), points, crowds, rule))
     acquainted = elsewhere.select("vid", "other_vid").distinct()
     n_met = acquainted.groupBy("vid").agg(F.count("*").alias("n_met"))
     held_back = join_lookup(held_back, n_met, ["vid"], salt_by="time_s")
     has_met_fewer = F.col("n_met") <= F.col("n_in_cell")
     by_name = join_lookup(held_back.where(has_met_fewer), acquainted, ["vid"], salt_by="time_s")
     by_cell = held_back.where(~has_met_fewer)
-    return elsewhere.union(_meetings(by_name, points, rule, "other_vid")).union(_meetings(by_cell, points, rule))
+    in_crowds = _meetings(*_in_cells(by_name, points, rule), rule, "other_vid")
+    return elsewhere.union(in_crowds).union(_tiled_meetings(by_cell, points, crowds, rule))
 
 
-def _meetings(seekers: DataFrame, points: DataFrame, rule: ConvoyRule, *also_equal: str) -> DataFrame:
-    """``vid``, ``other_vid`` and ``seg`` for each point of a greater id within reach of a seeker."""
-    seekers = seekers.withColumn("cell", F.explode(rule.cells_in_reach()))
+def _tiled_meetings(seekers: DataFrame, points: DataFrame, crowds: DataFrame, rule: ConvoyRule) -> DataFrame:
+    """:func:`_meetings` with each crowd cut into tiles, every one of which its seekers visit in another task."""
+    n_tiles = crowds.select("cell", F.ceil(F.col("n_in_cell") / TILE_REPORTS).alias("n_tiles"))
+    seekers, others = (
+        join_lookup(side, n_tiles, ["cell"], "left", salt_by=vid).fillna({"n_tiles": 1})
+        for side, vid in zip(_in_cells(seekers, points, rule), ("vid", "other_vid"), strict=True)
+    )
+    seekers = seekers.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
+    others = others.withColumn("tile", F.pmod(F.xxhash64("other_vid", "other_s", "other_pos"), "n_tiles"))
+    # Few rows make many pairs here. A fixed number of tasks keeps adaptive execution from merging them into one.
+    n_tasks = int(points.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    seekers, others = (side.repartition(n_tasks, "cell", *SEGMENT, "tile") for side in (seekers, others))
+    return _meetings(seekers, others, rule, "tile")
+
+
+def _in_cells(seekers: DataFrame, points: DataFrame, rule: ConvoyRule) -> tuple[DataFrame, DataFrame]:
+    """The seekers in every ``cell`` within their reach, and the points, as the others, in their own."""
     others = points.withColumn("cell", rule.grid_cell()).withColumnsRenamed(
         {"vid": "other_vid", "time_s": "other_s", "pos": "other_pos"}
     )
+    return seekers.withColumn("cell", F.explode(rule.cells_in_reach())), others
+
+
+def _meetings(seekers: DataFrame, others: DataFrame, rule: ConvoyRule, *also_equal: str) -> DataFrame:
+    """``vid``, ``other_vid`` and ``seg`` for each point of a greater id within reach of a seeker."""
     is_meeting = (
         (F.col("vid") < F.col("other_vid"))
-        & (F.abs(F.col("time_s") - F.col("other_s")) <= rule.max_apart_s)
+        & F.try_subtract("time_s", "other_s").between(-rule.max_apart_s, rule.max_apart_s)
         & (F.abs(F.col("pos") - F.col("other_pos")) <= rule.max_apart_ft)
     )
     return seekers.join(others, ["cell", *SEGMENT, *also_equal]).where(is_meeting).select("vid", "other_vid", "seg")

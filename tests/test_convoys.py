@@ -1,3 +1,6 @@
+from pyspark.sql import functions as F
+
+from milepost.analytics import convoys
 from milepost.analytics.convoys import find_convoys
 from milepost.plans.movements import convoy_groups
 from milepost.sources.tables import load_reports
@@ -5,8 +8,8 @@ from tests.support import assert_matches_sql, report, reports_frame, rows_of
 
 
 def test_holding_back_reports_from_crowds_loses_no_link(spark, awkward_dir):
-    convoys = find_convoys(load_reports(spark, awkward_dir), crowd_size=1)
-    assert_matches_sql(convoys, convoy_groups, awkward_dir)
+    groups = find_convoys(load_reports(spark, awkward_dir), crowd_size=1)
+    assert_matches_sql(groups, convoy_groups, awkward_dir)
 
 
 def test_a_huge_crowd_counts_as_a_meeting_without_being_paired_up(spark):
@@ -19,3 +22,14 @@ def test_a_huge_crowd_counts_as_a_meeting_without_being_paired_up(spark):
     rows = crowd + drive(7, 0, miles=4) + drive(8, 2, miles=4) + drive(9, 4, miles=4) + drive(10, 0, miles=3)
 
     assert rows_of(find_convoys(reports_frame(spark, rows))) == [(7, 7, 3, 1), (8, 7, 3, 2), (9, 7, 3, 1)]
+
+
+def test_a_crowd_that_stays_together_is_linked_exactly_and_in_many_tasks(spark, monkeypatch):
+    pair_up, meetings = convoys._meetings, []
+    monkeypatch.setattr(convoys, "_meetings", lambda *sides: meetings.append(pair_up(*sides)) or meetings[-1])
+    rows = [report(vid=vid, time_s=60 * seg, seg=seg, pos=5280 * seg) for vid in range(2000) for seg in range(5)]
+
+    assert rows_of(find_convoys(reports_frame(spark, rows))) == [(vid, 0, 2000, 1999) for vid in range(2000)]
+
+    pairs_per_task = meetings[0].groupBy("seg", F.spark_partition_id()).count()
+    assert pairs_per_task.agg(F.max("count")).first()[0] < 0.6 * 2000 * 1999 / 2
