@@ -5,20 +5,22 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from milepost.analytics import repairs
 from milepost.analytics.trips import find_trips
 from milepost.analytics.vehicles import sample_vehicles
 from milepost.analytics.volumes import sketch_vehicles
 from milepost.functions.arithmetic import floor_to
 from milepost.operators.aggregates import hourly_speeds
 from milepost.schema import HOUR
-from milepost.sources.tables import gather_partitions, read_table, replace_partitions, write_table
+from milepost.sources import storage
+from milepost.sources.tables import gather_partitions, read_table, replace_partitions, replacing, write_table
 
 
 def store_vehicle_speeds(reports: DataFrame, table_path: str, hours: Collection[int] | None = None) -> DataFrame:
     """Store every vehicle's hourly average speed on every segment, split by ``hour_start``.
 
     The hours that are computed replace their stored versions, and all others stay. ``hours`` limits a rerun
-    to the hours that start at those times.
+    to the hours that start at those times, each of which is replaced even if it now has no reports.
     """
     if hours is not None:
         if not hours or any(hour % HOUR for hour in hours):
@@ -27,10 +29,27 @@ def store_vehicle_speeds(reports: DataFrame, table_path: str, hours: Collection[
         in_range = F.col("time_s").between(min(hours), max(hours) + HOUR - 1)
         reports = reports.where(in_range & floor_to("time_s", HOUR).isin(*hours))
     speeds = hourly_speeds(reports, by=["seg"])
-    replace_partitions(gather_partitions(speeds, ["hour_start"]), table_path, ["hour_start"])
+    with replacing(reports.sparkSession, table_path, (f"hour_start={hour}" for hour in hours or ())):
+        replace_partitions(gather_partitions(speeds, ["hour_start"]), table_path, ["hour_start"])
     return read_table(reports.sparkSession, table_path, speeds.schema)
 
 
+def store_repaired_feed(rows: DataFrame, output_path: str) -> DataFrame:
+    """Write two tables into a new folder, which appears only once it is complete, and return the second.
+
+    ``quarantine`` has the rows that cannot be true, each with its ``reason``. ``reports`` has the others without
+    repeats, and stand-ins for lost reports, which ``is_filled`` marks.
+    """
+    spark = rows.sparkSession
+    kept = repairs.without_repeats(rows.where(repairs.fault().isNull())).withColumn("is_filled", F.lit(False))
+    with storage.published_at_once(spark, output_path) as draft:
+        write_table(rows.withColumn("reason", repairs.fault()).dropna(subset="reason"), f"{draft}/quarantine")
+        kept.write.parquet(f"{draft}/reports")
+        filled = repairs.lost_reports(read_table(spark, f"{draft}/reports", kept.schema))
+        filled.withColumn("is_filled", F.lit(True)).write.mode("append").parquet(f"{draft}/reports")
+    return read_table(spark, f"{output_path}/reports", kept.schema)
+
+
 def store_trips(reports: DataFrame, table_path: str) -> DataFrame:
     """Store all trips as a new table."""
     return _store(find_trips(reports), table_path)

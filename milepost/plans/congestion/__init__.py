@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milepost.analytics import congestion
+from milepost.analytics import congestion, road_use
+from milepost.jobs.tolls import bill_tolls
+from milepost.sources.scratch import new_workspace
 from milepost.sources.tables import load_reports
 
 
@@ -19,3 +21,13 @@ def bottleneck_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def jam_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole jams, each with its extent and duration."""
     return congestion.cluster_jams(load_reports(spark, data_dir))
+
+
+def vehicle_miles_and_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Miles driven, hours spent and hours of delay per mile of carriageway and hour."""
+    return road_use.measure_road_use(load_reports(spark, data_dir))
+
+
+def toll_billing_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vehicle's daily statement of congestion tolls, as stored beside the prices and the itemised charges."""
+    return bill_tolls(load_reports(spark, data_dir), new_workspace(spark, "toll_billing_job"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milepost.jobs import ingest
+from milepost.jobs import derived_tables, ingest
 from milepost.operators.parsing import parse_doubtful_lines
 from milepost.schema import REPORT_FIELDS
 from milepost.sources import feed
@@ -40,6 +40,12 @@ def distinct_reports_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         return stream_distinct_reports(spark, folder, table)
 
 
+def feed_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored repaired feed: impossible rows quarantined, repeats removed and lost reports filled in."""
+    rows = load_table(spark, data_dir, "position_reports")
+    return derived_tables.store_repaired_feed(rows, new_workspace(spark, "feed_repair_job"))
+
+
 def merge_lines_into_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """An archive of the typed reports, after the new and corrected reports of the raw feed are merged in."""
     archive = f"{new_workspace(spark, 'merge_lines_into_archive')}/archive"

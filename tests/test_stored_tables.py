@@ -5,14 +5,14 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from milepost.jobs import ingest
+from milepost.jobs import hourly_speeds, ingest
 from milepost.jobs.derived_tables import store_vehicle_speeds
 from milepost.jobs.hourly_speeds import apply_deliveries
 from milepost.jobs.zones import run_zone_reports
 from milepost.sources import upsert
 from milepost.sources.quarantine import InvalidLineError
 from milepost.sources.tables import TABLE_SCHEMAS
-from milepost.sources.upsert import UpsertTable, in_partitions
+from milepost.sources.upsert import ChangeTable, UpsertTable, in_partitions
 from tests.support import csv_lines, fail_once, frame, report, reports_frame, rows_of
 
 COUNTERS = "key int, n bigint, part int"
@@ -31,17 +31,27 @@ def lines_frame(spark, lines: list[tuple[str, int]], delivery_no: int = 1):
     return frame(spark, rows, TABLE_SCHEMAS["report_lines"])
 
 
+def raise_to(spark, rows: list[tuple]):
+    """A revision that raises counters to at least these values."""
+    changes = frame(spark, rows, COUNTERS)
+
+    def revised(stored):
+        touched = in_partitions(stored, changes.select("part"))
+        return touched.union(changes).groupBy("key", "part").agg(F.max("n").alias("n"))
+
+    return revised
+
+
 @pytest.fixture
 def counters(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path / "counters"), COUNTERS, "part")
-    table.upsert("first", frame(spark, [(1, 1, 0), (2, 1, 1), (3, 1, 1)], COUNTERS), add_up)
+    table.create(frame(spark, [(1, 1, 0), (2, 1, 1), (3, 1, 1)], COUNTERS))
     return table
 
 
-def test_an_upsert_takes_effect_once_and_rewrites_only_its_partitions(spark, counters, tmp_path):
+def test_a_revision_rewrites_only_its_partitions(spark, counters, tmp_path):
     untouched = data_files(tmp_path / "counters" / "part=0")
-    for _ in range(2):
-        counters.upsert("second", frame(spark, [(2, 5, 1), (4, 5, 2)], COUNTERS), add_up)
+    counters.revise(raise_to(spark, [(2, 6, 1), (4, 5, 2)]))
 
     assert rows_of(spark.read.parquet(counters.path)) == [(1, 1, 0), (2, 6, 1), (3, 1, 1), (4, 5, 2)]
     assert data_files(tmp_path / "counters" / "part=0") == untouched
@@ -51,20 +61,38 @@ def test_an_upsert_takes_effect_once_and_rewrites_only_its_partitions(spark, cou
 def test_a_partition_lost_in_a_stopped_overwrite_is_restored(spark, counters, tmp_path, monkeypatch):
     fail_once(monkeypatch, upsert, "replace_partitions", after_call=1)
     with pytest.raises(RuntimeError, match="stopped by the test"):
-        counters.upsert("second", frame(spark, [(2, 5, 1)], COUNTERS), add_up)
+        counters.revise(raise_to(spark, [(2, 6, 1)]))
     shutil.rmtree(tmp_path / "counters" / "part=1")
 
-    counters.upsert("third", frame(spark, [(3, 10, 1)], COUNTERS), add_up)
+    counters.revise(raise_to(spark, [(3, 11, 1)]))
 
     assert rows_of(counters.read()) == [(1, 1, 0), (2, 6, 1), (3, 11, 1)]
-    assert counters.applied_steps() == {"first", "second", "third"}
+    assert not data_files(tmp_path / "counters" / "_staged")
 
 
-@pytest.mark.parametrize("max_listed", [1, 10])
-def test_partitions_are_selected_however_many_are_wanted(spark, max_listed):
-    rows = frame(spark, [(1, 1, 0), (2, 1, 1), (3, 1, 2), (4, 1, None)], COUNTERS)
-    wanted = frame(spark, [(1,), (1,), (7,), (None,)], "part int")
-    assert rows_of(in_partitions(rows, wanted, max_listed)) == [(2, 1, 1), (4, 1, None)]
+def test_each_batch_of_changes_counts_once_through_stops_and_new_bases(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upsert, "MIN_DELTAS", 2)
+    table = ChangeTable(spark, str(tmp_path / "counters"), COUNTERS, add_up)
+    for batch_id in range(8):
+        changes = frame(spark, [(0, 1, 0), (batch_id + 1, 1, 0)], COUNTERS)
+        with monkeypatch.context() as stopped_before_the_marker:
+            stopped_before_the_marker.setattr(upsert.storage, "write_marker", lambda *_: None)
+            table.upsert(batch_id, changes)
+        table.upsert(batch_id, changes)
+        table.upsert(batch_id, changes)
+
+    assert rows_of(table.read().select("key", "n")) == [(0, 8), *((key, 1) for key in range(1, 9))]
+    assert table.versions().count() == 10
+
+
+def test_partitions_are_pruned_however_many_are_wanted(spark, tmp_path, capsys):
+    table = UpsertTable(spark, str(tmp_path / "counters"), COUNTERS, "part")
+    table.create(frame(spark, [(1, 1, 0), (2, 1, 1), (3, 1, 2), (4, 1, None)], COUNTERS))
+    selected = in_partitions(table.read(), frame(spark, zip([None, *range(1, 4000, 2)]), "part int"))
+
+    assert rows_of(selected) == [(2, 1, 1), (4, 1, None)]
+    selected.explain()
+    assert "PartitionFilters: [(part" in capsys.readouterr().out
 
 
 def test_ingest_adds_late_reports_to_their_hour_and_can_be_rerun(spark, tmp_path):
@@ -80,6 +108,24 @@ def test_ingest_adds_late_reports_to_their_hour_and_can_be_rerun(spark, tmp_path
         ingest.ingest_lines(late, table, strict=True)
 
 
+def test_a_corrected_delivery_replaces_all_of_its_earlier_version(spark, tmp_path):
+    table = str(tmp_path / "reports")
+    ingest.ingest_lines(lines_frame(spark, [("20,2,50,0,1,0,5,6", 10)], delivery_no=2), table)
+    ingest.ingest_lines(lines_frame(spark, [("10,1,50,0,1,0,5,6", 10), ("junk", 10)]), table)
+
+    stored = ingest.ingest_lines(lines_frame(spark, [("7210,1,50,0,1,0,5,6", 10)]), table)
+
+    assert rows_of(stored.select("time_s", "delivery_no")) == [(20, 2), (7210, 1)]
+    assert spark.read.parquet(f"{table}_quarantine").count() == 0
+
+
+def test_an_invalid_line_rewrites_nothing_in_the_archive(spark, tmp_path):
+    ingest.create_archive(reports_frame(spark, [report()]), str(tmp_path / "archive"))
+    before = data_files(tmp_path / "archive")
+    ingest.merge_into_archive(lines_frame(spark, [("12", 0)]), str(tmp_path / "archive"))
+    assert data_files(tmp_path / "archive") == before
+
+
 def test_a_merge_can_be_stopped_and_repeated(spark, tmp_path, monkeypatch):
     archive = str(tmp_path / "archive")
     ingest.create_archive(reports_frame(spark, [report(vid=vid, received_s=5) for vid in (1, 2, 3)]), archive)
@@ -104,7 +150,7 @@ def test_a_late_delivery_revises_its_hour_once_despite_stops_and_reruns(spark, t
         (0, 1, 0, 1, 80, 1, True),
         (0, 2, 0, 1, 70, 1, False),
     ]
-    fail_once(monkeypatch, upsert, "replace_partitions", after_call=1)
+    fail_once(monkeypatch, hourly_speeds, "replace_partitions", after_call=1)
     with pytest.raises(RuntimeError, match="stopped by the test"):
         apply_deliveries(reports_frame(spark, second), table, 50)
     for _ in range(2):
@@ -123,6 +169,9 @@ def test_rerunning_some_hours_replaces_only_those(spark, tmp_path):
 
     assert rows_of(stored.select("hour_start", "avg_spd")) == [(0, 70), (3600, 50), (7200, 70)]
 
+    emptied = store_vehicle_speeds(hours_at(90).where("time_s > 0"), str(tmp_path / "speeds"), hours=[0, 3600])
+    assert rows_of(emptied.select("hour_start", "avg_spd")) == [(3600, 90), (7200, 70)]
+
 
 def test_each_zone_gets_a_folder_and_unusable_zones_are_reported(spark, tmp_path, caplog):
     zones = [(1, 49, 51, 60, 60), (2, 0, 99, 40, 60), (3, 0, 99, 40, 0), (4, 0, None, 40, 60)]
