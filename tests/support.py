@@ -1,7 +1,8 @@
 """Helpers for building small inputs and comparing results."""
 
 import itertools
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -79,6 +80,22 @@ def assert_matches_sql(result: DataFrame, plan: Plan, data_dir: str) -> None:
             pd.testing.assert_series_equal(actual[name], expected[name], check_exact=True)
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that afterwards holds the physical plan of everything run in the block: writes and batches included."""
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def newest_first() -> Iterator:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = history.executionsList()
+        return (executions.apply(at) for at in reversed(range(executions.size())))
+
+    plans, last_id = [], next((execution.executionId() for execution in newest_first()), -1)
+    yield plans
+    new = itertools.takewhile(lambda execution: execution.executionId() > last_id, newest_first())
+    plans += [execution.physicalPlanDescription() for execution in new]
+
+
 def fail_once(monkeypatch, module, name: str, *, after_call: int) -> None:
     """Make a function of ``module`` stop the job right after its work is done for the ``after_call``-th time."""
     function, calls = getattr(module, name), itertools.count(1)

@@ -3,7 +3,8 @@
 import pytest
 
 from milepost.plans.catalog import all_plans, sql_definition
-from tests.support import assert_matches_sql
+from milepost.sources.scratch import materialize
+from tests.support import assert_matches_sql, executed_plans
 
 PLANS = all_plans()
 
@@ -20,20 +21,35 @@ PLANS_WITHOUT_SQL = {
 }
 
 
+def assert_scalable(physical_plans: list[str]) -> None:
+    assert physical_plans
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert not any(operator in plan for plan in physical_plans), operator
+
+
 def test_every_exact_plan_has_a_definition():
     assert {name for name, plan in PLANS.items() if sql_definition(plan) is None} == PLANS_WITHOUT_SQL
 
 
 @pytest.mark.parametrize("name", sorted(set(PLANS) - PLANS_WITHOUT_SQL))
-def test_plan_matches_its_definition(spark, awkward_dir, capsys, name):
-    result = PLANS[name](spark, awkward_dir)
+def test_plan_matches_its_definition(spark, awkward_dir, name):
+    with executed_plans(spark) as physical_plans:
+        assert_matches_sql(PLANS[name](spark, awkward_dir), PLANS[name], awkward_dir)
+    assert_scalable(physical_plans)
 
-    assert_matches_sql(result, PLANS[name], awkward_dir)
 
-    result.explain()
-    physical_plan = capsys.readouterr().out
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in physical_plan
+@pytest.mark.parametrize("name", sorted(PLANS_WITHOUT_SQL))
+def test_plan_without_a_definition_takes_awkward_tables(spark, awkward_dir, name):
+    with executed_plans(spark) as physical_plans:
+        PLANS[name](spark, awkward_dir).collect()
+    assert_scalable(physical_plans)
+
+
+def test_the_guard_sees_what_runs_before_a_checkpoint(spark):
+    with executed_plans(spark) as physical_plans:
+        materialize(spark.range(2).crossJoin(spark.range(2).toDF("other"))).collect()
+    with pytest.raises(AssertionError):
+        assert_scalable(physical_plans)
 
 
 @pytest.mark.parametrize(
