@@ -163,8 +163,8 @@ class _Index:
         suspects = suspects.groupBy("text_key").agg(
             F.min(_version(F.col("text_key"))).alias("first"), F.first("text").alias("text")
         )
-        shingles = map_texts(lambda part: to_lists(*shingle_sets(part, width)), "array<bigint>")
-        sets = store(suspects.select(F.monotonically_increasing_id().alias("node"), "first", shingles.alias("shingles")))
+        shingles = map_texts(lambda part: to_lists(*shingle_sets(part, width)), "array<bigint>").alias("shingles")
+        sets = store(suspects.select(F.monotonically_increasing_id().alias("node"), "first", shingles))
 
         signatures = _signatures(sets, ratio, store)
         homes = store(_homes(signatures, store))

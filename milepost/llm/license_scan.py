@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from milepost.llm import patience
-from milepost.llm.batches import ALPHANUMERIC, bounds_of, map_texts, positions_in, split_words, to_bytes
+from milepost.llm.batches import ALPHANUMERIC, Words, bounds_of, map_texts, positions_in, split_words, to_bytes
 from milepost.llm.license_templates import TEMPLATES, Template
 
 MATCHES_DDL = "array<struct<license: string, coverage: double, start: bigint, end: bigint>>"
@@ -26,7 +26,9 @@ MATCHES_TYPE = pa.list_(
 )
 
 
-def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, *, min_coverage: float = 0.8) -> DataFrame:
+def scan_licenses(
+    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, *, min_coverage: float = 0.8
+) -> DataFrame:
     """``doc_id`` and ``matches``: the ``license``, ``coverage``, ``start`` and exclusive ``end`` of each, in order.
 
     Coverage is the share of a template's words that align with the text, and positions count code points. A match
@@ -64,7 +66,8 @@ class _Pattern:
         for phrase in self.phrases:
             if not all(word in places for word in phrase) or places[phrase[-1]] - places[phrase[0]] >= len(phrase):
                 return None
-        return _Match(self.license, len(places), len(places) / len(self.words), min(places.values()), max(places.values()))
+        coverage = len(places) / len(self.words)
+        return _Match(self.license, len(places), coverage, min(places.values()), max(places.values()))
 
 
 class LicenseScanner:
@@ -77,7 +80,7 @@ class LicenseScanner:
     def scan(self, texts: pa.Array) -> pa.Array:
         words = split_words(texts, ALPHANUMERIC)
         found = defaultdict(list)
-        for text_no, match in self._matches(positions_in(words.vocabulary, self._vocabulary)[words.codes], words.bounds):
+        for text_no, match in self._matches(self._codes(words), words.bounds):
             found[text_no].append(match)
 
         data, bounds = to_bytes(texts)
@@ -110,6 +113,10 @@ class LicenseScanner:
                     if match and match.coverage >= self._min_coverage:
                         yield text_no, match
 
+    def _codes(self, words: Words) -> np.ndarray:
+        """Each word's number among the words of the templates, or -1."""
+        return positions_in(words.vocabulary, self._vocabulary)[words.codes]
+
     def _compile(self, template: Template) -> _Pattern:
         parts = split_words(pa.array(re.split(r"\{\{|\}\}", template.text)), ALPHANUMERIC)
         edges = parts.bounds.tolist()
@@ -117,13 +124,13 @@ class LicenseScanner:
         if not phrases:
             raise ValueError(f"a template of {template.license} has no required phrase in double braces")
         key = max((at for phrase in phrases for at in phrase), key=lambda at: parts.stops[at] - parts.starts[at])
-        return _Pattern(template.license, positions_in(parts.vocabulary, self._vocabulary)[parts.codes].tolist(), phrases, key)
+        return _Pattern(template.license, self._codes(parts).tolist(), phrases, key)
 
 
 def _without_overlaps(matches: list[_Match]) -> list[_Match]:
     """The best matches that share no word, in the order of the text."""
     chosen: list[_Match] = []
-    for match in sorted(matches, key=lambda match: (-match.n_aligned, -match.coverage, match.first_word, match.license)):
+    for match in sorted(matches, key=lambda one: (-one.n_aligned, -one.coverage, one.first_word, one.license)):
         at = bisect(chosen, match.last_word, key=lambda other: other.first_word)
         if at == 0 or chosen[at - 1].last_word < match.first_word:
             chosen.insert(at, match)

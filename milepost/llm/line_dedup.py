@@ -175,7 +175,7 @@ def _common_frames(suspects: DataFrame, max_edits: int) -> DataFrame:
 
 
 def _keyed(suspects: DataFrame, frames: DataFrame, keys_of: Callable[[Column, Column], list[Column]]) -> DataFrame:
-    """``key``, ``place`` and ``sketch`` for each key of each line; a crowded key gives way to those inside its frame."""
+    """``key``, ``place`` and ``sketch`` per key of a line. A crowded key gives way to those inside its frame."""
     rows = suspects.withColumn("key", F.explode(F.array(*keys_of(F.col("line"), F.col("length")))))
     inner_length = F.col("length") - F.col("head") - F.col("tail")
 

@@ -119,7 +119,8 @@ def _n_repeat_words(words: Column) -> Column:
         return F.sort_array(F.filter(windows, has_twin)["start"])
 
     def n_covered(starts: Column) -> Column:
-        return total(F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW))))
+        n_new = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW)))
+        return total(n_new)
 
     windows = F.sort_array(F.transform(indices(F.size(words) - REPEAT_WINDOW + 1), window_at))
     return let(let(windows, repeated_starts), n_covered)

@@ -4,9 +4,10 @@ WITH RECURSIVE texts AS (
     ) AS words
     FROM documents
 ), sets AS (
-    SELECT doc_id, list_distinct(
-        [array_to_string(words[i:i + 2], ' ') FOR i IN generate_series(1, greatest(len(words) - 2, least(len(words), 1)))]
-    ) AS shingles
+    SELECT doc_id, list_distinct([
+        array_to_string(words[i:i + 2], ' ')
+        FOR i IN generate_series(1, greatest(len(words) - 2, least(len(words), 1)))
+    ]) AS shingles
     FROM texts
 ), uses AS (
     SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets

@@ -94,9 +94,9 @@ def scan_secrets(
 
     def without_echoes(spans: Column) -> Column:
         def is_new(found: Column, at: Column) -> Column:
-            before = F.array(*(F.get(spans, at - back) for back in range(1, len(forms) + 2)))
-            echo = F.exists(before, lambda other: other["start"].eqNullSafe(found["start"]) & (other["end"] == found["end"]))
-            return (found["rank"] < len(forms)) | ~echo
+            before = (F.get(spans, at - back).dropFields("rank") for back in range(1, len(forms) + 2))
+            is_echo = found.dropFields("rank").isin(*before).eqNullSafe(True)
+            return (found["rank"] < len(forms)) | ~is_echo
 
         return F.filter(spans, is_new)
 

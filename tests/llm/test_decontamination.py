@@ -32,7 +32,8 @@ def search(text: str | None, items: list[Doc]) -> tuple:
 @pytest.mark.parametrize("short_lengths", [(), (1, 2, 4, 5, 6, 9)])
 def test_findings_equal_a_search_for_every_window(spark, either_join, short_lengths):
     rng = random.Random(2)
-    texts = [prose(rng, length) for length in (*short_lengths, 10, 11, 40)] + ["la " * 14, "Tick tock " * 8, "É b c d e f g h i j"]
+    texts = [prose(rng, length) for length in (*short_lengths, 10, 11, 40)]
+    texts += ["la " * 14, "Tick tock " * 8, "É b c d e f g h i j"]
     items = [*enumerate(texts), (90, texts[-4]), (90, texts[-4]), (None, prose(rng, 12)), (91, None), (92, "?!")]
     passages = [text.split() for _, text in items if text]
 
@@ -66,5 +67,6 @@ def test_only_contaminated_rows_are_dropped(spark):
 
 
 def test_empty_tables_give_no_findings(spark):
-    assert rows_of(find_contamination(docs_frame(spark, [(1, "a b")]), frame(spark, [], BENCHMARK))) == [(1, 2, 0, [], [])]
+    findings = find_contamination(docs_frame(spark, [(1, "a b")]), frame(spark, [], BENCHMARK))
+    assert rows_of(findings) == [(1, 2, 0, [], [])]
     assert find_contamination(docs_frame(spark, []), frame(spark, [(1, "a b")], BENCHMARK)).collect() == []

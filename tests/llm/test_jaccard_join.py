@@ -21,7 +21,7 @@ def all_links(docs: list[Doc], width: int, threshold: float) -> list[tuple[str,
     sets = {text: shingles for _, text in docs if (shingles := shingles_of(text, width))}
     overlaps = ((one, other, len(sets[one] & sets[other])) for one, other in combinations(sets, 2))
     pairs = ((one, other, Fraction(n, len(sets[one]) + len(sets[other]) - n)) for one, other, n in overlaps)
-    return [(one, other, float(similarity)) for one, other, similarity in pairs if similarity >= Fraction(str(threshold))]
+    return [(one, other, float(ratio)) for one, other, ratio in pairs if ratio >= Fraction(str(threshold))]
 
 
 def least_id(docs: list[Doc], texts: set[str]) -> int | None:
@@ -70,7 +70,7 @@ def test_every_link_is_listed_once(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "CELL_WEIGHT", 3000)
     docs = families(0)
     assert rows_of(similar_pairs(docs_frame(spark, docs), width=3, threshold=0.8)) == sorted(
-        (*sorted(least_id(docs, {text}) for text in texts), similarity) for *texts, similarity in all_links(docs, 3, 0.8)
+        (*sorted(least_id(docs, {text}) for text in texts), ratio) for *texts, ratio in all_links(docs, 3, 0.8)
     )
 
 

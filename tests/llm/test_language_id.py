@@ -69,7 +69,8 @@ def test_rejected_rows_go_and_the_others_stay_as_they_are(spark, model):
 
 
 def test_a_tie_goes_to_the_first_language_and_is_rejected(spark):
-    twins, docs = fit_languages(frame(spark, [("b", "same"), ("a", "same")], LABELLED)), docs_frame(spark, [(1, "same")])
+    twins = fit_languages(frame(spark, [("b", "same"), ("a", "same")], LABELLED))
+    docs = docs_frame(spark, [(1, "same")])
     assert rows_of(identify_languages(docs, twins)) == [(1, "a", 0.5)]
     assert drop_unidentified(docs, twins).collect() == []
 

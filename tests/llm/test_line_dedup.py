@@ -34,7 +34,7 @@ def test_the_bit_parallel_test_is_exact_and_the_filters_lose_nothing(spark, max_
     left, right = F.col("left"), F.col("right")
     probes = F.array(*edit_distance.probe_keys(left, F.length(left), max_edits))
     segments = F.array(*edit_distance.segment_keys(right, F.length(right), max_edits))
-    is_close = edit_distance.may_be_within(edit_distance.bigram_sketch(left), edit_distance.bigram_sketch(right), max_edits)
+    is_close = edit_distance.may_be_within(*map(edit_distance.bigram_sketch, (left, right)), max_edits)
 
     verdicts = frame(spark, pairs, "left string, right string").select(
         "*", edit_distance.is_within(left, right, max_edits), F.arrays_overlap(probes, segments) & is_close
@@ -53,7 +53,8 @@ def test_removals_equal_those_of_comparing_all_lines(spark, monkeypatch, either_
     lines = [prose(rng, n_words) for n_words in (1, 2, 3, 3, 8, 30)] + ["", " ", "ab" * 9]
     for _ in range(400):
         lines.append(edited(rng, rng.choice(lines), rng.randrange(6)))
-    lines += [f"Entry {rng.randrange(10 ** rng.randrange(8))} was posted by the editors of this site" for _ in range(150)]
+    numbers = (rng.randrange(10 ** rng.randrange(8)) for _ in range(150))
+    lines += [f"Entry {number} was posted by the editors of this site" for number in numbers]
     rng.shuffle(lines)
 
     docs, expected, seen = [], [], set()
@@ -73,7 +74,9 @@ def test_removals_equal_those_of_comparing_all_lines(spark, monkeypatch, either_
 
 def test_odd_documents_lose_only_the_lines_that_an_earlier_document_has(spark):
     expected = [
-        (doc_id, "", 1, 1, 0) if doc_id == 2**63 - 1 else (doc_id, text, 0 if text is None else text.count("\n") + 1, 0, 0)
+        (doc_id, "", 1, 1, 0)
+        if doc_id == 2**63 - 1
+        else (doc_id, text, 0 if text is None else text.count("\n") + 1, 0, 0)
         for doc_id, text in odd_docs()
     ]
     assert rows_of(dedup_lines(docs_frame(spark, odd_docs()))) == in_order(expected)

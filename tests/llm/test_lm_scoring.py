@@ -34,7 +34,8 @@ def test_the_network_is_normalised_after_any_context():
 
 def test_the_gradient_is_that_of_the_noise_contrastive_loss():
     network, units = random_network(), np.array([3, 9, 3, 31, 0])
-    contexts, noise_units, noise_classes = network.contexts(units, np.array([0, 3, 5])), np.array([3, 5, 5]), np.array([1, 2])
+    contexts = network.contexts(units, np.array([0, 3, 5]))
+    noise_units, noise_classes = np.array([3, 5, 5]), np.array([1, 2])
 
     def loss(parameters: np.ndarray) -> float:
         vectors, biases, mixing = np.split(parameters, [SMALL.n_rows * 8, SMALL.n_rows * 9])

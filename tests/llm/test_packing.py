@@ -15,7 +15,8 @@ from tests.llm.corpus import docs_frame, odd_docs, read_rows, strings
 
 DEFINITION = vocabulary_path("byte_bpe_50k.json").read_text(encoding="utf-8")
 TOKENIZER, ENCODER = Tokenizer.from_str(DEFINITION), BatchEncoder(DEFINITION)
-FRAGMENTS = [" ", " ", "  ", "\n", "\t", "\xa0", " ", "\x85", "\x1c", "'s", "'", "the", "é", "中", "12", "!", "<|endoftext|>"]
+SPACES = [" ", " ", "  ", "\n", "\t", "\xa0", "\N{EM SPACE}", "\x85", "\x1c"]
+FRAGMENTS = [*SPACES, "'s", "'", "the", "é", "中", "12", "!", "<|endoftext|>"]
 
 
 def ids_of(text: str | None) -> list[int]:
@@ -47,7 +48,8 @@ def test_each_piece_goes_into_the_tightest_window(capacity):
 
 
 def test_odd_documents_come_back_whole_from_padded_sequences(spark):
-    sequences = pack_documents(docs_frame(spark, odd_docs()), window=64, end_id=50_256, pad_id=7, pool_tokens=500).collect()
+    docs = docs_frame(spark, odd_docs())
+    sequences = pack_documents(docs, window=64, end_id=50_256, pad_id=7, pool_tokens=500).collect()
 
     pieces = Counter()
     for sequence in sequences:
@@ -55,7 +57,7 @@ def test_odd_documents_come_back_whole_from_padded_sequences(spark):
         for piece in sequence.pieces:
             assert piece.offset == offset
             offset += piece.length
-            pieces[piece.doc_id, piece.start, piece.doc_tokens, *ids[piece.offset : offset]] += 1
+            pieces[(piece.doc_id, piece.start, piece.doc_tokens, *ids[piece.offset : offset])] += 1
         assert offset == sequence.n_tokens and ids[offset:] == [7] * (64 - offset)
     assert len({sequence.sequence_id for sequence in sequences}) == len(sequences)
     assert pieces == Counter(

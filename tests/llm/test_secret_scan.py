@@ -31,12 +31,14 @@ def known_spans(text: str | None) -> list[tuple[str, int, int]]:
 
 
 def kinds_found(spark, texts: list[str], **options) -> list[list[str]]:
-    return [[span.kind for span in spans] for _, spans in rows_of(scan_secrets(docs_frame(spark, enumerate(texts)), **options))]
+    found = scan_secrets(docs_frame(spark, enumerate(texts)), **options)
+    return [[span.kind for span in spans] for _, spans in rows_of(found)]
 
 
 def test_known_forms_are_placed_as_a_plain_search_places_them(spark):
     rng = random.Random(4)
-    parts = ["token", "API_Key", "passwd'", "ſecret", " = ", ":", '"', "AKIA", "Q7" * 6, "0a" * 8, "0a" * 8, "😀", "\n", "xyz"]
+    parts = ["token", "API_Key", "passwd'", "ſecret", " = ", ":", '"']
+    parts += ["AKIA", "Q7" * 6, "0a" * 8, "0a" * 8, "😀", "\n", "xyz"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(500)]
     docs = [*odd_docs(), *enumerate([*texts, "token=token: abcdefgh", "é secret=12345678 " * 20_000], 100)]
 

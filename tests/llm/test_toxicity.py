@@ -70,7 +70,8 @@ def test_without_toxic_examples_nothing_is_toxic(spark, labelled):
 
 
 def test_a_sample_is_bounded_per_label_and_independent_of_partitioning(spark):
-    rows = [("big", f"{number:099}") for number in range(2000)] + [("one", "x" * 9000)] * 3 + [(None, "a"), ("null", None)]
+    rows = [("big", f"{number:099}") for number in range(2000)]
+    rows += [("one", "x" * 9000)] * 3 + [(None, "a"), ("null", None)]
     labelled = frame(spark, rows, "label string, text string")
     sample = rows_of(sample_per_label(labelled, 5000))
     assert [label for label, _ in sample] == ["big"] * 50 + ["null", "one"]
@@ -80,5 +81,5 @@ def test_a_sample_is_bounded_per_label_and_independent_of_partitioning(spark):
 def test_held_out_labels_are_predicted(spark, corpus_dir):
     scores = {row.doc_id: row for row in queries.toxicity_scores(spark, corpus_dir).collect()}
     labels = [label for label in read_rows(corpus_dir, "labels") if scores[label["doc_id"]].held_out]
-    toxic, clean = ([scores[label["doc_id"]].predicted for label in labels if label["toxic"] == value] for value in (1, 0))
+    toxic, clean = ([scores[row["doc_id"]].predicted for row in labels if row["toxic"] == value] for value in (1, 0))
     assert np.mean(toxic) >= 0.75 and np.mean(clean) <= 0.03
