@@ -1,38 +1,41 @@
-"""Tables kept current by a stream over ``position_reports``, once the stream has caught up."""
+"""Tables kept current by a stream over ``position_reports``, once the stream has caught up.
+
+A micro-batch takes as many of the table's files as fit into ``batch_bytes``, and at least one.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.sources.scratch import new_workspace
-from milepost.sources.tables import load_table, stream_reports
+from milepost.sources.tables import BATCH_BYTES, load_table, stream_reports
 from milepost.streaming import journeys, live_tables, stops
 
 
-def sliding_segment_speeds_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def sliding_segment_speeds_stream(spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The speed map: each segment's average over fifteen minutes, every five minutes."""
     table = f"{new_workspace(spark, 'sliding_segment_speeds_stream')}/speeds"
-    return live_tables.stream_speed_map(stream_reports(spark, data_dir), table)
+    return live_tables.stream_speed_map(stream_reports(spark, data_dir, batch_bytes), table)
 
 
-def latest_vehicle_position_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_vehicle_position_stream(spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Every vehicle's last known position."""
     table = f"{new_workspace(spark, 'latest_vehicle_position_stream')}/positions"
-    return live_tables.stream_last_positions(stream_reports(spark, data_dir), table)
+    return live_tables.stream_last_positions(stream_reports(spark, data_dir, batch_bytes), table)
 
 
-def entry_exit_match_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def entry_exit_match_stream(spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Every entry with the vehicle's next exit and travel time, or without if it never left."""
     table = f"{new_workspace(spark, 'entry_exit_match_stream')}/journeys"
-    return journeys.stream_journeys(stream_reports(spark, data_dir), table)
+    return journeys.stream_journeys(stream_reports(spark, data_dir, batch_bytes), table)
 
 
-def stopped_vehicles_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def stopped_vehicles_stream(spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """An alert for each time that a vehicle stood still in a travel lane."""
     table = f"{new_workspace(spark, 'stopped_vehicles_stream')}/alerts"
-    return stops.stream_stop_alerts(stream_reports(spark, data_dir), table)
+    return stops.stream_stop_alerts(stream_reports(spark, data_dir, batch_bytes), table)
 
 
-def incident_warnings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def incident_warnings_stream(spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """One warning for each vehicle that came within four segments of an active logged incident."""
     table = f"{new_workspace(spark, 'incident_warnings_stream')}/warnings"
     incident_log = load_table(spark, data_dir, "incident_log")
-    return live_tables.stream_incident_warnings(stream_reports(spark, data_dir), incident_log, table)
+    return live_tables.stream_incident_warnings(stream_reports(spark, data_dir, batch_bytes), incident_log, table)

@@ -22,7 +22,7 @@ TABLE_SCHEMAS = {
 }
 
 # Unless told otherwise, a stream works off a backlog in micro-batches of this much input.
-DEFAULT_BATCH_BYTES = 64 * 2**30
+BATCH_BYTES = 64 * 2**30
 # By default a file stream ignores files a week older than the newest, which would lose a backfill.
 NO_AGE_LIMIT = "36500d"
 
@@ -37,7 +37,7 @@ def load_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "position_reports").where(is_complete())
 
 
-def stream_reports(spark: SparkSession, data_dir: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
+def stream_reports(spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The complete position reports as a stream, which picks up files as they are added to the table.
 
     A micro-batch takes as many new files as fit into ``batch_bytes``, and at least one.

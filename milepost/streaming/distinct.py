@@ -10,7 +10,7 @@ from milepost.sources import storage
 from milepost.sources.feed import stream_lines
 from milepost.sources.quarantine import quarantine_invalid_lines
 from milepost.sources.scratch import cached
-from milepost.sources.tables import DEFAULT_BATCH_BYTES, gather_partitions, read_table, replace_partitions
+from milepost.sources.tables import BATCH_BYTES, gather_partitions, read_table, replace_partitions
 from milepost.sources.upsert import in_partitions
 from milepost.streaming.micro_batches import checkpoint_for, process_available
 
@@ -26,7 +26,7 @@ def stream_distinct_reports(
     checkpoint_path: str | None = None,
     quarantine_path: str | None = None,
     strict: bool = False,
-    batch_bytes: int = DEFAULT_BATCH_BYTES,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Append the unseen reports in the text files below ``input_path`` to a typed table, and return it.
 
