@@ -9,12 +9,14 @@ Everything here is a Spark expression, and only the texts with a hit are split i
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.llm.expressions import ascii_lower, digest, find_all, indices, let, text_or_empty, total
+from milepost.llm.expressions import ascii_lower, digest, find_all, indices, let, run_of, text_or_empty, total
 from milepost.operators.joins import join_counted, join_lookup, join_salted
 from milepost.sources.scratch import materialize
 
-# Letters, digits and everything beyond ASCII: case, punctuation and spacing do not hide a passage.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Letters, digits and everything beyond ASCII: case, punctuation and spacing do not hide a passage. The separators are
+# listed one by one, since Java looks up such a list several times faster than it tests a few ranges.
+WORD = "[^{}]+".format("".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum()))
+POSITION_BITS = 31
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, *, window: int = 10, gram: int = 5) -> DataFrame:
@@ -56,16 +58,19 @@ def winnow(words: Column, span: int, gram: int) -> Column:
     def hash_at(start: Column) -> Column:
         return F.xxhash64(*(F.get(words, start + step) for step in range(gram)))
 
-    def choose(hashes: Column) -> Column:
+    def rank_at(start: Column) -> Column:
+        return F.shiftleft(hash_at(start), POSITION_BITS).bitwiseOR(start)
+
+    def choose(ranks: Column) -> Column:
         def least_from(start: Column) -> Column:
-            choices = F.slice(hashes, start + 1, n_choices)
-            return start + let(choices, lambda run: F.array_position(run, F.array_min(run))).cast("int") - 1
+            least = F.least(*(F.get(ranks, start + step) for step in range(n_choices)))
+            return least.bitwiseAND(2**POSITION_BITS - 1).cast("int")
 
-        starts = indices(F.size(hashes) - n_choices + 1)
-        chosen = F.array_distinct(F.transform(starts, least_from)) if n_choices > 1 else starts
-        return F.transform(chosen, lambda at: F.struct(at.alias("position"), F.get(hashes, at).alias("fingerprint")))
+        return F.array_distinct(F.transform(indices(F.size(ranks) - n_choices + 1), least_from))
 
-    return let(F.transform(indices(F.size(words) - gram + 1), hash_at), choose)
+    starts = indices(F.size(words) - gram + 1)
+    chosen = let(F.transform(starts, rank_at), choose) if n_choices > 1 else starts
+    return F.transform(chosen, lambda at: F.struct(at.alias("position"), hash_at(at).alias("fingerprint")))
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -91,7 +96,7 @@ def _occurrences(docs: DataFrame, benchmark: DataFrame, window: int, gram: int)
 
     def extend(words: Column) -> Column:
         def passage(place: Column) -> Column:
-            return F.struct(place.alias("place"), _content(F.slice(words, place["start"] + 1, place["length"])))
+            return F.struct(place.alias("place"), _content(run_of(words, place["start"], place["length"])))
 
         return F.transform(F.filter("places", lambda place: place["start"] + place["length"] <= F.size(words)), passage)
 
@@ -108,10 +113,12 @@ def _benchmark_windows(benchmark: DataFrame, window: int, gram: int) -> DataFram
 
     def windows_of(words: Column) -> Column:
         n_windows = F.greatest(F.size(words) - window + 1, F.least(F.size(words), F.lit(1)))
-        return F.transform(indices(n_windows), lambda start: F.slice(words, start + 1, window))
+        length = F.least(F.size(words), F.lit(window))
+        return F.transform(indices(n_windows), lambda start: run_of(words, start, length))
 
     rows = benchmark.select("item_id", F.explode(let(_words(), windows_of)).alias("words"))
     words, length = F.col("words"), F.size("words")
+    # An array hashes as its elements do when they are passed one by one.
     first_gram = F.struct(F.lit(0).alias("position"), F.xxhash64(F.slice(words, 1, gram)).alias("fingerprint"))
     chosen = F.coalesce(F.get(winnow(words, window, gram), 0), first_gram)
     return rows.select(

@@ -23,6 +23,11 @@ def indices(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count.cast("int") - 1)).otherwise(F.array().cast("array<int>"))
 
 
+def run_of(values: Column, start: Column, length: Column) -> Column:
+    """``length`` elements from position ``start`` on, at a cost that does not grow with the array."""
+    return F.transform(indices(length), lambda step: F.get(values, start + step))
+
+
 def total(values: Column, kind: str = "bigint") -> Column:
     return F.aggregate(values, F.lit(0).cast(kind), lambda so_far, value: so_far + value)
 
