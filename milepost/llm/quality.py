@@ -24,7 +24,7 @@ def score_quality(
     docs: DataFrame,
     weights: Sequence[float],
     *,
-    min_log_ratio: float = -0.1,
+    min_log_ratio: float = -0.2,
     min_words: int = 50,
     max_repeat_percent: int = 50,
 ) -> DataFrame:
