@@ -35,11 +35,13 @@ QUERIES_PER_SEARCH = 64
 
 
 def near_duplicate_groups(docs: DataFrame, *, width: int = 5, threshold: float = 0.8) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id``: the least ``doc_id`` that a chain of links leads to.
+    """``doc_id``, ``n_shingles``, ``component_id`` and ``copy_of``.
 
-    Rows that share an id are judged each by its own text. ``component_id`` is null only if all ids of a group are.
+    ``component_id`` is the least id that a chain of links leads to, and ``copy_of`` the least with the very same
+    text. Either is null only if all those ids are. Rows that share an id are judged each by its own text.
     """
-    return _groups(docs, width, threshold).select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"))
+    groups = _groups(docs, width, threshold)
+    return groups.select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "copy_of")
 
 
 def drop_near_duplicates(docs: DataFrame, *, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -57,8 +59,8 @@ def drop_near_duplicates(docs: DataFrame, *, width: int = 5, threshold: float =
 def similar_pairs(docs: DataFrame, *, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """Every link between two different texts, once: ``doc_id``, ``other_id`` and ``similarity``.
 
-    Copies of a text are represented by their least id. A group of near copies has links in proportion to the square
-    of its size, so use :func:`near_duplicate_groups` unless the links themselves are needed.
+    Copies of a text are represented by the id that they are a ``copy_of``. A group of near copies has links in
+    proportion to the square of its size, so use :func:`near_duplicate_groups` unless they are all needed.
     """
     with scratch_tables(docs.sparkSession) as store:
         index = _Index.build(docs, width, threshold, store)
@@ -77,7 +79,7 @@ def _version(text_key: Column) -> Column:
 
 
 def _groups(docs: DataFrame, width: int, threshold: float) -> DataFrame:
-    """Each row's ``doc_id``, ``text_key`` and ``n_shingles``, and the ``first`` version in its group.
+    """Each row's ``doc_id``, ``text_key``, ``n_shingles`` and ``copy_of``, and the ``first`` version in its group.
 
     A pair that is already connected need not be compared. So cells are first searched by their own sets and by a few
     delegates of other cells, which joins up even a huge group of near copies in linear time. Then only the sets that
@@ -92,12 +94,13 @@ def _groups(docs: DataFrame, width: int, threshold: float) -> DataFrame:
         labels = _relabel(labels, store(links))
 
         members = index.sets.join(labels, "node", "left").select("first", F.coalesce("label", "node").alias("label"))
-        members = store(members.withColumn("text_key", F.col("first.text_key")))
+        members = store(members.select("*", "first.text_key", F.col("first.doc_id").alias("copy_of")))
         firsts = members.groupBy("label").agg(F.min("first").alias("first"))
         firsts = join_lookup(members.drop("first"), firsts, ["label"], salt_by="text_key").drop("label")
         rows = index.profiles.select("doc_id", "text_key", "n_shingles")
         rows = join_lookup(rows, firsts, ["text_key"], "left", salt_by="doc_id")
-        return materialize(rows.withColumn("first", F.coalesce("first", _version(F.col("text_key")))))
+        first = F.coalesce("first", _version(F.col("text_key")))
+        return materialize(rows.withColumns({"first": first, "copy_of": F.coalesce("copy_of", "doc_id")}))
 
 
 def _delegates(signatures: DataFrame) -> DataFrame:

@@ -61,7 +61,9 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, monkeypatch, width, th
         groups |= dict.fromkeys(united := groups[one] | groups[other], united)
 
     assert rows_of(near_duplicate_groups(docs_frame(spark, docs), width=width, threshold=threshold)) == in_order(
-        (doc_id, len(shingles_of(text, width)), least_id(docs, groups[text]) if words_of(text) else doc_id)
+        (doc_id, len(shingles_of(text, width)), least_id(docs, groups[text]), least_id(docs, {text}))
+        if words_of(text)
+        else (doc_id, 0, doc_id, doc_id)
         for doc_id, text in docs
     )
 
