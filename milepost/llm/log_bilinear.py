@@ -43,7 +43,9 @@ class LogBilinear:
         self.shape, self.shares = shape, shares
         self._class_shares = shares.reshape(shape.n_classes, -1).sum(axis=1)
         self._log_shares = np.log(np.concatenate([shares, self._class_shares])).astype(np.float32)
-        self.parameters = self._first_parameters() if parameters is None else parameters
+        parameters = self._first_parameters() if parameters is None else parameters
+        # An unpickled array has its own copy of its type, for which ``np.add.at`` takes a path ten times as slow.
+        self.parameters = parameters.view(parameters.dtype.type)
 
     def contexts(self, units: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """For each token of texts with these bounds, the units before it in its own text, the nearest first."""
