@@ -110,11 +110,12 @@ def score_documents(docs: DataFrame, model: CorpusModel) -> DataFrame:
         units, counts = lexicon.look_up(vocabulary)
         units, is_rare = units[codes], (counts == 0)[codes]
         log_units = network.log_probabilities(network.contexts(units, bounds), units) / math.log(10)
+        rare = vocabulary.take(codes[is_rare]).cast(pa.string())
         return batches.to_structs(
             n_tokens=np.diff(bounds),
             log_shares=batches.sum_between(log_units - log_unit_totals[units], bounds),
             log_counts=batches.sum_between(np.log10(counts + 1)[codes], bounds),
-            rare=batches.to_lists(vocabulary.take(codes[is_rare]).cast(pa.string()), batches.bounds_of(is_rare)[bounds]),
+            rare=batches.to_lists(rare, batches.bounds_of(is_rare)[bounds]),
         )
 
     sums = batches.map_texts(score, "n_tokens bigint, log_shares double, log_counts double, rare array<string>")
@@ -138,19 +139,28 @@ def score_documents(docs: DataFrame, model: CorpusModel) -> DataFrame:
 
 def _assign_units(counts: DataFrame, n_units: int) -> tuple[_Lexicon, np.ndarray]:
     """The lexicon and the total of each unit. Up to three quarters of the units go to single tokens."""
-    ranked = counts.where(F.length("token") <= MAX_LISTED_CHARS).orderBy(F.desc("count"), "token")
-    listed = ranked.limit(N_LISTED).toArrow()
+    listed = _most_frequent(counts.where(F.length("token") <= MAX_LISTED_CHARS), N_LISTED)
     n_own = min(n_units * 3 // 4, len(listed))
     lexicon = _Lexicon(listed["token"].combine_chunks(), listed["count"].to_numpy(), n_own, n_units - n_own)
 
     unit = F.crc32(F.right("token", F.lit(ENDING_CHARS)).cast("binary")) % lexicon.n_shared + n_own
-    sharing = counts.join(F.broadcast(ranked.limit(n_own)), "token", "left_anti")
+    sharing = counts.join(F.broadcast(counts.sparkSession.createDataFrame(listed[:n_own])), "token", "left_anti")
     totals = np.concatenate([lexicon.counts[:n_own] + 1, np.ones(lexicon.n_shared)])
     for number, total in sharing.groupBy(unit).agg(F.sum(F.col("count") + 1)).collect():
         totals[number] += total
     return lexicon, totals
 
 
+def _most_frequent(counts: DataFrame, n_tokens: int) -> pa.Table:
+    """The top of the counts. A coarse histogram first finds how far down it reaches, so few rows meet in one task."""
+    level = F.floor(8 * F.log2("count"))
+    lowest = n_above = 0
+    for candidate, n_at_level in sorted(counts.groupBy(level).agg(F.count("*")).collect(), reverse=True):
+        if n_above < n_tokens:
+            lowest, n_above = candidate, n_above + n_at_level
+    return counts.where(level >= lowest).orderBy(F.desc("count"), "token").limit(n_tokens).toArrow()
+
+
 def _train_stage(
     texts: DataFrame, n_replicas: int, lexicon: _Lexicon, shape: Shape, shares: np.ndarray, state: np.ndarray
 ) -> np.ndarray:
