@@ -5,6 +5,7 @@ than the window is cut, into full windows and a rest. Each task packs pools of s
 enough for the padding to all but vanish, so nothing is shuffled and every text is tokenized once.
 """
 
+import os
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -48,6 +49,8 @@ def pack_documents(
     definition = Path(tokenizer_path or vocabulary_path("byte_bpe_50k.json")).read_text(encoding="utf-8")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core. Left alone, the tokenizer would start a thread for each core of the machine.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         for pool in _pools(batches, BatchEncoder(definition), end_id, pool_tokens):
             yield from _pack_pool(pool, window, pad_id).to_batches(SEQUENCES_PER_BATCH)
 

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from milepost.llm.batches import bounds_of, from_bytes, ranges, to_bytes
 
@@ -31,11 +31,13 @@ class BatchEncoder:
     def __init__(self, definition: str):
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         splitter = tokenizer.pre_tokenizer
-        is_plain = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex
-        if not is_plain or splitter.add_prefix_space or tokenizer.normalizer:
-            raise ValueError("the tokenizer must be byte-level, without a normalizer or a prefix space")
+        is_byte_level = isinstance(splitter, pre_tokenizers.ByteLevel) and isinstance(tokenizer.model, models.BPE)
+        if not (is_byte_level and splitter.use_regex) or splitter.add_prefix_space or tokenizer.normalizer:
+            raise ValueError("the tokenizer must be a byte-level BPE, without a normalizer or a prefix space")
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        # Its own cache of words would never be hit, and outlives the tokenizer in every thread that has used it.
+        tokenizer.model._resize_cache(0)
 
         vocabulary = tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
