@@ -6,6 +6,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from milepost.session import is_single_machine
 from milepost.sources import storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -16,7 +17,11 @@ Store = Callable[[DataFrame], DataFrame]
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, or else one in the session's warehouse."""
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or f"{spark.conf.get(WAREHOUSE_SETTING)}/milepost_scratch"
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
+    if not folder:
+        folder = f"{spark.conf.get(WAREHOUSE_SETTING)}/milepost_scratch"
+        if folder.startswith("file:") and not is_single_machine(spark):
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -1,5 +1,6 @@
 """Folder operations on any file system that Spark can reach."""
 
+import re
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
@@ -37,7 +38,8 @@ def as_pattern(spark: SparkSession, path: str) -> str:
     """A pattern that matches just ``path``. A file stream takes a pattern for a single file, but not its path."""
     file_system, location = _locate(spark, path)
     location = file_system.makeQualified(location)
-    return f"{location.getParent().toString()}/{{{location.getName()}}}"
+    name = re.sub(r"[\\,*?{}\[\]]", r"\\\g<0>", location.getName())
+    return f"{location.getParent().toString()}/{{{name}}}"
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

@@ -52,13 +52,6 @@ def running(stream: DataFrame, checkpoint_path: str, process: BatchProcessor, **
         query.stop()
 
 
-def catch_up(query: StreamingQuery) -> None:
-    """Wait until a running query has processed every file that is in place now."""
-    # The first wait can be ended by a look at the folder that began before this call. The second cannot.
-    query.processAllAvailable()
-    query.processAllAvailable()
-
-
 def process_available(stream: DataFrame, checkpoint_path: str, process: BatchProcessor) -> None:
     """Hand all rows that are new to the checkpoint to ``process``, as :func:`running` does, and then return."""
     with running(stream, checkpoint_path, process, availableNow=True) as query:

@@ -30,7 +30,7 @@ from milepost.sources.csv_reports import append_report_batch
 from milepost.sources.quarantine import quarantine_invalid_lines
 from milepost.sources.scratch import cached
 from milepost.sources.tables import NO_AGE_LIMIT, gather_partitions, replace_partitions
-from milepost.streaming.micro_batches import catch_up, checkpoint_for, process_available, running
+from milepost.streaming.micro_batches import checkpoint_for, process_available, running
 
 logger = logging.getLogger(__name__)
 
@@ -114,15 +114,15 @@ class ReportStream:
         summaries = self.report.summarise(with_watermark(reports, self.report.window_s, self.allowed_lateness_s))
         with running(summaries, self._folder("windows"), self._append, processingTime="0 seconds") as query:
             # A delivery that was admitted just before a stop must not share a batch with the next.
-            catch_up(query)
+            query.processAllAvailable()
             for number in self._deliveries("staged"):
                 name = f"delivery_no={number}"
                 storage.move(self.spark, self._folder(f"staged/{name}"), self._folder(f"admitted/{name}"))
-                catch_up(query)
+                query.processAllAvailable()
                 logger.info("took delivery %d into %s", number, self.checkpoint_path)
             for name in END_MARKS if end_of_input else ():
                 self._admit_end_mark(self._folder(f"admitted/{name}"))
-                catch_up(query)
+                query.processAllAvailable()
 
     def _admit_end_mark(self, path: str) -> None:
         if not storage.exists(self.spark, path):

@@ -118,7 +118,7 @@ def test_a_delivery_that_lands_after_a_higher_one_is_refused_until_it_is_renumbe
 
 
 def test_a_plain_file_is_one_delivery(spark, tmp_path):
-    file = write_lines(tmp_path / "reports.txt", reversed(example.FEED))
+    file = write_lines(tmp_path / "reports, day [1].txt", reversed(example.FEED))
     streams.stream_speeding_report(spark, file, str(tmp_path / "speeders"), example.ZONE)
     assert csv_lines(tmp_path / "speeders") == example.SPEEDERS
 

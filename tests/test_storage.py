@@ -24,6 +24,12 @@ def test_without_the_setting_the_shared_folder_is_in_the_warehouse(master):
     assert shared_folder(session) == "hdfs:///warehouse/milepost_scratch"
 
 
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_falls_back_to_a_local_folder(master):
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(session_like(master, {"spark.sql.warehouse.dir": "file:/home/spark-warehouse"}))
+
+
 def test_scratch_tables_last_as_long_as_their_block(spark):
     with scratch_tables(spark) as store:
         stored = store(spark.range(5))
