@@ -19,8 +19,8 @@ from milepost.sources.scratch import Store, materialize, scratch_tables
 LAST_ID = 2**63 - 1
 # A key with more lines than this is crowded. So many of the most crowded keys are partitioned a second time.
 CROWD, MAX_CROWDS = 64, 100_000
-# A line first meets about this many of the lines under a key, and in each further round this many times more.
-FIRST_ROUND, ROUND_GROWTH = 8, 32
+# A line first meets about this many of the lines under a key, and in each further wave this many times more.
+FIRST_WAVE, WAVE_GROWTH = 8, 32
 # The lines under one key are spread over tasks in tiles of about this many.
 TILE = 256
 
@@ -119,7 +119,7 @@ def _suspects(lines: DataFrame, hashed: DataFrame, max_edits: int) -> DataFrame:
 def _near_repeats(suspects: DataFrame, max_edits: int, store: Store) -> DataFrame:
     """The ``place`` of each line that is within ``max_edits`` of an earlier one.
 
-    One partner settles a line. So a line meets the others under its keys in rounds of growing size and leaves with
+    One partner settles a line. So a line meets the others under its keys in waves of growing size and leaves with
     its first success, which keeps the work for a group of near copies in proportion to the group. Only a line
     without any partner meets them all, spread over tasks, and then mostly by comparing two sketches.
     """
@@ -131,7 +131,7 @@ def _near_repeats(suspects: DataFrame, max_edits: int, store: Store) -> DataFram
     turn = F.pmod(F.xxhash64("key", "place"), "size").alias("turn")
     index = store(index.join(buckets, "key").select("key", turn, F.struct("place", "sketch").alias("other")))
 
-    found, first_turn, last_turn = suspects.select("place").limit(0), 0, FIRST_ROUND - 1
+    found, first_turn, last_turn = suspects.select("place").limit(0), 0, FIRST_WAVE - 1
     n_turns = probes.agg(F.max("size")).first()[0] or 0
     while first_turn < n_turns:
         last_tile = F.floor(F.least(F.col("size") - 1, F.lit(last_turn)) / TILE)
@@ -140,7 +140,7 @@ def _near_repeats(suspects: DataFrame, max_edits: int, store: Store) -> DataFram
         others = index.where(F.col("turn").between(first_turn, last_turn))
         pairs = waiting.join(others.withColumn("tile", F.floor(F.col("turn") / TILE)).hint("merge"), ["key", "tile"])
         found = store(found.union(_verified(pairs, suspects, max_edits)))
-        first_turn, last_turn = last_turn + 1, (last_turn + 1) * ROUND_GROWTH - 1
+        first_turn, last_turn = last_turn + 1, (last_turn + 1) * WAVE_GROWTH - 1
     return found
 
 

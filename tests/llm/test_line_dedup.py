@@ -47,7 +47,7 @@ def test_the_bit_parallel_test_is_exact_and_the_filters_lose_nothing(spark, max_
 
 @pytest.mark.parametrize("crowd", [3, 10_000])
 def test_removals_equal_those_of_comparing_all_lines(spark, monkeypatch, either_join, crowd):
-    for name, value in {"CROWD": crowd, "FIRST_ROUND": 2, "ROUND_GROWTH": 12, "TILE": 5}.items():
+    for name, value in {"CROWD": crowd, "FIRST_WAVE": 2, "WAVE_GROWTH": 12, "TILE": 5}.items():
         monkeypatch.setattr(line_dedup, name, value)
     rng = random.Random(crowd)
     lines = [prose(rng, n_words) for n_words in (1, 2, 3, 3, 8, 30)] + ["", " ", "ab" * 9]
