@@ -21,7 +21,6 @@ def with_earlier_totals(
     sums: Mapping[str, str] | None = None,
     maxima: Mapping[str, str] | None = None,
     block_s: int = HOUR,
-    source: DataFrame | None = None,
 ) -> DataFrame:
     """Add to each row the sums and maxima of columns over the strictly earlier rows of its key.
 
@@ -30,19 +29,20 @@ def with_earlier_totals(
 
     Rows are totalled inside blocks of ``block_s`` seconds, so ``series`` should be aggregated to few rows per
     key and second. What came before a block is worked out from one row per block, and joined back. That
-    reads ``series`` twice. If it is costly, materialize it first, or pass the ``source`` that it was aggregated
-    from, if that gives the same totals per block.
+    reads ``series`` twice: materialize it first if it is costly, unless it is a plain aggregate and only maxima of its
+    keys are wanted. Spark then takes the blocks' maxima straight from the rows below it.
     """
     sums, maxima = sums or {}, maxima or {}
     totals = {name: (F.sum, column) for name, column in sums.items()}
     totals |= {name: (F.max, column) for name, column in maxima.items()}
-    block, block_no = [*keys, "block"], int_div(time, F.lit(block_s))
+    block = [*keys, "block"]
+    rows = series.withColumn("block", int_div(time, F.lit(block_s)))
 
     earlier_in_block = _earlier_rows(block, F.col(time) % block_s)
-    inside_block = series.withColumn("block", block_no).withColumns(
+    inside_block = rows.withColumns(
         {name: total(column).over(earlier_in_block) for name, (total, column) in totals.items()}
     )
-    before_block = (series if source is None else source).withColumn("block", block_no).groupBy(*block).agg(
+    before_block = rows.groupBy(*block).agg(
         *(
             total(total(column)).over(_earlier_rows(keys, "block")).alias(f"carried_{name}")
             for name, (total, column) in totals.items()
