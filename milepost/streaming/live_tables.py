@@ -1,13 +1,14 @@
 """Tables that follow a stream of reports by upserts: the speed map, last positions and incident warnings.
 
 No report is too late for these, so a watermark could never let state go. The stored table is the state
-instead, and each micro-batch writes only the rows that it changes. A call works off the input that
-has arrived and returns the table; the result does not depend on how the input was cut into batches.
+instead, and each micro-batch writes only the rows that it changes. A ``stream_*`` call works off the input that
+has arrived and returns the table; the result does not depend on how the input was cut into batches. Other jobs
+get the same table from the matching ``read_*`` function.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.analytics.incidents import approaching_reports
@@ -18,7 +19,7 @@ from milepost.schema import FIVE_MINUTES, QUARTER_HOUR, READING_FIELDS
 from milepost.sources.upsert import ChangeTable
 from milepost.streaming.micro_batches import checkpoint_for, process_available
 
-SPEED_MAP_SCHEMA = "first_slot bigint, xway int, dir int, seg int, n_reports bigint, spd_sum bigint"
+SPEED_MAP_SCHEMA = "slot bigint, window_start bigint, xway int, dir int, seg int, n_reports bigint, spd_sum bigint"
 POSITIONS_SCHEMA = "vid bigint, time_s bigint, spd int, xway int, lane int, dir int, seg int, pos int, n_reports bigint"
 WARNINGS_SCHEMA = "incident_id bigint, vid bigint, warned_s bigint, segments_away int"
 
@@ -34,29 +35,59 @@ def stream_speed_map(
     """Keep each segment's average travel-lane speed over windows of ``window_s`` that start every ``slide_s``."""
     if not 0 < slide_s <= window_s or window_s % slide_s:
         raise ValueError(f"the window must be a whole number of slides, not {window_s} and {slide_s} seconds")
-    sums = ("n_reports", "spd_sum")
 
     def to_windows(batch: DataFrame) -> DataFrame:
         # Reports are summed per slide first, and only those sums are copied into the overlapping windows.
         first_slots = F.sequence(F.col("slot") - (window_s // slide_s - 1), "slot")
-        return travel_cells(batch, slide_s).select(F.explode(first_slots).alias("first_slot"), *SEGMENT, *sums)
-
-    def add_up(windows: DataFrame) -> DataFrame:
-        return windows.groupBy("first_slot", *SEGMENT).agg(*(F.sum(name).alias(name) for name in sums))
+        windows = travel_cells(batch, slide_s).withColumn("slot", F.explode(first_slots))
+        window_start = slot_start("slot", slide_s).alias("window_start")
+        return windows.select("slot", window_start, *SEGMENT, "n_reports", "spd_sum")
 
     selected = reports.where(in_travel_lane()).select("time_s", "spd", "lane", *SEGMENT)
-    table = ChangeTable(reports.sparkSession, table_path, SPEED_MAP_SCHEMA, add_up)
-    return _follow(selected, table, checkpoint_path, prepare=to_windows).select(
-        slot_start("first_slot", slide_s).alias("window_start"),
-        *SEGMENT,
-        "n_reports",
-        int_div("spd_sum", "n_reports").alias("avg_spd"),
-    )
+    _follow(selected, _speed_sums(reports.sparkSession, table_path), checkpoint_path, prepare=to_windows)
+    return read_speed_map(reports.sparkSession, table_path)
 
 
 def stream_last_positions(reports: DataFrame, table_path: str, *, checkpoint_path: str | None = None) -> DataFrame:
     """Keep every vehicle's newest report, which a late one never overwrites, and its number of reports."""
+    positions = reports.select("vid", "time_s", *READING_FIELDS, F.lit(1).alias("n_reports"))
+    _follow(positions, _positions(reports.sparkSession, table_path), checkpoint_path)
+    return read_last_positions(reports.sparkSession, table_path)
+
+
+def stream_incident_warnings(
+    reports: DataFrame, incident_log: DataFrame, table_path: str, *, checkpoint_path: str | None = None
+) -> DataFrame:
+    """Keep one warning per logged incident and approaching vehicle: the earliest, at the least distance."""
+    approaching = approaching_reports(reports, incident_log)
+    warnings = approaching.select("incident_id", "vid", F.col("time_s").alias("warned_s"), "segments_away")
+    _follow(warnings, _warnings(reports.sparkSession, table_path), checkpoint_path)
+    return read_incident_warnings(reports.sparkSession, table_path)
+
+
+def read_speed_map(spark: SparkSession, table_path: str) -> DataFrame:
+    avg_spd = int_div("spd_sum", "n_reports").alias("avg_spd")
+    return _speed_sums(spark, table_path).read().select("window_start", *SEGMENT, "n_reports", avg_spd)
+
+
+def read_last_positions(spark: SparkSession, table_path: str) -> DataFrame:
+    return _positions(spark, table_path).read()
+
 
+def read_incident_warnings(spark: SparkSession, table_path: str) -> DataFrame:
+    return _warnings(spark, table_path).read()
+
+
+def _speed_sums(spark: SparkSession, table_path: str) -> ChangeTable:
+    def add_up(windows: DataFrame) -> DataFrame:
+        return windows.groupBy("slot", "window_start", *SEGMENT).agg(
+            F.sum("n_reports").alias("n_reports"), F.sum("spd_sum").alias("spd_sum")
+        )
+
+    return ChangeTable(spark, table_path, SPEED_MAP_SCHEMA, add_up)
+
+
+def _positions(spark: SparkSession, table_path: str) -> ChangeTable:
     def newest(positions: DataFrame) -> DataFrame:
         report = F.min(F.struct(greatest_first("time_s"), *READING_FIELDS))
         return positions.groupBy("vid").agg(
@@ -65,24 +96,17 @@ def stream_last_positions(reports: DataFrame, table_path: str, *, checkpoint_pat
             F.sum("n_reports").alias("n_reports"),
         )
 
-    positions = reports.select("vid", "time_s", *READING_FIELDS, F.lit(1).alias("n_reports"))
-    return _follow(positions, ChangeTable(reports.sparkSession, table_path, POSITIONS_SCHEMA, newest), checkpoint_path)
-
+    return ChangeTable(spark, table_path, POSITIONS_SCHEMA, newest)
 
-def stream_incident_warnings(
-    reports: DataFrame, incident_log: DataFrame, table_path: str, *, checkpoint_path: str | None = None
-) -> DataFrame:
-    """Keep one warning per logged incident and approaching vehicle: the earliest, at the least distance."""
 
+def _warnings(spark: SparkSession, table_path: str) -> ChangeTable:
     def earliest(warnings: DataFrame) -> DataFrame:
         return warnings.groupBy("incident_id", "vid").agg(
             F.min("warned_s").alias("warned_s"),
             F.min(F.struct("warned_s", "segments_away"))["segments_away"].alias("segments_away"),
         )
 
-    approaching = approaching_reports(reports, incident_log)
-    warnings = approaching.select("incident_id", "vid", F.col("time_s").alias("warned_s"), "segments_away")
-    return _follow(warnings, ChangeTable(reports.sparkSession, table_path, WARNINGS_SCHEMA, earliest), checkpoint_path)
+    return ChangeTable(spark, table_path, WARNINGS_SCHEMA, earliest)
 
 
 def _follow(
@@ -90,9 +114,8 @@ def _follow(
     table: ChangeTable,
     checkpoint_path: str | None,
     prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
-) -> DataFrame:
+) -> None:
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table.upsert(batch_id, prepare(batch))
 
     process_available(stream, checkpoint_for(table.spark, [table.path], checkpoint_path), upsert)
-    return table.read()

@@ -1,6 +1,6 @@
 """Alerts for vehicles that stand still in a travel lane, revised as reports arrive in any order."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.analytics.incidents import MIN_STOP_REPORTS, SPOT, find_stops, standstills
@@ -42,6 +42,12 @@ def stream_stop_alerts(reports: DataFrame, table_path: str, *, checkpoint_path:
 
     standing = standstills(reports).withColumn("hour_start", floor_to("time_s", HOUR))
     process_available(standing, checkpoint_for(spark, [table_path, history_path], checkpoint_path), revise)
+    return read_stop_alerts(spark, table_path)
+
+
+def read_stop_alerts(spark: SparkSession, table_path: str) -> DataFrame:
+    """The alerts as the stream last left them."""
+    alerts = ChangeTable(spark, table_path, ALERTS_SCHEMA, _latest_versions)
     return alerts.read().dropna(subset="n_times").drop("batch_id")
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from milepost.plans import ingestion, live
-from milepost.sources import storage
+from milepost.sources import storage, upsert
 from milepost.sources.quarantine import InvalidLineError
 from milepost.sources.tables import TABLE_SCHEMAS, load_table, stream_reports
 from milepost.streaming import distinct
@@ -40,6 +40,7 @@ def test_table_is_the_same_for_any_arrival_order_and_after_a_stop(
         static = [load_table(spark, awkward_dir, name) for name in static_tables]
         return stream(stream_reports(spark, str(tmp_path), batch_bytes=1), *static, str(tmp_path / "table"))
 
+    monkeypatch.setattr(upsert, "MAX_DELTAS", 1)
     scrambled = pq.read_table(f"{awkward_dir}/position_reports.parquet")
     half = len(scrambled) // 2
     add_reports(tmp_path, scrambled[:half])
