@@ -16,6 +16,7 @@ from milepost.llm.expressions import indices, let
 MOST_EDITS = 30
 # The test gives up on a hopeless pair after at most this many further characters.
 STRIDE = 8
+SKETCH_WORDS = 3
 
 
 def segment_keys(text: Column, length: Column, max_edits: int) -> list[Column]:
@@ -45,21 +46,27 @@ def _key(text: Column, indexed_length: Column, max_edits: int, segment: int, shi
 
 
 def bigram_sketch(text: Column) -> Column:
-    """64 bits, of which each pair of neighbouring characters flips one. See :func:`may_be_within`."""
+    """A few 64-bit words, in each of which every pair of neighbouring characters flips one bit."""
 
-    def of_characters(characters: Column) -> Column:
-        def flip(bits: Column, at: Column) -> Column:
-            bit = F.hash(F.get(characters, at), F.get(characters, at + 1))
-            return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
+    def hash_bigrams(characters: Column) -> Column:
+        return F.transform(characters, lambda character, at: F.hash(character, F.get(characters, at + 1)))
 
-        return F.aggregate(indices(F.size(characters) - 1), F.lit(0).cast("bigint"), flip)
+    def word(hashes: Column, number: int) -> Column:
+        def flip(bits: Column, bigram: Column) -> Column:
+            # A shift uses only the lowest six bits of its distance.
+            bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftright(bigram, 6 * number))
+            return bits.bitwiseXOR(bit)
 
-    return let(F.split(text, ""), of_characters)
+        return F.aggregate(hashes, F.lit(0).cast("bigint"), flip).alias(f"word{number}")
 
+    hashes = let(F.split(text, ""), hash_bigrams)
+    return let(hashes, lambda hashes: F.struct(*(word(hashes, number) for number in range(SKETCH_WORDS))))
 
-def may_be_within(sketch: Column, other_sketch: Column, max_edits: int) -> Column:
+
+def may_be_within(sketch: Column, other: Column, max_edits: int) -> Column:
     """False only for strings that are further apart: an edit removes two bigrams at most and adds two at most."""
-    return F.bit_count(sketch.bitwiseXOR(other_sketch)) <= 4 * max_edits
+    differences = (sketch[f"word{number}"].bitwiseXOR(other[f"word{number}"]) for number in range(SKETCH_WORDS))
+    return F.greatest(*map(F.bit_count, differences)) <= 4 * max_edits
 
 
 def common_prefix_length(left: Column, right: Column) -> Column:
