@@ -47,7 +47,10 @@ def map_texts(function: Callable[[pa.Array], pa.Array], result_type: str) -> Col
 
     @F.arrow_udf(result_type)
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[part]) for part in slices(texts)])
+        values = pa.concat_arrays([function(texts[part]) for part in slices(texts)])
+        # The worker outlives its task, and would keep this memory through the stages that follow.
+        pa.default_memory_pool().release_unused()
+        return values
 
     return apply(readable_text())
 

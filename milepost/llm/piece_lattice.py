@@ -7,9 +7,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from milepost.llm.batches import to_bytes
+from milepost.llm.batches import ranges, to_bytes
 
-ROOT = 0
+# A word is worked through byte by byte, so a longer one is cut into parts of this size that go side by side.
+MAX_WORD_BYTES = 1024
 
 
 class _Step(NamedTuple):
@@ -29,33 +30,37 @@ class PieceLattice:
     """A trie of byte pieces, among them every single byte. A model is a probability for each node of the trie."""
 
     def __init__(self, pieces: Sequence[bytes]):
-        pieces = {*pieces, *(bytes([byte]) for byte in range(256))} - {b""}
-        self.prefixes = sorted({piece[:length] for piece in pieces for length in range(len(piece) + 1)})
-        nodes = {prefix: node for node, prefix in enumerate(self.prefixes)}
+        pieces = {*pieces, *(bytes([byte]) for byte in range(256))}
+        prefixes = {piece[:length] for piece in pieces for length in range(1, len(piece) + 1)}
+        # In this order a single byte is the node of its own number, and the children of a node follow one another.
+        self.prefixes = sorted(prefixes, key=lambda prefix: (len(prefix), prefix))
         self.is_piece = np.array([prefix in pieces for prefix in self.prefixes])
-        self._edges = np.array([nodes[prefix[:-1]] * 256 + prefix[-1] for prefix in self.prefixes[1:]])
+        nodes = {prefix: node for node, prefix in enumerate(self.prefixes)}
+        self._edges = np.array([nodes[prefix[:-1]] * 256 + prefix[-1] for prefix in self.prefixes[256:]], np.int64)
+        self._before_children = 255 + np.searchsorted(self._edges, 256 * np.arange(len(nodes)))
 
     @cached_property
-    def _children(self) -> np.ndarray:
-        """The child of a node by a byte, at ``node * 256 + byte``. Being large, it is built where it is used."""
-        children = np.zeros(len(self.is_piece) * 256, np.int32)
-        children[self._edges] = np.arange(1, len(self.is_piece))
-        return children
+    def _child_ranks(self) -> np.ndarray:
+        """At ``node * 256 + byte``, which child that is, from 1, or else 0. It is built only where it is used."""
+        ranks = 256 + np.arange(len(self._edges)) - self._before_children[self._edges // 256]
+        table = np.zeros(len(self.is_piece) * 256, np.min_scalar_type(ranks.max(initial=0)))
+        table[self._edges] = ranks
+        return table
 
     def log_likelihoods(self, words: pa.Array, models: np.ndarray) -> np.ndarray:
         """Per model and word, the log of the summed probability of all the word's segmentations."""
-        totals = np.zeros((len(models), len(words)))
-        for step in self._forward(*to_bytes(words), models):
+        data, bounds, owners = _in_parts(words)
+        totals = np.zeros((len(models), len(owners)))
+        for step in self._forward(data, bounds, models):
             totals[:, step.words] += np.log(step.gains)
-        return totals
+        return np.array([np.bincount(owners, of_model, len(words)) for of_model in totals])
 
     def expected_counts(self, words: pa.Array, weights: np.ndarray, model: np.ndarray) -> np.ndarray:
         """How often each piece occurs in words of the given weights, averaged over their segmentations."""
-        data, bounds = to_bytes(words)
+        data, bounds, owners = _in_parts(words)
         # The weight of the segmentations in which a piece ends just before each byte.
         ending = np.zeros(len(data) + 1)
-        is_filled = np.diff(bounds) > 0
-        ending[bounds[1:][is_filled]] = weights[is_filled]
+        ending[bounds[1:]] = weights[owners]
         counts = np.zeros(len(model))
         for depth, step in reversed(list(enumerate(self._forward(data, bounds, model[None]), 1))):
             uses = step.shares[0] * ending[step.stops]
@@ -76,16 +81,24 @@ class PieceLattice:
         owners = starts = nodes = np.empty(0, np.int64)
         masses = np.empty((len(models), 0))
         for depth, n_going in enumerate((len(lengths) - np.cumsum(np.bincount(lengths)))[:-1].tolist()):
-            owners = np.concatenate([owners, np.arange(n_going)])
-            starts = np.concatenate([starts, firsts[:n_going] + depth])
-            nodes = np.concatenate([nodes, np.full(n_going, ROOT)])
-            masses = np.concatenate([masses, np.ones((len(models), n_going))], axis=1)
-
-            nodes = self._children[nodes * 256 + data.take(firsts[owners] + depth, mode="clip")]
-            alive = np.flatnonzero((nodes != ROOT) & (owners < n_going))
-            owners, starts, nodes, masses = owners[alive], starts[alive], nodes[alive], masses.take(alive, axis=1)
+            next_bytes = data[firsts[:n_going] + depth]
+            ranks = self._child_ranks[nodes * 256 + next_bytes.take(owners, mode="clip")]
+            alive = np.flatnonzero((ranks > 0) & (owners < n_going))
+            owners = np.concatenate([owners[alive], np.arange(n_going)])
+            starts = np.concatenate([starts[alive], firsts[:n_going] + depth])
+            nodes = np.concatenate([self._before_children[nodes[alive]] + ranks[alive], next_bytes])
+            masses = np.concatenate([masses.take(alive, axis=1), np.ones((len(models), n_going))], axis=1)
 
             probabilities = models.take(nodes, axis=1)
             gains = np.array([np.bincount(owners, ended, n_going) for ended in masses * probabilities])
             masses /= gains.take(owners, axis=1)
             yield _Step(ranking[:n_going], gains, starts, firsts[owners] + depth + 1, nodes, masses * probabilities)
+
+
+def _in_parts(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words' bytes, the bounds of their parts, and the word that each part belongs to."""
+    data, bounds = to_bytes(words)
+    n_parts = -(-np.diff(bounds) // MAX_WORD_BYTES)
+    owners = np.repeat(np.arange(len(words)), n_parts)
+    starts = bounds[owners] + MAX_WORD_BYTES * ranges(np.zeros_like(n_parts), n_parts)
+    return data, np.append(starts, len(data)), owners
