@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from milepost.llm.batches import ALPHANUMERIC, map_texts, slices, split_words, sum_between, to_structs
 from milepost.llm.piece_lattice import PieceLattice
-from milepost.llm.sampling import sample_per_label
+from milepost.llm.sampling import sample_texts
 from milepost.llm.tokenizing import vocabulary_path
 
 UNDETERMINED = "und"
@@ -78,15 +78,15 @@ def fit_languages(
             for part in slices(words, LATTICE_BYTES):
                 counts += lattice.expected_counts(words[part], weights[part], model)
             model = counts / counts.sum()
-        return pa.table({"label": sample["label"][:1], "model": [model.astype(np.float32).tobytes()]})
+        return pa.table({"lang": sample["lang"][:1], "model": [model.astype(np.float32).tobytes()]})
 
-    examples = labelled.select(F.col("lang").cast("string").alias("label"), "text")
-    if examples.select("label").dropna().distinct().count() > max_languages:
+    examples = labelled.select(F.col("lang").cast("string"), "text")
+    if examples.select("lang").dropna().distinct().count() > max_languages:
         raise ValueError(f"the lang column holds more than {max_languages} languages")
-    sample = sample_per_label(examples, sample_bytes)
-    fitted = sorted(sample.groupBy("label").applyInArrow(fit, "label string, model binary").collect())
+    sample = sample_texts(examples, "lang", sample_bytes)
+    fitted = sorted(sample.groupBy("lang").applyInArrow(fit, "lang string, model binary").collect())
     probabilities = np.array([np.frombuffer(row.model, np.float32) for row in fitted])
-    return LanguageModel(lattice, [row.label for row in fitted], probabilities)
+    return LanguageModel(lattice, [row.lang for row in fitted], probabilities)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

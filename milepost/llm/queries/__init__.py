@@ -12,8 +12,10 @@ from milepost.llm.lm_scoring import fit_corpus_model, score_documents
 from milepost.llm.packing import list_pieces, pack_documents
 from milepost.llm.quality import fit_log_ratios, score_quality
 from milepost.llm.secret_scan import KNOWN_FORMS, scan_secrets
-from milepost.llm.tables import load_corpus_table, with_label
-from milepost.llm.toxicity import calibrate_thresholds, fit_toxicity, score_toxicity
+from milepost.llm.tables import load_corpus_table
+from milepost.llm.toxicity import calibrate_thresholds, fit_toxicity, flag_toxic, score_toxicity
+from milepost.operators.joins import join_lookup
+from milepost.sources.scratch import materialize
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +26,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's rule measures and whether it is kept, trusting the documents labelled as of good quality."""
     docs = _documents(spark, data_dir)
-    trusted = with_label(docs, load_corpus_table(spark, data_dir, "labels").where("quality = 1"), "quality")
+    good = load_corpus_table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
+    trusted = join_lookup(docs.select("doc_id", "text"), good, ["doc_id"], "semi", salt_by="text")
     return score_quality(docs, fit_log_ratios(docs, trusted))
 
 
@@ -39,7 +42,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group under a Jaccard similarity of at least 0.9 on three-word shingles."""
-    return near_duplicate_groups(_documents(spark, data_dir), width=3, threshold=0.9)
+    return near_duplicate_groups(_documents(spark, data_dir), width=3, threshold=0.9).drop("copy_of")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,11 +88,11 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, learned from four fifths of the labels, and its verdict by its language's threshold."""
     docs, held_out = _documents(spark, data_dir), _in_fold(0, of=5)
-    labelled = with_label(docs, load_corpus_table(spark, data_dir, "labels").where(~held_out), "toxic")
-    model = fit_toxicity(labelled)
+    labels = load_corpus_table(spark, data_dir, "labels").where(~held_out)
+    scores = materialize(score_toxicity(docs, fit_toxicity(docs, labels)))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
-    scores = score_toxicity(docs, model, calibrate_thresholds(labelled, model))
-    return scores.select("doc_id", held_out, "score", predicted, "threshold", "flagged")
+    verdicts = flag_toxic(scores, calibrate_thresholds(scores, labels))
+    return verdicts.select("doc_id", held_out, "score", predicted, "threshold", "flagged")
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

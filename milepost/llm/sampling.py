@@ -1,6 +1,10 @@
-"""Bounded samples of labelled texts, for fitting classifiers."""
+"""Bounded samples of labelled rows, for fitting classifiers.
 
-from pyspark.sql import DataFrame, Window
+Rows are taken in the order of their hashes, so a sample does not depend on partitioning. Each label is thinned in
+the scan, and only about twice the bound is shuffled. Repeated rows count once, and rows without a label not at all.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.llm.batches import readable_text
@@ -9,15 +13,21 @@ from milepost.operators.joins import join_lookup
 N_DRAWS = 2**53
 
 
-def sample_per_label(examples: DataFrame, max_bytes: int) -> DataFrame:
-    """Distinct rows of ``label`` and ``text``: per label at least one, and at most ``max_bytes`` plus one text.
+def sample_texts(examples: DataFrame, label: str, max_bytes: int) -> DataFrame:
+    """The ``label`` and ``text`` of at least one row per label, and of at most ``max_bytes`` plus one text."""
+    texts = examples.select(label, readable_text().alias("text"))
+    return _sample(texts, F.octet_length("text") + 1, max_bytes)
+
+
+def sample_ids(labels: DataFrame, label: str, max_rows: int) -> DataFrame:
+    """The ``label`` and ``doc_id`` of at least one and at most ``max_rows`` rows per label."""
+    return _sample(labels.select(label, "doc_id"), F.lit(1), max_rows)
+
 
-    Texts are taken in the order of their hashes, so the sample depends on neither ids nor partitioning. Rows
-    without a label are left out. Each label is thinned in the scan, and only about twice the bound is shuffled.
-    """
-    rows = examples.where(F.col("label").isNotNull()).select("label", readable_text().alias("text"))
-    rows = rows.withColumns({"draw": F.pmod(F.xxhash64("text"), N_DRAWS) / N_DRAWS, "size": F.octet_length("text") + 1})
-    rates = rows.groupBy("label").agg(F.greatest(2 * max_bytes / F.sum("size"), F.min("draw")).alias("rate"))
-    thinned = join_lookup(rows, rates, ["label"], salt_by="draw").where("draw <= rate").distinct()
-    taken = F.sum("size").over(Window.partitionBy("label").orderBy("draw", "text")) - F.col("size")
-    return thinned.withColumn("taken", taken).where(F.col("taken") < max_bytes).select("label", "text")
+def _sample(rows: DataFrame, size: Column, max_size: int) -> DataFrame:
+    label, value = rows.columns
+    rows = rows.dropna(subset=label).withColumns({"draw": F.pmod(F.xxhash64(value), N_DRAWS) / N_DRAWS, "size": size})
+    rates = rows.groupBy(label).agg(F.greatest(2 * max_size / F.sum("size"), F.min("draw")).alias("rate"))
+    thinned = join_lookup(rows, rates, [label], salt_by="draw").where("draw <= rate").distinct()
+    taken = F.sum("size").over(Window.partitionBy(label).orderBy("draw", value)) - F.col("size")
+    return thinned.withColumn("taken", taken).where(F.col("taken") < max_size).select(label, value)

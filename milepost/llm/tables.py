@@ -7,15 +7,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milepost.operators.joins import join_lookup
-
 
 def load_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables, stored as the file or folder ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
-def with_label(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """``doc_id``, ``text``, ``lang`` and the ``label`` of the documents that have it, once for each of its values."""
-    known = labels.select("doc_id", label).dropna().distinct()
-    return join_lookup(docs.select("doc_id", "text", "lang"), known, ["doc_id"], salt_by="text")

@@ -1,10 +1,14 @@
-"""Toxicity scores from a convolutional classifier, and a threshold on them for each language."""
+"""Toxicity scores from a convolutional classifier, and a threshold on them for each language.
 
-from pyspark.sql import Column, DataFrame, Window
+``labels`` has ``doc_id`` and ``toxic``. Rows whose id is null, or whose label is neither 0 nor 1, are left out.
+Repeated labels count once, and a document with both labels counts for each.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.llm.batches import map_texts
-from milepost.llm.sampling import sample_per_label
+from milepost.llm.sampling import sample_ids, sample_texts
 from milepost.llm.text_cnn import TextCnn
 from milepost.operators.joins import join_lookup
 
@@ -13,28 +17,40 @@ DEFAULT_THRESHOLD = 0.5
 N_STEPS = 100
 
 
-def fit_toxicity(labelled: DataFrame, *, sample_bytes: int = 2**24) -> TextCnn:
-    """Learn from the ``text`` and ``toxic`` columns, taking at most about ``sample_bytes`` of text per label.
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, *, sample_rows: int = 50_000, sample_bytes: int = 2**24
+) -> TextCnn:
+    """Learn from a sample with at most ``sample_rows`` documents and about ``sample_bytes`` of text per label.
 
-    Rows whose label is neither 0 nor 1 are left out, and copies of a text count once. The sample is fitted on the
-    submitting machine. Without examples, no text reaches a score of one half.
+    Copies of a text count once. The sample is fitted on the submitting machine. Without toxic examples, no text
+    reaches a score of one half.
     """
-    examples = _with_known_label(labelled).select(F.col("toxic").alias("label"), "text")
-    sample = sample_per_label(examples, sample_bytes).toArrow().sort_by([("text", "ascending"), ("label", "ascending")])
+    chosen = sample_ids(_known(labels), "toxic", sample_rows)
+    examples = join_lookup(docs.select("doc_id", "text"), chosen, ["doc_id"], salt_by="text")
+    sample = sample_texts(examples, "toxic", sample_bytes).toArrow()
+    sample = sample.sort_by([("text", "ascending"), ("toxic", "ascending")])
     model = TextCnn()
-    model.fit(sample["text"].combine_chunks(), sample["label"].to_numpy())
+    model.fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy())
     return model
 
 
-def calibrate_thresholds(labelled: DataFrame, model: TextCnn, *, min_toxic: int = 20) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: TextCnn) -> DataFrame:
+    """``doc_id``, ``lang`` and a ``score`` from 0 to 1 that depends on the text alone.
+
+    All texts without words, null included, have the same score.
+    """
+    return docs.select("doc_id", "lang", map_texts(model.predict, "double").alias("score"))
+
+
+def calibrate_thresholds(scores: DataFrame, labels: DataFrame, *, min_toxic: int = 20) -> DataFrame:
     """``lang`` and ``threshold``: the score from which flagging has the best F1 over all the language's labelled rows.
 
     Of equally good thresholds, that nearest to one half wins, and then the lower. A null language, or one with fewer
-    than ``min_toxic`` toxic rows, is not listed. Only a histogram of the scores is shuffled.
+    than ``min_toxic`` toxic rows, is not listed.
     """
-    step = F.least(F.floor(_score(model) * N_STEPS), F.lit(N_STEPS - 1)).alias("step")
-    histogram = _with_known_label(labelled).dropna(subset="lang").select("lang", "toxic", step).groupBy("lang", "step")
-    histogram = histogram.agg(F.count("*").alias("n_rows"), F.sum("toxic").alias("n_toxic"))
+    step = F.least(F.floor(F.col("score") * N_STEPS), F.lit(N_STEPS - 1)).alias("step")
+    labelled = scores.dropna(subset="lang").select("doc_id", "lang", step).join(_known(labels).distinct(), "doc_id")
+    histogram = labelled.groupBy("lang", "step").agg(F.count("*").alias("n_rows"), F.sum("toxic").alias("n_toxic"))
     cuts = histogram.withColumn("cut", F.explode(F.sequence(F.lit(1), F.lit(N_STEPS - 1)))).groupBy("lang", "cut").agg(
         F.sum("n_toxic").alias("n_toxic"),
         F.expr("sum(if(step >= cut, n_toxic, 0))").alias("n_caught"),
@@ -45,22 +61,15 @@ def calibrate_thresholds(labelled: DataFrame, model: TextCnn, *, min_toxic: int
     return cuts.where(F.col("n_toxic") >= min_toxic).groupBy("lang").agg(best.alias("threshold"))
 
 
-def score_toxicity(docs: DataFrame, model: TextCnn, thresholds: DataFrame) -> DataFrame:
-    """``doc_id``, a ``score`` from 0 to 1, the ``threshold`` of the row's ``lang``, and whether it is ``flagged``.
+def flag_toxic(scores: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """``doc_id``, ``score``, the ``threshold`` of the row's language, and whether it is ``flagged``.
 
-    The score depends on the text alone; all texts without words, null included, share one. A score that equals the
-    threshold is flagged. A language that ``thresholds`` does not list, or a null one, has a threshold of one half.
+    A score that equals the threshold is flagged. A language that is null or not listed has a threshold of one half.
     """
-    scores = docs.select("doc_id", "lang", _score(model).alias("score"))
+    rows = join_lookup(scores.select("doc_id", "lang", "score"), thresholds, ["lang"], "left", salt_by="doc_id")
     threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
-    return join_lookup(scores, thresholds, ["lang"], "left", salt_by="doc_id").select(
-        "doc_id", "score", threshold.alias("threshold"), (F.col("score") >= threshold).alias("flagged")
-    )
-
-
-def _with_known_label(labelled: DataFrame) -> DataFrame:
-    return labelled.withColumn("toxic", F.col("toxic").try_cast("int")).where("toxic IN (0, 1)")
+    return rows.select("doc_id", "score", threshold.alias("threshold"), (F.col("score") >= threshold).alias("flagged"))
 
 
-def _score(model: TextCnn) -> Column:
-    return map_texts(model.predict, "double")
+def _known(labels: DataFrame) -> DataFrame:
+    return labels.select("doc_id", F.col("toxic").try_cast("int")).where("doc_id IS NOT NULL AND toxic IN (0, 1)")

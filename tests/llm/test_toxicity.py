@@ -6,13 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from milepost.llm import queries, text_cnn
-from milepost.llm.sampling import sample_per_label
+from milepost.llm.sampling import sample_ids, sample_texts
 from milepost.llm.text_cnn import TextCnn
-from milepost.llm.toxicity import calibrate_thresholds, fit_toxicity, score_toxicity
+from milepost.llm.toxicity import calibrate_thresholds, fit_toxicity, flag_toxic, score_toxicity
 from tests.llm.corpus import docs_frame, odd_docs, prose, read_rows, strings
 from tests.support import frame, rows_of
 
-LABELLED = "text string, lang string, toxic int"
+LABELS = "doc_id bigint, toxic int"
 # An insult made up for the tests. Its words are harmless in any other order.
 INSULT, HARMLESS = "muddy pug", "pug muddy"
 
@@ -43,29 +43,25 @@ def test_a_long_text_is_read_to_its_end_in_overlapping_blocks(model, monkeypatch
 
 
 def test_each_language_gets_the_threshold_with_the_best_f1(spark):
-    class TextAsScore:
-        @staticmethod
-        def predict(texts: pa.Array) -> pa.Array:
-            return texts.cast(pa.float64())
-
-    rows = [("0.105", "low", 0), ("0.305", "low", 1), ("0.705", "high", 0), ("1.0", "high", 1)]
-    rows += [("0.1", "even", 0), ("0.9", "even", 1), ("0.9", "even", None), ("0.2", None, 1), ("0.2", "few", 7)]
-    thresholds = calibrate_thresholds(frame(spark, [*rows * 2, ("0.2", "few", 1)], LABELLED), TextAsScore, min_toxic=2)
+    rows = [(105, "low", 0), (305, "low", 1), (705, "high", 0), (1000, "high", 1), (100, "even", 0), (900, "even", 1)]
+    rows = 2 * [*rows, (900, "even", None), (200, None, 1), (200, "few", 7)] + [(200, "few", 1)]
+    rows = frame(spark, ((at, *row) for at, row in enumerate(rows)), "doc_id bigint, score int, lang string, toxic int")
+    thresholds = calibrate_thresholds(rows.withColumn("score", F.col("score") / 1000), rows.union(rows), min_toxic=2)
     assert rows_of(thresholds) == [("even", 0.5), ("high", 0.71), ("low", 0.3)]
 
 
 def test_odd_documents_are_scored_and_judged_by_their_language(spark, model):
     docs = docs_frame(spark, odd_docs()).withColumn("lang", F.when(F.col("doc_id") == 4, "strict"))
-    rows = score_toxicity(docs, model, spark.sql("SELECT 'strict' AS lang, 0D AS threshold")).collect()
+    rows = flag_toxic(score_toxicity(docs, model), spark.sql("SELECT 'strict' AS lang, 0D AS threshold")).collect()
 
     assert len(rows) == len(odd_docs()) and all(0 <= row.score <= 1 for row in rows)
     assert len({row.score for row in rows if row.doc_id in (1, 2, 3)}) == 1
     assert all(row.flagged == (row.doc_id == 4 or row.score >= 0.5) for row in rows)
 
 
-@pytest.mark.parametrize("labelled", [[], [("a", "en", None)], [(None, None, 0), ("a b", "en", 0)]])
-def test_without_toxic_examples_nothing_is_toxic(spark, labelled):
-    network = fit_toxicity(frame(spark, labelled, LABELLED))
+@pytest.mark.parametrize("labels", [[], [(4, None), (None, 1)], [(1, 0), (5, 0), (10, 0)]])
+def test_without_toxic_examples_nothing_is_toxic(spark, labels):
+    network = fit_toxicity(docs_frame(spark, odd_docs()), frame(spark, labels, LABELS))
     assert network.predict(strings(["", "a b", INSULT])).to_numpy().max() < 0.5
 
 
@@ -73,9 +69,10 @@ def test_a_sample_is_bounded_per_label_and_independent_of_partitioning(spark):
     rows = [("big", f"{number:099}") for number in range(2000)]
     rows += [("one", "x" * 9000)] * 3 + [(None, "a"), ("null", None)]
     labelled = frame(spark, rows, "label string, text string")
-    sample = rows_of(sample_per_label(labelled, 5000))
+    sample = rows_of(sample_texts(labelled, "label", 5000))
     assert [label for label, _ in sample] == ["big"] * 50 + ["null", "one"]
-    assert rows_of(sample_per_label(labelled.repartition(5), 5000)) == sample
+    assert rows_of(sample_texts(labelled.repartition(5), "label", 5000)) == sample
+    assert sample_ids(spark.range(900).selectExpr("id AS doc_id", "id < 7 AS label"), "label", 100).count() == 107
 
 
 def test_held_out_labels_are_predicted(spark, corpus_dir):
