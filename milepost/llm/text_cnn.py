@@ -21,6 +21,8 @@ REACH, N_FILTERS = max(WIDTHS), len(WIDTHS) * FILTERS_PER_WIDTH
 FILTER_MASK = (np.arange(REACH)[:, None] < np.repeat(WIDTHS, FILTERS_PER_WIDTH))[:, :, None]
 WORDS_PER_PRODUCT = 2**16
 TEXTS_PER_STEP = 16
+# A small sample gets further epochs, until either this many texts or this many words have been seen.
+ENOUGH_TEXTS, ENOUGH_WORDS = 4800, 2**23
 TABLE_RATE, DENSE_RATE = 0.005, 0.1
 # A row is common if it is used this often per training text, and at least this often in all.
 COMMON_SHARE, COMMON_USES = 0.01, 20
@@ -46,7 +48,7 @@ class TextCnn:
         peaks = [self._pool(vectors.take(codes, axis=0))[0] for codes in words.by_text()]
         return pa.array(self._probability(np.reshape(peaks, (-1, N_FILTERS))))
 
-    def fit(self, texts: pa.Array, labels: np.ndarray, *, n_epochs: int = 3, min_steps: int = 300) -> None:
+    def fit(self, texts: pa.Array, labels: np.ndarray, *, n_epochs: int = 3) -> None:
         """Minimise the log loss: by plain gradient steps on the table's rows, and by Adagrad on all else."""
         examples = list(_rows_by_text(texts))
         if not examples:
@@ -55,7 +57,8 @@ class TextCnn:
         self._start_from_counts(examples, labels, random)
         dense = [self.filters, self.offsets, self.weights, self.bias]
         squares = [np.ones_like(parameter) for parameter in dense]
-        n_epochs = max(n_epochs, min_steps * TEXTS_PER_STEP // len(examples))
+        n_words = max(sum(map(len, examples)), 1)
+        n_epochs = max(n_epochs, min(ENOUGH_TEXTS // len(examples), ENOUGH_WORDS // n_words))
         order = np.concatenate([random.permutation(len(examples)) for _ in range(n_epochs)])
         for first in range(0, len(order), TEXTS_PER_STEP):
             gradients = [self._learn(examples[at], labels[at]) for at in order[first : first + TEXTS_PER_STEP]]

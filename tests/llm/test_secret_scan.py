@@ -92,6 +92,10 @@ def test_the_allow_list_suppresses_only_what_entropy_finds(spark):
     assert kinds_found(spark, ["token=EXAMPLE12", f"token={RANDOM_KEY}"]) == [["assign"], ["assign"]]
 
 
+def test_very_long_names_are_allowed_without_exhausting_the_stack(spark):
+    assert kinds_found(spark, ["quick-jumpy/wizard7_" * 20_000, "a" + "QuickJumpyWizardFox" * 20_000]) == [[], []]
+
+
 def test_an_empty_table_has_no_secrets(spark):
     assert kinds_found(spark, []) == []
 
