@@ -11,6 +11,7 @@ from milepost.sources import storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -35,7 +36,9 @@ def new_workspace(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, cutting their lineage."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    with _freeing_shuffles(rows.sparkSession):
+        # A DataFrame takes up that setting only when it is made.
+        return rows.select("*").checkpoint()
 
 
 @contextmanager
@@ -49,7 +52,8 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
 
         def store(rows: DataFrame) -> DataFrame:
             path = f"{folder}/{uuid4().hex}"
-            rows.write.parquet(path)
+            with _freeing_shuffles(spark):
+                rows.write.parquet(path)
             return spark.read.schema(rows.schema).parquet(path)
 
         yield store
@@ -63,3 +67,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files as soon as it ends, unless the session has its own setting.
+
+    Once a result is stored they are of no use, but they would fill the executors' disks until a garbage collection.
+    """
+    is_unset = spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None
+    if is_unset:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
