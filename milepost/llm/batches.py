@@ -9,13 +9,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.llm.expressions import text_or_empty
 
 # A task works on about this much text at a time, or on a single text if that is longer.
 SLICE_BYTES = 4 * 2**20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Which bytes of UTF-8 belong to a word: all but white space, or letters, digits and everything beyond ASCII.
 NOT_SPACE = ~np.isin(np.arange(256), list(string.whitespace.encode()))
@@ -42,8 +43,18 @@ def readable_text() -> Column:
     return F.make_valid_utf8(text_or_empty())
 
 
-def map_texts(function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
-    """A column computed from ``text`` by a function that maps a slice of texts to as many values."""
+def bound_batches(docs: DataFrame) -> None:
+    """Have the session send texts to Python a slice at a time from now on, unless it has its own limit.
+
+    By default a batch of documents takes tens of megabytes, several times over, outside the executor's heap.
+    """
+    if docs.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        docs.sparkSession.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
+
+
+def map_texts(docs: DataFrame, function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
+    """A column for ``docs``, computed from ``text`` by a function that maps a slice of texts to as many values."""
+    bound_batches(docs)
 
     @F.arrow_udf(result_type)
     def apply(texts: pa.Array) -> pa.Array:

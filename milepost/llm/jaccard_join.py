@@ -166,8 +166,9 @@ class _Index:
         suspects = suspects.groupBy("text_key").agg(
             F.min(_version(F.col("text_key"))).alias("first"), F.first("text").alias("text")
         )
-        shingles = map_texts(lambda part: to_lists(*shingle_sets(part, width)), "array<bigint>").alias("shingles")
-        sets = store(suspects.select(F.monotonically_increasing_id().alias("node"), "first", shingles))
+        shingles = map_texts(suspects, lambda part: to_lists(*shingle_sets(part, width)), "array<bigint>")
+        node = F.monotonically_increasing_id().alias("node")
+        sets = store(suspects.select(node, "first", shingles.alias("shingles")))
 
         signatures = _signatures(sets, ratio, store)
         homes = store(_homes(signatures, store))
@@ -214,7 +215,7 @@ def _profiles(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
         prefix = to_lists(shingles[ranges(bounds[:-1], lengths)], bounds_of(lengths))
         return to_structs(n_shingles=sizes, prefix=prefix, slack=lengths - margin(least_shared(sizes)))
 
-    profiles = map_texts(profile, "n_shingles bigint, prefix array<bigint>, slack bigint").alias("profile")
+    profiles = map_texts(texts, profile, "n_shingles bigint, prefix array<bigint>, slack bigint").alias("profile")
     rows = texts.select("doc_id", "text_key", profiles)
     return rows.select(F.monotonically_increasing_id().alias("row_no"), "doc_id", "text_key", "profile.*")
 

@@ -95,18 +95,18 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Only the text is looked at. A tie goes to the language that sorts first. A text that is null or has no letter is
     ``und`` with a score of 0, and so is every text if the model has learned no language.
     """
-    return docs.select("doc_id", _prediction(model).alias("prediction")).select("doc_id", "prediction.*")
+    return docs.select("doc_id", _prediction(docs, model).alias("prediction")).select("doc_id", "prediction.*")
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, *, min_score: float = 0.65) -> DataFrame:
     """The rows of ``docs`` to which :func:`identify_languages` gives a language with at least ``min_score``."""
     if not 0 < min_score <= 1:
         raise ValueError("min_score lies above 0 and at most at 1")
-    return docs.where(_prediction(model)["score"] >= min_score)
+    return docs.where(_prediction(docs, model)["score"] >= min_score)
 
 
-def _prediction(model: LanguageModel) -> Column:
-    return map_texts(model.predict, "lang_pred string, score double")
+def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
+    return map_texts(docs, model.predict, "lang_pred string, score double")
 
 
 def _letter_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:

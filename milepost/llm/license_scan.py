@@ -36,7 +36,8 @@ def scan_licenses(
     about twice the template's words. Of overlapping matches, that with more aligned words wins, then the better
     covered, the earlier, and the license that sorts first. A null or empty text has no matches.
     """
-    return docs.select("doc_id", map_texts(LicenseScanner(templates, min_coverage).scan, MATCHES_DDL).alias("matches"))
+    matches = map_texts(docs, LicenseScanner(templates, min_coverage).scan, MATCHES_DDL)
+    return docs.select("doc_id", matches.alias("matches"))
 
 
 class _Match(NamedTuple):

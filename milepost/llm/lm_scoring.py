@@ -80,6 +80,7 @@ def fit_corpus_model(
     partitioned, and a retried task gives the same replica. Without documents, all units are about equally likely.
     """
     shape = shape or Shape()
+    batches.bound_batches(docs)
     texts = docs.select(F.xxhash64("doc_id", "text").alias("draw"), batches.readable_text().alias("text"))
     tokens = texts.select(F.explode(F.array_append(find_all(ascii_lower(F.col("text"))), END)).alias("token"))
     counts = materialize(tokens.groupBy("token").count())
@@ -118,7 +119,7 @@ def score_documents(docs: DataFrame, model: CorpusModel) -> DataFrame:
             rare=batches.to_lists(rare, batches.bounds_of(is_rare)[bounds]),
         )
 
-    sums = batches.map_texts(score, "n_tokens bigint, log_shares double, log_counts double, rare array<string>")
+    sums = batches.map_texts(docs, score, "n_tokens bigint, log_shares double, log_counts double, rare array<string>")
     with scratch_tables(docs.sparkSession) as store:
         rows = docs.select("doc_id", sums.alias("sums"))
         rows = store(rows.select(F.monotonically_increasing_id().alias("row_no"), "doc_id", "sums.*"))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.llm.batches import bounds_of, ranges, readable_text, slices, to_lists, to_structs
+from milepost.llm.batches import bound_batches, bounds_of, ranges, readable_text, slices, to_lists, to_structs
 from milepost.llm.tokenizing import BatchEncoder, vocabulary_path
 
 ID_TYPE = np.dtype("<u4")
@@ -52,8 +52,9 @@ def pack_documents(
         # A task has one core. Left alone, the tokenizer would start a thread for each core of the machine.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         for pool in _pools(batches, BatchEncoder(definition), end_id, pool_tokens):
-            yield from _pack_pool(pool, window, pad_id).to_batches(SEQUENCES_PER_BATCH)
+            yield from _pack_pool(pool, window, pad_id)
 
+    bound_batches(docs)
     texts = docs.select(F.col("doc_id").cast("bigint"), readable_text().alias("text"))
     return texts.mapInArrow(pack, SEQUENCE_DDL).select(F.monotonically_increasing_id().alias("sequence_id"), "*")
 
@@ -115,7 +116,7 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
 def _pools(
     batches: Iterator[pa.RecordBatch], encoder: BatchEncoder, end_id: int, pool_tokens: int
 ) -> Iterator[list[tuple[int | None, np.ndarray]]]:
-    """Lists of documents, each as its ``doc_id`` and its token ids."""
+    """Lists of documents, each as its ``doc_id`` and its token ids. A list is emptied before the next is filled."""
     pool, n_tokens = [], 0
     for batch in batches:
         for part in slices(batch["text"]):
@@ -127,12 +128,13 @@ def _pools(
             # A document's bookkeeping takes the memory of about 64 ids.
             if n_tokens + 64 * len(pool) >= pool_tokens:
                 yield pool
-                pool, n_tokens = [], 0
+                pool.clear()
+                n_tokens = 0
     if pool:
         yield pool
 
 
-def _pack_pool(pool: list[tuple[int | None, np.ndarray]], window: int, pad_id: int) -> pa.Table:
+def _pack_pool(pool: list[tuple[int | None, np.ndarray]], window: int, pad_id: int) -> Iterator[pa.RecordBatch]:
     doc_ids, documents = zip(*pool, strict=True)
     doc_tokens = np.array([len(ids) for ids in documents])
     n_pieces = -(-doc_tokens // window)
@@ -141,9 +143,7 @@ def _pack_pool(pool: list[tuple[int | None, np.ndarray]], window: int, pad_id: i
     lengths = np.minimum(doc_tokens[owners] - starts, window)
     sequences, offsets = best_fit_decreasing(lengths, window)
 
-    token_ids = np.full((sequences.max() + 1, window), pad_id, ID_TYPE)
-    for owner, start, length, sequence, offset in np.stack([owners, starts, lengths, sequences, offsets], 1).tolist():
-        token_ids[sequence, offset : offset + length] = documents[owner][start : start + length]
+    order, bounds = np.lexsort([offsets, sequences]), bounds_of(np.bincount(sequences))
     pieces = to_structs(
         doc_id=pa.array(doc_ids, pa.int64()).take(owners),
         start=starts,
@@ -151,11 +151,15 @@ def _pack_pool(pool: list[tuple[int | None, np.ndarray]], window: int, pad_id: i
         doc_tokens=doc_tokens[owners],
         offset=offsets,
     )
-    rows = pa.Array.from_buffers(pa.binary(window * ID_TYPE.itemsize), len(token_ids), [None, pa.py_buffer(token_ids)])
-    return pa.table(
-        {
-            "n_tokens": np.bincount(sequences, lengths).astype(np.int64),
-            "token_ids": rows.cast(pa.binary()),
-            "pieces": to_lists(pieces.take(np.lexsort([offsets, sequences])), bounds_of(np.bincount(sequences))),
-        }
-    )
+    pieces, n_tokens = to_lists(pieces.take(order), bounds), np.bincount(sequences, lengths).astype(np.int64)
+    padding = np.full(window, pad_id, ID_TYPE)
+
+    def token_ids(sequence: int) -> bytes:
+        own = order[bounds[sequence] : bounds[sequence + 1]]
+        parts = (documents[owners[piece]][starts[piece] :][:window] for piece in own)
+        return np.concatenate([*parts, padding[n_tokens[sequence] :]], dtype=ID_TYPE).tobytes()
+
+    for first in range(0, len(pieces), SEQUENCES_PER_BATCH):
+        batch = np.arange(first, min(first + SEQUENCES_PER_BATCH, len(pieces)))
+        rows = pa.array(map(token_ids, batch), pa.binary())
+        yield pa.record_batch({"n_tokens": n_tokens[batch], "token_ids": rows, "pieces": pieces.take(batch)})

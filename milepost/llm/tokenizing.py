@@ -73,6 +73,6 @@ class BatchEncoder:
         starts_call = ~self._safe_cuts(data, bounds)[bounds]
         starts_call[::RUNS_PER_CALL] = True
         calls = from_bytes(data, bounds[starts_call]).to_pylist()
-        encodings = self._tokenizer.encode_batch_fast(calls, add_special_tokens=False)
+        encodings = (self._tokenizer.encode_batch_fast([call], add_special_tokens=False)[0] for call in calls)
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32)
         return ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)

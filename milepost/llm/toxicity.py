@@ -39,7 +39,7 @@ def score_toxicity(docs: DataFrame, model: TextCnn) -> DataFrame:
 
     All texts without words, null included, have the same score.
     """
-    return docs.select("doc_id", "lang", map_texts(model.predict, "double").alias("score"))
+    return docs.select("doc_id", "lang", map_texts(docs, model.predict, "double").alias("score"))
 
 
 def calibrate_thresholds(scores: DataFrame, labels: DataFrame, *, min_toxic: int = 20) -> DataFrame:
