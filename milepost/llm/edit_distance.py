@@ -45,6 +45,24 @@ def _key(text: Column, indexed_length: Column, max_edits: int, segment: int, shi
     return F.xxhash64(indexed_length, F.lit(segment), F.substring(text, start + (shift + 1), stop - start))
 
 
+def class_keys(text: Column, max_edits: int) -> Column:
+    """A hash for each class of characters, of those that the string has, in their order.
+
+    An edit touches two of the ``2 * max_edits + 1`` classes at most, so strings within ``max_edits`` agree in one
+    hash. Unlike a segment, a class draws on the whole string, wherever its fixed and its varying parts lie.
+    """
+    n_classes = 2 * max_edits + 1
+
+    def hash_classes(characters: Column) -> Column:
+        def hash_class(number: Column) -> Column:
+            members = F.filter(characters, lambda character: F.ascii(character) % n_classes == number)
+            return F.xxhash64(number, F.array_join(members, ""))
+
+        return F.transform(indices(F.lit(n_classes)), hash_class)
+
+    return let(F.split(text, ""), hash_classes)
+
+
 def bigram_sketch(text: Column) -> Column:
     """A few 64-bit words, in each of which every pair of neighbouring characters flips one bit."""
 

@@ -6,6 +6,7 @@ segment with a different line.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,8 @@ LAST_ID = 2**63 - 1
 CROWD, MAX_CROWDS = 64, 100_000
 # A line first meets about this many of the lines under a key, and in each further wave this many times more.
 FIRST_WAVE, WAVE_GROWTH = 8, 32
+# A line that has met this many under a key without success meets the rest only if they share a class of characters.
+PATIENCE = 256
 # The lines under one key are spread over tasks in tiles of about this many.
 TILE = 256
 
@@ -119,29 +122,69 @@ def _suspects(lines: DataFrame, hashed: DataFrame, max_edits: int) -> DataFrame:
 def _near_repeats(suspects: DataFrame, max_edits: int, store: Store) -> DataFrame:
     """The ``place`` of each line that is within ``max_edits`` of an earlier one.
 
-    One partner settles a line. So a line meets the others under its keys in waves of growing size and leaves with
-    its first success, which keeps the work for a group of near copies in proportion to the group. Only a line
-    without any partner meets them all, spread over tasks, and then mostly by comparing two sketches.
+    Lines from a template with several fields crowd under one key without being near each other. Those that find no
+    partner soon have their keys split by :func:`milepost.llm.edit_distance.class_keys`, which loses no pair.
     """
     frames = materialize(_common_frames(suspects, max_edits))
-    index = store(_keyed(suspects, frames, partial(edit_distance.segment_keys, max_edits=max_edits)))
-    buckets = store(index.groupBy("key").agg(F.count("*").alias("size"), F.min("place").alias("first")))
+    index = _keyed(suspects, frames, partial(edit_distance.segment_keys, max_edits=max_edits))
     probes = _keyed(suspects, frames, partial(edit_distance.probe_keys, max_edits=max_edits))
-    probes = store(probes.join(buckets, "key").where("first < place").drop("first"))
-    turn = F.pmod(F.xxhash64("key", "place"), "size").alias("turn")
-    index = store(index.join(buckets, "key").select("key", turn, F.struct("place", "sketch").alias("other")))
-
-    found, first_turn, last_turn = suspects.select("place").limit(0), 0, FIRST_WAVE - 1
-    n_turns = probes.agg(F.max("size")).first()[0] or 0
-    while first_turn < n_turns:
-        last_tile = F.floor(F.least(F.col("size") - 1, F.lit(last_turn)) / TILE)
-        waiting = probes.where(F.col("size") > first_turn).join(found, "place", "left_anti")
-        waiting = waiting.withColumn("tile", F.explode(F.sequence(F.lit(first_turn // TILE), last_tile)))
-        others = index.where(F.col("turn").between(first_turn, last_turn))
-        pairs = waiting.join(others.withColumn("tile", F.floor(F.col("turn") / TILE)).hint("merge"), ["key", "tile"])
-        found = store(found.union(_verified(pairs, suspects, max_edits)))
-        first_turn, last_turn = last_turn + 1, (last_turn + 1) * WAVE_GROWTH - 1
-    return found
+    verify = partial(_verified, suspects=suspects, max_edits=max_edits)
+    search = _Search.build(index, probes, store)
+    found = search.settle(suspects.select("place").limit(0), verify, min(search.n_turns, PATIENCE))
+    if search.n_turns <= PATIENCE:
+        return found
+
+    probes = store(search.probes.where(F.col("size") > PATIENCE).join(found, "place", "left_anti"))
+    index = store(search.index.join(probes.select("key").distinct(), "key", "semi").select("key", "other.*"))
+    crowded = suspects.join(index.select("place").union(probes.select("place")), "place", "semi")
+    classes = store(crowded.select("place", edit_distance.class_keys(F.col("line"), max_edits).alias("classes")))
+    key = F.explode(F.transform("classes", lambda class_key: F.xxhash64("key", class_key))).alias("key")
+    index, probes = (side.join(classes, "place").select(key, "place", "sketch") for side in (index, probes))
+    search = _Search.build(index, probes, store)
+    return search.settle(found, verify, search.n_turns)
+
+
+@dataclass(frozen=True)
+class _Search:
+    """Lines that look for an earlier partner among the lines indexed under their keys."""
+
+    store: Store
+    # Rows of key, the key's size, the indexed line as other, and its turn: a number below that size.
+    index: DataFrame
+    # Rows of key, place, sketch and the key's size, where an earlier line is indexed under that key.
+    probes: DataFrame
+    n_turns: int
+
+    @classmethod
+    def build(cls, index: DataFrame, probes: DataFrame, store: Store) -> "_Search":
+        """From two tables of ``key``, ``place`` and ``sketch``."""
+        index = store(index)
+        buckets = store(index.groupBy("key").agg(F.count("*").alias("size"), F.min("place").alias("first")))
+        probes = store(probes.join(buckets, "key").where("first < place").drop("first"))
+        turn, other = F.pmod(F.xxhash64("key", "place"), "size"), F.struct("place", "sketch")
+        index = store(index.join(buckets, "key").select("key", "size", turn.alias("turn"), other.alias("other")))
+        return cls(store, index, probes, probes.agg(F.max("size")).first()[0] or 0)
+
+    def settle(self, found: DataFrame, verify: Callable[[DataFrame], DataFrame], n_turns: int) -> DataFrame:
+        """The places ``found``, and those of the other lines with a partner in the first ``n_turns`` at least.
+
+        One partner settles a line. So a line meets the others under its keys in waves of growing size and leaves
+        with its first success, which keeps the work for a group of near copies in proportion to the group. A wave
+        with few tiles is copied for several shares of the waiting lines, so that no task gets all those of a key.
+        """
+        first_turn, last_turn = 0, FIRST_WAVE - 1
+        while first_turn < n_turns:
+            last_tile = F.floor(F.least(F.col("size") - 1, F.lit(last_turn)) / TILE)
+            n_shares = F.ceil(F.col("size") / max(last_turn + 1, TILE))
+            waiting = self.probes.where(F.col("size") > first_turn).join(found, "place", "left_anti")
+            waiting = waiting.withColumn("tile", F.explode(F.sequence(F.lit(first_turn // TILE), last_tile)))
+            waiting = waiting.withColumn("share", F.pmod(F.xxhash64("place"), n_shares))
+            others = self.index.where(F.col("turn").between(first_turn, last_turn))
+            others = others.withColumn("tile", F.floor(F.col("turn") / TILE))
+            others = others.withColumn("share", F.explode(F.sequence(F.lit(0), n_shares - 1)))
+            found = self.store(found.union(verify(waiting.join(others.hint("merge"), ["key", "tile", "share"]))))
+            first_turn, last_turn = last_turn + 1, (last_turn + 1) * WAVE_GROWTH - 1
+        return found
 
 
 def _verified(pairs: DataFrame, suspects: DataFrame, max_edits: int) -> DataFrame:

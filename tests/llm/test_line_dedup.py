@@ -35,6 +35,7 @@ def test_the_bit_parallel_test_is_exact_and_the_filters_lose_nothing(spark, max_
     probes = F.array(*edit_distance.probe_keys(left, F.length(left), max_edits))
     segments = F.array(*edit_distance.segment_keys(right, F.length(right), max_edits))
     is_close = edit_distance.may_be_within(*map(edit_distance.bigram_sketch, (left, right)), max_edits)
+    is_close &= F.arrays_overlap(*(edit_distance.class_keys(text, max_edits) for text in (left, right)))
 
     verdicts = frame(spark, pairs, "left string, right string").select(
         "*", edit_distance.is_within(left, right, max_edits), F.arrays_overlap(probes, segments) & is_close
@@ -45,9 +46,9 @@ def test_the_bit_parallel_test_is_exact_and_the_filters_lose_nothing(spark, max_
         assert passes_filters or not verdict
 
 
-@pytest.mark.parametrize("crowd", [3, 10_000])
-def test_removals_equal_those_of_comparing_all_lines(spark, monkeypatch, either_join, crowd):
-    for name, value in {"CROWD": crowd, "FIRST_WAVE": 2, "WAVE_GROWTH": 12, "TILE": 5}.items():
+@pytest.mark.parametrize(("crowd", "patience"), [(3, 10_000), (10_000, 10_000), (10_000, 2)])
+def test_removals_equal_those_of_comparing_all_lines(spark, monkeypatch, either_join, crowd, patience):
+    for name, value in {"CROWD": crowd, "PATIENCE": patience, "FIRST_WAVE": 2, "WAVE_GROWTH": 12, "TILE": 5}.items():
         monkeypatch.setattr(line_dedup, name, value)
     rng = random.Random(crowd)
     lines = [prose(rng, n_words) for n_words in (1, 2, 3, 3, 8, 30)] + ["", " ", "ab" * 9]
@@ -72,6 +73,27 @@ def test_removals_equal_those_of_comparing_all_lines(spark, monkeypatch, either_
     assert rows_of(dedup_lines(docs_frame(spark, docs), min_near_chars=12)) == expected
 
 
+def test_lines_of_a_template_with_two_fields_are_not_all_paired(spark, monkeypatch):
+    n_pairs, verified = [], line_dedup._verified
+
+    def counting(pairs, **arguments):
+        n_pairs.append(pairs.count())
+        return verified(pairs, **arguments)
+
+    monkeypatch.setattr(line_dedup, "_verified", counting)
+    monkeypatch.setattr(line_dedup, "PATIENCE", 8)
+    rng = random.Random(0)
+    # Log lines made up for the test.
+    template = "{:012x} was accepted by the gateway and then handed on to the storage node {:012x}"
+    lines = [template.format(rng.getrandbits(48), rng.getrandbits(48)) for _ in range(3000)]
+    lines += [f"x{line[1:-1]}y" for line in lines[:20]]
+
+    removals = dedup_lines(docs_frame(spark, enumerate(lines))).where("n_near = 1")
+
+    assert rows_of(removals.select("doc_id")) == [(doc_id,) for doc_id in range(3000, 3020)]
+    assert sum(n_pairs) < 30 * len(lines)
+
+
 def test_odd_documents_lose_only_the_lines_that_an_earlier_document_has(spark):
     expected = [
         (doc_id, "", 1, 1, 0)
