@@ -98,14 +98,14 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
 
 
 @contextmanager
-def staged_rows(rows: DataFrame, folder: str) -> Iterator[None]:
-    """Write ``rows`` as a folder's content. The files so written go once the ``with`` block has succeeded."""
-    rows.write.mode("overwrite").parquet(folder)
+def staged_rows(rows: DataFrame, folder: str, partition_by: str) -> Iterator[None]:
+    """Write ``rows`` as a folder's content. What is left of it goes once the ``with`` block has succeeded."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(partition_by).parquet(folder)
     file_system, location = _locate(rows.sparkSession, folder)
     written = [status.getPath() for status in file_system.listStatus(location)]
     yield
-    for file in written:
-        file_system.delete(file, False)
+    for entry in written:
+        file_system.delete(entry, True)
 
 
 @contextmanager

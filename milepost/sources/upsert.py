@@ -35,8 +35,9 @@ def in_partitions(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 class UpsertTable:
     """A table, partitioned by an integer column, whose partitions are revised from their own old content.
 
-    A revision first writes the new partitions under ``_staged``, and only then overwrites the old ones. If it is
-    stopped halfway, the next revision finishes it from the staged copy and then stages its own rows in that place.
+    A revision first writes its partitions under ``_staged``. Those that the table lacks are then moved in, so the
+    new hours of a feed are written only once; the others are written over the old ones. If a revision is stopped
+    halfway, the next one finishes it from the staged copy and then stages its own rows in that place.
     A stopped revision may thus take effect and still be run again, so running one twice must change nothing.
     """
 
@@ -59,12 +60,17 @@ class UpsertTable:
         if n_staged > len(storage.list_names(self.spark, f"{self.path}/_revisions/installed")):
             self._install(n_staged)
         rows = gather_partitions(revised_partitions(self.read()), [self.partition_by])
-        with storage.staged_rows(rows, f"{self.path}/_staged"):
+        with storage.staged_rows(rows, f"{self.path}/_staged", self.partition_by):
             storage.write_marker(self.spark, f"{self.path}/_revisions/staged/{n_staged + 1}")
             self._install(n_staged + 1)
 
     def _install(self, revision: int) -> None:
-        replace_partitions(read_table(self.spark, f"{self.path}/_staged", self.schema), self.path, [self.partition_by])
+        staged_path = f"{self.path}/_staged"
+        staged, stored = (set(storage.list_names(self.spark, folder)) for folder in (staged_path, self.path))
+        for partition in sorted(staged - stored):
+            storage.move(self.spark, f"{staged_path}/{partition}", f"{self.path}/{partition}")
+        if staged & stored:
+            replace_partitions(read_table(self.spark, staged_path, self.schema), self.path, [self.partition_by])
         storage.write_marker(self.spark, f"{self.path}/_revisions/installed/{revision}")
 
 

@@ -58,6 +58,24 @@ def test_a_revision_rewrites_only_its_partitions(spark, counters, tmp_path):
     assert not data_files(tmp_path / "counters" / "_staged")
 
 
+def test_new_partitions_are_written_only_once(spark, counters, monkeypatch):
+    monkeypatch.setattr(upsert, "replace_partitions", lambda *_: pytest.fail("the rows were written again"))
+    counters.revise(raise_to(spark, [(4, 5, 2), (5, 1, None)]))
+
+    assert rows_of(counters.read()) == [(1, 1, 0), (2, 1, 1), (3, 1, 1), (4, 5, 2), (5, 1, None)]
+
+
+def test_a_revision_stopped_between_two_new_partitions_is_finished(spark, counters, tmp_path, monkeypatch):
+    fail_once(monkeypatch, upsert.storage, "move", after_call=1)
+    with pytest.raises(RuntimeError, match="stopped by the test"):
+        counters.revise(raise_to(spark, [(2, 6, 1), (4, 5, 2), (5, 7, 3)]))
+
+    counters.revise(raise_to(spark, [(6, 1, 3)]))
+
+    assert rows_of(counters.read()) == [(1, 1, 0), (2, 6, 1), (3, 1, 1), (4, 5, 2), (5, 7, 3), (6, 1, 3)]
+    assert not data_files(tmp_path / "counters" / "_staged")
+
+
 def test_a_partition_lost_in_a_stopped_overwrite_is_restored(spark, counters, tmp_path, monkeypatch):
     fail_once(monkeypatch, upsert, "replace_partitions", after_call=1)
     with pytest.raises(RuntimeError, match="stopped by the test"):
