@@ -16,7 +16,7 @@ from milepost.llm.expressions import find_all, indices, let, running_totals, tex
 
 @dataclass(frozen=True)
 class KnownForm:
-    """A secret is ``group`` of a match, with which the match must end, if it has at least ``min_length`` characters."""
+    """A match counts if its secret, the ``group`` with which it must end, has at least ``min_length`` characters."""
 
     kind: str
     pattern: str
@@ -75,8 +75,9 @@ def scan_secrets(
 ) -> DataFrame:
     """``doc_id`` and ``spans``: the ``kind``, ``start`` and exclusive ``end`` of each secret, in code points.
 
-    Each form gives its leftmost non-overlapping matches. A random-looking string adds a span unless a pattern of
-    the ``allow_list`` is found in it or a form has given the very same span; a form's match is never suppressed.
+    Each form gives its leftmost non-overlapping matches. They are spanned whole, so an assignment includes its name.
+    A random-looking string adds a span unless a pattern of the ``allow_list`` is found in it or it is the very secret
+    that a form has found; a form's match is never suppressed.
     Spans are sorted by start and then by kind, in the order of ``forms`` and ``classes``. Those of different kinds
     may overlap. A null or empty text has none.
     """
@@ -84,7 +85,8 @@ def scan_secrets(
     kinds = F.lit([rule.kind for rule in (*forms, *classes)])
 
     def span(match: Column, rank: Column) -> Column:
-        return F.struct(match["start"].alias("start"), rank.alias("rank"), match["end"].alias("end"))
+        value_start, start, end = (match[name].alias(name) for name in ("value_start", "start", "end"))
+        return F.struct(value_start, rank.alias("rank"), start, end)
 
     def of_form(rank: int) -> Column:
         return F.transform(_matches(text, forms[rank]), lambda match: span(match, F.lit(rank)))
@@ -94,18 +96,22 @@ def scan_secrets(
 
     def without_echoes(spans: Column) -> Column:
         def is_new(found: Column, at: Column) -> Column:
-            before = (F.get(spans, at - back).dropFields("rank") for back in range(1, len(forms) + 2))
-            is_echo = found.dropFields("rank").isin(*before).eqNullSafe(True)
+            before = (F.get(spans, at - back).dropFields("rank", "start") for back in range(1, len(forms) + 2))
+            is_echo = found.dropFields("rank", "start").isin(*before).eqNullSafe(True)
             return (found["rank"] < len(forms)) | ~is_echo
 
         return F.filter(spans, is_new)
 
+    def by_start(found: Column) -> Column:
+        return F.struct(*(found[name].alias(name) for name in ("start", "rank", "end")))
+
     def named(found: Column) -> Column:
         return F.struct(kinds[found["rank"]].alias("kind"), found["start"].alias("start"), found["end"].alias("end"))
 
     random = F.filter(F.transform(_matches(text, CANDIDATE), of_candidate), lambda found: found["rank"].isNotNull())
     spans = F.sort_array(F.concat(*map(of_form, range(len(forms))), random))
-    return docs.select("doc_id", F.transform(let(spans, without_echoes), named).alias("spans"))
+    in_order = F.sort_array(F.transform(let(spans, without_echoes), by_start))
+    return docs.select("doc_id", F.transform(in_order, named).alias("spans"))
 
 
 def peak_entropy(value: Column, alphabet: str, window: int) -> Column:
@@ -153,16 +159,23 @@ def _random_class(value: Column, classes: Sequence[CharacterClass], allow_list:
 
 
 def _matches(text: Column, form: KnownForm) -> Column:
-    """The ``value``, ``start`` and ``end`` of each match, placed by adding up the matches and the gaps between."""
+    """Each match's ``start`` and ``end``, and its secret's ``value`` and ``value_start``.
+
+    They are placed by adding up the matches and the gaps between.
+    """
 
     def place(matches: Column) -> Column:
         def found(value: Column, end: Column) -> Column:
-            return F.struct(value.alias("value"), (end - F.length(value)).alias("start"), end.alias("end"))
+            return F.struct(value.alias("value"), (end - F.length(value)).alias("value_start"), end.alias("end"))
+
+        def with_start(secret: Column, match: Column) -> Column:
+            return secret.withField("start", secret["end"] - F.length(match))
 
         gaps = F.slice(F.split(text, form.pattern), 1, F.size(matches))
         ends = running_totals(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)))
         values = F.regexp_extract_all(text, F.lit(form.pattern), form.group) if form.group else matches
-        placed = F.filter(F.zip_with(values, ends, found), lambda match: F.length(match["value"]) >= form.min_length)
+        whole = F.zip_with(F.zip_with(values, ends, found), matches, with_start)
+        placed = F.filter(whole, lambda match: F.length(match["value"]) >= form.min_length)
         return F.when(F.size(matches) > 0, placed).otherwise(F.array())
 
     return let(find_all(text, form.pattern), place)

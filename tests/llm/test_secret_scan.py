@@ -22,7 +22,7 @@ RANDOM_KEY = "q7Zp2LxW9vKt4RbY8mNc3HdJ"
 
 def known_spans(text: str | None) -> list[tuple[str, int, int]]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, min_length in FORMS
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= min_length
@@ -49,6 +49,18 @@ def test_known_forms_are_placed_as_a_plain_search_places_them(spark):
     assert {span.kind for _, spans in known for span in spans} == {"assign", "access", "hex"}
 
 
+def test_an_assignment_is_spanned_from_its_name(spark, tmp_path):
+    texts = [f'😀 token = "{"0a" * 16}"', "passwd=1234567 Secret:12345678", f"api_key: {RANDOM_KEY}"]
+    docs_frame(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+
+    found = queries.secret_findings(spark, str(tmp_path)).select("doc_id", "spans", "base_sha256")
+
+    assert rows_of(found) == [
+        (doc_id, spans, hashlib.sha256(spans.encode()).hexdigest())
+        for doc_id, spans in enumerate(["assign:2:43,hex:11:43", "assign:15:30", "assign:0:33"])
+    ]
+
+
 def test_incremental_entropy_equals_recounting_each_window(spark):
     def entropy(window: str) -> float:
         return -sum(count / 8 * math.log2(count / 8) for count in Counter(window).values())
