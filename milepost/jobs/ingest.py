@@ -5,11 +5,12 @@ a folder beside the table, split by delivery; with ``strict`` the first one fail
 must be given whole deliveries.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.arithmetic import floor_to, greatest_first
 from milepost.operators.parsing import parse_doubtful_lines, parse_lines, valid_reports
+from milepost.operators.partitions import tasks_for
 from milepost.schema import HOUR, READING_FIELDS, REPORT_DDL
 from milepost.sources import storage
 from milepost.sources.quarantine import quarantine_invalid_lines
@@ -18,6 +19,7 @@ from milepost.sources.tables import gather_partitions, read_table, replace_parti
 from milepost.sources.upsert import UpsertTable, in_partitions
 
 ARCHIVE_SCHEMA = f"{REPORT_DDL}, received_s bigint, outcome string, hour_start bigint"
+ARCHIVE_ORDER = ("hour_start", "time_s", "vid")
 
 
 def ingest_lines(
@@ -38,7 +40,8 @@ def ingest_lines(
 
 def create_archive(reports: DataFrame, archive_path: str) -> None:
     """Start a new archive from complete reports, each with the ``outcome`` 'kept'."""
-    initial = _with_hour(_latest_versions(reports)).withColumn("outcome", F.lit("kept"))
+    latest = _group_versions(reports).agg(_latest_version(F.lit(True)).alias("latest"))
+    initial = latest.select(*ARCHIVE_ORDER, "latest.*", F.lit("kept").alias("outcome"))
     _archive(reports.sparkSession, archive_path).create(initial)
 
 
@@ -71,16 +74,23 @@ def _stored_deliveries(lines: DataFrame, path: str) -> list[str]:
 
 
 def _archive(spark: SparkSession, path: str) -> UpsertTable:
-    return UpsertTable(spark, path, ARCHIVE_SCHEMA, "hour_start")
+    return UpsertTable(spark, path, ARCHIVE_SCHEMA, "hour_start", gathers_rows=False)
 
 
-def _latest_versions(reports: DataFrame) -> DataFrame:
-    """Per vehicle and second the report received last, or the least of those received together."""
-    latest_first = greatest_first("received_s")
-    winners = reports.groupBy("time_s", "vid").agg(
-        F.min(F.struct(latest_first, *READING_FIELDS)).alias("reading"), F.max("received_s").alias("received_s")
-    )
-    return winners.select("time_s", "vid", *(f"reading.{name}" for name in READING_FIELDS), "received_s")
+def _group_versions(reports: DataFrame) -> GroupedData:
+    """The reports by vehicle and second, with each task holding one range of time.
+
+    The ranges are equally full however busy an hour is, and each spans few hours, so they can be written as they are.
+    """
+    return _with_hour(reports.repartitionByRange(tasks_for(reports), "time_s", "vid")).groupBy(*ARCHIVE_ORDER)
+
+
+def _latest_version(among: Column) -> Column:
+    """Aggregate: of the reports that meet ``among``, the one received last, or the least of those received together."""
+    reading = F.min(F.when(among, F.struct(greatest_first("received_s"), *READING_FIELDS)))
+    received_s = F.max(F.when(among, F.col("received_s")))
+    version = F.struct(*(reading[name].alias(name) for name in READING_FIELDS), received_s.alias("received_s"))
+    return F.when(reading.isNotNull(), version)
 
 
 def _with_hour(reports: DataFrame) -> DataFrame:
@@ -88,16 +98,18 @@ def _with_hour(reports: DataFrame) -> DataFrame:
 
 
 def _merge(stored: DataFrame, reports: DataFrame) -> DataFrame:
-    key, values = ["time_s", "vid"], [*READING_FIELDS, "received_s"]
-    touched = in_partitions(stored, _with_hour(reports).select("hour_start"))
-    arrived = _latest_versions(reports)
-    old, new = F.col("old"), F.col("new")
-    both = touched.select(*key, F.struct(*values, "outcome").alias("old")).join(
-        arrived.select(*key, F.struct(*values).alias("new")), key, "full"
+    touched = in_partitions(stored, _with_hour(reports).select("hour_start")).drop("hour_start")
+    versions = touched.withColumn("is_new", F.lit(False)).unionByName(
+        reports.withColumn("is_new", F.lit(True)), allowMissingColumns=True
+    )
+    old, new, is_new = F.col("old"), F.col("new"), F.col("is_new")
+    both = _group_versions(versions).agg(
+        F.min(F.when(~is_new, F.struct(*READING_FIELDS, "received_s", "outcome"))).alias("old"),
+        _latest_version(is_new).alias("new"),
     )
     winner = (
         F.when(old.isNull(), new.withField("outcome", F.lit("inserted")))
         .when(new.received_s > old.received_s, new.withField("outcome", F.lit("updated")))
         .otherwise(old)
     )
-    return _with_hour(both.select(*key, winner.alias("winner")).select(*key, "winner.*"))
+    return both.withColumn("winner", winner).select(*ARCHIVE_ORDER, "winner.*")

@@ -10,11 +10,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milepost.session import derive_session
 from milepost.sources import storage
-from milepost.sources.tables import empty_table, gather_partitions, read_table, replace_partitions, write_table
+from milepost.sources.tables import empty_table, gather_partitions, read_table, replace_partitions
 
 # Deltas are folded into the base once there are this many and they outweigh it, and in any case at the second number.
 MIN_DELTAS, MAX_DELTAS = 10, 1000
+# A task sorts all that it writes to a partitioned table, and rows take some ten times their Parquet size in memory.
+COPY_SETTINGS = {"spark.sql.files.maxPartitionBytes": "16m"}
 
 
 def in_partitions(rows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -39,12 +42,15 @@ class UpsertTable:
     new hours of a feed are written only once; the others are written over the old ones. If a revision is stopped
     halfway, the next one finishes it from the staged copy and then stages its own rows in that place.
     A stopped revision may thus take effect and still be run again, so running one twice must change nothing.
+
+    Rows are shuffled by partition before they are written. Turn ``gathers_rows`` off if they come so arranged.
     """
 
     spark: SparkSession
     path: str
     schema: str
     partition_by: str
+    gathers_rows: bool = True
 
     def read(self) -> DataFrame:
         return read_table(self.spark, self.path, self.schema)
@@ -52,25 +58,29 @@ class UpsertTable:
     def create(self, rows: DataFrame) -> None:
         """Write the table's first content. An existing path is refused."""
         with storage.published_at_once(self.spark, self.path) as draft:
-            write_table(rows, draft, [self.partition_by])
+            self._gathered(rows).write.partitionBy(self.partition_by).parquet(draft)
 
     def revise(self, revised_partitions: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the partitions that ``revised_partitions(stored rows)`` returns."""
         n_staged = len(storage.list_names(self.spark, f"{self.path}/_revisions/staged"))
         if n_staged > len(storage.list_names(self.spark, f"{self.path}/_revisions/installed")):
             self._install(n_staged)
-        rows = gather_partitions(revised_partitions(self.read()), [self.partition_by])
+        rows = self._gathered(revised_partitions(self.read()))
         with storage.staged_rows(rows, f"{self.path}/_staged", self.partition_by):
             storage.write_marker(self.spark, f"{self.path}/_revisions/staged/{n_staged + 1}")
             self._install(n_staged + 1)
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        return gather_partitions(rows, [self.partition_by]) if self.gathers_rows else rows
+
     def _install(self, revision: int) -> None:
         staged_path = f"{self.path}/_staged"
         staged, stored = (set(storage.list_names(self.spark, folder)) for folder in (staged_path, self.path))
         for partition in sorted(staged - stored):
             storage.move(self.spark, f"{staged_path}/{partition}", f"{self.path}/{partition}")
         if staged & stored:
-            replace_partitions(read_table(self.spark, staged_path, self.schema), self.path, [self.partition_by])
+            rows = read_table(derive_session(self.spark, COPY_SETTINGS), staged_path, self.schema)
+            replace_partitions(rows, self.path, [self.partition_by])
         storage.write_marker(self.spark, f"{self.path}/_revisions/installed/{revision}")
 
 

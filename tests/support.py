@@ -1,6 +1,7 @@
 """Helpers for building small inputs and comparing results."""
 
 import itertools
+import re
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -96,6 +97,12 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
     plans += [execution.physicalPlanDescription() for execution in new]
 
 
+def count_shuffles(physical_plans: Iterable[str], key: str) -> int:
+    """How many shuffles by this column, alone or among others, the plans have. One that is listed twice counts once."""
+    shuffle = rf"Arguments: ((?:hash|range)partitioning\(.*\b{key}#.*\)), [A-Z_]+, \[plan_id"
+    return sum(len(set(re.findall(shuffle, plan))) for plan in physical_plans)
+
+
 def fail_once(monkeypatch, module, name: str, *, after_call: int) -> None:
     """Make a function of ``module`` stop the job right after its work is done for the ``after_call``-th time."""
     function, calls = getattr(module, name), itertools.count(1)

@@ -13,7 +13,7 @@ from milepost.sources import upsert
 from milepost.sources.quarantine import InvalidLineError
 from milepost.sources.tables import TABLE_SCHEMAS
 from milepost.sources.upsert import ChangeTable, UpsertTable, in_partitions
-from tests.support import csv_lines, fail_once, frame, report, reports_frame, rows_of
+from tests.support import count_shuffles, csv_lines, executed_plans, fail_once, frame, report, reports_frame, rows_of
 
 COUNTERS = "key int, n bigint, part int"
 
@@ -144,6 +144,21 @@ def test_an_invalid_line_rewrites_nothing_in_the_archive(spark, tmp_path):
     assert data_files(tmp_path / "archive") == before
 
 
+def test_creating_and_merging_an_archive_each_shuffle_the_reports_once(spark, tmp_path):
+    archive = str(tmp_path / "archive")
+    stored = [report(spd=60, received_s=5), report(spd=40, received_s=4), report(time_s=3600, received_s=5)]
+    corrections = [("0,1,80,0,1,0,5,6", 6), ("0,1,70,0,1,0,5,6", 6), ("3600,1,10,0,1,0,5,6", 5)]
+
+    with executed_plans(spark) as plans:
+        ingest.create_archive(reports_frame(spark, stored), archive)
+        merged = ingest.merge_into_archive(lines_frame(spark, [*corrections, ("7200,1,30,0,1,0,5,6", 0)]), archive)
+
+    outcomes = rows_of(merged.select("time_s", "spd", "outcome"))
+    assert outcomes == [(0, 70, "updated"), (3600, 50, "kept"), (7200, 30, "inserted")]
+    assert count_shuffles(plans, "time_s") == 2
+    assert count_shuffles(plans, "hour_start") == 1, "only the list of touched hours is shuffled by hour"
+
+
 def test_a_merge_can_be_stopped_and_repeated(spark, tmp_path, monkeypatch):
     archive = str(tmp_path / "archive")
     ingest.create_archive(reports_frame(spark, [report(vid=vid, received_s=5) for vid in (1, 2, 3)]), archive)
