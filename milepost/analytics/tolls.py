@@ -1,6 +1,6 @@
 """Congestion tolls: a price per segment and minute, charged to the vehicles that enter the segment then."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.analytics.congestion import SLOW_SPD
@@ -8,8 +8,9 @@ from milepost.functions.arithmetic import floor_to, slot_number, slot_start
 from milepost.functions.predicates import in_exit_lane
 from milepost.operators.cells import SEGMENT
 from milepost.operators.joins import join_lookup
+from milepost.operators.partitions import tasks_for
 from milepost.operators.tracks import with_previous
-from milepost.schema import DAY, FIVE_MINUTES, MINUTE
+from milepost.schema import DAY, FIVE_MINUTES, HOUR, MINUTE
 
 # A minute's price follows from the traffic of this many minutes before it.
 LOOKBACK_MINUTES = 5
@@ -20,21 +21,28 @@ FREE_VEHICLES, BASE_CENTS = 2, 2
 def price_segments(points: DataFrame) -> DataFrame:
     """``toll_cents`` for each segment and ``minute_start`` that follows slow and dense traffic among track points.
 
-    A vehicle is counted in a minute only for those later prices to which its previous minute on the segment does
-    not reach. Distinct vehicles can then be added up, and only per-minute sums are copied into the overlapping spans.
+    Each hour of a segment is priced on its own, from one shuffle in which the end of the hour before is copied to it.
+    A point counts as a vehicle only for those later prices to which the vehicle's previous point on the segment does
+    not reach, so distinct vehicles can be added up.
     """
-    vehicles = points.groupBy("vid", *SEGMENT, slot_number("time_s", MINUTE).alias("minute")).agg(
-        F.count("*").alias("n"), F.sum("spd").alias("spd_sum")
-    )
-    since = F.col("minute") - F.lag("minute").over(Window.partitionBy("vid", *SEGMENT).orderBy("minute"))
-    n_new = (F.count_if(F.isnull("since") | (F.col("since") + k >= LOOKBACK_MINUTES)) for k in range(LOOKBACK_MINUTES))
-    minutes = vehicles.withColumn("since", since).groupBy(*SEGMENT, "minute").agg(
-        F.sum("n").alias("n"), F.sum("spd_sum").alias("spd_sum"), F.array(*n_new).alias("n_new_by_delay")
-    )
-    shares = minutes.select("*", F.posexplode("n_new_by_delay").alias("delay", "n_new"))
-    minute_start = slot_start(F.col("minute") + F.col("delay") + 1, MINUTE).alias("minute_start")
-    spans = shares.groupBy(*SEGMENT, minute_start).agg(
-        F.sum("n_new").alias("n_vehicles"), (F.sum("spd_sum") / F.sum("n")).alias("mean_spd")
+
+    def hour_of(minute: Column) -> Column:
+        return slot_number(minute, HOUR // MINUTE)
+
+    minute, block = F.col("minute"), [*SEGMENT, "hour"]
+    hours = F.sequence(hour_of(minute + 1), hour_of(minute + LOOKBACK_MINUTES))
+    seen = points.select("vid", *SEGMENT, "spd", slot_number("time_s", MINUTE).alias("minute"))
+    seen = seen.withColumn("hour", F.explode(hours)).repartition(tasks_for(points), *block)
+    since = minute - F.lag(minute).over(Window.partitionBy(*block, "vid").orderBy(minute))
+    delays = F.lit(list(range(1, LOOKBACK_MINUTES + 1)))
+    shares = seen.withColumn("since", since).withColumn("delay", F.explode(delays))
+    priced_minute = minute + F.col("delay")
+    is_new = F.isnull("since") | (F.col("since") + F.col("delay") > LOOKBACK_MINUTES)
+    spans = (
+        shares.where(hour_of(priced_minute) == F.col("hour"))
+        .groupBy(*block, slot_start(priced_minute, MINUTE).alias("minute_start"))
+        .agg(F.count_if(is_new).alias("n_vehicles"), (F.sum("spd") / F.count("*")).alias("mean_spd"))
+        .drop("hour")
     )
     excess = F.col("n_vehicles") - FREE_VEHICLES
     congested = spans.where((excess > 0) & (F.col("mean_spd") < SLOW_SPD))
@@ -47,7 +55,7 @@ def charge_entries(points: DataFrame, prices: DataFrame) -> DataFrame:
     A vehicle in the exit lane enters nothing. One that reappears after five minutes enters its segment anew.
     """
     stays = F.struct(*SEGMENT).eqNullSafe(F.struct(*(F.col(f"prev_{name}").alias(name) for name in SEGMENT)))
-    entries = with_previous(points, FIVE_MINUTES).where(~in_exit_lane() & ~stays)
+    entries = with_previous(points, FIVE_MINUTES, tasks_for(points)).where(~in_exit_lane() & ~stays)
     entries = entries.select("vid", "time_s", *SEGMENT, floor_to("time_s", MINUTE).alias("minute_start"))
     key = [*SEGMENT, "minute_start"]
     charged = join_lookup(entries, prices.select(*key, "toll_cents"), key, "left", salt_by="vid")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.arithmetic import difference, slot_number
 from milepost.operators.cells import heading
+from milepost.operators.partitions import tasks_for
 from milepost.schema import HOUR, READING_FIELDS, TOP_FEET_PER_SECOND
 
 
@@ -14,8 +15,9 @@ def track_points(reports: DataFrame) -> DataFrame:
     This also tames an id that a large share of the fleet sends, since no id is left with more than 3,600
     points in an hour. Everything that sorts a track does so one hour at a time.
     """
-    # Time leads the key because this aggregate sorts its input, and the feed is nearly in time order already.
-    least = reports.groupBy("time_s", "vid").agg(F.min(F.struct(*READING_FIELDS)).alias("reading"))
+    # Few reports repeat, so combining them before the shuffle would sort each whole input split to save little.
+    spread = reports.repartition(tasks_for(reports), "vid", "time_s")
+    least = spread.groupBy("vid", "time_s").agg(F.min(F.struct(*READING_FIELDS)).alias("reading"))
     return least.select("vid", "time_s", "reading.*")
 
 
@@ -24,10 +26,11 @@ def track_steps(points: DataFrame, max_gap_s: int) -> DataFrame:
     return with_previous(points, max_gap_s).dropna(subset="gap_s")
 
 
-def with_previous(points: DataFrame, max_gap_s: int) -> DataFrame:
+def with_previous(points: DataFrame, max_gap_s: int, n_tasks: int | None = None) -> DataFrame:
     """Add ``gap_s`` and each ``prev_<field>`` of the point before, all null unless that is within ``max_gap_s``.
 
     The end of each block of time is copied into the next block, which can then be sorted on its own.
+    The blocks are spread over ``n_tasks``, or else as the session's shuffles are.
     """
     block_s = max(HOUR, max_gap_s)
     own_block = slot_number("time_s", block_s)
@@ -35,7 +38,8 @@ def with_previous(points: DataFrame, max_gap_s: int) -> DataFrame:
     blocks = F.when(is_at_end, F.array(own_block, own_block + 1)).otherwise(F.array(own_block))
     in_order = Window.partitionBy("vid", "block").orderBy("time_s")
     previous = {f"prev_{name}": F.lag(name).over(in_order) for name in ("time_s", *READING_FIELDS)}
-    steps = points.withColumn("block", F.explode(blocks)).withColumns(previous)
+    in_blocks = points.withColumn("block", F.explode(blocks))
+    steps = (in_blocks.repartition(n_tasks, "vid", "block") if n_tasks else in_blocks).withColumns(previous)
     gap_s = F.try_subtract("time_s", "prev_time_s")
     if_close = {"gap_s": gap_s} | {name: F.col(name) for name in previous}
     own_steps = steps.where(F.col("block") == own_block).drop("block")
