@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.analytics.vehicles import find_cloned_ids
-from milepost.functions.arithmetic import floor_to, truncated_mean
+from milepost.functions.arithmetic import difference, floor_to, slot_number, truncated_mean
 from milepost.functions.predicates import has_plausible_speed, is_too_far
 from milepost.operators.cells import heading
 from milepost.operators.components import with_components, with_node_ids
 from milepost.operators.joins import join_lookup
+from milepost.operators.partitions import tasks_for
 from milepost.schema import (
     ENTRY_LANE,
     EXIT_LANE,
@@ -24,6 +25,7 @@ from milepost.schema import (
     HOUR,
     MAX_REPORT_GAP_S,
     N_SEGMENTS,
+    QUARTER_HOUR,
     READING_FIELDS,
     REPORT_FIELDS,
     REPORT_INTERVAL_S,
@@ -40,6 +42,8 @@ MAX_SPEED_ERROR_MPH = 75
 TRANSFER_PENALTY_MPH = 60
 # Stands in for a reported speed that cannot be true.
 TYPICAL_SPD = 55
+# The forecasts and reports that agree in these are sorted along the road together.
+SCENE = ("time_s", "vid", "road", "dir")
 
 
 def find_shared_ids(reports: DataFrame, min_proofs: int = 3) -> DataFrame:
@@ -48,16 +52,13 @@ def find_shared_ids(reports: DataFrame, min_proofs: int = 3) -> DataFrame:
     A proof is a jump along the id's track, or a beat of the reporting rhythm in which the id was on two
     carriageways or in places too far apart. The beats show vehicles that drive side by side on different
     expressways, and those that always report in the same second.
+
+    Whole tracks are built only for the ids that their beats neither convict nor clear.
     """
-    seg = F.when(F.col("seg").between(0, N_SEGMENTS - 1), F.col("seg"))
-    is_impossible = (
-        (F.min("xway") < F.max("xway"))
-        | (F.min("dir") < F.max("dir"))
-        | is_too_far(F.max(seg) - F.min(seg), F.max("time_s") - F.min("time_s"))
-    )
-    beats = reports.groupBy("vid", floor_to("time_s", REPORT_INTERVAL_S)).agg(is_impossible.alias("is_impossible"))
-    in_two_places = beats.where("is_impossible").groupBy("vid").count().where(F.col("count") >= min_proofs)
-    return in_two_places.select("vid").union(find_cloned_ids(reports, min_proofs).select("vid")).distinct()
+    is_proven, may_jump = F.col("n_impossible") >= min_proofs, F.col("max_jumps") >= min_proofs
+    suspects = materialize(_screen_ids(reports).where(is_proven | may_jump))
+    in_doubt = join_lookup(reports, suspects.where(~is_proven).select("vid"), ["vid"], "left_semi", salt_by="time_s")
+    return suspects.where(is_proven).select("vid").union(find_cloned_ids(in_doubt, min_proofs).select("vid"))
 
 
 def split_shared_ids(reports: DataFrame) -> DataFrame:
@@ -72,9 +73,11 @@ def split_tracks(reports: DataFrame) -> DataFrame:
     start in the same second. A report that fits nowhere is a track of its own.
     """
     points = with_node_ids(reports.select(*REPORT_FIELDS).distinct())
+    # A point is sorted as a report, as a forecast, and twice more as part of a pair.
+    n_tasks = tasks_for(points, weight=4)
 
     # Nearly all successors come on time and on the same expressway. Only the rest are searched for widely.
-    punctual = materialize(_link(points, points, [REPORT_INTERVAL_S], allow_transfers=False))
+    punctual = materialize(_link(points, points, [REPORT_INTERVAL_S], n_tasks, allow_transfers=False))
     gaps_s = [
         gap_s + jitter_s
         for gap_s in range(REPORT_INTERVAL_S, MAX_REPORT_GAP_S + 1, REPORT_INTERVAL_S)
@@ -82,7 +85,7 @@ def split_tracks(reports: DataFrame) -> DataFrame:
     ]
     loose_ends = points.join(punctual.select(F.col("earlier").alias("node")), "node", "left_anti")
     loose_starts = points.join(punctual.select(F.col("later").alias("node")), "node", "left_anti")
-    links = punctual.union(_link(loose_ends, loose_starts, gaps_s, allow_transfers=True))
+    links = punctual.union(_link(loose_ends, loose_starts, gaps_s, n_tasks, allow_transfers=True))
 
     labelled = with_components(points, links.hint("rebalance", "rhythm").select("earlier", "later"))
     tracks = labelled.groupBy("component", "vid").agg(
@@ -97,7 +100,52 @@ def split_tracks(reports: DataFrame) -> DataFrame:
     )
 
 
-def _link(ends: DataFrame, starts: DataFrame, gaps_s: Sequence[int], *, allow_transfers: bool) -> DataFrame:
+def _screen_ids(reports: DataFrame) -> DataFrame:
+    """Per id its ``n_impossible`` beats and ``max_jumps``, which the jumps along its track cannot exceed.
+
+    The beats are compared inside each quarter of an hour, and then between those from one summary row each.
+    """
+
+    def jumps_into(*scope: str) -> Column:
+        """1 if any report of a row's first beat is too far from any of the previous row's last beat, and else 0."""
+        in_order = Window.partitionBy(*scope).orderBy("start_s")
+        west, east, end_s = (F.lag(name).over(in_order) for name in ("end_west", "end_east", "end_s"))
+        segments = F.greatest(difference("start_east", west), difference(east, "start_west"))
+        return F.when(is_too_far(segments, F.try_subtract("start_s", end_s)), 1).otherwise(0)
+
+    seg = F.when(F.col("seg").between(0, N_SEGMENTS - 1), F.col("seg"))
+    is_impossible = (
+        (F.min("xway") < F.max("xway"))
+        | (F.min("dir") < F.max("dir"))
+        | is_too_far(F.max(seg) - F.min(seg), F.max("time_s") - F.min("time_s"))
+    )
+    may_jump_inside = is_too_far(difference(F.max("seg"), F.min("seg")), F.lit(0))
+    block = ["vid", "block"]
+    in_blocks = reports.withColumn("block", slot_number("time_s", QUARTER_HOUR)).repartition(tasks_for(reports), *block)
+    beats = in_blocks.groupBy(*block, floor_to("time_s", REPORT_INTERVAL_S)).agg(
+        is_impossible.alias("is_impossible"),
+        F.when(may_jump_inside, F.count("*") - 1).otherwise(0).alias("max_jumps"),
+        F.min("time_s").alias("start_s"),
+        F.max("time_s").alias("end_s"),
+        *(F.min("seg").alias(name) for name in ("start_west", "end_west")),
+        *(F.max("seg").alias(name) for name in ("start_east", "end_east")),
+    )
+    max_jumps = F.sum(F.col("max_jumps") + F.col("jumps_into")).alias("max_jumps")
+    blocks = beats.withColumn("jumps_into", jumps_into(*block)).groupBy(*block).agg(
+        F.count_if("is_impossible").alias("n_impossible"),
+        max_jumps,
+        F.min("start_s").alias("start_s"),
+        F.max("end_s").alias("end_s"),
+        *(F.min_by(name, "start_s").alias(name) for name in ("start_west", "start_east")),
+        *(F.max_by(name, "end_s").alias(name) for name in ("end_west", "end_east")),
+    )
+    ids = blocks.withColumn("jumps_into", jumps_into("vid")).groupBy("vid")
+    return ids.agg(F.sum("n_impossible").alias("n_impossible"), max_jumps)
+
+
+def _link(
+    ends: DataFrame, starts: DataFrame, gaps_s: Sequence[int], n_tasks: int, *, allow_transfers: bool
+) -> DataFrame:
     """Pair ``earlier`` nodes among ``ends`` with ``later`` ones among ``starts``, each at most once.
 
     The links of one vehicle within an hour have the same ``rhythm``, by which they can be brought together.
@@ -109,29 +157,32 @@ def _link(ends: DataFrame, starts: DataFrame, gaps_s: Sequence[int], *, allow_tr
             "place": F.col("pos") + heading() * spd * F.col("gap_s") * FEET_PER_SECOND_AT_1_MPH,
         }
     )
-    pairs = _neighbours(forecasts, starts.withColumn("place", F.col("pos").cast("double")), allow_transfers)
+    pairs = _neighbours(forecasts, starts.withColumn("place", F.col("pos").cast("double")), n_tasks, allow_transfers)
     pairs = pairs.withColumn("misfit", _misfit(F.col("forecast"), F.col("report"))).dropna(subset="misfit")
+    # With one gap and one road, all pairs of a node lie in one scene and can be ranked without another shuffle.
+    scope = SCENE if len(gaps_s) == 1 and not allow_transfers else ()
     for side, other in (("forecast", "report"), ("report", "forecast")):
-        best_first = Window.partitionBy(f"{side}.node").orderBy("misfit", other)
+        best_first = Window.partitionBy(*scope, f"{side}.node").orderBy("misfit", other)
         pairs = pairs.withColumn("rank", F.row_number().over(best_first)).where("rank = 1")
     rhythm = F.xxhash64("report.dir", floor_to("time_s", HOUR), F.pmod("time_s", REPORT_INTERVAL_S))
     return pairs.select("forecast.node", "report.node", rhythm).toDF("earlier", "later", "rhythm")
 
 
-def _neighbours(forecasts: DataFrame, reports: DataFrame, allow_transfers: bool) -> DataFrame:
+def _neighbours(forecasts: DataFrame, reports: DataFrame, n_tasks: int, allow_transfers: bool) -> DataFrame:
     """Each ``forecast`` and ``report`` of one id and second that have nothing between them along the road."""
     # The null road stands for all expressways laid over one another.
     roads = F.array("xway", F.lit(None)) if allow_transfers else F.array("xway")
     mixed = forecasts.unionByName(reports, allowMissingColumns=True).withColumn("road", F.explode(roads))
+    mixed = mixed.repartition(n_tasks, *SCENE)
 
-    along_road = Window.partitionBy("time_s", "vid", "road", "dir").orderBy("place", "gap_s", *READING_FIELDS)
+    along_road = Window.partitionBy(*SCENE).orderBy("place", "gap_s", *READING_FIELDS)
     row = F.struct("gap_s", *READING_FIELDS, "place", "node")
-    adjacent = mixed.select("time_s", row.alias("east"), F.lag(row).over(along_road).alias("west"))
+    adjacent = mixed.select(*SCENE, row.alias("east"), F.lag(row).over(along_road).alias("west"))
 
     east, west = F.col("east"), F.col("west")
     forecast_is_east = east.gap_s.isNotNull()
     return adjacent.where(west.isNotNull() & (forecast_is_east == west.gap_s.isNull())).select(
-        "time_s",
+        *SCENE,
         F.when(forecast_is_east, east).otherwise(west).alias("forecast"),
         F.when(forecast_is_east, west).otherwise(east).alias("report"),
     )

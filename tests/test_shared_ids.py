@@ -1,7 +1,11 @@
+import random
+
 from pyspark.sql import functions as F
 
+from milepost.analytics import shared_ids
 from milepost.analytics.shared_ids import find_shared_ids, split_shared_ids, split_tracks
 from milepost.analytics.trips import MAX_TRIP_GAP_S
+from milepost.analytics.vehicles import find_cloned_ids
 from milepost.plans import identities
 from milepost.schema import READING_FIELDS
 from milepost.sources.tables import load_reports
@@ -51,6 +55,36 @@ def test_brief_and_side_by_side_sharing_is_split_but_a_glitch_or_a_transfer_is_n
     assert rows_of(tracks.distinct()) == [(1, 0, 20, 55), (1, 9, 20, 70), (2, 100, 2, 60), (2, 125, 2, 60)]
 
 
+def test_only_ids_in_doubt_have_their_whole_tracks_built(spark, monkeypatch):
+    times = list(range(0, 1200, 30))
+    honest = drive(1, times, 60, 0)
+    side_by_side = drive(2, times, 60, 0) + drive(2, times, 60, 0, xway=1)
+    jumping = [report(vid=3, time_s=900 * step, seg=90 * (step % 2)) for step in range(4)]
+    tracked = []
+
+    def note_ids(reports, min_jumps):
+        tracked.extend(rows_of(reports.select("vid").distinct()))
+        return find_cloned_ids(reports, min_jumps)
+
+    monkeypatch.setattr(shared_ids, "find_cloned_ids", note_ids)
+    assert rows_of(find_shared_ids(reports_frame(spark, honest + side_by_side + jumping))) == [(2,), (3,)]
+    assert tracked == [(3,)]
+
+
+def test_screening_clears_no_id_that_jumps(spark):
+    rng = random.Random(7)
+    rows = [
+        report(vid=vid, time_s=rng.randrange(-15, 15) * step_s, seg=rng.choice([-2, -1, 0, 1, 2, 3, 5, 255]))
+        for vid, step_s in enumerate([1, 10, 30, 200] * 500)
+        for _ in range(rng.randrange(4, 9))
+    ]
+    reports = reports_frame(spark, rows)
+
+    cloned = set(rows_of(find_cloned_ids(reports).select("vid")))
+
+    assert len(cloned) > 500 and cloned <= set(rows_of(find_shared_ids(reports)))
+
+
 def test_every_cloned_id_is_split(spark, traffic_dir):
     cloned, split = (
         set(plan(spark, traffic_dir).select("vid").distinct().collect())
