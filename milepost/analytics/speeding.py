@@ -12,7 +12,7 @@ from milepost.functions.arithmetic import difference, int_div, slot_number
 from milepost.functions.predicates import is_eastbound
 from milepost.operators.aggregates import is_speeding, passages, speeder_lists
 from milepost.operators.intervals import join_intervals
-from milepost.operators.joins import join_lookup
+from milepost.operators.joins import prefilter
 from milepost.operators.running import with_earlier_totals
 from milepost.operators.runs import find_runs
 from milepost.operators.tracks import track_points
@@ -106,11 +106,10 @@ def check_sections(reports: DataFrame, zone: SpeedZone) -> DataFrame:
 
     A crossing ends when the vehicle reports from anywhere else, another expressway included, or falls silent.
     A report that cuts a crossing in two lies close to a report from the stretch, in the same short block of time,
-    so all other blocks are left out before any track is sorted.
+    so nearly all other blocks are left out before any report is shuffled. The few that remain change no crossing.
     """
     in_blocks = reports.withColumn("block", slot_number("time_s", MAX_REPORT_GAP_S))
-    crossing_blocks = in_blocks.where(zone.selection()).select("vid", "block").distinct()
-    nearby = join_lookup(in_blocks, crossing_blocks, ["vid", "block"], "left_semi", salt_by="time_s")
+    nearby = prefilter(in_blocks, in_blocks.where(zone.selection()), ["vid", "block"])
     points = track_points(nearby).withColumn("crossed_xway", F.when(zone.selection(), F.col("xway")))
     runs = find_runs(
         points,

@@ -11,6 +11,8 @@ from milepost.sources.scratch import materialize
 # Lookups have a few narrow columns, so this many rows are some tens of megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
 N_SALTS = 8
+# A row of a Bloom filter has this many 64-bit words. With this many keys to a row, about 0.3% of all others pass.
+FILTER_WORDS, KEYS_PER_FILTER_ROW = 8, 40
 
 
 def join_lookup(
@@ -21,6 +23,24 @@ def join_lookup(
     return join_counted(rows, lookup, lookup.count(), on, how, salt_by=salt_by)
 
 
+def prefilter(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
+    """All rows whose key is in ``lookup``, and all rows of a few other keys, without shuffling ``rows``.
+
+    The keys, which must have the same types on both sides, are broadcast as a split-block Bloom filter: each sets
+    one bit in every word of one row. Past the broadcast limit the rows get fuller, and more other keys pass.
+    ``lookup`` is read twice.
+    """
+    key = F.xxhash64(*on)
+    (n_keys,) = lookup.select(F.approx_count_distinct(key)).first()
+    row_no = F.pmod(F.xxhash64(key), max(1, min(n_keys // KEYS_PER_FILTER_ROW, MAX_BROADCAST_ROWS)))
+    places = (F.shiftright(key, 6 * word).bitwiseAND(63).cast("int") for word in range(FILTER_WORDS))
+    bits = {f"word_{n}": F.call_function("shiftleft", F.lit(1).cast("long"), place) for n, place in enumerate(places)}
+    words = lookup.groupBy(row_no.alias("filter_row")).agg(*(F.bit_or(bit).alias(word) for word, bit in bits.items()))
+    words = materialize(words)
+    has_bits = [words[word].bitwiseAND(bit) != 0 for word, bit in bits.items()]
+    return rows.join(F.broadcast(words), [row_no == words.filter_row, *has_bits], "left_semi")
+
+
 def join_counted(
     rows: DataFrame, lookup: DataFrame, n_lookup_rows: int, on: Sequence[str], how: str = "inner", *, salt_by: str
 ) -> DataFrame:
