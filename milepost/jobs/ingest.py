@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from milepost.functions.arithmetic import floor_to, greatest_first
 from milepost.operators.parsing import parse_doubtful_lines, parse_lines, valid_reports
 from milepost.operators.partitions import tasks_for
-from milepost.schema import HOUR, READING_FIELDS, REPORT_DDL
+from milepost.schema import HOUR, READING_FIELDS, REPORT_DDL, REPORT_FIELDS
 from milepost.sources import storage
+from milepost.sources.footers import estimate_rows
 from milepost.sources.quarantine import quarantine_invalid_lines
 from milepost.sources.scratch import cached
 from milepost.sources.tables import gather_partitions, read_table, replace_partitions, replacing
@@ -30,7 +31,7 @@ def ingest_lines(
     Each hour is split further by delivery. A delivery that is ingested again therefore replaces all of its
     earlier version, and the late reports of a new delivery are added to their hours without replacing them.
     """
-    _quarantine(lines, quarantine_path or storage.beside(table_path, "quarantine"), strict)
+    _quarantine(lines, lines, quarantine_path or storage.beside(table_path, "quarantine"), strict)
     reports = _with_hour(valid_reports(parse_lines(lines)))
     partition_by = ["hour_start", "delivery_no"]
     with replacing(lines.sparkSession, table_path, (f"*/{folder}" for folder in _stored_deliveries(lines, table_path))):
@@ -40,7 +41,7 @@ def ingest_lines(
 
 def create_archive(reports: DataFrame, archive_path: str) -> None:
     """Start a new archive from complete reports, each with the ``outcome`` 'kept'."""
-    latest = _group_versions(reports).agg(_latest_version(F.lit(True)).alias("latest"))
+    latest = _group_versions(reports, estimate_rows(reports)).agg(_latest_version(F.lit(True)).alias("latest"))
     initial = latest.select(*ARCHIVE_ORDER, "latest.*", F.lit("kept").alias("outcome"))
     _archive(reports.sparkSession, archive_path).create(initial)
 
@@ -55,15 +56,21 @@ def merge_into_archive(
     rerunning a stopped merge, gives the same archive.
     """
     archive = _archive(lines.sparkSession, archive_path)
-    _quarantine(lines, quarantine_path or storage.beside(archive_path, "quarantine"), strict)
-    with cached(valid_reports(parse_lines(lines.select("raw_line", "received_s")))) as arrived:
+    # One pass over the text serves the quarantine too. Only the invalid lines are kept whole for that.
+    is_invalid = ~F.col("is_valid")
+    invalid_line = F.when(is_invalid, F.struct(*lines.columns)).alias("invalid_line")
+    with cached(parse_lines(lines).select(*REPORT_FIELDS, "received_s", "is_valid", invalid_line)) as parsed:
+        invalid = parsed.where(is_invalid).select("invalid_line.*")
+        _quarantine(lines, invalid, quarantine_path or storage.beside(archive_path, "quarantine"), strict)
+        arrived = valid_reports(parsed).drop("invalid_line")
         archive.revise(lambda stored: _merge(stored, arrived))
     return archive.read().drop("hour_start")
 
 
-def _quarantine(lines: DataFrame, path: str, strict: bool) -> None:
+def _quarantine(lines: DataFrame, suspects: DataFrame, path: str, strict: bool) -> None:
+    """Store the invalid lines of these deliveries. ``suspects`` are some of ``lines``, with all the invalid ones."""
     with replacing(lines.sparkSession, path, _stored_deliveries(lines, path)):
-        quarantine_invalid_lines(parse_doubtful_lines(lines), path, strict=strict, partition_by=["delivery_no"])
+        quarantine_invalid_lines(parse_doubtful_lines(suspects), path, strict=strict, partition_by=["delivery_no"])
 
 
 def _stored_deliveries(lines: DataFrame, path: str) -> list[str]:
@@ -77,12 +84,13 @@ def _archive(spark: SparkSession, path: str) -> UpsertTable:
     return UpsertTable(spark, path, ARCHIVE_SCHEMA, "hour_start", gathers_rows=False)
 
 
-def _group_versions(reports: DataFrame) -> GroupedData:
+def _group_versions(reports: DataFrame, n_reports: int) -> GroupedData:
     """The reports by vehicle and second, with each task holding one range of time.
 
     The ranges are equally full however busy an hour is, and each spans few hours, so they can be written as they are.
     """
-    return _with_hour(reports.repartitionByRange(tasks_for(reports), "time_s", "vid")).groupBy(*ARCHIVE_ORDER)
+    n_tasks = tasks_for(reports, n_rows=n_reports)
+    return _with_hour(reports.repartitionByRange(n_tasks, "time_s", "vid")).groupBy(*ARCHIVE_ORDER)
 
 
 def _latest_version(among: Column) -> Column:
@@ -103,7 +111,7 @@ def _merge(stored: DataFrame, reports: DataFrame) -> DataFrame:
         reports.withColumn("is_new", F.lit(True)), allowMissingColumns=True
     )
     old, new, is_new = F.col("old"), F.col("new"), F.col("is_new")
-    both = _group_versions(versions).agg(
+    both = _group_versions(versions, estimate_rows(touched) + reports.count()).agg(
         F.min(F.when(~is_new, F.struct(*READING_FIELDS, "received_s", "outcome"))).alias("old"),
         _latest_version(is_new).alias("new"),
     )

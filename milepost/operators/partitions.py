@@ -9,12 +9,12 @@ ROWS_PER_TASK, MAX_ROWS_PER_TASK = 500_000, 3_000_000
 MAX_UNBUFFERED_TASKS = 200
 
 
-def tasks_for(rows: DataFrame, weight: int = 1) -> int:
+def tasks_for(rows: DataFrame, weight: int = 1, n_rows: int | None = None) -> int:
     """The number of partitions for rows that each take about as much memory as ``weight`` reports.
 
-    The rows are counted, so they should be cheap to read.
+    Unless ``n_rows`` says how many there are, the rows are counted, so they should be cheap to read.
     Adaptive execution goes by compressed bytes, of which a report has few, and never splits an aggregate's input.
     """
-    n_rows = rows.count() * weight
+    n_rows = (rows.count() if n_rows is None else n_rows) * weight
     preferred = min(ceil(n_rows / ROWS_PER_TASK), MAX_UNBUFFERED_TASKS)
     return max(rows.sparkSession.sparkContext.defaultParallelism, preferred, ceil(n_rows / MAX_ROWS_PER_TASK))

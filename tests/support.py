@@ -5,6 +5,7 @@ import re
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pandas as pd
@@ -36,6 +37,12 @@ def reports_frame(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return frame(spark, rows, TABLE_SCHEMAS["position_reports"])
 
 
+def as_table(rows: DataFrame, path: Path) -> DataFrame:
+    """The rows as read from a new Parquet table."""
+    rows.write.parquet(str(path))
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(path))
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
     return sorted(map(tuple, result.collect()), key=lambda row: [(value is not None, value) for value in row])
@@ -97,6 +104,21 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
     plans += [execution.physicalPlanDescription() for execution in new]
 
 
+@contextmanager
+def rows_read(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that afterwards holds how many input rows each stage of the block read. A cached batch counts as one."""
+    context, group, counts = spark.sparkContext, uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, history = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    counts += [history.lastStageAttempt(stage).inputRecords() for stage in sorted(stages)]
+
+
 def count_shuffles(physical_plans: Iterable[str], key: str) -> int:
     """How many shuffles by this column, alone or among others, the plans have. One that is listed twice counts once."""
     shuffle = rf"Arguments: ((?:hash|range)partitioning\(.*\b{key}#.*\)), [A-Z_]+, \[plan_id"

@@ -13,7 +13,18 @@ from milepost.sources import upsert
 from milepost.sources.quarantine import InvalidLineError
 from milepost.sources.tables import TABLE_SCHEMAS
 from milepost.sources.upsert import ChangeTable, UpsertTable, in_partitions
-from tests.support import count_shuffles, csv_lines, executed_plans, fail_once, frame, report, reports_frame, rows_of
+from tests.support import (
+    as_table,
+    count_shuffles,
+    csv_lines,
+    executed_plans,
+    fail_once,
+    frame,
+    report,
+    reports_frame,
+    rows_of,
+    rows_read,
+)
 
 COUNTERS = "key int, n bigint, part int"
 
@@ -159,6 +170,42 @@ def test_creating_and_merging_an_archive_each_shuffle_the_reports_once(spark, tm
     assert count_shuffles(plans, "hour_start") == 1, "only the list of touched hours is shuffled by hour"
 
 
+def test_a_merge_reads_the_lines_once_and_no_reports_just_to_count_them(spark, tmp_path):
+    archive = str(tmp_path / "archive")
+    reports = as_table(reports_frame(spark, [report(vid=vid) for vid in range(1000)]), tmp_path / "reports")
+    texts = ["junk", *(f"0,{vid},70,0,1,0,5,6" for vid in range(900, 1199))]
+    lines = as_table(lines_frame(spark, [(text, 1) for text in texts]), tmp_path / "lines")
+
+    with rows_read(spark) as creating:
+        ingest.create_archive(reports, archive)
+    with rows_read(spark) as merging:
+        ingest.merge_into_archive(lines, archive)
+
+    assert sum(creating) == 2 * 1000, "once to find the ranges of time, and once to fill them"
+    assert merging.count(300) == 1
+    assert sum(n_rows >= 1000 for n_rows in merging) == 3, "the same two passes, and the copy of the staged hour"
+
+
+def test_a_merge_of_null_repeated_and_no_lines(spark, tmp_path):
+    archive = str(tmp_path / "archive")
+    ingest.create_archive(as_table(reports_frame(spark, []), tmp_path / "reports"), archive)
+    assert ingest.merge_into_archive(lines_frame(spark, []), archive).count() == 0
+    # The broken lines are made up for the test.
+    texts = ["0,1,70,0,1,0,5,6", "0,1,70,0,1,0,5,6", None, "", "0,,70,0,1,0,5,6", "-1,+2,70,0,1,0,5,6,x"]
+    lines = lines_frame(spark, [(text, 1) for text in texts])
+
+    with pytest.raises(InvalidLineError):
+        ingest.merge_into_archive(lines, archive, strict=True)
+    assert not data_files(tmp_path / "archive")
+    for _ in range(2):
+        merged = ingest.merge_into_archive(lines, archive)
+        assert rows_of(merged.select("time_s", "vid", "outcome")) == [(-1, 2, "inserted"), (0, 1, "inserted")]
+        assert rows_of(spark.read.parquet(f"{archive}_quarantine")) == [
+            (103, "", 1, "too_few_fields", None, 1),
+            (104, "0,,70,0,1,0,5,6", 1, "not_integer", 2, 1),
+        ]
+
+
 def test_a_merge_can_be_stopped_and_repeated(spark, tmp_path, monkeypatch):
     archive = str(tmp_path / "archive")
     ingest.create_archive(reports_frame(spark, [report(vid=vid, received_s=5) for vid in (1, 2, 3)]), archive)
