@@ -18,12 +18,12 @@ LOOKBACK_MINUTES = 5
 FREE_VEHICLES, BASE_CENTS = 2, 2
 
 
-def price_segments(points: DataFrame) -> DataFrame:
+def price_segments(points: DataFrame, n_points: int | None = None) -> DataFrame:
     """``toll_cents`` for each segment and ``minute_start`` that follows slow and dense traffic among track points.
 
     Each hour of a segment is priced on its own, from one shuffle in which the end of the hour before is copied to it.
     A point counts as a vehicle only for those later prices to which the vehicle's previous point on the segment does
-    not reach, so distinct vehicles can be added up.
+    not reach, so distinct vehicles can be added up. ``n_points`` spares counting the points to size the shuffle.
     """
 
     def hour_of(minute: Column) -> Column:
@@ -32,7 +32,7 @@ def price_segments(points: DataFrame) -> DataFrame:
     minute, block = F.col("minute"), [*SEGMENT, "hour"]
     hours = F.sequence(hour_of(minute + 1), hour_of(minute + LOOKBACK_MINUTES))
     seen = points.select("vid", *SEGMENT, "spd", slot_number("time_s", MINUTE).alias("minute"))
-    seen = seen.withColumn("hour", F.explode(hours)).repartition(tasks_for(points), *block)
+    seen = seen.withColumn("hour", F.explode(hours)).repartition(tasks_for(points, n_rows=n_points), *block)
     since = minute - F.lag(minute).over(Window.partitionBy(*block, "vid").orderBy(minute))
     delays = F.lit(list(range(1, LOOKBACK_MINUTES + 1)))
     shares = seen.withColumn("since", since).withColumn("delay", F.explode(delays))
@@ -49,13 +49,14 @@ def price_segments(points: DataFrame) -> DataFrame:
     return congested.withColumn("toll_cents", BASE_CENTS * excess * excess)
 
 
-def charge_entries(points: DataFrame, prices: DataFrame) -> DataFrame:
+def charge_entries(points: DataFrame, prices: DataFrame, n_points: int | None = None) -> DataFrame:
     """Each track point that enters a segment, with its ``toll_cents``, which is 0 where there is no price.
 
     A vehicle in the exit lane enters nothing. One that reappears after five minutes enters its segment anew.
+    ``n_points`` spares counting the points to size the shuffle.
     """
     stays = F.struct(*SEGMENT).eqNullSafe(F.struct(*(F.col(f"prev_{name}").alias(name) for name in SEGMENT)))
-    entries = with_previous(points, FIVE_MINUTES, tasks_for(points)).where(~in_exit_lane() & ~stays)
+    entries = with_previous(points, FIVE_MINUTES, tasks_for(points, n_rows=n_points)).where(~in_exit_lane() & ~stays)
     entries = entries.select("vid", "time_s", *SEGMENT, floor_to("time_s", MINUTE).alias("minute_start"))
     key = [*SEGMENT, "minute_start"]
     charged = join_lookup(entries, prices.select(*key, "toll_cents"), key, "left", salt_by="vid")

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from milepost.analytics.tolls import charge_entries, daily_statements, price_segments
 from milepost.operators.tracks import track_points
 from milepost.sources import storage
+from milepost.sources.footers import estimate_rows
 from milepost.sources.scratch import scratch_tables
 from milepost.sources.tables import read_table, write_table
 
@@ -16,10 +17,11 @@ def bill_tolls(reports: DataFrame, output_path: str) -> DataFrame:
     """
     spark = reports.sparkSession
     with storage.published_at_once(spark, output_path) as draft, scratch_tables(spark) as store:
-        points = store(track_points(reports))
-        prices = price_segments(points)
+        points = store(track_points(reports, estimate_rows(reports)))
+        n_points = estimate_rows(points)
+        prices = price_segments(points, n_points)
         write_table(prices, f"{draft}/prices")
-        entries = store(charge_entries(points, read_table(spark, f"{draft}/prices", prices.schema)))
+        entries = store(charge_entries(points, read_table(spark, f"{draft}/prices", prices.schema), n_points))
         write_table(entries.where("toll_cents > 0"), f"{draft}/charges")
         statements = daily_statements(entries)
         write_table(statements, f"{draft}/statements")

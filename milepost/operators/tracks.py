@@ -9,14 +9,15 @@ from milepost.operators.partitions import tasks_for
 from milepost.schema import HOUR, READING_FIELDS, TOP_FEET_PER_SECOND
 
 
-def track_points(reports: DataFrame) -> DataFrame:
+def track_points(reports: DataFrame, n_reports: int | None = None) -> DataFrame:
     """One report per vehicle id and second: the least of those sent, in field order.
 
     This also tames an id that a large share of the fleet sends, since no id is left with more than 3,600
     points in an hour. Everything that sorts a track does so one hour at a time.
+    The reports are counted to size the shuffle, unless ``n_reports`` says about how many there are.
     """
     # Few reports repeat, so combining them before the shuffle would sort each whole input split to save little.
-    spread = reports.repartition(tasks_for(reports), "vid", "time_s")
+    spread = reports.repartition(tasks_for(reports, n_rows=n_reports), "vid", "time_s")
     least = spread.groupBy("vid", "time_s").agg(F.min(F.struct(*READING_FIELDS)).alias("reading"))
     return least.select("vid", "time_s", "reading.*")
 

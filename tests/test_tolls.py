@@ -3,8 +3,9 @@
 from pyspark.sql import functions as F
 
 from milepost.analytics.tolls import price_segments
+from milepost.jobs.tolls import bill_tolls
 from milepost.operators.tracks import track_points
-from tests.support import count_shuffles, executed_plans, report, reports_frame, rows_of
+from tests.support import as_table, count_shuffles, executed_plans, report, reports_frame, rows_of, rows_read
 
 
 def test_prices_reach_across_hours_from_a_single_shuffle(spark):
@@ -25,3 +26,24 @@ def test_more_reports_make_more_tasks_rather_than_larger_ones(spark):
     (largest,) = points.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()
 
     assert largest < 510_000
+
+
+def test_billing_reads_no_rows_just_to_count_them(spark, tmp_path):
+    points = [report(vid=vid, time_s=time_s) for vid in range(100) for time_s in (0, 30, 60)]
+    reports = as_table(reports_frame(spark, points + points[:50]), tmp_path / "reports")
+
+    with rows_read(spark) as stages:
+        bill_tolls(reports, str(tmp_path / "tolls"))
+
+    assert stages.count(350) == 1
+    assert stages.count(300) == 2, "the points are read for the prices and for the entries"
+
+
+def test_billing_of_repeated_null_and_no_reports(spark, tmp_path):
+    queue = [report(vid=vid, spd=10) for vid in (1, 2, 3, 3)]
+    rows = [*queue, *[report(vid=4, time_s=60)] * 2, *[report(vid=None, time_s=60)] * 2]
+
+    statements = bill_tolls(as_table(reports_frame(spark, rows), tmp_path / "reports"), str(tmp_path / "tolls"))
+
+    assert rows_of(statements) == [(None, 0, 1, 1, 2, 2), *((n, 0, 1, 0, 0, 0) for n in (1, 2, 3)), (4, 0, 1, 1, 2, 2)]
+    assert bill_tolls(as_table(reports_frame(spark, []), tmp_path / "none"), str(tmp_path / "no_tolls")).count() == 0
