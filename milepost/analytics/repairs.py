Fill the gaps in feed_repair_job without reading its output back

Symptom: feed_repair_job read 27.6 million rows and shuffled the feed three times to repair 7.0 million reports.
Evidence: After writing the kept reports it read all 6.8 million back and shuffled another 181 MB, only to learn in which seconds an id was in one place.
Fix: Remove repeats and find those seconds from one shared shuffle, and write kept and filled reports together. The quarantine scan notices an id that crowds a single second, and such a feed keeps the old plan, which combines rows before shuffling.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 850 -> 820 s, shuffle 6.31 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 2.27 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 738 -> 268 MB; at 6 GB of input CPU 4471 -> 3563 s, shuffle 38.29 -> 23.11 GB, spill 10.34 -> 0.00 GB, read 19.42 -> 14.04 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 973 -> 235 MB; with hot keys, at 1 GB of input CPU 921 -> 783 s, shuffle 5.70 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 2.34 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 537 -> 268 MB.

@@ -1,6 +1,6 @@
 """Repairing the feed, so that wrong values, repeats and losses do not bias counts and averages."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from milepost.functions.arithmetic import int_div, slot_number
@@ -31,20 +31,28 @@ def fault() -> Column:
     )
 
 
-def without_repeats(reports: DataFrame) -> DataFrame:
-    """One report per vehicle id, second and position: the least. Vehicles that share an id each keep theirs."""
-    least = reports.groupBy("time_s", "vid", "pos").agg(F.min(F.struct(*READING_FIELDS)).alias("reading"))
-    return least.select("time_s", "vid", "reading.*")
+def without_repeats(reports: DataFrame, *, crowded: bool = True) -> DataFrame:
+    """One report per vehicle id, second and position: the least. Vehicles that share an id each keep theirs.
+
+    Turn ``crowded`` off if one task can sort all that an id sent in a second. The result is the same, but nothing is
+    combined before the shuffle, which :func:`lost_reports` can then share.
+    """
+    if crowded:
+        least = reports.groupBy("time_s", "vid", "pos").agg(F.min(F.struct(*READING_FIELDS)).alias("reading"))
+        return least.select("time_s", "vid", "reading.*")
+    moment = _same_moment()
+    is_repeat = (F.row_number().over(moment) > 1) & F.lag("pos").over(moment).eqNullSafe(F.col("pos"))
+    return reports.withColumn("is_repeat", is_repeat).where(~F.col("is_repeat")).select(*REPORT_FIELDS)
 
 
-def lost_reports(reports: DataFrame, max_gap_s: int = FIVE_MINUTES) -> DataFrame:
+def lost_reports(reports: DataFrame, max_gap_s: int = FIVE_MINUTES, *, crowded: bool = True) -> DataFrame:
     """Stand-ins for the beats missing between two reports, with speed and position changing evenly.
 
-    ``reports`` must be without repeats. A gap is filled only if one vehicle can have driven it without leaving the
-    road, and never from or to a second in which the id was in several places.
+    ``reports`` must be without repeats, unless ``crowded`` is off; see :func:`without_repeats`. A gap is filled only
+    if one vehicle can have driven it without leaving the road, and never from or to a second in which the id was in
+    several places.
     """
-    if_alone = (F.when(F.count("*") == 1, F.min(name)).alias(name) for name in READING_FIELDS)
-    moments = reports.groupBy("time_s", "vid").agg(*if_alone)
+    moments = _moments(reports, crowded)
     gap_s, elapsed_s = F.col("gap_s"), F.col("elapsed_s")
     gaps = track_steps(moments, max_gap_s).where(
         (gap_s >= 2 * REPORT_INTERVAL_S) & is_drivable() & (F.col("prev_lane") != EXIT_LANE) & ~in_entry_lane()
@@ -64,3 +72,20 @@ def lost_reports(reports: DataFrame, max_gap_s: int = FIVE_MINUTES) -> DataFrame
         }
     )
     return filled.select(*REPORT_FIELDS)
+
+
+def _moments(reports: DataFrame, crowded: bool) -> DataFrame:
+    """One row per vehicle id and second, whose reading is null if the id was in several places."""
+    if crowded:
+        if_alone = (F.when(F.count("*") == 1, F.min(name)).alias(name) for name in READING_FIELDS)
+        return reports.groupBy("time_s", "vid").agg(*if_alone)
+    moment = _same_moment()
+    last_pos = F.last("pos").over(moment.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    firsts = reports.withColumns({"row_no": F.row_number().over(moment), "last_pos": last_pos}).where("row_no = 1")
+    if_alone = (F.when(F.col("pos") == F.col("last_pos"), F.col(name)).alias(name) for name in READING_FIELDS)
+    return firsts.select("time_s", "vid", *if_alone)
+
+
+def _same_moment() -> WindowSpec:
+    """The reports that one id sent in one second, by position, with the least of each position first."""
+    return Window.partitionBy("time_s", "vid").orderBy("pos", *(name for name in READING_FIELDS if name != "pos"))

@@ -1,8 +1,9 @@
 """Tables derived from the reports and stored for others to query. Each job returns the stored table."""
 
 from collections.abc import Collection
+from math import sqrt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from milepost.analytics import repairs
@@ -15,6 +16,11 @@ from milepost.schema import HOUR
 from milepost.sources import storage
 from milepost.sources.tables import gather_partitions, read_table, replace_partitions, replacing, write_table
 
+# An id with a stuck clock can send any number of reports in one second. From this many on, they would swell a task.
+CROWDED_SECOND_REPORTS = 50_000
+# So large a crowd still stands out when this share of the reports is tallied in this many buckets.
+WATCHED_SHARE, N_BUCKETS = 0.01, 128
+
 
 def store_vehicle_speeds(reports: DataFrame, table_path: str, hours: Collection[int] | None = None) -> DataFrame:
     """Store every vehicle's hourly average speed on every segment, split by ``hour_start``.
@@ -41,12 +47,18 @@ def store_repaired_feed(rows: DataFrame, output_path: str) -> DataFrame:
     repeats, and stand-ins for lost reports, which ``is_filled`` marks.
     """
     spark = rows.sparkSession
-    kept = repairs.without_repeats(rows.where(repairs.fault().isNull())).withColumn("is_filled", F.lit(False))
+    sound = rows.where(repairs.fault().isNull())
     with storage.published_at_once(spark, output_path) as draft:
-        write_table(rows.withColumn("reason", repairs.fault()).dropna(subset="reason"), f"{draft}/quarantine")
-        kept.write.parquet(f"{draft}/reports")
-        filled = repairs.lost_reports(read_table(spark, f"{draft}/reports", kept.schema))
-        filled.withColumn("is_filled", F.lit(True)).write.mode("append").parquet(f"{draft}/reports")
+        crowded = _quarantine_and_watch(rows, f"{draft}/quarantine") >= CROWDED_SECOND_REPORTS
+        kept = repairs.without_repeats(sound, crowded=crowded).withColumn("is_filled", F.lit(False))
+        if crowded:
+            kept.write.parquet(f"{draft}/reports")
+            filled = repairs.lost_reports(read_table(spark, f"{draft}/reports", kept.schema))
+            filled.withColumn("is_filled", F.lit(True)).write.mode("append").parquet(f"{draft}/reports")
+        else:
+            # Written together, the two share one scan and one shuffle by id and second.
+            filled = repairs.lost_reports(sound, crowded=False).withColumn("is_filled", F.lit(True))
+            write_table(kept.unionByName(filled), f"{draft}/reports")
     return read_table(spark, f"{output_path}/reports", kept.schema)
 
 
@@ -65,6 +77,23 @@ def store_vehicle_sample(rows: DataFrame, table_path: str, fraction: float, seed
     return _store(sample_vehicles(rows, fraction, seed), table_path)
 
 
+def _quarantine_and_watch(rows: DataFrame, table_path: str) -> float:
+    """Store all rows that cannot be true, and tell from the same scan how unevenly the others would be shuffled.
+
+    They are hashed by id and second. The result is about how many reports the fullest bucket has beyond chance.
+    """
+    judged = rows.withColumn("reason", repairs.fault())
+    watched = judged.where(F.isnotnull("reason") | (F.rand(seed=0) < WATCHED_SHARE))
+    bucket = F.when(F.isnull("reason"), F.pmod(F.xxhash64("time_s", "vid"), N_BUCKETS))
+    tally, observation = F.call_function("approx_top_k", bucket, F.lit(N_BUCKETS + 1)), Observation()
+    write_table(watched.observe(observation, tally.alias("tally")).dropna(subset="reason"), table_path)
+
+    sizes = [size for number, size in observation.get["tally"] if number is not None]
+    usual = sum(sizes) / N_BUCKETS
+    by_chance = usual + 4 * sqrt(usual)
+    return (max([by_chance, *sizes]) - by_chance) / WATCHED_SHARE
+
+
 def _store(rows: DataFrame, table_path: str) -> DataFrame:
     write_table(rows, table_path)
     return read_table(rows.sparkSession, table_path, rows.schema)
